@@ -1,0 +1,102 @@
+"""Parallel reading of CSV files that hold quoted line breaks and are too large for one task.
+
+A line starts a record unless the lines before it left a quote open. Each line either keeps that
+state, flips it, or settles it whatever it was, and so does any run of lines. The state is therefore
+found with windows: one inside each block of a file, and one over the file's blocks.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from chunkyard.functions.csv_text import ends_inside_quotes, field_values
+from chunkyard.scratch import checkpointed
+from chunkyard.sources.file_order import BLOCK, FILE, SERIAL
+
+_RECORDS_PER_BLOCK = 500_000
+
+
+def assemble_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn located lines into located records with the given columns, less each file's header."""
+    numbered = _with_record_numbers(checkpointed(_with_quote_state(lines)))
+    pieces = F.sort_array(F.collect_list(F.struct(BLOCK, SERIAL, "value")))
+    records = (
+        numbered.where("record > 1")
+        .groupBy(FILE, "record")
+        .agg(F.array_join(pieces["value"], "\n").alias("text"))
+        .withColumn("fields", field_values(F.regexp_replace("text", r"\r\z", "")))
+    )
+    return records.select(
+        *[F.get("fields", index).alias(name) for index, name in enumerate(names)],
+        FILE,
+        F.expr(f"record DIV {_RECORDS_PER_BLOCK}").alias(BLOCK),
+        F.col("record").alias(SERIAL),
+    )
+
+
+def _lines_so_far() -> WindowSpec:
+    return Window.partitionBy(FILE, BLOCK).orderBy(SERIAL)
+
+
+def _blocks_so_far() -> WindowSpec:
+    return Window.partitionBy(FILE).orderBy(BLOCK)
+
+
+def _chained(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Widen ``if_closed`` and ``if_open`` from one step to all steps of the window up to it.
+
+    The two columns say whether a quote is open afterwards, had it been closed or open before.
+    """
+    if_closed, if_open = F.col("if_closed"), F.col("if_open")
+    steps = steps.withColumn("flips", F.sum((if_closed & ~if_open).cast("int")).over(so_far))
+    settles = F.when(if_closed == if_open, if_closed.cast("int") + F.col("flips"))
+    steps = steps.withColumn("settled", F.last(settles, ignorenulls=True).over(so_far))
+
+    def open_after(at_start: int) -> Column:
+        return (F.coalesce("settled", F.lit(at_start)) + F.col("flips")).bitwiseAND(1) == 1
+
+    chained = steps.withColumns({"if_closed": open_after(0), "if_open": open_after(1)})
+    return chained.drop("flips", "settled")
+
+
+def _with_quote_state(lines: DataFrame) -> DataFrame:
+    """For both states in which a block may begin, whether each line starts and ends in quotes."""
+    line = F.col("value")
+    effects = {
+        "if_closed": ends_inside_quotes(line),
+        "if_open": ends_inside_quotes(F.concat(F.lit('"'), line)),
+    }
+    return _chained(lines.withColumns(effects), _lines_so_far()).withColumns(
+        {
+            "continues_if_closed": F.lag("if_closed", default=False).over(_lines_so_far()),
+            "continues_if_open": F.lag("if_open", default=True).over(_lines_so_far()),
+        }
+    )
+
+
+def _with_record_numbers(lines: DataFrame) -> DataFrame:
+    """The lines that belong to a record, with that ``record``'s number from 1 in the file."""
+    has_text = ~F.col("value").isin("", "\r")
+
+    def as_it_began(prefix: str) -> Column:
+        began_open = F.when(F.col("begins_open"), F.col(f"{prefix}_if_open"))
+        return began_open.otherwise(F.col(f"{prefix}_if_closed"))
+
+    blocks = lines.groupBy(FILE, BLOCK).agg(
+        F.max_by("if_closed", SERIAL).alias("if_closed"),
+        F.max_by("if_open", SERIAL).alias("if_open"),
+        F.count_if(has_text & ~F.col("continues_if_closed")).alias("starts_if_closed"),
+        F.count_if(has_text & ~F.col("continues_if_open")).alias("starts_if_open"),
+    )
+    starts = as_it_began("starts")
+    entries = (
+        _chained(blocks, _blocks_so_far())
+        .withColumn("begins_open", F.lag("if_closed", default=False).over(_blocks_so_far()))
+        .withColumn("earlier", F.sum(starts).over(_blocks_so_far()) - starts)
+        .select(FILE, BLOCK, "begins_open", "earlier")
+    )
+    continues = as_it_began("continues")
+    record = F.col("earlier") + F.sum((~continues).cast("int")).over(_lines_so_far())
+    in_records = lines.join(entries, [FILE, BLOCK]).where(continues | has_text)
+    return in_records.withColumn("record", record)
