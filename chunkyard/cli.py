@@ -1,0 +1,159 @@
+"""The command line. A job that fails ends the process with an error, for a scheduler to see."""
+
+import argparse
+import importlib
+import inspect
+import logging
+import pkgutil
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chunkyard import queries
+from chunkyard.operators.splitting import DEFAULT_CHUNKS, DEFAULT_SEED
+from chunkyard.plans import backfill, chunking, generation, run_history, staging, storage_reports
+from chunkyard.plans.daily import DailyRun
+from chunkyard.session import build_session
+from chunkyard.sources import files, parquet
+from chunkyard.sources.csv import CsvSource
+from chunkyard.streaming import ingest
+
+SHOWN_ROWS = 50
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv``, and print the start of its report if it has one."""
+    options = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("chunkyard").setLevel(logging.INFO)
+    report = options.pop("command")(build_session(), **options)
+    if isinstance(report, chunking.StoredChunks):
+        report = report.manifest()
+    if isinstance(report, DataFrame):
+        report.show(SHOWN_ROWS, truncate=40)
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The functions of ``(spark, data_dir)`` in :mod:`chunkyard.queries`, by name."""
+    listed = pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+    modules = [importlib.import_module(module.name) for module in listed]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+
+
+def _csv_to_chunks(spark, source, columns, multiline, types, distinct, **options):
+    source = CsvSource(source, columns, multiline)
+    distinct = distinct is not None and (distinct or True)
+    return chunking.csv_to_chunks(spark, source, types=dict(types), distinct=distinct, **options)
+
+
+def _daily(spark, run_id, retries, types, **options):
+    DailyRun(spark, types=dict(types), **options).run(run_id, retries)
+    return storage_reports.chunk_metrics(spark, options["published"])
+
+
+def _backfill(spark, source, listing, target, **options):
+    files.require_apart(spark, source, target)
+    backfill.backfill(spark.read.parquet(source), spark.read.parquet(listing), target, **options)
+
+
+def _history(spark, history):
+    report = run_history.performance_report(run_history.read_history(spark, history))
+    return report.orderBy("finished_at", ascending=False)
+
+
+def _query(spark, name, data_dir, output):
+    if output is None:
+        return named_queries()[name](spark, data_dir)
+    files.require_apart(spark, data_dir, output)
+    return parquet.overwrite(named_queries()[name](spark, data_dir), output)
+
+
+def _column_type(text: str) -> tuple[str, str]:
+    name, _, data_type = text.rpartition("=")
+    if not name:
+        raise argparse.ArgumentTypeError(f"expected COLUMN=TYPE, not {text!r}")
+    return name, data_type
+
+
+# Options that several commands take.
+_OPTIONS = {
+    "--chunks": {"type": int, "default": DEFAULT_CHUNKS, "help": "number of chunks"},
+    "--seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of all random draws"},
+    "--order-by": {"nargs": "+", "metavar": "COLUMN", "help": "columns that order the rows uniquely"},
+    "--types": {
+        "nargs": "+",
+        "type": _column_type,
+        "default": [],
+        "metavar": "COLUMN=TYPE",
+        "help": "CSV columns that are not to stay text",
+    },
+    "--format": {"dest": "data_format", "choices": staging.FORMATS, "default": "csv"},
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="chunkyard", description="Spark jobs for a CSV lake.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable, summary: str, *arguments: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=summary, description=summary)
+        added.set_defaults(command=run)
+        for argument in arguments:
+            added.add_argument(argument, **_OPTIONS.get(argument, {}))
+        return added
+
+    cut = ("--chunks", "--seed")
+    required_order = {**_OPTIONS["--order-by"], "required": True}
+
+    summary = "convert headered CSV to weighted Parquet chunks"
+    job = command("csv-to-chunks", _csv_to_chunks, summary, "source", "target", *cut, "--types")
+    job.add_argument("--order-by", **_OPTIONS["--order-by"])
+    job.add_argument("--columns", nargs="+", help="column names to use in place of the header")
+    job.add_argument("--multiline", action="store_true", help="allow line breaks inside quotes")
+    job.add_argument("--distinct", nargs="*", metavar="COLUMN", help="keep only first copies")
+
+    summary = "cut a Parquet dataset into weighted chunks"
+    job = command("split", chunking.split_dataset, summary, "source", "target", *cut)
+    job.add_argument("--order-by", **required_order)
+
+    summary = "stage raw data, cut it into chunks and publish them"
+    zones = ("raw", "working", "published")
+    job = command("daily", _daily, summary, *zones, *cut, "--order-by", "--types", "--format")
+    job.add_argument("--run-id", help="give the id of a stopped run to resume it")
+    job.add_argument("--retries", type=int, default=1)
+
+    summary = "cut and publish the arrivals of each day on their own"
+    job = command("backfill", _backfill, summary, "source", "listing", "target", *cut)
+    job.add_argument("--order-by", **required_order)
+    job.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+
+    summary = "convert the CSV files that are new since the last run"
+    job = command("ingest", ingest.ingest_new_files, summary, "source", "target", "progress")
+    job.add_argument("--schema", required=True, help='such as "id bigint, note string"')
+
+    summary = "copy a dataset to the working zone"
+    command("stage", staging.stage_dataset, summary, "source", "target", "--format")
+
+    summary = "store a table of synthetic users"
+    job = command("generate-users", generation.generate_users, summary, "target", "--seed")
+    job.add_argument("--count", type=int, default=generation.DEFAULT_USERS)
+
+    summary = "store synthetic users as datasets of unequal size"
+    job = command("generate-datasets", generation.generate_datasets, summary, "target", "--seed")
+    job.add_argument("--total", type=int, default=generation.DEFAULT_USERS)
+    job.add_argument("--datasets", type=int, default=DEFAULT_CHUNKS)
+
+    command("metrics", storage_reports.chunk_metrics, "report on stored chunks", "path")
+    command("history", _history, "report on the speed of the daily runs", "history")
+
+    job = command("query", _query, "run a ready-made query over the lake's tables")
+    job.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
+    job.add_argument("data_dir")
+    job.add_argument("--output", help="Parquet folder to replace with the whole result")
+    return parser
