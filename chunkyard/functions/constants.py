@@ -1,4 +1,4 @@
-"""Arrays that travel inside a query plan, and binary search over them."""
+"""Small arrays and tables that travel inside a query plan."""
 
 import json
 from collections.abc import Sequence
@@ -12,8 +12,6 @@ EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-_LINEAR_SEARCH_LENGTH = 8
-
 
 def constant_array(values: Sequence, element_type: str) -> Column:
     """An array literal that stays one plan node however long it is."""
@@ -23,16 +21,3 @@ def constant_array(values: Sequence, element_type: str) -> Column:
 def constant_table(spark: SparkSession, records: Sequence[dict], fields: str) -> DataFrame:
     """A small table of settings or totals. ``fields`` reads like ``"id: int, name: string"``."""
     return spark.tvf.inline(constant_array(records, f"struct<{fields}>"))
-
-
-def count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many of the ``length`` elements of a sorted array are at most ``value``."""
-    if length <= _LINEAR_SEARCH_LENGTH:
-        return sum(((ascending[i] <= value).cast("int") for i in range(length)), F.lit(0))
-
-    def advance(found: Column, stride: Column) -> Column:
-        probe = found + stride
-        return F.when(F.try_element_at(ascending, probe) <= value, probe).otherwise(found)
-
-    strides = [1 << bit for bit in reversed(range(length.bit_length()))]
-    return F.aggregate(constant_array(strides, "int"), F.lit(0), advance)

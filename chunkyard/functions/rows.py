@@ -18,6 +18,12 @@ def columns(names: Iterable[str | Column]) -> list[Column]:
     return [column(name) for name in names]
 
 
+def require_unused(existing: Iterable[str], *added: str) -> None:
+    """Refuse to add a column that would silently replace one of the data."""
+    if taken := set(map(str.lower, existing)).intersection(added):
+        raise ValueError(f"the data already has a column named {min(taken)}")
+
+
 def row_digest(names: Iterable[str]) -> Column:
     """The SHA-256 of the named values, in which null, empty text and column borders all count.
 

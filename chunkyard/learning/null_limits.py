@@ -27,8 +27,7 @@ def earlier_and_later(uploads: DataFrame, listing: DataFrame) -> tuple[DataFrame
     """The listed uploads as two halves in order of arrival; an odd one out goes to the later."""
     arrived = checkpointed(uploads.join(listing.select("file_id", "arrived_at"), "file_id"))
     order = RowOrder(arrived, ["arrived_at", "file_id"])
-    half = order.segment([order.total // 2])
-    return arrived.where(half == 0), arrived.where(half == 1)
+    return order.split_at(order.total // 2)
 
 
 def fit_limits(uploads: DataFrame, model: str, deviations: float = 3, margin: float = 0.05) -> None:

@@ -54,6 +54,6 @@ def first_seen(
 
     This is a longer prefix minus a shorter one. Rows before ``start`` are never numbered.
     """
-    earlier = order.rows.where(order.segment([start]) == 0)
+    earlier, _ = order.split_at(start)
     first_pos = F.min("_position").alias("first_pos")
     return difference(order.numbered(start, stop, "_position"), earlier, compared, first_pos)

@@ -11,16 +11,15 @@ then cut inside a very frequent leading value as anywhere else, so it causes no
 
 from bisect import bisect_right
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
-from chunkyard.functions.constants import EXACT_TIMES, constant_array, count_at_most
-from chunkyard.functions.rows import column
+from chunkyard.functions.constants import EXACT_TIMES, constant_array
+from chunkyard.functions.rows import column, columns
+from chunkyard.operators.search import SortedValues
 
 ROWS_PER_RANGE = 2_000_000
 RANGES_PER_CORE = 4
@@ -35,24 +34,7 @@ def sort_key(order_by: Order) -> Column:
     return F.struct(*[column(part).alias(f"k{i}") for i, part in enumerate(order_by)])
 
 
-@dataclass(frozen=True)
-class SortedKeys:
-    """Ascending sort keys, held as JSON so that any key type can be put back into a plan."""
-
-    texts: list[str]
-    key_type: DataType
-
-    def as_array(self) -> Column:
-        """The keys as an array literal."""
-        text = "[" + ",".join(self.texts) + "]"
-        return F.from_json(F.lit(text), ArrayType(self.key_type), EXACT_TIMES)
-
-    def passed_by(self, key: Column) -> Column:
-        """How many of these keys are at most ``key``."""
-        return count_at_most(self.as_array(), len(self.texts), key)
-
-
-def _range_bounds(rows: DataFrame, key: Column, total: int, min_ranges: int = 1) -> SortedKeys:
+def _range_bounds(rows: DataFrame, key: Column, total: int, min_ranges: int = 1) -> SortedValues:
     """The keys at which the second and later ranges start."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     ranges = min(MAX_RANGES, max(min_ranges, RANGES_PER_CORE * cores, total // ROWS_PER_RANGE))
@@ -62,7 +44,7 @@ def _range_bounds(rows: DataFrame, key: Column, total: int, min_ranges: int = 1)
     stride = max(1, min(SAMPLES_PER_RANGE, total // ranges))
     picked = F.filter(F.sort_array(F.collect_list("key")), lambda _, i: (i + 1) % stride == 0)
     texts = sample.agg(F.transform(picked, lambda bound: F.to_json(bound, EXACT_TIMES))).first()[0]
-    return SortedKeys(texts, keys.schema["key"].dataType)
+    return SortedValues(texts, keys.schema["key"].dataType)
 
 
 class RowOrder:
@@ -74,6 +56,7 @@ class RowOrder:
     def __init__(self, rows: DataFrame, order_by: Order, min_ranges: int = 1):
         self.rows = rows
         self.key = sort_key(order_by)
+        self._order_by = columns(order_by)
         self._min_ranges = min_ranges
 
     @cached_property
@@ -88,10 +71,10 @@ class RowOrder:
         """
         stop = self.total if stop is None else min(stop, self.total)
         ranges = range(self._range_of(start), self._range_of(stop - 1) + 1)
-        placed = self._number_ranges(self.rows, self.key, ranges, name)
+        placed = self._number_ranges(ranges, name)
         return placed.where(F.col(name).between(start, stop - 1)).drop("_range_start")
 
-    def keys_at(self, positions: Sequence[int], slack: int = 0) -> SortedKeys:
+    def keys_at(self, positions: Sequence[int], slack: int = 0) -> SortedValues:
         """The sort keys at ascending ``positions``, less those past the last row.
 
         With ``slack``, a key up to that many rows earlier will do. That saves the final pass
@@ -105,52 +88,58 @@ class RowOrder:
                 found[position] = self._bounds.texts[index - 1]
         if missing := set(positions) - set(found):
             found.update(self._select(missing))
-        return SortedKeys([found[position] for position in positions], self._bounds.key_type)
+        return SortedValues([found[position] for position in positions], self._bounds.value_type)
 
-    def segment(self, borders: Sequence[int]) -> Column:
-        """How many of the ascending positions ``borders`` a row has reached.
-
-        Rows are compared with the keys at the borders, so none of them has to be shuffled.
-        """
-        return self.keys_at(borders).passed_by(self.key) if borders else F.lit(0)
+    def split_at(self, position: int) -> tuple[DataFrame, DataFrame]:
+        """The rows before ``position`` and the others, told apart by a filter on the sort key."""
+        is_before = F.lit(position > 0)
+        if 0 < position < self.total:
+            is_before = self.key < self.keys_at([position]).as_array()[0]
+        return self.rows.where(is_before), self.rows.where(~is_before)
 
     @cached_property
-    def _bounds(self) -> SortedKeys:
+    def _bounds(self) -> SortedValues:
         return _range_bounds(self.rows, self.key, self.total, self._min_ranges)
 
+    @cached_property
+    def _ranged(self) -> DataFrame:
+        return self._bounds.rank(self.rows, self.key, "_range")
+
     @cached_property
     def _starts(self) -> list[int]:
-        ranges = self.rows.select(self._bounds.passed_by(self.key).alias("range"))
-        sizes = dict(ranges.groupBy("range").count().collect())
+        sizes = dict(self._ranged.groupBy("_range").count().collect())
         earlier = (sizes.get(index, 0) for index in range(len(self._bounds.texts)))
         return list(accumulate(earlier, initial=0))
 
+    @property
+    def _within_range(self) -> WindowSpec:
+        return Window.partitionBy("_range_start").orderBy(*self._order_by)
+
     def _range_of(self, position: int) -> int:
         return bisect_right(self._starts, position) - 1
 
-    def _number_ranges(
-        self, rows: DataFrame, key: Column, ranges: Iterable[int], name: str
-    ) -> DataFrame:
+    def _number_ranges(self, ranges: Iterable[int], name: str) -> DataFrame:
         wanted = set(ranges)
         starts = [start if index in wanted else None for index, start in enumerate(self._starts)]
-        range_start = constant_array(starts, "bigint")[self._bounds.passed_by(key)]
-        ranged = rows.withColumn("_range_start", range_start)
-        if None in starts:
-            ranged = ranged.where(F.col("_range_start").isNotNull())
-        place = F.row_number().over(Window.partitionBy("_range_start").orderBy(key))
-        return ranged.withColumn(name, F.col("_range_start") + place - 1)
+        range_start = F.col("_range_start")
+        return (
+            self._ranged.withColumn("_range_start", constant_array(starts, "long")[F.col("_range")])
+            .where(range_start.isNotNull())
+            .withColumn(name, range_start + F.row_number().over(self._within_range) - 1)
+            .drop("_range")
+        )
 
     def _select(self, positions: set[int]) -> dict[int, str]:
-        key = F.col("key")
-        ranges = map(self._range_of, positions)
-        placed = self._number_ranges(self.rows.select(self.key.alias("key")), key, ranges, "pos")
-        tied = F.lag(key).over(Window.partitionBy("_range_start").orderBy(key)) == key
-        wanted = f"pos IN ({', '.join(map(str, positions))})"
-        hits = placed.select("pos", "key", tied.alias("tied")).where(wanted)
-        found = hits.select("pos", F.to_json(key, EXACT_TIMES).alias("key"), "tied").collect()
-        if repeated := [hit.key for hit in found if hit.tied]:
+        found = (
+            self._number_ranges(map(self._range_of, positions), "_position")
+            .withColumn("_tied", F.lag(self.key).over(self._within_range) == self.key)
+            .where(f"_position IN ({', '.join(map(str, positions))})")
+            .select("_position", F.to_json(self.key, EXACT_TIMES), "_tied")
+            .collect()
+        )
+        if repeated := [key for _, key, tied in found if tied]:
             raise ValueError(f"rows share the sort key {repeated[0]}; add a unique column to it")
-        return {hit.pos: hit.key for hit in found}
+        return {position: key for position, key, _ in found}
 
 
 def with_running_total(
@@ -167,9 +156,9 @@ def with_running_total(
     and the group's size. A large group is shared among many tasks; null forms a group of its own.
     """
     key = sort_key([*group_by, *order_by])
-    ranged = rows.withColumns(
+    bounds = _range_bounds(rows, key, rows.count())
+    ranged = bounds.rank(rows, key, "_range").withColumns(
         {
-            "_range": _range_bounds(rows, key, rows.count()).passed_by(key),
             "_group": sort_key(group_by or [F.lit(0)]),
             "_amount": F.lit(1) if amount is None else amount,
         }
@@ -186,7 +175,7 @@ def with_running_total(
     # Only the first and the last group of a range go on in another: 2 * MAX_RANGES rows at most.
     carried = F.broadcast(carried.where("_earlier != 0 OR _elsewhere != 0"))
 
-    within = Window.partitionBy(*piece).orderBy(sort_key(order_by))
+    within = Window.partitionBy(*piece).orderBy(*columns(order_by))
     so_far = within.rowsBetween(Window.unboundedPreceding, -1)
     whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {

@@ -12,12 +12,14 @@ from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from chunkyard.functions.constants import constant_array, count_at_most
+from chunkyard.functions.constants import constant_array
 from chunkyard.functions.draws import Draws
-from chunkyard.functions.rows import column, row_digest
+from chunkyard.functions.rows import column, require_unused, row_digest
 from chunkyard.operators.distinct import first_copies
 from chunkyard.operators.ordering import Order, RowOrder, with_running_total
+from chunkyard.operators.search import SortedValues
 
 CHUNK = "chunk_id"
 DEFAULT_CHUNKS = 5
@@ -60,20 +62,10 @@ class SplitPlan:
         """The rows planned for each chunk. They add up to ``total``."""
         return [end - start for start, end in pairwise([0, *self.borders, self.total])]
 
-    def chunk_at(self, position: Column) -> Column:
-        """The id of the chunk that holds a position."""
-        return _borders_passed(self.borders, position) + 1
-
-
-def _borders_passed(borders: Sequence[int], position: Column) -> Column:
-    return count_at_most(constant_array(borders, "bigint"), len(borders), position)
-
-
-def with_chunk(rows: DataFrame, chunk: Column) -> DataFrame:
-    """Add ``chunk_id``, refusing to overwrite a column of the data."""
-    if CHUNK in map(str.lower, rows.columns):
-        raise ValueError(f"the data already has a column named {CHUNK}")
-    return rows.withColumn(CHUNK, chunk.cast("int"))
+    def assign(self, rows: DataFrame, position: Column, name: str = CHUNK) -> DataFrame:
+        """Add the id of the chunk that holds each row's ``position``."""
+        require_unused(rows.columns, name)
+        return SortedValues.of(self.borders, LongType()).rank(rows, position, name, lowest=1)
 
 
 def split(
@@ -87,16 +79,17 @@ def split(
     Whole rows are not shuffled. With ``distinct_on``, borders are still planned over all rows, but
     of rows equal in those columns only the first stays.
     """
+    require_unused(rows.columns, CHUNK)
     order = RowOrder(rows, order_by)
     plan = SplitPlan(order.total, weights)
     kept = first_copies(rows, distinct_on, order_by) if distinct_on else rows
-    return with_chunk(kept, order.segment(plan.borders) + 1), plan
+    return order.keys_at(plan.borders).rank(kept, order.key, CHUNK, lowest=1), plan
 
 
 def split_numbered(rows: DataFrame, order_by: Order, weights: Sequence[int]) -> DataFrame:
     """Like :func:`split`, but also give each row its ``row_pos``, at the price of one shuffle."""
     order = RowOrder(rows, order_by)
-    return with_chunk(order.numbered(), SplitPlan(order.total, weights).chunk_at(F.col("row_pos")))
+    return SplitPlan(order.total, weights).assign(order.numbered(), F.col("row_pos"))
 
 
 def split_each_group(
@@ -109,12 +102,13 @@ def split_each_group(
         chunk = walk["chunk"] + (F.col("_position") >= border).cast("int")
         return F.struct(border.alias("border"), chunk.alias("chunk"))
 
+    require_unused(rows.columns, CHUNK)
     shares = constant_array(_leading_shares(weights), "double")
     first = F.struct(F.lit(0).cast("bigint").alias("border"), F.lit(1).alias("chunk"))
     placed = with_running_total(
         rows, order_by, group_by=group_by, before="_position", total="_group_rows"
     )
-    chunked = with_chunk(placed, F.aggregate(shares, first, next_border)["chunk"])
+    chunked = placed.withColumn(CHUNK, F.aggregate(shares, first, next_border)["chunk"])
     return chunked.drop("_position", "_group_rows")
 
 
@@ -126,12 +120,13 @@ def split_by_volume(rows: DataFrame, order_by: Order, size: Column, chunks: int)
     """
     if chunks < 1:
         raise ValueError(f"the chunk count must be at least 1, not {chunks}")
+    require_unused(rows.columns, CHUNK, "row_bytes", "bytes_before")
     sized = rows.withColumn("row_bytes", size.cast("bigint"))
     placed = with_running_total(
         sized, order_by, F.col("row_bytes"), before="bytes_before", total="_all_bytes"
     )
     chunk = F.expr(f"CAST(bytes_before AS DECIMAL(20, 0)) * {chunks:d} DIV _all_bytes + 1")
-    return with_chunk(placed, chunk).drop("_all_bytes")
+    return placed.withColumn(CHUNK, chunk.cast("int")).drop("_all_bytes")
 
 
 def split_at_random(
@@ -140,7 +135,7 @@ def split_at_random(
     """Send each row to a chunk drawn from its ``key`` alone, with no count and no shuffle."""
     tickets = SplitPlan(sum(weights), weights)
     ticket = Draws(column(key), seed).below("chunk", tickets.total)
-    return with_chunk(rows, tickets.chunk_at(ticket))
+    return tickets.assign(rows, ticket)
 
 
 def plan_table(settings: DataFrame, total: int) -> DataFrame:
@@ -174,15 +169,14 @@ def preview_distinct_split(
     """
     order = RowOrder(rows, [order_by])
     plans = plan_table(settings, order.total)
-    borders = sorted(row.end_pos for row in plans.select("end_pos").distinct().collect())
-    borders = [border for border in borders if border > 0]
+    borders = sorted({0, *(row.end_pos for row in plans.select("end_pos").collect())})
 
     firsts = rows.groupBy(row_digest(compared)).agg(F.min(column(order_by)).alias(order_by))
-    counts = dict(firsts.groupBy(order.segment(borders).alias("stretch")).count().collect())
-    running = accumulate((counts.get(index, 0) for index in range(len(borders))), initial=0)
-    distinct_before = constant_array(list(running), "bigint")
-
-    def distinct_up_to(position: str) -> Column:
-        return distinct_before[_borders_passed(borders, F.col(position))]
-
-    return plans.withColumn("row_count", distinct_up_to("end_pos") - distinct_up_to("start_pos"))
+    stretches = order.keys_at(borders).rank(firsts, order.key, "stretch")
+    counts = dict(stretches.groupBy("stretch").count().collect())
+    running = accumulate(counts.get(index, 0) for index in range(len(borders)))
+    distinct_before = F.map_from_arrays(
+        constant_array(borders, "bigint"), constant_array(list(running), "bigint")
+    )
+    kept = distinct_before[F.col("end_pos")] - distinct_before[F.col("start_pos")]
+    return plans.withColumn("row_count", kept)

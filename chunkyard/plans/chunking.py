@@ -18,7 +18,6 @@ from chunkyard.operators.splitting import (
     SplitPlan,
     draw_weights,
     split,
-    with_chunk,
 )
 from chunkyard.scratch import materialized, scratch_folder
 from chunkyard.sources import files, parquet
@@ -110,12 +109,11 @@ def csv_to_chunks(
 
         rows = source.read_in_order(spark, scratch).withColumns(casts)
         plan = SplitPlan(rows.count(), weights)
-        chunk = plan.chunk_at(F.col("row_pos"))
-        if not distinct:
-            return write_chunks(with_chunk(rows, chunk), plan, target)
-        compared = rows.drop("row_pos").columns if distinct is True else distinct
-        kept = with_chunk(first_copies(rows, compared, ["row_pos"]), chunk)
-        return write_chunks(_gathered(kept, plan), plan, target)
+        if distinct:
+            compared = rows.drop("row_pos").columns if distinct is True else distinct
+            rows = first_copies(rows, compared, ["row_pos"])
+        chunked = plan.assign(rows, F.col("row_pos"))
+        return write_chunks(_gathered(chunked, plan) if distinct else chunked, plan, target)
 
 
 def _weights(chunks: int | Sequence[int], seed: int) -> list[int]:

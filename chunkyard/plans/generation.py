@@ -31,7 +31,7 @@ def generate_datasets(
     """
     plan = SplitPlan(total, draw_weights(datasets, seed))
     users = synthetic.users(spark, total, seed)
-    numbered = users.withColumn("dataset_no", plan.chunk_at(F.col("user_id")))
+    numbered = plan.assign(users, F.col("user_id"), "dataset_no")
     return write_chunks(numbered, plan, target, by="dataset_no")
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chunkyard.functions.rows import require_unused
 from chunkyard.operators.ordering import with_running_total
 from chunkyard.scratch import checkpointed, materialized
 
@@ -23,24 +24,19 @@ def locate(scan: DataFrame) -> DataFrame:
 
 def number_across_files(located: DataFrame, scratch: str) -> DataFrame:
     """Replace the location tags by ``row_pos``, counted from 0 through the files in path order."""
-    _require_unused(located, "row_pos")
+    require_unused(located.columns, "row_pos")
     placed = _with_place(located, scratch, group_by=[], order_by=[FILE, BLOCK])
     return placed.withColumnRenamed("_place", "row_pos").drop(*LOCATION)
 
 
 def number_within_files(located: DataFrame, scratch: str, name: str) -> DataFrame:
     """Replace the location tags by ``file_path`` and by ``name``, counted from 1 in each file."""
-    _require_unused(located, "file_path", name)
+    require_unused(located.columns, "file_path", name)
     placed = _with_place(located, scratch, group_by=[FILE], order_by=[BLOCK])
     numbered = placed.withColumns({"file_path": F.col(FILE), name: F.col("_place") + 1})
     return numbered.drop("_place", *LOCATION)
 
 
-def _require_unused(rows: DataFrame, *names: str) -> None:
-    if taken := set(names) & set(map(str.lower, rows.columns)):
-        raise ValueError(f"the data already has a column named {taken.pop()}")
-
-
 def _with_place(
     located: DataFrame, scratch: str, group_by: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chunkyard.functions.rows import column, columns
+from chunkyard.functions.rows import column, columns, require_unused
 from chunkyard.operators.joins import lookup, measured_bytes
 from chunkyard.sources import files, parquet
 
@@ -148,8 +148,7 @@ class VersionedTable:
         return unquote(uri[uri.rindex(f"/{_WRITE}=") + 1 :])
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        if _WRITE in map(str.lower, rows.columns):
-            raise ValueError(f"the column name {_WRITE} is reserved for the table's folders")
+        require_unused(rows.columns, _WRITE)
         folder = f"{_WRITE}={uuid.uuid4()}"
         rows.write.parquet(files.join(self._data, folder), partitionBy=list(partition_by))
         return folder

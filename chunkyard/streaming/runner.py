@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from chunkyard.functions.rows import require_unused
 from chunkyard.sources import files, parquet
 
 BATCH = "batch"
@@ -52,8 +53,7 @@ def append_batch(
     rows: DataFrame, target: str, label: str, partition_by: Sequence[str] = ()
 ) -> None:
     """Add a batch's rows in folders of its own, which a replay replaces instead of doubling."""
-    if BATCH in map(str.lower, rows.columns):
-        raise ValueError(f"the data already has a column named {BATCH}")
+    require_unused(rows.columns, BATCH)
     labelled = rows.withColumn(BATCH, F.lit(label))
     parquet.overwrite_partitions(labelled, target, [*partition_by, BATCH])
 

@@ -7,10 +7,11 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from chunkyard.functions.constants import constant_array, count_at_most
 from chunkyard.functions.rows import nulls_last
 from chunkyard.operators.ordering import RowOrder, with_running_total
+from chunkyard.operators.search import SortedValues
 from tests.support import assert_same_rows, frame, plan_of
 
 # Ascending values of several types. The instants straddle the repeated hour of a clock change.
@@ -33,9 +34,16 @@ ASCENDING = {
 @pytest.mark.parametrize("length", [0, 1, 8, 9, 16, 100])
 def test_search_counts_the_elements_up_to_a_value(spark, length):
     values = sorted(random.Random(length).choices(range(40), k=length))
-    found = count_at_most(constant_array(values, "bigint"), length, F.col("id"))
+    ranked = SortedValues.of(values, LongType()).rank(spark.range(-1, 42), F.col("id"), "rank")
     expected = [(probe, sum(value <= probe for value in values)) for probe in range(-1, 42)]
-    assert_same_rows(spark.range(-1, 42).select("id", found), expected)
+    assert_same_rows(ranked, expected)
+
+
+def test_a_filter_on_a_rank_among_many_values_keeps_the_plan_small(spark):
+    values = SortedValues.of(range(0, 130_000, 2), LongType())
+    hits = values.rank(spark.range(200_000), F.col("id"), "rank").where("rank = 60000")
+    assert plan_of(hits).count("CASE WHEN") <= 16
+    assert_same_rows(hits.select("id"), [(119_998,), (119_999,)])
 
 
 @pytest.mark.parametrize("data_type", ASCENDING)
@@ -46,9 +54,9 @@ def test_positions_and_segments_follow_any_key_type(spark, data_type):
     order = RowOrder(table, ["the.key", "tie"])
     borders = [0, 1, 90, 90, 137, 200, len(rows) - 1, len(rows)]
 
-    result = order.numbered().select("position", "row_pos", order.segment(borders))
+    result = order.keys_at(borders).rank(order.numbered(), order.key, "segment")
     expected = [(at, at, sum(at >= border for border in borders)) for at in range(len(rows))]
-    assert_same_rows(result, expected)
+    assert_same_rows(result.select("position", "row_pos", "segment"), expected)
 
 
 @pytest.mark.parametrize("start, stop", [(0, 0), (0, 1), (700, 701), (333, 2500), (2990, 9999)])
@@ -67,7 +75,7 @@ def test_nulls_can_go_last(spark):
 def test_a_border_between_equal_keys_is_refused(spark):
     order = RowOrder(frame(spark, [(1,), (2,), (2,), (3,)], "id int"), ["id"])
     with pytest.raises(ValueError, match="share the sort key"):
-        order.segment([2])
+        order.split_at(2)
 
 
 def test_keys_with_slack_are_never_further_off_than_allowed(spark):
