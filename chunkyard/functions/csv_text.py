@@ -19,7 +19,7 @@ def is_blank(line: Column) -> Column:
 
 def is_well_quoted(line: Column) -> Column:
     """Whether each field has no quote, or is wholly enclosed with inner quotes doubled."""
-    return ~line.contains('"') | line.rlike(rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z")
+    return line.rlike(rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z")
 
 
 def ends_inside_quotes(text: Column) -> Column:
@@ -27,26 +27,31 @@ def ends_inside_quotes(text: Column) -> Column:
     return text.rlike(rf"\A(?:{_FINISHED_FIELD},)*+{_OPENED}\z")
 
 
-def _written_fields(record: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_ANY_FIELD})"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
+def field_values(record: Column) -> Column:
+    """A record's unquoted, untrimmed values as an array, with null for the empty ones."""
 
-def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    def value(field: Column) -> Column:
+        inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
+        return (
+            F.when(field.isin("", '"', '""'), None)
+            .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
+            .otherwise(field)
+        )
 
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_ANY_FIELD})"), 1)
+    return F.transform(F.when(record.contains('"'), quoted).otherwise(F.split(record, ",")), value)
 
-def field_count(record: Column) -> Column:
-    """The number of fields in a record; commas inside quotes separate nothing."""
-    return F.size(_written_fields(record))
 
+def line_values(line: Column) -> Column:
+    """The unquoted, untrimmed values of one line as an array; null if it is not well quoted.
 
-def field_values(record: Column) -> Column:
-    """A record's unquoted, untrimmed values as an array, with null for the empty ones."""
-    return F.transform(
-        _written_fields(record), lambda field: F.when(~field.isin("", '"', '""'), _unquoted(field))
-    )
+    A line holds no line feed, so one replacement can both unquote it and mark where fields end.
+    """
+    field = r'(?:"((?:[^"]++|"")*+)"|([^,]*+)),'
+    marked = F.regexp_replace(F.concat(line, F.lit(",")), field, "\n$1$2")
+    unquoted = F.replace(F.substr(marked, F.lit(2)), F.lit('""'), F.lit('"'))
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(is_well_quoted(line), F.split(unquoted, "\n"))
 
 
 def folded_name(name: Column) -> Column:

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from chunkyard.functions.constants import EXACT_TIMES
 
 
+def quoted(name: str) -> str:
+    """A name as Spark SQL must see it; names from CSV headers may hold dots and backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str | Column) -> Column:
-    """The column of exactly this name; names from CSV headers may hold dots and backticks."""
-    return F.col("`" + name.replace("`", "``") + "`") if isinstance(name, str) else name
+    """The column of exactly this name."""
+    return F.col(quoted(name)) if isinstance(name, str) else name
 
 
-def columns(names: Iterable[str | Column]) -> list[Column]:
-    """:func:`column` for each name."""
-    return [column(name) for name in names]
+def columns(names: Iterable[str | Column]) -> list[str | Column]:
+    """The columns of exactly these names, as arguments for ``select``, ``groupBy`` and the like."""
+    return [quoted(name) if isinstance(name, str) else name for name in names]
 
 
 def require_unused(existing: Iterable[str], *added: str) -> None:
@@ -24,13 +29,22 @@ def require_unused(existing: Iterable[str], *added: str) -> None:
         raise ValueError(f"the data already has a column named {min(taken)}")
 
 
+def evaluated_once(value: Column) -> Column:
+    """A costly value to add as a column that will be filtered on.
+
+    Spark copies a plain column's whole expression into such a filter, but not a generator's.
+    """
+    return F.explode(F.array(value))
+
+
 def row_digest(names: Iterable[str]) -> Column:
     """The SHA-256 of the named values, in which null, empty text and column borders all count.
 
     Where only the equality of rows matters, these 32 bytes are shuffled in place of the row.
     """
-    values = F.struct(*[column(name).alias(str(i)) for i, name in enumerate(names)])
-    return F.unhex(F.sha2(F.to_json(values, {**EXACT_TIMES, "timeZone": "UTC"}), 256))
+    values = ", ".join(f"{quoted(name)} AS `{index}`" for index, name in enumerate(names))
+    text = F.to_json(F.expr(f"struct({values})"), {**EXACT_TIMES, "timeZone": "UTC"})
+    return F.unhex(F.sha2(text, 256))
 
 
 def text_bytes(names: Iterable[str]) -> Column:

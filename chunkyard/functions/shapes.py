@@ -1,20 +1,17 @@
 """What a text value looks like, apart from what it says."""
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def fine_shape(value: Column) -> Column:
-    """Each digit as ``9`` and each run of words as ``a``: ``12 High Street`` is ``99 a``."""
-    worded = F.regexp_replace(value, r"[\p{L}\p{M}]++(?: [\p{L}\p{M}]++)*+", "a")
-    return F.translate(worded, string.digits, "9" * len(string.digits))
+def masked(value: Column) -> Column:
+    """Each capital as ``A``, small letter as ``a`` and digit as ``9``: ``12 Elm`` is ``99 Aaa``."""
+    return F.mask(value, F.lit("A"), F.lit("a"), F.lit("9"))
 
 
-def coarse_shape(fine: Column) -> Column:
-    """A fine shape without the lengths of its numbers: ``99 a`` is ``9 a``."""
-    return F.regexp_replace(fine, "9++", "9")
+def outline(mask: Column) -> Column:
+    """A mask without the lengths of its words: ``12 High Street`` becomes ``99 A A``."""
+    return F.replace(mask, F.lit("a"))
 
 
 def size_class(amount: Column) -> Column:

@@ -21,12 +21,16 @@ CHECKED_TYPES = tuple(_FORMS)
 NUMERIC_TYPES = ("bigint", "double")
 
 
+def cast_fitting(text: Column, data_type: str) -> Column:
+    """The typed value of text that is known to fit. Other types leave the text as it is."""
+    return text.try_cast(_FORMS[data_type][1]) if data_type in _FORMS else text
+
+
 def parse_as(text: Column, data_type: str) -> Column:
     """The typed value, or null if the text does not fit. Other types leave the text as it is."""
     if data_type not in _FORMS:
         return text
-    form, stored_type = _FORMS[data_type]
-    return F.when(text.rlike(form), text.try_cast(stored_type))
+    return F.when(text.rlike(_FORMS[data_type][0]), cast_fitting(text, data_type))
 
 
 def parse_time(text: Column) -> Column:
@@ -34,6 +38,13 @@ def parse_time(text: Column) -> Column:
     return parse_as(text, "timestamp")
 
 
-def misfits(text: Column, data_type: str) -> Column:
-    """Whether there is a value that cannot be read as ``data_type``."""
-    return text.isNotNull() & parse_as(text, data_type).isNull()
+def fits(text: Column, data_type: str) -> Column:
+    """Whether a value can be read as ``data_type``. The form alone decides that for numbers."""
+    if data_type in NUMERIC_TYPES:
+        return text.rlike(_FORMS[data_type][0])
+    return parse_as(text, data_type).isNotNull()
+
+
+def could_be_typed(text: Column) -> Column:
+    """A cheap first test: every checked type begins with a minus or a digit."""
+    return text.between("-", ":")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chunkyard.functions.rows import column
-from chunkyard.functions.shapes import coarse_shape, fine_shape, size_class
+from chunkyard.functions.shapes import masked, outline, size_class
 from chunkyard.operators.csv_lines import CsvLines
 from chunkyard.scratch import checkpointed
 from chunkyard.sources import parquet
@@ -54,7 +54,7 @@ def match_columns(lines: DataFrame, model: str, min_values: int = 20) -> DataFra
     ]
     place = ["file_id", "column_pos"]
     cells = F.posexplode("fields").alias("column_pos", "value")
-    values = CsvLines(lines).good().select("file_id", cells).where(F.col("value").isNotNull())
+    values = CsvLines(lines).good().select("file_id", cells).where(F.col("value") != "")
     return (
         _traits(values, place)
         .join(likelihoods, F.col("slot") == F.col("_slot"))
@@ -69,15 +69,14 @@ def match_columns(lines: DataFrame, model: str, min_values: int = 20) -> DataFra
 
 def _traits(values: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per value and ``trait``, with the ``slot`` that the trait falls into."""
-    value, shape = F.col("value"), F.col("shape")
+    value, mask = F.col("value"), F.col("mask")
     traits = [
         value,
-        shape,
-        coarse_shape(shape),
-        size_class(F.length(value)),
-        F.struct(value == F.upper(value), value == F.lower(value), value.startswith("0")),
+        mask,
+        outline(mask),
+        F.struct(size_class(F.octet_length(value)), value.startswith("0")),
         F.substring_index(value, " ", -1),
     ]
     slots = [F.pmod(F.xxhash64(F.lit(i), trait), F.lit(SLOTS)) for i, trait in enumerate(traits)]
-    shaped = values.withColumn("shape", fine_shape(value))
+    shaped = values.withColumn("mask", masked(value))
     return shaped.select(*keep, F.posexplode(F.array(*slots)).alias("trait", "slot"))

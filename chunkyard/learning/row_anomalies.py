@@ -9,11 +9,12 @@ Readings are hashed into a fixed number of slots, which bounds both the shuffle
 import math
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chunkyard.functions.rows import column
-from chunkyard.functions.shapes import fine_shape, size_class
+from chunkyard.functions.constants import constant_array
+from chunkyard.functions.rows import column, evaluated_once
+from chunkyard.functions.shapes import masked, outline, size_class
 from chunkyard.functions.text_types import parse_as, parse_time
 from chunkyard.functions.times import whole_seconds
 from chunkyard.sources import files, parquet
@@ -28,12 +29,12 @@ Signals = Mapping[str, Column]
 
 def shape_signals(names: Iterable[str]) -> Signals:
     """The pattern of digits, words and punctuation in each column."""
-    return {f"shape of {name}": fine_shape(column(name)) for name in names}
+    return {f"shape of {name}": outline(masked(column(name))) for name in names}
 
 
 def combination_signal(*names: str) -> Signals:
     """The exact values of one label, or of several that belong together."""
-    return {" with ".join(names): F.to_json(F.array(*map(column, names)))}
+    return {" with ".join(names): F.struct(*map(column, names))}
 
 
 def magnitude_signal(name: str) -> Signals:
@@ -50,13 +51,14 @@ def duration_signal(start: str, end: str) -> Signals:
 def text_signal(name: str) -> Signals:
     """A free text's order of length, and whether it shows the traces of a wrong encoding."""
     garbled = column(name).rlike(r"[\x00-\x08\uFFFD]|[\xC2\xC3][\x80-\xBF]")
-    return {f"text of {name}": F.struct(size_class(F.length(column(name))), garbled)}
+    return {f"text of {name}": F.struct(size_class(F.octet_length(column(name))), garbled)}
 
 
 def fit_anomaly_model(rows: DataFrame, signals: Signals, model: str) -> None:
     """Store the ``rarity`` of every reading seen in ``rows``; it is 0 for ordinary ones."""
     row_count = rows.count()
-    counts = rows.select(_readings(signals)).groupBy("signal", "slot").count()
+    readings = F.posexplode(_slots(signals)).alias("signal", "slot")
+    counts = rows.select(readings).groupBy("signal", "slot").count()
     about_as_rare = (
         Window.partitionBy("signal")
         .orderBy(F.log2("count"))
@@ -64,7 +66,7 @@ def fit_anomaly_model(rows: DataFrame, signals: Signals, model: str) -> None:
     )
     share = F.sum("count").over(about_as_rare) / max(row_count, 1)
     rarity = F.greatest(F.log(ORDINARY_SHARE / share), F.lit(0.0))
-    parquet.overwrite(counts.select("signal", "slot", rarity.alias("rarity")), model)
+    parquet.overwrite(counts.withColumn("rarity", rarity), model)
     summary = {"signals": list(signals), "row_count": row_count}
     files.write_record(rows.sparkSession, model, _SUMMARY, summary)
 
@@ -75,30 +77,42 @@ def score_rows(
     """Each row's ``anomaly_score``, the sum of its rarities, and its ``rarest_signal``.
 
     A row is ``flagged`` if it scores as high as a single reading seen in ``flag_share`` of rows.
+    The model travels in the plan, so scoring is one pass without a join or a shuffle.
     """
     summary = files.read_record(rows.sparkSession, files.join(model, _SUMMARY))
     if summary["signals"] != list(signals):
         raise ValueError(f"{model} was fitted with other signals: {summary['signals']}")
     never_seen = max(0.0, math.log(ORDINARY_SHARE * (summary["row_count"] + 1)))
+    known = _rarities(rows.sparkSession, model, len(signals))
 
-    # At most SLOTS rows per signal.
-    rarities = F.broadcast(rows.sparkSession.read.parquet(model))
-    scored = (
-        rows.select(column(row_id), _readings(signals))
-        .join(rarities, ["signal", "slot"], "left")
-        .fillna({"rarity": never_seen})
-        .groupBy(column(row_id))
-        .agg(F.sum("rarity").alias("anomaly_score"), F.max_by("signal", "rarity").alias("rarest"))
-    )
-    score = F.col("anomaly_score")
+    def rarity(slot: Column, signal: Column) -> Column:
+        rarities = F.get(known, signal)
+        place = F.array_position(rarities["slots"], slot) - 1
+        return F.coalesce(F.get(rarities["values"], place.cast("int")), F.lit(never_seen))
+
+    slotted = rows.select(column(row_id), evaluated_once(_slots(signals)).alias("slots"))
+    scored = slotted.withColumn("rarities", F.transform("slots", rarity))
+    score = F.expr(" + ".join(f"rarities[{index}]" for index in range(len(signals))))
+    rarest = F.expr("int(array_position(rarities, array_max(rarities)) - 1)")
     return scored.select(
         column(row_id),
-        score,
-        F.when(score > 0, F.lit(list(signals))[F.col("rarest")]).alias("rarest_signal"),
+        score.alias("anomaly_score"),
+        F.when(score > 0, constant_array(signals, "string")[rarest]).alias("rarest_signal"),
         (score >= math.log(ORDINARY_SHARE / flag_share)).alias("flagged"),
     )
 
 
-def _readings(signals: Signals) -> Column:
-    slots = [F.pmod(F.hash(signal), F.lit(SLOTS)) for signal in signals.values()]
-    return F.posexplode(F.array(*slots)).alias("signal", "slot")
+def _slots(signals: Signals) -> Column:
+    return F.array(*[F.pmod(F.hash(signal), F.lit(SLOTS)) for signal in signals.values()])
+
+
+def _rarities(spark: SparkSession, model: str, signal_count: int) -> Column:
+    """Each signal's ``slots``, at most ``SLOTS``, with their rarities as ``values``.
+
+    The commonest come first, so a search from the front ends at once for most rows.
+    """
+    signals = [{"slots": [], "values": []} for _ in range(signal_count)]
+    for reading in sorted(spark.read.parquet(model).collect(), key=lambda row: -row["count"]):
+        signals[reading.signal]["slots"].append(reading.slot)
+        signals[reading.signal]["values"].append(reading.rarity)
+    return constant_array(signals, "struct<slots: array<int>, values: array<double>>")

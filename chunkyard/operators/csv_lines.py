@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chunkyard.functions import csv_text
-from chunkyard.functions.rows import names_where
+from chunkyard.functions.constants import constant_array
+from chunkyard.functions.rows import evaluated_once
 from chunkyard.operators.joins import lookup
 from chunkyard.operators.ordering import with_running_total
 from chunkyard.scratch import checkpointed
@@ -35,9 +36,17 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def field_at(position: int | str) -> Column:
+    """The value at a ``position`` of ``fields``, given as SQL; null if it is empty or absent."""
+    return F.expr(f"nullif(get(fields, {position}), '')")
+
+
+def _folded(names: Sequence[str]) -> Column:
+    return F.array(*[csv_text.folded_name(F.lit(name)) for name in names])
+
+
 def _folded_header() -> Column:
-    names = F.coalesce(F.split("header", ","), F.array())
-    return F.transform(names, csv_text.folded_name)
+    return F.transform(F.coalesce(F.split("header", ","), F.array()), csv_text.folded_name)
 
 
 def header_drift(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
@@ -45,20 +54,19 @@ def header_drift(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
 
     The ``verdict`` is ``same``, ``reordered`` or ``different``.
     """
-    folded = {name: csv_text.folded_name(F.lit(name)) for name in expected}
-    names, wanted = F.col("names"), F.array(*folded.values())
-    missing = names_where({name: ~F.array_contains(names, key) for name, key in folded.items()})
+    names, listed, wanted = F.col("names"), constant_array(expected, "string"), _folded(expected)
+    missing = F.filter(listed, lambda _, index: ~F.array_contains(names, wanted[index]))
     unexpected = F.filter(names, lambda name: ~F.array_contains(wanted, name))
     verdict = (
         F.when(names == wanted, "same")
         .when(F.sort_array(names) == F.sort_array(wanted), "reordered")
         .otherwise("different")
     )
-    headers = file_headers(lines).withColumn("names", _folded_header())
+    headers = file_headers(lines).withColumn("names", evaluated_once(_folded_header()))
     return headers.select(
         "file_id",
         F.size(names).alias("name_count"),
-        missing.alias("missing_columns"),
+        F.array_join(missing, ",").alias("missing_columns"),
         F.size(unexpected).alias("unexpected_count"),
         verdict.alias("verdict"),
     )
@@ -99,32 +107,38 @@ class CsvLines:
         return self.headers.agg(F.sum("data_lines")).first()[0] or 0
 
     def classified(self, headers: DataFrame | None = None) -> DataFrame:
-        """Each line with its ``kind``: ``blank``, ``header``, ``good``, or why it is bad.
+        """Each line with its values as the array ``fields``, and with its ``kind``.
 
-        ``headers`` may be this object's headers with further columns for the lines to carry.
+        That is ``blank``, ``header``, ``good``, or why the line is bad. ``headers`` may be this
+        object's headers with further columns for the lines to carry.
         """
         line = F.col("line_text")
-        surplus = csv_text.field_count(line) - F.size(F.split("header", ","))
+        surplus = F.size("fields") - F.col("width")
         kind = (
             F.when(csv_text.is_blank(line), BLANK)
             .when(F.col("line_id") == F.col("header_line_id"), HEADER)
             .when(line == F.col("header"), "repeated_header")
-            .when(~csv_text.is_well_quoted(line), "bad_quoting")
+            .when(F.col("fields").isNull(), "bad_quoting")
             .when(surplus == 0, GOOD)
             .when(surplus < 0, "too_few_fields")
             .otherwise("too_many_fields")
         )
-        headed = lookup(self.lines, self.headers if headers is None else headers, "file_id")
-        return headed.withColumn("kind", kind).drop("header", "header_line_id", "data_lines")
+        headers = self.headers if headers is None else headers
+        width = F.size(F.split("header", ","))
+        return (
+            lookup(self.lines, headers.withColumn("width", width), "file_id")
+            .withColumn("fields", evaluated_once(csv_text.line_values(line)))
+            .withColumn("kind", kind)
+            .drop("header", "header_line_id", "data_lines", "width")
+        )
 
     def good(self, headers: DataFrame | None = None) -> DataFrame:
-        """The good lines, with their values as the array ``fields``."""
-        good = self.classified(headers).where(F.col("kind") == GOOD).drop("kind")
-        return good.withColumn("fields", csv_text.field_values(F.col("line_text")))
+        """The good lines with their ``fields``."""
+        return self.classified(headers).where(F.col("kind") == GOOD).drop("kind")
 
     def bad(self) -> DataFrame:
         """The bad lines, with their ``reason`` and their ``line_no`` from 1 in the file."""
-        bad = self.classified().where(~F.col("kind").isin(BLANK, HEADER, GOOD))
+        bad = self.classified().where(~F.col("kind").isin(BLANK, HEADER, GOOD)).drop("fields")
         place = ["file_id", "line_id"]
         counted = with_running_total(self.lines.select(place), ["line_id"], group_by=["file_id"])
         numbers = counted.select(*place, (F.col("before") + 1).alias("line_no"))
@@ -132,10 +146,10 @@ class CsvLines:
 
     def by_name(self, expected: Sequence[str]) -> DataFrame:
         """The good lines as the ``expected`` columns, each from the leftmost name that matches."""
-        wanted = F.array(*[csv_text.folded_name(F.lit(name)) for name in expected])
-        places = F.transform(wanted, lambda name: F.array_position(_folded_header(), name) - 1)
-        good = self.good(self.headers.withColumn("places", places.cast("array<int>")))
-        values = [F.get("fields", good.places[i]).alias(name) for i, name in enumerate(expected)]
+        places = F.transform(_folded(expected), lambda name: F.array_position("names", name) - 1)
+        headers = self.headers.withColumn("names", evaluated_once(_folded_header()))
+        good = self.good(headers.withColumn("places", places.cast("array<int>")).drop("names"))
+        values = [field_at(f"places[{index}]").alias(name) for index, name in enumerate(expected)]
         return good.select("line_id", "file_id", *values)
 
     def layouts(self) -> DataFrame:

@@ -42,9 +42,24 @@ def difference(
     the join instead of after it.
     """
     digest = row_digest(compared).alias("_digest")
-    values = [F.any_value(column(name)).alias(name) for name in compared]
-    distinct = rows.groupBy(digest).agg(*summaries, *values)
-    return distinct.join(known.select(digest).distinct(), "_digest", "left_anti").drop("_digest")
+    values = F.any_value(F.struct(*columns(compared))).alias("_values")
+    distinct = rows.groupBy(digest).agg(*summaries, values)
+    unknown = distinct.join(known.select(digest).distinct(), "_digest", "left_anti")
+    return unknown.select("*", "_values.*").drop("_digest", "_values")
+
+
+def unknown_first_ids(
+    rows: DataFrame, known: DataFrame, compared: Sequence[str], row_id: str
+) -> DataFrame:
+    """The lowest ``row_id`` of each distinct row that ``known`` lacks. Only digests are shuffled."""
+    digest = row_digest(compared).alias("_digest")
+    both = rows.select(digest, column(row_id)).unionByName(
+        known.select(digest, F.lit(True).alias("_known")), allowMissingColumns=True
+    )
+    firsts = both.groupBy("_digest").agg(
+        F.min(column(row_id)).alias(row_id), F.count("_known").alias("_known")
+    )
+    return firsts.where("_known = 0").select(column(row_id))
 
 
 def first_seen(

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chunkyard.functions.rows import column, columns, names_where, row_digest
+from chunkyard.functions.rows import column, columns, names_where, quoted, row_digest
+from chunkyard.operators.joins import lookup
+from chunkyard.scratch import checkpointed
 
 
 class IntegrityError(RuntimeError):
@@ -48,26 +50,50 @@ def compare_tables(
     return as_checks(content).unionByName(as_checks(keys))
 
 
+def audit_runs(raw: DataFrame, published: DataFrame, compared: Sequence[str], run: str) -> DataFrame:
+    """What each ``run`` did to a published table, to find the runs that went wrong.
+
+    Of its ``row_count``, ``repeated_rows`` had been stored by an earlier run, and ``foreign_rows``
+    equal no raw row. Copies are counted first, so the window sees one row per digest and run.
+    """
+    digest, run_id = row_digest(compared).alias("digest"), column(run)
+    both = published.select(digest, run_id, F.lit(False).alias("is_raw")).unionByName(
+        raw.select(digest, F.lit(True).alias("is_raw")), allowMissingColumns=True
+    )
+    equal_rows = Window.partitionBy("digest")
+    faults = {
+        "repeated_rows": run_id > F.min(run_id).over(equal_rows),
+        "foreign_rows": ~F.max("is_raw").over(equal_rows),
+    }
+    judged = both.groupBy("digest", run_id, "is_raw").count().withColumns(faults)
+    sums = [F.expr(f"sum(IF({fault}, count, 0))").alias(fault) for fault in faults]
+    return judged.where("NOT is_raw").groupBy(run_id).agg(F.sum("count").alias("row_count"), *sums)
+
+
 def key_conflicts(rows: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """The complete keys whose rows are not all equal, with the ``differing_columns``.
 
-    A column differs if its lowest and highest values do, or if only some variants fill it. Both
-    are plain aggregates, so a key with very many variants is never gathered in one task.
+    The keys are found from digests, and only their rows are compared value by value. A column
+    differs if its lowest and highest values do, or if only some rows fill it. Both are plain
+    aggregates, so a key with very many variants is never gathered in one task.
     """
-    attributes = [name for name in compared if name not in key]
 
-    def differs(value: Column) -> Column:
-        return (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
+    def differs(name: str) -> Column:
+        value = quoted(name)
+        return F.expr(f"min({value}) != max({value}) OR count({value}) BETWEEN 1 AND count(*) - 1")
 
-    for name in key:
-        rows = rows.where(column(name).isNotNull())
-    variants = rows.groupBy(*columns([*key, *attributes])).agg(F.count("*").alias("_rows"))
-    per_key = variants.groupBy(*columns(key)).agg(
-        F.sum("_rows").alias("row_count"),
-        F.count("*").alias("variant_count"),
-        names_where({name: differs(column(name)) for name in attributes}).alias("differing_columns"),
+    attributes = [name for name in compared if name not in key]
+    keyed = rows.dropna(subset=columns(key))
+    conflicts = checkpointed(
+        keyed.groupBy(*columns(key), row_digest(attributes))
+        .agg(F.count("*").alias("_rows"))
+        .groupBy(*columns(key))
+        .agg(F.sum("_rows").alias("row_count"), F.count("*").alias("variant_count"))
+        .where("variant_count > 1")
     )
-    return per_key.where("variant_count > 1")
+    differing = names_where({name: differs(name) for name in attributes})
+    involved = lookup(keyed.select(*columns([*key, *attributes])), conflicts, list(key), "inner")
+    return involved.groupBy(*columns(conflicts.columns)).agg(differing.alias("differing_columns"))
 
 
 def orphans(rows: DataFrame, name: str, parents: DataFrame, parent_key: str) -> DataFrame:

@@ -5,12 +5,16 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from chunkyard.functions.rows import column, columns
+from chunkyard.functions.rows import column, columns, quoted
 from chunkyard.scratch import checkpointed
 from chunkyard.session import byte_setting
 
 HOT_KEYS = 2_000
+MIN_HOT_ROWS = 10_000
+
+_ROW_BYTES, _FIELD_BYTES = 16, 8
 
 
 def lookup(
@@ -26,8 +30,8 @@ def lookup(
     the caller knows an upper bound ``table_bytes``, so checkpoint one that is costly to compute.
 
     A table within the session's broadcast threshold is broadcast. Of a larger one only the entries
-    of the ``HOT_KEYS`` most frequent keys are; the other rows take a shuffled join in which no key
-    holds more than 1/``HOT_KEYS`` of the rows.
+    of up to ``HOT_KEYS`` frequent keys are. The other rows take a shuffled join, in which a key has
+    at most 1/``HOT_KEYS`` of the rows or fewer than ``MIN_HOT_ROWS``.
     """
     keys = [on] if isinstance(on, str) else on
     if table_bytes is None:
@@ -35,7 +39,10 @@ def lookup(
     if table_bytes <= byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
         return rows.join(F.broadcast(table), keys, how)
 
-    hot = F.broadcast(_hot_keys(rows, keys))
+    hot = _hot_keys(rows, keys)
+    if hot.isEmpty():
+        return rows.join(table, keys, how)
+    hot = F.broadcast(hot)
     is_hot = reduce(and_, [column(key).eqNullSafe(column(f"_hot_{key}")) for key in keys])
     hot_entries = F.broadcast(table.join(hot, is_hot, "left_semi"))
     frequent = rows.join(hot, is_hot, "left_semi").join(hot_entries, keys, how)
@@ -43,11 +50,18 @@ def lookup(
 
 
 def measured_bytes(table: DataFrame) -> int:
-    """The size of a table as JSON, which is close to the memory that broadcasting it takes."""
-    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    """The memory that broadcasting a table takes. Columns of a fixed width are not read."""
+    sizes = [f"{_ROW_BYTES + _FIELD_BYTES * len(table.columns)}L"]
+    for field in table.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
+        elif not isinstance(field.dataType, AtomicType):
+            sizes.append(f"octet_length(to_json(array({quoted(field.name)})))")
+    return table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     counted = rows.groupBy(*columns(keys)).agg(F.count("*").alias("_rows"))
-    most_frequent = counted.orderBy(F.desc("_rows")).limit(HOT_KEYS)
-    return checkpointed(most_frequent.select(*[column(key).alias(f"_hot_{key}") for key in keys]))
+    frequent = counted.where(F.col("_rows") >= MIN_HOT_ROWS)
+    hottest = frequent.orderBy(F.desc("_rows")).limit(HOT_KEYS)
+    return checkpointed(hottest.select(*[column(key).alias(f"_hot_{key}") for key in keys]))

@@ -1,9 +1,10 @@
 """Exact positions and running totals in any order, without sorting a table in one task.
 
-The sort key is cut into ranges of similar size. Adding up each range gives the offset at which it
-starts, and a window inside the range does the rest. A sample only chooses where the ranges are
-cut: every row is counted, and no result depends on the sample. The cuts are fixed as constants, so
-all passes and all task retries put a row into the same range.
+The sort key is cut into ranges of similar size, one per task. Adding up each range gives the offset
+at which it starts, and a window inside the range does the rest. A sample only chooses where the
+ranges are cut: every row is counted, and no result depends on the sample. Unlike those of
+``repartitionByRange`` the cuts are constants, so all passes and all task retries put a row into the
+same range, and no sorted copy of the table has to be stored.
 
 Orders are ascending with nulls first, and must end in a column that identifies the row. Ranges are
 then cut inside a very frequent leading value as anywhere else, so it causes no skew.
@@ -20,11 +21,14 @@ from pyspark.sql import functions as F
 from chunkyard.functions.constants import EXACT_TIMES, constant_array
 from chunkyard.functions.rows import column, columns
 from chunkyard.operators.search import SortedValues
+from chunkyard.session import core_count
 
-ROWS_PER_RANGE = 2_000_000
-RANGES_PER_CORE = 4
+MIN_RANGE_ROWS = 1_000
+MAX_RANGE_ROWS = 2_000_000
+RANGES_PER_CORE = 2
 MAX_RANGES = 65_536
-SAMPLES_PER_RANGE = 16
+SAMPLES_PER_RANGE = 100
+MAX_SAMPLES = 1 << 20
 
 Order = Sequence[str | Column]
 
@@ -36,15 +40,18 @@ def sort_key(order_by: Order) -> Column:
 
 def _range_bounds(rows: DataFrame, key: Column, total: int, min_ranges: int = 1) -> SortedValues:
     """The keys at which the second and later ranges start."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    ranges = min(MAX_RANGES, max(min_ranges, RANGES_PER_CORE * cores, total // ROWS_PER_RANGE))
+    to_fill_cores = min(RANGES_PER_CORE * core_count(rows.sparkSession), total // MIN_RANGE_ROWS)
+    ranges = min(MAX_RANGES, total, max(min_ranges, to_fill_cores, total // MAX_RANGE_ROWS))
     keys = rows.select(key.alias("key"))
-    # About a million keys at the very most, whatever the size of the table.
-    sample = keys.sample(min(1.0, ranges * SAMPLES_PER_RANGE / max(total, 1)), seed=0)
-    stride = max(1, min(SAMPLES_PER_RANGE, total // ranges))
-    picked = F.filter(F.sort_array(F.collect_list("key")), lambda _, i: (i + 1) % stride == 0)
+    key_type = keys.schema["key"].dataType
+    if ranges <= 1:
+        return SortedValues([], key_type)
+
+    stride = min(SAMPLES_PER_RANGE, min(total, MAX_SAMPLES) // ranges)
+    sample = keys.sample(ranges * stride / total, seed=0)
+    picked = F.expr(f"filter(sort_array(collect_list(key)), (k, i) -> (i + 1) % {stride} = 0)")
     texts = sample.agg(F.transform(picked, lambda bound: F.to_json(bound, EXACT_TIMES))).first()[0]
-    return SortedValues(texts, keys.schema["key"].dataType)
+    return SortedValues(texts, key_type)
 
 
 class RowOrder:
@@ -56,7 +63,7 @@ class RowOrder:
     def __init__(self, rows: DataFrame, order_by: Order, min_ranges: int = 1):
         self.rows = rows
         self.key = sort_key(order_by)
-        self._order_by = columns(order_by)
+        self._order_by = order_by
         self._min_ranges = min_ranges
 
     @cached_property
@@ -70,9 +77,9 @@ class RowOrder:
         Only the ranges that reach into that stretch are shuffled.
         """
         stop = self.total if stop is None else min(stop, self.total)
-        ranges = range(self._range_of(start), self._range_of(stop - 1) + 1)
+        ranges = range(self._range_of(start), self._range_of(max(start, stop - 1)) + 1)
         placed = self._number_ranges(ranges, name)
-        return placed.where(F.col(name).between(start, stop - 1)).drop("_range_start")
+        return placed.where(F.col(name).between(start, stop - 1)).drop("_task")
 
     def keys_at(self, positions: Sequence[int], slack: int = 0) -> SortedValues:
         """The sort keys at ascending ``positions``, less those past the last row.
@@ -92,41 +99,53 @@ class RowOrder:
 
     def split_at(self, position: int) -> tuple[DataFrame, DataFrame]:
         """The rows before ``position`` and the others, told apart by a filter on the sort key."""
-        is_before = F.lit(position > 0)
-        if 0 < position < self.total:
-            is_before = self.key < self.keys_at([position]).as_array()[0]
-        return self.rows.where(is_before), self.rows.where(~is_before)
+        if not 0 < position < self.total:
+            return self.rows.where(F.lit(position > 0)), self.rows.where(F.lit(position <= 0))
+        border = self.keys_at([position]).at(0)
+        earlier = self._around(None, border).where(self.key < border)
+        return earlier, self._around(border, None).where(self.key >= border)
 
     @cached_property
     def _bounds(self) -> SortedValues:
         return _range_bounds(self.rows, self.key, self.total, self._min_ranges)
 
-    @cached_property
-    def _ranged(self) -> DataFrame:
-        return self._bounds.rank(self.rows, self.key, "_range")
-
     @cached_property
     def _starts(self) -> list[int]:
-        sizes = dict(self._ranged.groupBy("_range").count().collect())
+        if not self._bounds.texts:
+            return [0]
+        ranged = self._bounds.rank(self.rows, self.key, "_range")
+        sizes = dict(ranged.groupBy("_range").count().collect())
         earlier = (sizes.get(index, 0) for index in range(len(self._bounds.texts)))
         return list(accumulate(earlier, initial=0))
 
     @property
     def _within_range(self) -> WindowSpec:
-        return Window.partitionBy("_range_start").orderBy(*self._order_by)
+        return Window.partitionBy("_task").orderBy(*columns(self._order_by))
 
     def _range_of(self, position: int) -> int:
         return bisect_right(self._starts, position) - 1
 
+    def _around(self, low: Column | None, high: Column | None) -> DataFrame:
+        """All rows between two keys and a few more, by a filter that lets a scan skip files."""
+        rows, leading = self.rows, column(self._order_by[0])
+        if low is not None:
+            rows = rows.where(low["k0"].isNull() | (leading >= low["k0"]))
+        if high is not None:
+            rows = rows.where(leading.isNull() | (leading <= high["k0"]))
+        return rows
+
     def _number_ranges(self, ranges: Iterable[int], name: str) -> DataFrame:
-        wanted = set(ranges)
-        starts = [start if index in wanted else None for index, start in enumerate(self._starts)]
-        range_start = F.col("_range_start")
+        tasks = {index: task for task, index in enumerate(sorted(set(ranges)))}
+        task_of_range = constant_array([tasks.get(i) for i in range(len(self._starts))], "int")
+        task_start = constant_array([self._starts[index] for index in tasks], "bigint")
+        nearby = self._around(self._bounds.at(min(tasks) - 1), self._bounds.at(max(tasks)))
+        task = F.col("_task")
         return (
-            self._ranged.withColumn("_range_start", constant_array(starts, "long")[F.col("_range")])
-            .where(range_start.isNotNull())
-            .withColumn(name, range_start + F.row_number().over(self._within_range) - 1)
-            .drop("_range")
+            self._bounds.rank(nearby, self.key, "_task")
+            .withColumn("_task", task_of_range[task])
+            .where(task.isNotNull())
+            .repartitionById(len(tasks), task)
+            .withColumn(name, task_start[task] + F.row_number().over(self._within_range) - 1)
         )
 
     def _select(self, positions: set[int]) -> dict[int, str]:
@@ -149,38 +168,49 @@ def with_running_total(
     group_by: Sequence[str] = (),
     before: str = "before",
     total: str = "total",
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add the sum of ``amount`` over the earlier rows of each group, and over the whole group.
 
     Without an ``amount`` rows are counted, so the two columns are a row's position in its group
     and the group's size. A large group is shared among many tasks; null forms a group of its own.
+    A caller that knows the ``row_count`` saves a pass.
     """
     key = sort_key([*group_by, *order_by])
-    bounds = _range_bounds(rows, key, rows.count())
+    bounds = _range_bounds(rows, key, rows.count() if row_count is None else row_count)
     ranged = bounds.rank(rows, key, "_range").withColumns(
         {
             "_group": sort_key(group_by or [F.lit(0)]),
             "_amount": F.lit(1) if amount is None else amount,
         }
     )
-    piece = ["_range", "_group"]
-
-    group = Window.partitionBy("_group")
-    subtotals = ranged.groupBy(*piece).agg(F.sum("_amount").alias("_amount"))
-    carried = subtotals.select(
-        *piece,
-        (F.sum("_amount").over(group.orderBy("_range")) - F.col("_amount")).alias("_earlier"),
-        (F.sum("_amount").over(group) - F.col("_amount")).alias("_elsewhere"),
-    )
-    # Only the first and the last group of a range go on in another: 2 * MAX_RANGES rows at most.
-    carried = F.broadcast(carried.where("_earlier != 0 OR _elsewhere != 0"))
-
-    within = Window.partitionBy(*piece).orderBy(*columns(order_by))
+    within = Window.partitionBy("_range", *columns(group_by)).orderBy(*columns(order_by))
     so_far = within.rowsBetween(Window.unboundedPreceding, -1)
     whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {
-        before: F.zeroifnull("_earlier") + F.zeroifnull(F.sum("_amount").over(so_far)),
-        total: F.zeroifnull("_elsewhere") + F.sum("_amount").over(whole),
+        before: F.zeroifnull(F.sum("_amount").over(so_far)),
+        total: F.sum("_amount").over(whole),
     }
-    joined = ranged.join(carried, piece, "left")
-    return joined.withColumns(totals).drop(*piece, "_amount", "_earlier", "_elsewhere")
+    summed = ranged.repartitionById(len(bounds.texts) + 1, F.col("_range")).withColumns(totals)
+    if bounds.texts:
+        carried = {
+            before: F.col(before) + F.zeroifnull("_earlier"),
+            total: F.col(total) + F.zeroifnull("_elsewhere"),
+        }
+        joined = summed.join(_sums_in_other_ranges(ranged), ["_range", "_group"], "left")
+        summed = joined.withColumns(carried)
+    return summed.select(*columns(rows.columns), before, total)
+
+
+def _sums_in_other_ranges(ranged: DataFrame) -> DataFrame:
+    """For each part of a group that spans ranges, its amounts ``_earlier`` and ``_elsewhere``."""
+    group, amount = Window.partitionBy("_group"), F.col("_amount")
+    parts = ranged.groupBy("_range", "_group").agg(F.sum(amount).alias("_amount"))
+    sums = parts.select(
+        "_range",
+        "_group",
+        (F.sum(amount).over(group.orderBy("_range")) - amount).alias("_earlier"),
+        (F.sum(amount).over(group) - amount).alias("_elsewhere"),
+    )
+    # Only the first and the last group of a range go on in another: about 2 * MAX_RANGES rows.
+    return F.broadcast(sums.where("_earlier != 0 OR _elsewhere != 0"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chunkyard.functions.constants import constant_table
 from chunkyard.functions.rows import column, columns
-from chunkyard.functions.text_types import CHECKED_TYPES, parse_as
+from chunkyard.functions.text_types import CHECKED_TYPES, could_be_typed, fits
 from chunkyard.operators.synthetic import AGES, SALARIES
 
 SALARY_CLASS_WIDTH = 10_000
@@ -57,13 +57,13 @@ def column_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def infer_types(rows: DataFrame, names: Sequence[str], min_percent: int = 95) -> DataFrame:
     """For each text column, how many values fit each type, and the first type that enough fit."""
-    aggregates = {
-        name: [
-            F.count(column(name)).alias("filled_count"),
-            *[F.count(parse_as(column(name), t)).alias(f"{t}_count") for t in CHECKED_TYPES],
-        ]
-        for name in names
-    }
+
+    def counts(text: Column) -> list[Column]:
+        hopeful = could_be_typed(text)
+        fitting = [F.count_if(hopeful & fits(text, t)).alias(f"{t}_count") for t in CHECKED_TYPES]
+        return [F.count(text).alias("filled_count"), *fitting]
+
+    aggregates = {name: counts(column(name)) for name in names}
     filled = F.col("filled_count")
     candidates = [
         F.when((filled > 0) & (F.col(f"{t}_count") * 100 >= filled * min_percent), t)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from chunkyard.functions.constants import EXACT_TIMES
+from chunkyard.functions.rows import evaluated_once
 
 
 @dataclass(frozen=True)
@@ -28,17 +29,20 @@ class SortedValues:
         text = "[" + ",".join(self.texts[part]) + "]"
         return F.from_json(F.lit(text), ArrayType(self.value_type), EXACT_TIMES)
 
+    def at(self, index: int) -> Column | None:
+        """One value as a literal, or ``None`` for an index outside the list."""
+        return self.as_array(slice(index, index + 1))[0] if 0 <= index < len(self.texts) else None
+
     def rank(self, rows: DataFrame, value: Column, name: str, lowest: int = 0) -> DataFrame:
         """Add the int column ``name``: ``lowest`` plus how many of these are at most ``value``.
 
         This is a binary search with one projection per level, which Spark compiles. A loop in a
         higher-order function would be interpreted, and a ``when`` chain grows with the list.
         """
-        found = F.col("_found")
+        found, sought = F.col("_found"), F.col("_sought")
+        below, above = F.expr("2 * _found"), F.expr("2 * _found + 1")
         rows = rows.withColumns({"_sought": value, "_found": F.lit(0)})
         for level in reversed(range(len(self.texts).bit_length())):
-            pivots = self.as_array(slice(2**level - 1, None, 2 ** (level + 1)))
-            step = F.when(F.get(pivots, found) <= F.col("_sought"), 1).otherwise(0)
-            rows = rows.withColumn("_found", 2 * found + step)
-        # A filter pushed below the levels would repeat them exponentially; it stops at a generator.
-        return rows.withColumn(name, F.explode(F.array(found + lowest))).drop("_sought", "_found")
+            pivot = F.get(self.as_array(slice(2**level - 1, None, 2 ** (level + 1))), found)
+            rows = rows.withColumn("_found", F.when(pivot <= sought, above).otherwise(below))
+        return rows.withColumn(name, evaluated_once(found + lowest)).drop("_sought", "_found")

@@ -18,8 +18,10 @@ from chunkyard.functions.constants import constant_array
 from chunkyard.functions.draws import Draws
 from chunkyard.functions.rows import column, require_unused, row_digest
 from chunkyard.operators.distinct import first_copies
+from chunkyard.operators.joins import lookup
 from chunkyard.operators.ordering import Order, RowOrder, with_running_total
 from chunkyard.operators.search import SortedValues
+from chunkyard.scratch import checkpointed
 
 CHUNK = "chunk_id"
 DEFAULT_CHUNKS = 5
@@ -112,6 +114,21 @@ def split_each_group(
     return chunked.drop("_position", "_group_rows")
 
 
+def split_between_groups(rows: DataFrame, group: str, weights: Sequence[int]) -> DataFrame:
+    """Cut along the column ``group`` into weighted chunks, but never inside a group.
+
+    A group goes to the chunk in which it starts, so a chunk may be off its size by up to a group.
+    """
+    require_unused(rows.columns, CHUNK)
+    # Inside a struct, a null group joins like any other.
+    keyed = rows.withColumn("_key", F.struct(column(group)))
+    sizes = checkpointed(keyed.groupBy("_key").count())
+    groups, total = sizes.selectExpr("count(*)", "zeroifnull(sum(count))").first()
+    placed = with_running_total(sizes, ["_key"], F.col("count"), row_count=groups)
+    chunks = SplitPlan(total, weights).assign(placed, F.col("before")).select("_key", CHUNK)
+    return lookup(keyed, checkpointed(chunks), "_key").drop("_key")
+
+
 def split_by_volume(rows: DataFrame, order_by: Order, size: Column, chunks: int) -> DataFrame:
     """Cut rows of a positive ``size`` each into chunks of nearly equal total size.
 

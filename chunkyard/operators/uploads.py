@@ -6,19 +6,16 @@ A listing has one row per ``file_id``, with ``dataset``, ``file_path``, ``arrive
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chunkyard.functions.rows import column, row_digest
 from chunkyard.operators.components import component_roots
+from chunkyard.operators.fingerprints import fingerprints
 from chunkyard.operators.joins import lookup
 from chunkyard.operators.ordering import with_running_total
 from chunkyard.scratch import checkpointed
 
-FILE_SALTS = 4_096
-
-_LANES, _LANE_BYTES = 4, 7
-
 
 def rows_per_file(rows: DataFrame) -> DataFrame:
     """Each upload's ``row_count``."""
@@ -64,18 +61,8 @@ def reconcile(rows: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def identical_files(rows: DataFrame, compared: Sequence[str]) -> DataFrame:
-    """For each upload, the lowest id and the number of the uploads that hold the very same rows.
-
-    A file's fingerprint is the sum of its rows' digests. Sums ignore order, count repeats and are
-    built up in every task, so the rows of a file are never brought together.
-    """
-    lanes = [F.substring("digest", 1 + i * _LANE_BYTES, _LANE_BYTES) for i in range(_LANES)]
-    sums = [F.sum(F.conv(F.hex(lane), 16, 10).cast("decimal(20,0)")) for lane in lanes]
-    uploads = checkpointed(
-        rows.select("file_id", row_digest(compared).alias("digest"))
-        .groupBy("file_id")
-        .agg(F.count("*").alias("row_count"), F.concat_ws(":", *sums).alias("fingerprint"))
-    )
+    """For each upload, the lowest id and the number of the uploads with the very same rows."""
+    uploads = checkpointed(fingerprints(rows, "file_id", compared))
     content = ["row_count", "fingerprint"]
     originals = uploads.groupBy(content).agg(
         F.min("file_id").alias("original_file_id"), F.count("*").alias("copy_count")
@@ -84,6 +71,27 @@ def identical_files(rows: DataFrame, compared: Sequence[str]) -> DataFrame:
     return matched.select("file_id", "row_count", "original_file_id", "copy_count")
 
 
+def novelty(rows: DataFrame, compared: Sequence[str], row_id: str) -> DataFrame:
+    """Each upload's ``row_count``, ``distinct_rows`` and ``new_rows``.
+
+    A distinct row is new in the upload that holds its copy of lowest ``row_id``.
+    """
+    digests = rows.select(
+        row_digest(compared).alias("digest"), F.col("file_id").alias("within"), "file_id", row_id
+    )
+    is_overall = F.col("is_overall")
+    copies = digests.groupingSets([["digest", "within"], ["digest"]], "digest", "within").agg(
+        (F.grouping("within") == 1).alias("is_overall"),
+        F.min_by("file_id", row_id).alias("file_id"),
+        F.count("*").alias("copies"),
+    )
+    return copies.groupBy("file_id").agg(
+        F.sum(F.when(~is_overall, F.col("copies"))).alias("row_count"),
+        F.count_if(~is_overall).alias("distinct_rows"),
+        F.count_if(is_overall).alias("new_rows"),
+    )
+
+
 def overlap_groups(rows: DataFrame, compared: Sequence[str], key: str) -> DataFrame:
     """Group the uploads that are connected by equal rows; rows without a ``key`` link nothing.
 
@@ -105,10 +113,9 @@ def overlap_groups(rows: DataFrame, compared: Sequence[str], key: str) -> DataFr
 
 def _overlap_links(rows: DataFrame, compared: Sequence[str]) -> DataFrame:
     """Link every file that holds a row to the lowest such file: n links for n files, not n²."""
-    # A row may occur in a large part of all files, so its files are gathered in salted portions.
-    salt = F.pmod(F.xxhash64("file_id"), F.lit(FILE_SALTS))
-    portions = rows.groupBy(row_digest(compared).alias("digest"), salt).agg(
-        F.collect_set("file_id").alias("files")
+    holders = checkpointed(rows.select(row_digest(compared).alias("digest"), "file_id"))
+    spans = holders.groupBy("digest").agg(
+        F.min("file_id").alias("lowest"), F.max("file_id").alias("highest")
     )
-    lowest = F.min(F.array_min("files")).over(Window.partitionBy("digest"))
-    return portions.withColumn("lowest", lowest).select("lowest", F.explode("files").alias("file"))
+    shared = checkpointed(spans.where("lowest < highest").drop("highest"))
+    return lookup(holders, shared, "digest", "inner").select("lowest", "file_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chunkyard.functions.constants import constant_table
 from chunkyard.functions.rows import column
-from chunkyard.functions.text_types import NUMERIC_TYPES, misfits, parse_as
+from chunkyard.functions.text_types import NUMERIC_TYPES, cast_fitting, fits, parse_as
 from chunkyard.operators.profiling import summarize_columns
 
 
@@ -24,12 +24,13 @@ class ColumnRule:
     max_value: float | None = None
 
     def typed_value(self) -> Column:
-        """The value in its declared type, null if it does not fit."""
-        return parse_as(column(self.column_name), self.data_type)
+        """The value in its declared type, for a row that keeps this rule."""
+        return cast_fitting(column(self.column_name), self.data_type)
 
     def is_unreadable(self) -> Column:
         """Whether the value does not fit the type."""
-        return misfits(column(self.column_name), self.data_type)
+        text = column(self.column_name)
+        return text.isNotNull() & ~fits(text, self.data_type)
 
     def is_forbidden_null(self) -> Column:
         """Whether a required value is absent."""
@@ -41,7 +42,7 @@ class ColumnRule:
         high = math.inf if self.max_value is None or math.isnan(self.max_value) else self.max_value
         if self.data_type not in NUMERIC_TYPES or (low, high) == (-math.inf, math.inf):
             return F.lit(False)
-        return ~self.typed_value().cast("double").between(low, high)
+        return ~parse_as(column(self.column_name), self.data_type).cast("double").between(low, high)
 
 
 def declared_rules(declarations: DataFrame, dataset: str) -> list[ColumnRule]:

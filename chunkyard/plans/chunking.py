@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chunkyard.functions.constants import constant_table
 from chunkyard.functions.rows import column
 from chunkyard.operators.distinct import first_copies
+from chunkyard.operators.integrity import IntegrityError
 from chunkyard.operators.ordering import Order
 from chunkyard.operators.splitting import (
     CHUNK,
@@ -25,8 +26,6 @@ from chunkyard.sources.csv import CsvSource
 
 log = logging.getLogger(__name__)
 
-MAX_FILES_PER_TASK = 8
-
 
 @dataclass(frozen=True)
 class StoredChunks:
@@ -36,6 +35,12 @@ class StoredChunks:
     plan: SplitPlan
     row_counts: list[int]
 
+    def checked(self) -> "StoredChunks":
+        """This split, if every chunk holds exactly the rows planned for it."""
+        if self.row_counts != self.plan.sizes:
+            raise IntegrityError(f"planned chunks of {self.plan.sizes}, stored {self.row_counts}")
+        return self
+
     def manifest(self) -> DataFrame:
         """``chunk_id``, ``weight``, ``planned_size`` and ``row_count`` of every planned chunk."""
         chunks = zip(self.plan.weights, self.plan.sizes, self.row_counts)
@@ -69,15 +74,16 @@ def split_dataset(
     order_by: Order,
     chunks: int | Sequence[int] = DEFAULT_CHUNKS,
     seed: int = DEFAULT_SEED,
-    distinct_on: Sequence[str] | None = None,
+    distinct: bool | Sequence[str] = False,
 ) -> StoredChunks:
     """Cut the Parquet dataset ``source`` into chunks, which replace all that ``target`` holds.
 
-    ``chunks`` is a list of weights, or a number of weights to draw from ``seed``.
+    ``chunks`` is a list of weights, or a number of weights to draw from ``seed``. ``distinct``
+    keeps only the first of rows that are equal in all columns, or in those listed.
     """
     weights = _weights(chunks, seed)
     files.require_apart(spark, source, target)
-    return _split_by_key(spark.read.parquet(source), target, order_by, weights, distinct_on)
+    return _split_by_key(spark.read.parquet(source), target, order_by, weights, distinct)
 
 
 def csv_to_chunks(
@@ -92,45 +98,45 @@ def csv_to_chunks(
 ) -> StoredChunks:
     """Convert headered CSV to weighted Parquet chunks, which replace all that ``target`` holds.
 
-    The CSV is parsed once. Columns stay text unless ``types`` names a Spark type for them. Rows
-    are cut along ``order_by``, or else in file order, and are then stored with their ``row_pos``.
-    ``distinct`` keeps only the first of rows that are equal in all columns, or in those listed.
+    Columns stay text unless ``types`` names a Spark type for them. Rows are cut along ``order_by``,
+    or else in file order, and are then stored with their ``row_pos``. The other settings are those
+    of :func:`split_dataset`. The number of passes does not depend on the number of chunks.
     """
     weights = _weights(chunks, seed)
     source = source if isinstance(source, CsvSource) else CsvSource(source)
     files.require_apart(spark, source.path, target)
     casts = {name: column(name).cast(data_type) for name, data_type in (types or {}).items()}
 
-    with scratch_folder(spark) as scratch:
-        if order_by:
+    if order_by:
+        # Finding the borders takes several passes over the key, and the text is parsed only once.
+        with scratch_folder(spark) as scratch:
             rows = materialized(source.read(spark).withColumns(casts), scratch)
-            compared = rows.columns if distinct is True else distinct
-            return _split_by_key(rows, target, order_by, weights, compared)
+            return _split_by_key(rows, target, order_by, weights, distinct)
 
-        rows = source.read_in_order(spark, scratch).withColumns(casts)
-        plan = SplitPlan(rows.count(), weights)
-        if distinct:
-            compared = rows.drop("row_pos").columns if distinct is True else distinct
-            rows = first_copies(rows, compared, ["row_pos"])
-        chunked = plan.assign(rows, F.col("row_pos"))
-        return write_chunks(_gathered(chunked, plan) if distinct else chunked, plan, target)
+    rows, total = source.read_in_order(spark)
+    rows, plan = rows.withColumns(casts), SplitPlan(total, weights)
+    if not distinct:
+        return write_chunks(plan.assign(rows, F.col("row_pos")), plan, target).checked()
+    firsts = first_copies(rows, _compared(rows.drop("row_pos"), distinct), ["row_pos"])
+    chunked = plan.assign(firsts, F.col("row_pos"))
+    return write_chunks(parquet.clustered(chunked, CHUNK, len(weights)), plan, target)
 
 
 def _weights(chunks: int | Sequence[int], seed: int) -> list[int]:
     return draw_weights(chunks, seed) if isinstance(chunks, int) else list(chunks)
 
 
+def _compared(rows: DataFrame, distinct: bool | Sequence[str]) -> Sequence[str]:
+    return rows.columns if distinct is True else distinct or ()
+
+
 def _split_by_key(
     rows: DataFrame,
     target: str,
     order_by: Order,
     weights: Sequence[int],
-    distinct_on: Sequence[str] | None,
+    distinct: bool | Sequence[str],
 ) -> StoredChunks:
-    chunked, plan = split(rows, order_by, weights, distinct_on)
-    return write_chunks(_gathered(chunked, plan), plan, target)
-
-
-def _gathered(chunked: DataFrame, plan: SplitPlan) -> DataFrame:
-    """Any task may hold rows of every chunk; with many chunks a shuffle beats the tiny files."""
-    return parquet.clustered(chunked, CHUNK) if len(plan.weights) > MAX_FILES_PER_TASK else chunked
+    chunked, plan = split(rows, order_by, weights, _compared(rows, distinct))
+    stored = write_chunks(parquet.clustered(chunked, CHUNK, len(weights)), plan, target)
+    return stored if distinct else stored.checked()

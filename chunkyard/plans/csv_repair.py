@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chunkyard.functions.csv_text import is_blank
-from chunkyard.operators.csv_lines import CsvLines, column_names
+from chunkyard.operators.csv_lines import CsvLines, column_names, field_at
 from chunkyard.operators.integrity import IntegrityError
 from chunkyard.operators.joins import lookup
 from chunkyard.scratch import checkpointed, scratch_folder
@@ -83,7 +83,7 @@ def _left_out(delivery: CsvLines, stored: DataFrame, target: str) -> int:
 def _catalogue(layouts: DataFrame, parsed: DataFrame) -> DataFrame:
     cells = parsed.select("layout_id", F.posexplode("fields").alias("column_pos", "value"))
     counts = cells.groupBy("layout_id", "column_pos").agg(
-        F.count("*").alias("row_count"), F.count("value").alias("filled_count")
+        F.count("*").alias("row_count"), F.count_if(F.col("value") != "").alias("filled_count")
     )
     names = F.posexplode("names").alias("column_pos", "column_name")
     listed = layouts.select("layout_id", names, "file_count")
@@ -93,7 +93,7 @@ def _catalogue(layouts: DataFrame, parsed: DataFrame) -> DataFrame:
 def _write_layout(spark: SparkSession, layout: Row, parsed: str, target: str) -> None:
     folder = files.join(parsed, parquet.partition_name("layout_id", layout.layout_id))
     rows = parquet.read_if_present(spark, folder, "fields array<string>")
-    values = [F.get("fields", i).alias(name) for i, name in enumerate(_unique(layout.names))]
+    values = [field_at(i).alias(name) for i, name in enumerate(_unique(layout.names))]
     parquet.overwrite(rows.select(*values), files.join(target, f"layout_{layout.layout_id}"))
 
 

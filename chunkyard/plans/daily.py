@@ -9,23 +9,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from chunkyard.operators.splitting import DEFAULT_CHUNKS, DEFAULT_SEED
-from chunkyard.plans import chunking, run_history, staging
+from chunkyard.plans import chunking, staging
+from chunkyard.plans.run_history import StepRecord, record_step
 from chunkyard.sources import files
 from chunkyard.sources.csv import CsvSource
 
 log = logging.getLogger(__name__)
 
-FINISHED_MARK = "_finished.json"
-
 
 @dataclass
 class DailyRun:
     """Three steps that take a dataset from the ``raw`` zone to the ``published`` one.
 
-    Each step replaces its own output folder and then marks it as finished for the run's id. The
-    mark goes when the folder is lost or written again, so a restart trusts only outputs that are
-    still whole. Staging rewrites files, so give ``order_by`` if chunk membership must not depend
-    on how the rows were spread over files.
+    A finished step leaves a mark for the run's id in the working folder that it filled or
+    published. The mark goes when that folder is lost or written again, so a restart trusts only
+    work that is still whole. The settings of the cut are those of
+    :func:`chunkyard.plans.chunking.csv_to_chunks` and :class:`chunkyard.sources.csv.CsvSource`.
     """
 
     spark: SparkSession
@@ -35,8 +34,11 @@ class DailyRun:
     chunks: int = DEFAULT_CHUNKS
     seed: int = DEFAULT_SEED
     order_by: Sequence[str] | None = None
-    types: Mapping[str, str] | None = None
+    distinct: bool | Sequence[str] = False
     data_format: str = "csv"
+    columns: Sequence[str] | None = None
+    types: Mapping[str, str] | None = None
+    multiline: bool = True
 
     def __post_init__(self) -> None:
         if self.data_format != "csv" and not (self.data_format == "parquet" and self.order_by):
@@ -59,23 +61,29 @@ class DailyRun:
 
     @property
     def history(self) -> str:
-        """The table of all finished steps of all runs."""
+        """The table of the finished and the failed steps of all runs."""
         return files.join(self.working, "history")
 
     def stage(self) -> int:
-        """Copy the raw data to the working zone; return the rows copied."""
+        """Copy the raw data to the working zone; return the lines or rows copied."""
+        if self.data_format == "csv":
+            return staging.copy_csv_files(self.spark, self._csv(self.raw), self.staged)
         return staging.stage_dataset(self.spark, self.raw, self.staged, self.data_format)
 
     def cut(self) -> int:
         """Cut the working copy into chunks; return the rows stored."""
-        settings = {"chunks": self.chunks, "seed": self.seed, "order_by": self.order_by}
+        settings = {
+            "target": self.chunked,
+            "chunks": self.chunks,
+            "seed": self.seed,
+            "order_by": self.order_by,
+            "distinct": self.distinct,
+        }
         if self.data_format == "csv":
-            source = CsvSource(self.staged, multiline=True)
-            stored = chunking.csv_to_chunks(
-                self.spark, source, self.chunked, types=self.types, **settings
-            )
+            source = self._csv(self.staged)
+            stored = chunking.csv_to_chunks(self.spark, source, types=self.types, **settings)
         else:
-            stored = chunking.split_dataset(self.spark, self.staged, self.chunked, **settings)
+            stored = chunking.split_dataset(self.spark, self.staged, **settings)
         return sum(stored.row_counts)
 
     def publish(self) -> int:
@@ -88,6 +96,8 @@ class DailyRun:
         Without an id all steps are done. A failed step stops the later ones; the run is resumed
         ``retries`` times before the error is raised.
         """
+        if retries < 0:
+            raise ValueError(f"the number of retries must not be negative, but is {retries}")
         run_id = run_id or uuid.uuid4().hex
         for remaining in range(retries, -1, -1):
             try:
@@ -99,34 +109,39 @@ class DailyRun:
                 log.warning("run %s failed and is resumed: %s", run_id, error)
         return self.spark.read.parquet(self.published)
 
+    def _csv(self, path: str) -> CsvSource:
+        return CsvSource(path, self.columns, self.multiline)
+
     def _resume(self, run_id: str) -> None:
         steps = [
-            ("stage", self.stage, self.staged),
-            ("cut", self.cut, self.chunked),
-            ("publish", self.publish, self.published),
+            ("stage", self.stage, self.staged, self.staged),
+            ("cut", self.cut, self.chunked, self.chunked),
+            ("publish", self.publish, self.published, self.chunked),
         ]
         # A mark names the output it was made from, so redoing a step also redoes the later ones.
         made_from = run_id
-        for name, step, output in steps:
-            mark = self._mark(output)
+        for name, step, output, marked in steps:
+            mark = self._mark(marked, name)
             if mark.get("made_from") == made_from:
                 log.info("run %s: %s is already finished", run_id, name)
             else:
                 self._perform(run_id, name, step, output)
                 mark = {"made_from": made_from, "output_id": uuid.uuid4().hex}
-                files.write_record(self.spark, output, FINISHED_MARK, mark)
+                files.write_record(self.spark, marked, f"_{name}.json", mark)
             made_from = mark["output_id"]
 
-    def _mark(self, output: str) -> dict:
-        path = files.join(output, FINISHED_MARK)
+    def _mark(self, folder: str, step: str) -> dict:
+        path = files.join(folder, f"_{step}.json")
         return files.read_record(self.spark, path) if files.exists(self.spark, path) else {}
 
     def _perform(self, run_id: str, name: str, step: Callable[[], int], output: str) -> None:
         started = time.monotonic()
-        row_count = step()
-        seconds = time.monotonic() - started
-        stored_bytes = files.total_bytes(self.spark, output)
-        run_history.record_step(
-            self.spark, self.history, run_id, name, seconds, row_count, stored_bytes
-        )
+        try:
+            row_count = step()
+        except Exception as error:
+            seconds, reason = time.monotonic() - started, f"{type(error).__name__}: {error}"
+            record_step(self.spark, self.history, StepRecord(run_id, name, seconds, error=reason))
+            raise
+        seconds, size = time.monotonic() - started, files.total_bytes(self.spark, output)
+        record_step(self.spark, self.history, StepRecord(run_id, name, seconds, row_count, size))
         log.info("run %s: %s handled %d rows in %.1f s", run_id, name, row_count, seconds)

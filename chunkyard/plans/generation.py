@@ -32,7 +32,7 @@ def generate_datasets(
     plan = SplitPlan(total, draw_weights(datasets, seed))
     users = synthetic.users(spark, total, seed)
     numbered = plan.assign(users, F.col("user_id"), "dataset_no")
-    return write_chunks(numbered, plan, target, by="dataset_no")
+    return write_chunks(numbered, plan, target, by="dataset_no").checked()
 
 
 def top_up_users(spark: SparkSession, table: str, size: int, seed: int = DEFAULT_SEED) -> int:

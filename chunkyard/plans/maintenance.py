@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chunkyard.functions.rows import column, columns, row_digest
+from chunkyard.operators.fingerprints import verify_copy
 from chunkyard.operators.integrity import IntegrityError
 from chunkyard.operators.joins import lookup
 from chunkyard.operators.uploads import arrival_dates, rows_per_file
@@ -57,7 +58,7 @@ def archive_old_rows(
 ) -> int:
     """Move rows that arrived over ``retention_days`` before the newest row to a monthly archive.
 
-    Rows leave the live table only after each was found in the archive, value for value. A run that
+    Rows leave the live table only after their archive copy was read back and verified. A run that
     stops in between archives nothing twice when repeated. Rows of unlisted files stay. Returns the
     number of rows moved.
     """
@@ -76,9 +77,9 @@ def archive_old_rows(
     due = lookup(rows, months, "file_id", "inner").select(*columns(rows.columns), "arrival_month")
     archived = append_missing(due, archive, "arrival_month", "record_id", ARCHIVE_CODEC)
 
-    digest = row_digest(rows.columns).alias("digest")
-    if absent := due.select(digest).join(archived.select(digest), "digest", "left_anti").count():
-        raise IntegrityError(f"{absent} rows have no equal copy in {archive} and stay live")
+    checked = verify_copy(due, archived, "file_id")
+    if spoiled := checked.where(F.col("verdict").isin("missing", "different")).count():
+        raise IntegrityError(f"{spoiled} uploads have no equal copy in {archive}; all rows stay")
     live.delete(expired, "file_id", label="archived")
     log.info("%s: moved %d rows to %s", live.path, moved, archive)
     return moved

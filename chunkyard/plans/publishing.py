@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chunkyard.functions.rows import column, columns
-from chunkyard.operators.distinct import difference
+from chunkyard.operators.distinct import unknown_first_ids
 from chunkyard.operators.integrity import IntegrityError
+from chunkyard.operators.joins import lookup
 from chunkyard.operators.revisions import Revisions
 from chunkyard.operators.validation import ColumnRule, with_bad_column
-from chunkyard.scratch import materialized, scratch_folder
+from chunkyard.scratch import checkpointed, materialized, scratch_folder
 from chunkyard.sources import files, parquet
 from chunkyard.sources.versioned import VersionedTable
 
@@ -53,13 +54,18 @@ def validated_publish(
     return ValidatedOutputs(table.read(), bad)
 
 
-def append_unpublished(rows: DataFrame, table: str, compared: Sequence[str], row_id: str) -> None:
-    """Append each distinct row that ``table`` does not hold yet, as its copy of lowest ``row_id``."""
+def append_unpublished(rows: DataFrame, table: str, compared: Sequence[str], row_id: str) -> int:
+    """Append each distinct row that ``table`` lacks, as its copy of lowest unique ``row_id``.
+
+    The new rows are picked by their digests first, so a rerun that finds none moves no data.
+    Returns how many were appended.
+    """
     stored = parquet.read_if_present(rows.sparkSession, table, rows.schema)
-    others = [name for name in rows.columns if name not in compared]
-    firsts = [F.min_by(column(name), column(row_id)).alias(name) for name in others]
-    unpublished = difference(rows, stored, compared, *firsts)
-    parquet.append(unpublished.select(*columns(rows.columns)), table)
+    ids = checkpointed(unknown_first_ids(rows, stored, compared, row_id))
+    if added := ids.count():
+        parquet.append(lookup(rows, ids, row_id, "left_semi").select(*columns(rows.columns)), table)
+    log.info("%s: appended %d rows", table, added)
+    return added
 
 
 def append_missing(
@@ -78,8 +84,8 @@ def append_missing(
 
     stored = parquet.read_if_present(spark, table, rows.schema).where(is_touched)
     missing = rows.join(stored.select(column(row_id)), row_id, "left_anti")
-    missing = missing.select(*columns(rows.columns))
-    parquet.append(parquet.clustered(missing, folder_by), table, [folder_by], compression)
+    missing = parquet.clustered(missing.select(*columns(rows.columns)), folder_by, len(periods))
+    parquet.append(missing, table, [folder_by], compression)
     return parquet.read_parquet(spark, table, rows.schema).where(is_touched)
 
 

@@ -1,6 +1,7 @@
-"""A lasting history of finished steps, and a report on which of them are slowing down."""
+"""A lasting history of the steps of all runs, and a report on which of them are slowing down."""
 
 import uuid
+from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,33 +11,30 @@ from chunkyard.sources import files
 
 HISTORY_SCHEMA = (
     "run_id string, step string, finished_at timestamp, seconds double, "
-    "row_count bigint, stored_bytes bigint"
+    "row_count bigint, stored_bytes bigint, error string"
 )
 
 
-def record_step(
-    spark: SparkSession,
-    history: str,
-    run_id: str,
-    step: str,
-    seconds: float,
-    row_count: int,
-    stored_bytes: int,
-) -> None:
-    """Add a step that has just finished to the JSON table at ``history``."""
-    record = {
-        "run_id": run_id,
-        "step": step,
-        "finished_at": datetime.now(timezone.utc).isoformat(),
-        "seconds": seconds,
-        "row_count": row_count,
-        "stored_bytes": stored_bytes,
-    }
-    files.write_record(spark, history, f"{step}-{uuid.uuid4().hex}.json", record)
+@dataclass(frozen=True)
+class StepRecord:
+    """One attempt at a step. A failed one has an ``error`` in place of rows and bytes."""
+
+    run_id: str
+    step: str
+    seconds: float
+    row_count: int | None = None
+    stored_bytes: int | None = None
+    error: str | None = None
+
+
+def record_step(spark: SparkSession, history: str, record: StepRecord) -> None:
+    """Add an attempt that has just ended to the JSON table at ``history``."""
+    fields = {**asdict(record), "finished_at": datetime.now(timezone.utc).isoformat()}
+    files.write_record(spark, history, f"{record.step}-{uuid.uuid4().hex}.json", fields)
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
-    """One row per finished step of every run."""
+    """One row per attempt at a step."""
     return spark.read.schema(HISTORY_SCHEMA).json(history)
 
 
@@ -45,8 +43,10 @@ def performance_report(steps: DataFrame, runs: int = 7, tolerance: float = 1.5)
 
     A step is ``slower`` if both its time and its time per row exceed the usual ones by more than
     the factor ``tolerance``. So neither a large delivery nor a tiny one raises the flag by itself.
+    Failed attempts are listed, but count for nothing in what is usual.
     """
-    earlier = Window.partitionBy("step").orderBy("finished_at").rowsBetween(-runs, -1)
+    comparable = Window.partitionBy("step", F.col("error").isNull())
+    earlier = comparable.orderBy("finished_at").rowsBetween(-runs, -1)
     measured = steps.withColumns(
         {
             "rows_per_second": F.try_divide("row_count", "seconds"),

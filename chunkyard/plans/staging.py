@@ -1,39 +1,81 @@
 """Copying datasets between the raw, working and published zones."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chunkyard.functions.rows import column
+from chunkyard.functions.rows import column, columns
 from chunkyard.operators.splitting import CHUNK
+from chunkyard.session import scan_with
 from chunkyard.sources import files, parquet
-from chunkyard.sources.csv import CsvSource, write_csv
+from chunkyard.sources.csv import COPY_OF, CsvSource, write_csv
+from chunkyard.sources.file_order import BLOCK, FILE, LOCATION, SERIAL, locate
 
 FORMATS = ("csv", "json", "parquet")
 
 
 def stage_dataset(spark: SparkSession, source: str, target: str, data_format: str = "csv") -> int:
-    """Replace ``target`` with a copy of ``source`` in the same format; return the rows copied.
+    """Replace ``target`` with a copy of ``source`` in the same format.
 
-    No value is interpreted: CSV fields are copied as text, by position, and JSON as whole lines.
+    Text is copied line by line without being parsed. Returns the lines or Parquet rows copied.
     """
     _require_known(data_format)
     files.require_apart(spark, source, target)
-    copied = Observation()
     if data_format == "csv":
-        write_csv(_counting(CsvSource(source, multiline=True).read(spark), copied), target)
-    elif data_format == "json":
-        _counting(spark.read.text(source), copied).write.mode("overwrite").text(target)
-    else:
-        parquet.overwrite(_counting(spark.read.parquet(source), copied), target)
-    return copied.get["rows"]
+        return copy_csv_files(spark, CsvSource(source, multiline=True), target)
+    if data_format == "json":
+        return _counted(spark.read.text(source), lambda lines: _write_lines(lines, target))
+    return _counted(spark.read.parquet(source), lambda rows: parquet.overwrite(rows, target))
+
+
+def copy_csv_files(spark: SparkSession, source: CsvSource, target: str) -> int:
+    """Copy each file to a folder of its name, so that the copy keeps the order of all records.
+
+    A file keeps its own header and its damaged lines too. Only one that is too large for a task is
+    parsed in parallel, and written as a series of files that each have the header.
+    """
+    limit = source.whole_file_limit(spark)
+    file_per_task = {
+        "spark.sql.files.maxPartitionBytes": max(limit, 1),
+        "spark.sql.files.openCostInBytes": limit,
+    }
+
+    def small_files(session: SparkSession) -> DataFrame:
+        lines = session.read.text(source.path, lineSep="\n")
+        return locate(lines.where(f"_metadata.file_size <= {limit}"))
+
+    small = scan_with(spark, file_per_task, small_files)
+    folders = [*small.drop("value", *LOCATION).columns, COPY_OF]
+
+    def in_order(located: DataFrame) -> DataFrame:
+        # A space sorts first, so the folders stand in the same order as the file names do.
+        name = F.expr(f"concat(substring_index({FILE}, '/', -1), ' ', lpad({BLOCK}, 16, '0'))")
+        named = located.withColumn(COPY_OF, name)
+        return named.sortWithinPartitions(*columns(folders), SERIAL).drop(*LOCATION)
+
+    copied = _counted(in_order(small), lambda lines: _write_lines(lines, target))
+    large = source.records_of_large_files(spark, limit)
+    if large is not None:
+        copied += _counted(in_order(large), lambda rows: write_csv(rows, target, folders, "append"))
+    return copied
 
 
 def publish_chunks(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Replace ``target`` with the chunk folders of ``source``, and read the publication back."""
+    """Replace ``target`` with the chunk folders of ``source``, and read the publication back.
+
+    The earlier publication stays until the new files are complete, unless it has to be cleared
+    because it holds something that no new chunk replaces.
+    """
     files.require_apart(spark, source, target)
-    is_chunked = any(name.startswith(f"{CHUNK}=") for name in files.child_names(spark, source))
-    return parquet.overwrite(spark.read.parquet(source), target, [CHUNK] if is_chunked else [])
+    rows = spark.read.parquet(source)
+    chunks = {name for name in files.child_names(spark, source) if name.startswith(f"{CHUNK}=")}
+    earlier = {name for name in files.child_names(spark, target) if not name.startswith(("_", "."))}
+    if earlier and earlier <= chunks:
+        parquet.overwrite_partitions(rows, target, [CHUNK])
+        return parquet.read_parquet(spark, target, rows.schema)
+    return parquet.overwrite(rows, target, [CHUNK] if chunks else [])
 
 
 def read_dataset(spark: SparkSession, path: str, data_format: str, schema: StructType) -> DataFrame:
@@ -50,5 +92,14 @@ def _require_known(data_format: str) -> None:
         raise ValueError(f"the format must be one of {', '.join(FORMATS)}, not {data_format!r}")
 
 
-def _counting(rows: DataFrame, observation: Observation) -> DataFrame:
-    return rows.observe(observation, F.count("*").alias("rows"))
+def _write_lines(lines: DataFrame, target: str) -> None:
+    """Write the column ``value`` as text, in folders by all other columns."""
+    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*lines.drop("value").columns).text(target)
+
+
+def _counted(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
+    """Write ``rows``, and count them in the same pass."""
+    written = Observation()
+    write(rows.observe(written, F.count("*").alias("rows")))
+    return written.get.get("rows", 0)

@@ -37,3 +37,18 @@ def compare_codecs(rows: DataFrame, target: str, codecs: Sequence[str] = CODECS)
         return sizes.select(F.lit(codec).alias("codec"), "row_count", "text_bytes", "stored_bytes")
 
     return reduce(DataFrame.unionByName, map(measure, codecs))
+
+
+def fragmentation(spark: SparkSession, path: str, file_bytes: int = 128 << 20) -> DataFrame:
+    """The files of each ``folder`` below ``path``, against the ``ideal_files`` of ``file_bytes``.
+
+    A folder is ``fragmented`` if it has more than twice as many. No file is opened.
+    """
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    root = files.join(files.qualified(spark, path), "")
+    folder = F.regexp_replace(F.substr("path", F.lit(len(root) + 1)), "/?[^/]*$", "")
+    folders = listed.groupBy(folder.alias("folder")).agg(
+        F.count("*").alias("file_count"), F.sum("length").alias("stored_bytes")
+    )
+    ideal = F.ceil(F.col("stored_bytes") / file_bytes)
+    return folders.withColumns({"ideal_files": ideal, "fragmented": F.col("file_count") > 2 * ideal})

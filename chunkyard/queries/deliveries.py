@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkyard.operators import monitoring, uploads
+from chunkyard.operators import lifecycle, monitoring, uploads
 from chunkyard.queries import sql
 from chunkyard.queries.lake import RATING_COLUMNS, REQUEST_COLUMNS, per_raw_dataset, table
 
@@ -45,6 +45,20 @@ WINDOW same AS (PARTITION BY content)
 """
 
 
+def upload_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each upload of ratings are distinct, and how many were not known before."""
+    return uploads.novelty(table(spark, data_dir, "film_ratings"), RATING_COLUMNS, "record_id")
+
+
+UPLOAD_NOVELTY_SQL = f"""
+SELECT file_id, count(*) AS row_count, count(DISTINCT first_copy) AS distinct_rows,
+       count(*) FILTER (record_id = first_copy) AS new_rows
+FROM (SELECT *, min(record_id) OVER (PARTITION BY {sql.RATING_LIST}) AS first_copy
+      FROM film_ratings)
+GROUP BY file_id
+"""
+
+
 def overlapping_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of request uploads that share rows, directly or through other uploads."""
     requests = table(spark, data_dir, "service_requests")
@@ -117,3 +131,22 @@ SELECT arrival_date, count(*) AS row_count, count(lag) AS timed_rows,
        min(lag) FILTER (up_to >= 0.95 * timed) AS p95_lag, max(lag) AS max_lag
 FROM ranked GROUP BY arrival_date
 """
+
+
+def raw_zone_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The storage class that each upload is due for, by its age and whether it is still current."""
+    listing = table(spark, data_dir, "landed_files")
+    return lifecycle.storage_classes(listing, table(spark, data_dir, "upload_events"))
+
+
+RAW_ZONE_LIFECYCLE_SQL = f"""
+SELECT file_id, file_path, (pos + 1)::INT AS version_no,
+       CASE WHEN removal.file_id IS NOT NULL THEN 'removed' WHEN pos = n - 1 THEN 'current'
+            ELSE 'replaced' END AS state,
+       (max(arrived_at::DATE) OVER () - arrived_at::DATE)::INT AS age_days,
+       CASE WHEN state != 'current' AND age_days > 14 THEN 'expired' WHEN age_days > 45 THEN 'cold'
+            WHEN age_days > 30 THEN 'infrequent' ELSE 'standard' END AS storage_class
+FROM {sql.numbered("landed_files", "arrived_at, file_id", "file_path")}
+LEFT JOIN (SELECT DISTINCT file_id FROM upload_events WHERE event_type = 'removed') removal
+USING (file_id)
+"""

@@ -106,6 +106,25 @@ UNION ALL SELECT 'duplicate_keys', count(*) - count(DISTINCT (request_key, updat
 """
 
 
+def published_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each earlier run stored again, and how many that no raw row equals."""
+    raw = table(spark, data_dir, "service_requests")
+    published = table(spark, data_dir, "published_requests")
+    return integrity.audit_runs(raw, published, REQUEST_COLUMNS, "run_date")
+
+
+PUBLISHED_RUN_AUDIT_SQL = f"""
+WITH judged AS (
+    SELECT run_date, run_date > min(run_date) OVER equal AS is_repeated,
+           count(record_id) OVER equal = 0 AS is_foreign
+    FROM (FROM published_requests UNION ALL BY NAME FROM service_requests)
+    WINDOW equal AS (PARTITION BY {sql.REQUEST_LIST}))
+SELECT run_date, count(*) AS row_count, count(*) FILTER (is_repeated) AS repeated_rows,
+       count(*) FILTER (is_foreign) AS foreign_rows
+FROM judged WHERE run_date IS NOT NULL GROUP BY run_date
+"""
+
+
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revisions of requests that were delivered with contradicting content."""
     requests = table(spark, data_dir, "service_requests")

@@ -110,6 +110,18 @@ FROM {sql.numbered("service_requests", _BY_REPORTER)}
 """
 
 
+def split_whole_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with its place in five weighted chunks that never cut through an upload."""
+    ratings = table(spark, data_dir, "film_ratings")
+    return splitting.split_between_groups(ratings, "file_id", draw_weights())
+
+
+SPLIT_WHOLE_UPLOADS_SQL = f"""
+SELECT * EXCLUDE (pos, n), {sql.chunk_id()} AS chunk_id
+FROM (SELECT *, rank() OVER (ORDER BY file_id) - 1 AS pos, count(*) OVER () AS n FROM film_ratings)
+"""
+
+
 def split_by_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the requests as 16 chunks of equal volume; a row weighs its text and 14 separators."""
     size = text_bytes(REQUEST_COLUMNS) + len(REQUEST_COLUMNS)
@@ -139,7 +151,7 @@ def approx_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def chunked_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the distinct ratings as five chunks; compare planned and stored rows per chunk."""
     source, target = table_path(data_dir, "film_ratings"), new_folder(spark, "chunks")
-    return split_dataset(spark, source, target, LOAD_ORDER, distinct_on=RATING_COLUMNS).manifest()
+    return split_dataset(spark, source, target, LOAD_ORDER, distinct=RATING_COLUMNS).manifest()
 
 
 CHUNKED_PARQUET_SINK_SQL = f"""

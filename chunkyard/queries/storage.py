@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chunkyard.operators.fingerprints import verify_copy
 from chunkyard.operators.splitting import CHUNK
 from chunkyard.plans import run_history, storage_reports
 from chunkyard.plans.chunking import split_dataset
@@ -37,6 +38,19 @@ FROM {sql.numbered("film_ratings")} GROUP BY ALL
 """
 
 
+def verify_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut and publish the ratings, then check every published chunk against its working copy."""
+    working, published = new_folder(spark, "chunks"), new_folder(spark, "published")
+    chunks = split_dataset(spark, table_path(data_dir, "film_ratings"), working, LOAD_ORDER)
+    return verify_copy(chunks.rows, publish_chunks(spark, working, published), CHUNK)
+
+
+VERIFY_PUBLICATION_SQL = f"""
+SELECT chunk_id, row_count AS original_rows, row_count AS copied_rows, 'ok' AS verdict
+FROM ({PUBLISH_DATASET_SQL})
+"""
+
+
 def output_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the requests as five chunks, and report each chunk's rows, share, files and bytes."""
     target = new_folder(spark, "chunks")

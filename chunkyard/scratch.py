@@ -57,5 +57,6 @@ def materialized(rows: DataFrame, scratch: str) -> DataFrame:
     columns they need.
     """
     path = files.join(scratch, uuid.uuid4().hex)
-    rows.write.parquet(path)
+    # Dictionaries take longer to build than they save in a copy that is read once or twice.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,9 +1,16 @@
-"""Creating a Spark session for the jobs, and reading its settings."""
+"""Creating a Spark session for the jobs, and reading and varying its settings."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+DEFAULT_SETTINGS = {
+    # Let Spark drop its checkpoints once no DataFrame needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of a column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 _BYTE_UNITS = "bkmgtp"
 
@@ -12,11 +19,35 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Sizing and storage credentials are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("chunkyard").config(map=dict(settings or {}))
+    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("chunkyard").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at a time just now."""
+    return spark.sparkContext.defaultParallelism
+
+
 def byte_setting(spark: SparkSession, name: str) -> int:
     """The value of a size setting such as ``10m``, ``64MB`` or ``-1``, in bytes."""
     amount, unit = re.match(r"(-?\d+)([a-z]?)", spark.conf.get(name).strip().lower()).groups()
     return int(amount) * 1024 ** _BYTE_UNITS.index(unit or "b")
+
+
+def scan_with(
+    spark: SparkSession, settings: Mapping[str, object], scan: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """A file ``scan`` under settings of its own, which it keeps whenever it is run.
+
+    The scan is made in a sibling session, so jobs that share ``spark`` see no setting change.
+    """
+    sibling = spark.newSession()
+    changed_since_start = spark.conf.getAll.items() - sibling.conf.getAll.items()
+    for name, value in changed_since_start:
+        if sibling.conf.isModifiable(name) or not name.startswith("spark."):
+            sibling.conf.set(name, value)
+    for name, value in settings.items():
+        sibling.conf.set(name, str(value))
+    # A union belongs to the session of its left side.
+    return spark.range(0).select().limit(0).unionByName(scan(sibling), allowMissingColumns=True)

@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from chunkyard.functions.constants import EXACT_TIMES
-from chunkyard.sources import file_order, large_csv
+from chunkyard.session import core_count
+from chunkyard.sources import file_order, files, large_csv
 
 STANDARD_CSV = {"header": True, "escape": '"'}
 
+# The folder level under which a copy keeps each file apart. It is no column of the data.
+COPY_OF = "_copy_of"
+
+MIN_TASK_BYTES = 128 << 20
+MAX_TASK_BYTES = 4 << 30
+
 
 @dataclass(frozen=True)
 class CsvSource:
@@ -29,38 +36,61 @@ class CsvSource:
     path: str
     columns: Sequence[str] | None = None
     multiline: bool = False
-    task_bytes: int = 1 << 30
+    task_bytes: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records, every column as text."""
         return self._located(spark).drop(*file_order.LOCATION)
 
-    def read_in_order(self, spark: SparkSession, scratch: str) -> DataFrame:
-        """The records with ``row_pos``, their place from 0 by file path and then in the file."""
-        return file_order.number_across_files(self._located(spark), scratch)
+    def read_in_order(self, spark: SparkSession) -> tuple[DataFrame, int]:
+        """The records with ``row_pos``, from 0 by file path and then in the file; and their count."""
+        return file_order.number_across_files(file_order.repeatable(spark, self._located))
 
-    def read_by_file(self, spark: SparkSession, scratch: str) -> DataFrame:
+    def read_by_file(self, spark: SparkSession) -> DataFrame:
         """The records with their ``file_path`` and their ``record_no`` from 1 in that file."""
-        return file_order.number_within_files(self._located(spark), scratch, "record_no")
+        located = file_order.repeatable(spark, self._located)
+        return file_order.number_within_files(located, "record_no")
+
+    def whole_file_limit(self, spark: SparkSession) -> int:
+        """The size up to which one task may take a whole file: about a core's share of all."""
+        if self.task_bytes is not None:
+            return self.task_bytes
+        share = files.total_bytes(spark, self.path) // core_count(spark)
+        return min(MAX_TASK_BYTES, max(MIN_TASK_BYTES, share))
+
+    def records_of_large_files(self, spark: SparkSession, limit: int) -> DataFrame | None:
+        """The located records of the files above ``limit`` bytes, if there are such files."""
+        is_large = f"_metadata.file_size > {limit}"
+        lines = spark.read.text(self.path, lineSep="\n").where(is_large)
+        if lines.isEmpty():
+            return None
+        scan, folder_columns = self._scan(spark), lines.columns[1:]
+        if not self.multiline:
+            return file_order.locate(scan.where(is_large))
+        names = [name for name in scan.columns if name not in folder_columns]
+        return large_csv.assemble_records(file_order.locate(lines), names, folder_columns)
 
-    def _located(self, spark: SparkSession) -> DataFrame:
+    def _scan(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.options(**STANDARD_CSV, multiLine=self.multiline)
         if self.columns is not None:
             reader.schema(StructType([StructField(name, StringType()) for name in self.columns]))
-        scan = reader.csv(self.path)
-        if not self.multiline:
-            return file_order.locate(scan)
+        return reader.csv(self.path)
 
-        is_large = F.col("_metadata.file_size") > self.task_bytes
-        large_lines = spark.read.text(self.path, lineSep="\n").where(is_large)
-        if large_lines.isEmpty():
-            return file_order.locate(scan)
-        large = large_csv.assemble_records(file_order.locate(large_lines), scan.columns)
-        return file_order.locate(scan.where(~is_large)).unionByName(large)
+    def _located(self, spark: SparkSession) -> DataFrame:
+        scan = self._scan(spark)
+        if self.multiline:
+            limit = self.whole_file_limit(spark)
+            large = self.records_of_large_files(spark, limit)
+            if large is not None:
+                small = file_order.locate(scan.where(f"_metadata.file_size <= {limit}"))
+                return small.unionByName(large).drop(COPY_OF)
+        return file_order.locate(scan).drop(COPY_OF)
 
 
-def write_csv(rows: DataFrame, target: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace ``target`` with headered CSV that a multi-line read turns back into ``rows``.
+def write_csv(
+    rows: DataFrame, target: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
+) -> None:
+    """Store headered CSV that a multi-line read turns back into ``rows``.
 
     The one loss is that empty text comes back as null.
     """
@@ -72,18 +102,15 @@ def write_csv(rows: DataFrame, target: str, partition_by: Sequence[str] = ()) ->
         # A lone unquoted null would be a blank line, which readers skip.
         quoteAll=len(rows.columns) - len(partition_by) == 1,
         partitionOverwriteMode="static",
-    ).partitionBy(*partition_by).csv(target, mode="overwrite")
+    ).partitionBy(*partition_by).csv(target, mode=mode)
 
 
-def read_lines(spark: SparkSession, path: str, scratch: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The unparsed lines of a folder's files, as the operators on raw CSV lines take them.
 
     ``file_id`` is a hash of the ``file_path``, and ``line_id`` the line's number in its file.
     """
-    lines = file_order.locate(spark.read.text(path))
-    return file_order.number_within_files(lines, scratch, "line_id").select(
-        "line_id",
-        F.xxhash64("file_path").alias("file_id"),
-        F.col("value").alias("line_text"),
-        "file_path",
+    lines = file_order.repeatable(spark, lambda session: file_order.locate(session.read.text(path)))
+    return file_order.number_within_files(lines, "line_id").selectExpr(
+        "line_id", "xxhash64(file_path) AS file_id", "value AS line_text", "file_path"
     )

@@ -1,50 +1,77 @@
-"""Recovering the order in which rows stand in text files that Spark reads in parallel blocks."""
+"""Recovering the order in which rows stand in text files that Spark reads in parallel blocks.
 
-from collections.abc import Sequence
+A first scan only counts the rows of each block. The second adds each block's offset to a serial
+that counts up within the block. Rows are neither shuffled nor copied, however large a file is.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkyard.functions.rows import require_unused
+from chunkyard.functions.rows import columns, require_unused
 from chunkyard.operators.ordering import with_running_total
-from chunkyard.scratch import checkpointed, materialized
+from chunkyard.scratch import checkpointed
+from chunkyard.session import core_count, scan_with
 
 FILE, BLOCK, SERIAL = LOCATION = ("_file", "_block", "_serial")
 
+# Four numbers per block, so under 200 MB. With Spark's default block size that covers 400 TB.
+MAX_BROADCAST_BLOCKS = 3_000_000
+
+_MIN_TASKS = "spark.sql.files.minPartitionNum"
+
 
 def locate(scan: DataFrame) -> DataFrame:
     """Tag a file scan's rows with their file, their block and a serial that counts up in it."""
-    return scan.select(
+    return scan.selectExpr(
         "*",
-        F.col("_metadata.file_path").alias(FILE),
-        F.col("_metadata.file_block_start").alias(BLOCK),
-        F.monotonically_increasing_id().alias(SERIAL),
+        f"_metadata.file_path AS {FILE}",
+        f"_metadata.file_block_start AS {BLOCK}",
+        f"monotonically_increasing_id() AS {SERIAL}",
     )
 
 
-def number_across_files(located: DataFrame, scratch: str) -> DataFrame:
-    """Replace the location tags by ``row_pos``, counted from 0 through the files in path order."""
+def repeatable(spark: SparkSession, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """A located ``scan`` that tags its rows alike every time it is run.
+
+    Left to itself, Spark sizes blocks by the executors that are alive when an action starts.
+    """
+    tasks = spark.conf.get(_MIN_TASKS, None) or core_count(spark)
+    return scan_with(spark, {_MIN_TASKS: tasks}, scan)
+
+
+def number_across_files(located: DataFrame) -> tuple[DataFrame, int]:
+    """Repeatable rows with ``row_pos``, from 0 through the files in path order; and their count."""
     require_unused(located.columns, "row_pos")
-    placed = _with_place(located, scratch, group_by=[], order_by=[FILE, BLOCK])
-    return placed.withColumnRenamed("_place", "row_pos").drop(*LOCATION)
+    placed, total = _with_place(located, group_by=[], order_by=[FILE, BLOCK])
+    return placed.withColumnRenamed("_place", "row_pos").drop(*LOCATION), total
 
 
-def number_within_files(located: DataFrame, scratch: str, name: str) -> DataFrame:
-    """Replace the location tags by ``file_path`` and by ``name``, counted from 1 in each file."""
+def number_within_files(located: DataFrame, name: str) -> DataFrame:
+    """Repeatable rows with their ``file_path`` and with ``name``, counted from 1 in each file."""
     require_unused(located.columns, "file_path", name)
-    placed = _with_place(located, scratch, group_by=[FILE], order_by=[BLOCK])
+    placed, _ = _with_place(located, group_by=[FILE], order_by=[BLOCK])
     numbered = placed.withColumns({"file_path": F.col(FILE), name: F.col("_place") + 1})
     return numbered.drop("_place", *LOCATION)
 
 
 def _with_place(
-    located: DataFrame, scratch: str, group_by: Sequence[str], order_by: Sequence[str]
-) -> DataFrame:
-    # Block sizes follow the number of live executors, so the text is scanned exactly once.
-    rows = materialized(located, scratch)
-    blocks = rows.groupBy(FILE, BLOCK).agg(F.count("*").alias("size"), F.min(SERIAL).alias("first"))
-    starts = with_running_total(checkpointed(blocks), order_by, F.col("size"), group_by)
-    shifts = starts.select(FILE, BLOCK, (F.col("before") - F.col("first")).alias("_shift"))
-    # Stored, the shifts have a real size for Spark to choose the join by. No block is large.
-    joined = rows.join(materialized(shifts, scratch), [FILE, BLOCK], "left")
-    return joined.withColumn("_place", F.col(SERIAL) + F.col("_shift")).drop("_shift")
+    located: DataFrame, group_by: Sequence[str], order_by: Sequence[str]
+) -> tuple[DataFrame, int]:
+    blocks = checkpointed(
+        located.groupBy(FILE, BLOCK).agg(F.count("*").alias("size"), F.min(SERIAL).alias("first"))
+    )
+    block_count, total = blocks.selectExpr("count(*)", "zeroifnull(sum(size))").first()
+    starts = with_running_total(blocks, order_by, F.col("size"), group_by, row_count=block_count)
+    offsets = starts.selectExpr(
+        f"xxhash64({FILE}, {BLOCK}) AS _key", "first AS _first", "size AS _size", "before AS _before"
+    )
+    if block_count <= MAX_BROADCAST_BLOCKS:
+        offsets = F.broadcast(offsets)
+
+    in_block = f"_key = xxhash64({FILE}, {BLOCK}) AND {SERIAL} - _first BETWEEN 0 AND _size - 1"
+    changed = f"raise_error(concat({FILE}, ' changed while it was being read'))"
+    place = f"coalesce(_before + {SERIAL} - _first, {changed}) AS _place"
+    joined = located.join(offsets, F.expr(in_block), "left")
+    return joined.selectExpr(*columns(located.columns), place), total

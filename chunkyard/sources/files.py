@@ -18,6 +18,11 @@ def resolve(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, and without ``..`` or a closing slash."""
+    return resolve(spark, path)[1].toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = resolve(spark, path)
@@ -33,14 +38,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files below ``folder``."""
+    """The size of all files at or below ``folder``, which may be a pattern."""
     file_system, location = resolve(spark, folder)
-    return file_system.getContentSummary(location).getLength()
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that equals, contains or lies inside the source it is made from."""
-    reads, writes = (join(resolve(spark, path)[1].toString(), "") for path in (source, target))
+    reads, writes = (join(qualified(spark, path), "") for path in (source, target))
     if reads.startswith(writes) or writes.startswith(reads):
         raise ValueError(f"target {target} overlaps source {source}")
 

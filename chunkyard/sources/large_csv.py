@@ -11,28 +11,31 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chunkyard.functions.csv_text import ends_inside_quotes, field_values
+from chunkyard.functions.rows import columns, evaluated_once
 from chunkyard.scratch import checkpointed
 from chunkyard.sources.file_order import BLOCK, FILE, SERIAL
 
-_RECORDS_PER_BLOCK = 500_000
+RECORDS_PER_BLOCK = 100_000
 
 
-def assemble_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Turn located lines into located records with the given columns, less each file's header."""
-    numbered = _with_record_numbers(checkpointed(_with_quote_state(lines)))
+def assemble_records(lines: DataFrame, names: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
+    """Turn located lines into located records with the given columns, less each file's header.
+
+    The ``kept`` columns, which must be the same throughout a file, are handed on.
+    """
+    numbered = _with_record_numbers(checkpointed(_with_quote_state(lines))).where("record > 1")
     pieces = F.sort_array(F.collect_list(F.struct(BLOCK, SERIAL, "value")))
+    text = F.regexp_replace(F.array_join(pieces["value"], "\n"), r"\r\z", "")
     records = (
-        numbered.where("record > 1")
-        .groupBy(FILE, "record")
-        .agg(F.array_join(pieces["value"], "\n").alias("text"))
-        .withColumn("fields", field_values(F.regexp_replace("text", r"\r\z", "")))
-    )
-    return records.select(
-        *[F.get("fields", index).alias(name) for index, name in enumerate(names)],
-        FILE,
-        F.expr(f"record DIV {_RECORDS_PER_BLOCK}").alias(BLOCK),
-        F.col("record").alias(SERIAL),
+        numbered.withColumn("_part", F.expr(f"record DIV {RECORDS_PER_BLOCK}"))
+        .repartition(FILE, "_part")
+        .groupBy(FILE, "_part", "record", *columns(kept))
+        .agg(text.alias("_text"))
+        .withColumn("_fields", evaluated_once(field_values(F.col("_text"))))
     )
+    values = [F.get("_fields", index).alias(name) for index, name in enumerate(names)]
+    location = [FILE, F.col("_part").alias(BLOCK), F.col("record").alias(SERIAL)]
+    return records.select(*values, *columns(kept), *location)
 
 
 def _lines_so_far() -> WindowSpec:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chunkyard.functions.rows import quoted
 from chunkyard.sources import files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MAX_FILES_PER_TASK = 8
 
 
 def read_parquet(
@@ -45,12 +47,14 @@ def append(
     rows.write.parquet(target, "append", list(partition_by), compression)
 
 
-def clustered(rows: DataFrame, *columns: str) -> DataFrame:
-    """Bring each folder's rows together so that they make few files.
+def clustered(rows: DataFrame, by: str, folders: int | None = None) -> DataFrame:
+    """Bring each folder's rows together, unless the ``folders`` are too few to make many files.
 
     Unlike ``repartition``, rebalancing lets Spark spread one huge folder over many tasks.
     """
-    return rows.hint("rebalance", *columns)
+    if folders is not None and folders <= MAX_FILES_PER_TASK:
+        return rows
+    return rows.hint("rebalance", quoted(by))
 
 
 def partition_name(column: str, value: object) -> str:

@@ -90,30 +90,32 @@ class VersionedTable:
 
     def delete(self, keys: DataFrame, on: str, label: str = "") -> int:
         """Remove the rows whose column ``on`` is among the distinct ``keys``."""
-        return self.replace(keys, None, on, label)
+        keys = keys.select(column(on))
+        if touched := self.files_holding(keys, on):
+            return self.rewrite(touched, lambda held: lookup(held, keys, on, "left_anti"), label)
+        return self.version().number
 
     def upsert(self, rows: DataFrame, on: str, label: str = "") -> int:
         """Store ``rows``, one per key ``on``, in place of any stored rows of the same keys."""
-        return self.replace(rows, rows, on, label)
+        keys = rows.select(column(on))
 
-    def replace(self, keys: DataFrame, added: DataFrame | None, on: str, label: str = "") -> int:
-        """Remove the rows of the distinct ``keys`` and store ``added``, as one new version.
+        def merged(held: DataFrame) -> DataFrame:
+            return rows.unionByName(lookup(held, keys, on, "left_anti"))
 
-        Only the files that hold one of the keys are rewritten, and they are found by reading that
-        column alone.
-        """
-        current, keys = self.version(), keys.select(column(on))
-        key_bytes = measured_bytes(keys)
-        located = self._scan(current, current.paths).select(column(on), "_metadata.file_path")
-        holders = lookup(located, keys, on, "left_semi", key_bytes).select("file_path").distinct()
-        touched = [self._relative(row.file_path) for row in holders.collect()]
-        if not touched and added is None:
-            return current.number
-
-        rows = lookup(self._scan(current, touched), keys, on, "left_anti", key_bytes)
-        if added is not None:
-            rows = added.unionByName(rows)
-        written = self._write(parquet.clustered(rows, *current.partition_by), current.partition_by)
+        return self.rewrite(self.files_holding(keys, on), merged, label)
+
+    def files_holding(self, keys: DataFrame, on: str) -> list[str]:
+        """The current data files with one of the distinct ``keys``; only that column is read."""
+        located = self.read().select(column(on), F.col("_metadata.file_path").alias("_path"))
+        holders = lookup(located, keys.select(column(on)), on, "left_semi").select("_path")
+        return [self._relative(path) for (path,) in holders.distinct().collect()]
+
+    def rewrite(
+        self, touched: Sequence[str], change: Callable[[DataFrame], DataFrame], label: str = ""
+    ) -> int:
+        """Put ``change`` of their rows in place of the ``touched`` files, as one new version."""
+        current = self.version()
+        written = self._write(change(self._scan(current, touched)), current.partition_by)
 
         opened = {path.partition("/")[0] for path in touched} & set(current.paths)
         siblings = self._data_files([files.join(self._data, folder) for folder in opened])

@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 from chunkyard.operators.joins import lookup
 from chunkyard.operators.ordering import Order
 from chunkyard.operators.splitting import CHUNK, split_each_group
-from chunkyard.scratch import materialized, scratch_folder
 from chunkyard.sources import files, parquet
 from chunkyard.sources.csv import STANDARD_CSV
 from chunkyard.streaming.runner import BATCH, append_batch, drain_batches, drain_to_parquet
@@ -76,8 +75,7 @@ def split_each_upload(
     """
 
     def cut(batch: DataFrame, label: str) -> None:
-        with scratch_folder(batch.sparkSession) as scratch:
-            chunked = split_each_group(materialized(batch, scratch), ["file_id"], order_by, weights)
-            append_batch(chunked, target, label, [CHUNK])
+        chunked = split_each_group(batch, ["file_id"], order_by, weights)
+        append_batch(chunked, target, label, [CHUNK])
 
     drain_batches(stream, progress, cut)

@@ -9,8 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkyard.functions.rows import column, columns
-from chunkyard.operators.joins import lookup
+from chunkyard.functions.rows import column
 from chunkyard.operators.monitoring import faults_per_file, faults_per_hour
 from chunkyard.operators.revisions import Revisions
 from chunkyard.scratch import materialized, scratch_folder
@@ -45,23 +44,26 @@ def upsert_latest(
 ) -> None:
     """Keep each key's latest revision and its ``delivery_count``, in whatever order rows come.
 
-    Only stored rows of the batch's keys are compared, and only the files that hold them are
-    rewritten. Rows without a key are appended to ``quarantine``.
+    Only the files that hold one of the batch's keys are rewritten. Each file gets a narrow range
+    of keys, so updates to recent keys leave the older part of the table alone. Rows without a key
+    are appended to ``quarantine``.
     """
-    deliveries = F.sum("delivery_count").alias("delivery_count")
+    key, deliveries = revisions.key, F.sum("delivery_count").alias("delivery_count")
+
+    def winners(candidates: DataFrame) -> DataFrame:
+        # A key has at most two candidates, and the aggregate needs no further shuffle.
+        return revisions.latest(candidates.repartitionByRange(column(key)), row_id, deliveries)
 
     def merge(batch: DataFrame, stored: DataFrame | None, label: str) -> None:
         append_batch(revisions.keyless(batch), quarantine, label)
-        arrived = revisions.latest(batch, row_id, F.count("*").alias("delivery_count"))
-        if stored is None:
-            table.overwrite(arrived, label=label)
-            return
+        newest = revisions.latest(batch, row_id, F.count("*").alias("delivery_count"))
         with scratch_folder(table.spark) as scratch:
-            arrived = materialized(arrived, scratch)
-            keys = arrived.select(column(revisions.key))
-            rivals = lookup(stored, keys, revisions.key, "left_semi")
-            winners = revisions.latest(arrived.unionByName(rivals), row_id, deliveries)
-            table.replace(keys, winners.select(*columns(stored.columns)), revisions.key, label)
+            arrived = materialized(newest, scratch)
+            if stored is None:
+                table.overwrite(winners(arrived), label=label)
+            else:
+                touched = table.files_holding(arrived, key)
+                table.rewrite(touched, lambda held: winners(held.unionByName(arrived)), label)
 
     maintain(stream, table, progress, merge)
 

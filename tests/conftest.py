@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from chunkyard.operators import joins, ordering
 from chunkyard.session import build_session
+from chunkyard.sources import file_order
 from tests import lakes
 
 
@@ -56,15 +58,26 @@ def configure(spark):
     before = {}
 
     def change(name, value):
-        before.setdefault(name, spark.conf.get(name))
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_ranges(monkeypatch):
+    """Spread even a few rows over many tasks when they are put in order."""
+    monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 1)
 
 
 @pytest.fixture
-def nothing_is_small(configure):
-    """Make every table count as too large to broadcast, as on a real lake."""
+def nothing_is_small(configure, monkeypatch, many_ranges):
+    """Treat small tables as a real lake's: too large to broadcast, and with hot keys."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 2)
+    monkeypatch.setattr(file_order, "MAX_BROADCAST_BLOCKS", -1)

@@ -11,7 +11,7 @@ from chunkyard.functions import csv_text
 from chunkyard.plans import csv_repair
 from chunkyard.sources.csv import CsvSource, read_lines, write_csv
 from tests.lakes import TEXTS
-from tests.support import assert_same_rows, folders, frame, write_files
+from tests.support import assert_same_rows, folders, frame, plan_of, write_files
 
 LINES = "line_id bigint, file_id bigint, line_text string"
 
@@ -41,8 +41,32 @@ def test_file_order_survives_being_read_in_many_blocks(spark, tmp_path, configur
     numbers = {"b.csv": range(2000, 2003), "a.csv": range(2000), "c.csv": range(2003, 2500)}
     texts = {name: "\n".join(["n", *map(str, values)]) for name, values in numbers.items()}
     source = CsvSource(write_files(tmp_path / "raw", texts))
-    rows = source.read_in_order(spark, str(tmp_path / "scratch"))
+    rows, total = source.read_in_order(spark)
     assert_same_rows(rows, [(str(position), position) for position in range(2500)])
+    assert total == 2500
+
+
+def test_file_order_survives_a_cluster_that_changes_size(spark, tmp_path, configure):
+    configure("spark.sql.files.openCostInBytes", "1")
+    raw = write_files(tmp_path / "raw", {"a.csv": "\n".join(["n", *map(str, range(3000))])})
+    rows, _ = CsvSource(raw).read_in_order(spark)
+    configure("spark.sql.leafNodeDefaultParallelism", "3")
+    assert_same_rows(rows, [(str(position), position) for position in range(3000)])
+    assert rows.sparkSession is spark
+
+
+def test_file_order_needs_no_broadcast(spark, tmp_path, nothing_is_small):
+    raw = write_files(tmp_path / "raw", {"b.csv": "n\nc", "a.csv": "n\na\nb"})
+    rows, _ = CsvSource(raw).read_in_order(spark)
+    assert_same_rows(rows, zip("abc", range(3)))
+    assert "Broadcast" not in plan_of(rows)
+
+
+def test_a_file_that_changes_between_the_scans_is_noticed(spark, tmp_path):
+    rows, _ = CsvSource(write_files(tmp_path, {"a.csv": "n\n123\n"})).read_in_order(spark)
+    write_files(tmp_path, {"a.csv": "n\n1\n3\n"})
+    with pytest.raises(Exception, match="a.csv changed while it was being read"):
+        rows.collect()
 
 
 @pytest.mark.parametrize("width", [1, 3])
@@ -82,7 +106,7 @@ def test_multiline_files_are_read_like_the_standard_library_reads_them(
         if number
     ]
     source = CsvSource(write_files(tmp_path / "raw", texts), "abc", True, task_bytes)
-    records = source.read_by_file(spark, str(tmp_path / "scratch"))
+    records = source.read_by_file(spark)
     named = records.withColumn("file_path", F.substring_index("file_path", "/", -1))
     assert_same_rows(named, expected)
 
@@ -90,7 +114,7 @@ def test_multiline_files_are_read_like_the_standard_library_reads_them(
 def test_a_large_file_may_end_its_records_with_carriage_returns(spark, tmp_path):
     raw = write_files(tmp_path / "raw", {"a.csv": 'a,b\r\n1,"x\ny"\r\n\r\n2,z\r\n3,\r\n'})
     source = CsvSource(raw, multiline=True, task_bytes=0)
-    rows = source.read_in_order(spark, str(tmp_path / "scratch"))
+    rows, _ = source.read_in_order(spark)
     assert_same_rows(rows, [("1", "x\ny", 0), ("2", "z", 1), ("3", None, 2)])
 
 
@@ -101,7 +125,7 @@ def test_a_very_long_line_is_parsed_whole(spark):
     parsed = frame(spark, [(line,)], "text string").select(
         csv_text.is_well_quoted(text),
         csv_text.ends_inside_quotes(text),
-        csv_text.field_count(text),
+        F.size(csv_text.field_values(text)),
         csv_text.field_values(text)[0],
     )
     assert tuple(parsed.first()) == (True, False, 30_001, value)
@@ -109,7 +133,7 @@ def test_a_very_long_line_is_parsed_whole(spark):
 
 def test_files_on_disk_can_be_combined_by_header(spark, tmp_path):
     texts = {"a.csv": "\nId,Note\n1,x\n2\n", "b.csv": '"note",extra,I_D\n"y,""z""",0,3\n'}
-    lines = read_lines(spark, write_files(tmp_path / "raw", texts), str(tmp_path / "scratch"))
+    lines = read_lines(spark, write_files(tmp_path / "raw", texts))
     result = csv_repair.union_by_header(lines, ["id", "note", "absent"], str(tmp_path / "out"))
     assert_same_rows(result.rows.drop("file_id"), [(3, "1", "x", None), (2, "3", 'y,"z"', None)])
     assert result.lines_left_out == 1

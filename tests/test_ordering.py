@@ -14,6 +14,8 @@ from chunkyard.operators.ordering import RowOrder, with_running_total
 from chunkyard.operators.search import SortedValues
 from tests.support import assert_same_rows, frame, plan_of
 
+pytestmark = pytest.mark.usefixtures("many_ranges")
+
 # Ascending values of several types. The instants straddle the repeated hour of a clock change.
 ASCENDING = {
     "string": [None, "", " ", '"', "A", "\\", "a", "é", "\uff5e", "\U0001f600"],

@@ -53,7 +53,7 @@ def test_weights_depend_on_the_seed_alone_and_cover_their_range():
         ("ABABCDEF", [2, 2, 3, 1], "AB/AB/CDE/F", "AB//CDE/F"),
     ],
 )
-def test_chunk_membership(spark, values, weights, lossless, distinct):
+def test_chunk_membership(spark, many_ranges, values, weights, lossless, distinct):
     with_nulls = [None if value == "-" else value for value in values]
     rows = frame(spark, enumerate(with_nulls), "seq int, v string").repartition(3)
     for distinct_on, expected in [(None, lossless), (["v"], distinct)]:
@@ -68,7 +68,7 @@ def test_a_lossless_split_shuffles_no_rows(spark):
     assert "Exchange" not in plan_of(chunked)
 
 
-def test_every_group_is_cut_like_a_table_of_its_own(spark):
+def test_every_group_is_cut_like_a_table_of_its_own(spark, many_ranges):
     weights = [100, 100, 100, 100, 1]
     rows = [(size, position) for size in range(1, 40) for position in range(size)]
     table = frame(spark, rows, "size int, position int")
