@@ -2,11 +2,20 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chunkyard.functions.constants import EXACT_TIMES
 
+# Two bytes that never occur in UTF-8, so that no value can pass for a null or a column border.
+_NULL_MARK, _BORDER_MARK = "string(X'FE')", "string(X'FF')"
+
+# The types whose plain text tells all values apart. Others take the slower way through JSON.
+_SPELLED_EXACTLY = {"string", "bigint", "int", "boolean", "date", "timestamp_ntz"}
+_EXACT_JSON = 'map("timeZone", "UTC", {})'.format(
+    ", ".join(f'"{option}", "{value}"' for option, value in EXACT_TIMES.items())
+)
+
 
 def quoted(name: str) -> str:
     """A name as Spark SQL must see it; names from CSV headers may hold dots and backticks."""
@@ -37,14 +46,20 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def row_digest(names: Iterable[str]) -> Column:
+def row_digest(rows: DataFrame, names: Iterable[str]) -> Column:
     """The SHA-256 of the named values, in which null, empty text and column borders all count.
 
     Where only the equality of rows matters, these 32 bytes are shuffled in place of the row.
     """
-    values = ", ".join(f"{quoted(name)} AS `{index}`" for index, name in enumerate(names))
-    text = F.to_json(F.expr(f"struct({values})"), {**EXACT_TIMES, "timeZone": "UTC"})
-    return F.unhex(F.sha2(text, 256))
+    types = dict(rows.dtypes)
+
+    def as_text(name: str) -> str:
+        if types[name] in _SPELLED_EXACTLY:
+            return f"coalesce(string({quoted(name)}), {_NULL_MARK})"
+        return f"to_json(array({quoted(name)}), {_EXACT_JSON})"
+
+    pieces = ", ".join([_BORDER_MARK, *map(as_text, names)])
+    return F.expr(f"unhex(sha2(concat_ws({pieces}), 256))")
 
 
 def text_bytes(names: Iterable[str]) -> Column:

@@ -41,7 +41,7 @@ def difference(
     Unlike ``DataFrame.subtract`` this shuffles only digests of ``known``, and de-duplicates before
     the join instead of after it.
     """
-    digest = row_digest(compared).alias("_digest")
+    digest = row_digest(rows, compared).alias("_digest")
     values = F.any_value(F.struct(*columns(compared))).alias("_values")
     distinct = rows.groupBy(digest).agg(*summaries, values)
     unknown = distinct.join(known.select(digest).distinct(), "_digest", "left_anti")
@@ -52,7 +52,7 @@ def unknown_first_ids(
     rows: DataFrame, known: DataFrame, compared: Sequence[str], row_id: str
 ) -> DataFrame:
     """The lowest ``row_id`` of each distinct row that ``known`` lacks. Only digests are shuffled."""
-    digest = row_digest(compared).alias("_digest")
+    digest = row_digest(rows, compared).alias("_digest")
     both = rows.select(digest, column(row_id)).unionByName(
         known.select(digest, F.lit(True).alias("_known")), allowMissingColumns=True
     )

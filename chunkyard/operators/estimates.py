@@ -23,7 +23,7 @@ def distinct_rows_by_day(
     Each day is reduced to a HyperLogLog sketch of ``2 ** precision`` registers, which has a
     standard error of 0.8% by default. The running union sees one sketch per calendar day.
     """
-    digests = rows.select("file_id", row_digest(compared).alias("digest"))
+    digests = rows.select("file_id", row_digest(rows, compared).alias("digest"))
     days = (
         lookup(digests, arrival_dates(listing), "file_id", "inner")
         .groupBy("arrival_date")

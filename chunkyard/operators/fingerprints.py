@@ -20,7 +20,7 @@ def fingerprints(rows: DataFrame, group: str, compared: Sequence[str]) -> DataFr
     lanes = [F.substring("_digest", 1 + i * _LANE_BYTES, _LANE_BYTES) for i in range(_LANES)]
     sums = [F.sum(F.conv(F.hex(lane), 16, 10).cast("decimal(20,0)")) for lane in lanes]
     return (
-        rows.select(column(group), row_digest(compared).alias("_digest"))
+        rows.select(column(group), row_digest(rows, compared).alias("_digest"))
         .groupBy(column(group))
         .agg(F.count("*").alias("row_count"), F.concat_ws(":", *sums).alias("fingerprint"))
     )

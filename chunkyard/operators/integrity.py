@@ -24,7 +24,7 @@ def compare_tables(
     """
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(row_digest(compared).alias("digest"), F.lit(sign).alias("sign"))
+        return rows.select(row_digest(rows, compared).alias("digest"), F.lit(sign).alias("sign"))
 
     def total(amount: Column) -> Column:
         return F.zeroifnull(F.sum(amount))
@@ -56,7 +56,7 @@ def audit_runs(raw: DataFrame, published: DataFrame, compared: Sequence[str], ru
     Of its ``row_count``, ``repeated_rows`` had been stored by an earlier run, and ``foreign_rows``
     equal no raw row. Copies are counted first, so the window sees one row per digest and run.
     """
-    digest, run_id = row_digest(compared).alias("digest"), column(run)
+    digest, run_id = row_digest(raw, compared).alias("digest"), column(run)
     both = published.select(digest, run_id, F.lit(False).alias("is_raw")).unionByName(
         raw.select(digest, F.lit(True).alias("is_raw")), allowMissingColumns=True
     )
@@ -85,7 +85,7 @@ def key_conflicts(rows: DataFrame, key: Sequence[str], compared: Sequence[str])
     attributes = [name for name in compared if name not in key]
     keyed = rows.dropna(subset=columns(key))
     conflicts = checkpointed(
-        keyed.groupBy(*columns(key), row_digest(attributes))
+        keyed.groupBy(*columns(key), row_digest(rows, attributes))
         .agg(F.count("*").alias("_rows"))
         .groupBy(*columns(key))
         .agg(F.sum("_rows").alias("row_count"), F.count("*").alias("variant_count"))

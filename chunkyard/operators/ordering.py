@@ -33,9 +33,14 @@ MAX_SAMPLES = 1 << 20
 Order = Sequence[str | Column]
 
 
+def sort_columns(order_by: Order) -> list[Column]:
+    """The sort expressions under the names ``k0``, ``k1`` and so on."""
+    return [column(part).alias(f"k{i}") for i, part in enumerate(order_by)]
+
+
 def sort_key(order_by: Order) -> Column:
-    """The sort expressions as one comparable struct with the fields ``k0``, ``k1`` and so on."""
-    return F.struct(*[column(part).alias(f"k{i}") for i, part in enumerate(order_by)])
+    """The :func:`sort_columns` as one comparable struct."""
+    return F.struct(*sort_columns(order_by))
 
 
 def _range_bounds(rows: DataFrame, key: Column, total: int, min_ranges: int = 1) -> SortedValues:

@@ -44,7 +44,7 @@ class Revisions:
         Both sides have one row per key. A row is an update if it differs from the stored one and
         ranks at least as high. Of the stored rows only key, time and digest are shuffled.
         """
-        digest = row_digest(self.data_columns)
+        digest = row_digest(incoming, self.data_columns)
         known = stored.select(column(self.key), self._rank.alias("_rank"), digest.alias("_digest"))
         is_new = F.col("_digest").isNull()
         is_update = (self._rank >= F.col("_rank")) & (digest != F.col("_digest"))

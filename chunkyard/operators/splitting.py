@@ -19,9 +19,9 @@ from chunkyard.functions.draws import Draws
 from chunkyard.functions.rows import column, require_unused, row_digest
 from chunkyard.operators.distinct import first_copies
 from chunkyard.operators.joins import lookup
-from chunkyard.operators.ordering import Order, RowOrder, with_running_total
+from chunkyard.operators.ordering import Order, RowOrder, sort_columns, sort_key, with_running_total
 from chunkyard.operators.search import SortedValues
-from chunkyard.scratch import checkpointed
+from chunkyard.scratch import checkpointed, materialized
 
 CHUNK = "chunk_id"
 DEFAULT_CHUNKS = 5
@@ -75,17 +75,20 @@ def split(
     order_by: Order,
     weights: Sequence[int],
     distinct_on: Sequence[str] | None = None,
+    scratch: str | None = None,
 ) -> tuple[DataFrame, SplitPlan]:
     """Give each row the ``chunk_id`` of its position in an order; return the rows and the plan.
 
     Whole rows are not shuffled. With ``distinct_on``, borders are still planned over all rows, but
-    of rows equal in those columns only the first stays.
+    of rows equal in those columns only the first stays. Finding the borders takes several passes
+    over the sort key; for rows that are costly to read, name a ``scratch`` folder to copy it to.
     """
     require_unused(rows.columns, CHUNK)
-    order = RowOrder(rows, order_by)
+    keys = rows.select(*sort_columns(order_by))
+    order = RowOrder(materialized(keys, scratch) if scratch else keys, keys.columns)
     plan = SplitPlan(order.total, weights)
     kept = first_copies(rows, distinct_on, order_by) if distinct_on else rows
-    return order.keys_at(plan.borders).rank(kept, order.key, CHUNK, lowest=1), plan
+    return order.keys_at(plan.borders).rank(kept, sort_key(order_by), CHUNK, lowest=1), plan
 
 
 def split_numbered(rows: DataFrame, order_by: Order, weights: Sequence[int]) -> DataFrame:
@@ -188,7 +191,7 @@ def preview_distinct_split(
     plans = plan_table(settings, order.total)
     borders = sorted({0, *(row.end_pos for row in plans.select("end_pos").collect())})
 
-    firsts = rows.groupBy(row_digest(compared)).agg(F.min(column(order_by)).alias(order_by))
+    firsts = rows.groupBy(row_digest(rows, compared)).agg(F.min(column(order_by)).alias(order_by))
     stretches = order.keys_at(borders).rank(firsts, order.key, "stretch")
     counts = dict(stretches.groupBy("stretch").count().collect())
     running = accumulate(counts.get(index, 0) for index in range(len(borders)))

@@ -76,9 +76,8 @@ def novelty(rows: DataFrame, compared: Sequence[str], row_id: str) -> DataFrame:
 
     A distinct row is new in the upload that holds its copy of lowest ``row_id``.
     """
-    digests = rows.select(
-        row_digest(compared).alias("digest"), F.col("file_id").alias("within"), "file_id", row_id
-    )
+    digest = row_digest(rows, compared).alias("digest")
+    digests = rows.select(digest, F.col("file_id").alias("within"), "file_id", row_id)
     is_overall = F.col("is_overall")
     copies = digests.groupingSets([["digest", "within"], ["digest"]], "digest", "within").agg(
         (F.grouping("within") == 1).alias("is_overall"),
@@ -113,7 +112,7 @@ def overlap_groups(rows: DataFrame, compared: Sequence[str], key: str) -> DataFr
 
 def _overlap_links(rows: DataFrame, compared: Sequence[str]) -> DataFrame:
     """Link every file that holds a row to the lowest such file: n links for n files, not n²."""
-    holders = checkpointed(rows.select(row_digest(compared).alias("digest"), "file_id"))
+    holders = checkpointed(rows.select(row_digest(rows, compared).alias("digest"), "file_id"))
     spans = holders.groupBy("digest").agg(
         F.min("file_id").alias("lowest"), F.max("file_id").alias("highest")
     )

@@ -20,7 +20,7 @@ from chunkyard.operators.splitting import (
     draw_weights,
     split,
 )
-from chunkyard.scratch import materialized, scratch_folder
+from chunkyard.scratch import scratch_folder
 from chunkyard.sources import files, parquet
 from chunkyard.sources.csv import CsvSource
 
@@ -108,10 +108,9 @@ def csv_to_chunks(
     casts = {name: column(name).cast(data_type) for name, data_type in (types or {}).items()}
 
     if order_by:
-        # Finding the borders takes several passes over the key, and the text is parsed only once.
+        rows = source.read(spark).withColumns(casts)
         with scratch_folder(spark) as scratch:
-            rows = materialized(source.read(spark).withColumns(casts), scratch)
-            return _split_by_key(rows, target, order_by, weights, distinct)
+            return _split_by_key(rows, target, order_by, weights, distinct, scratch)
 
     rows, total = source.read_in_order(spark)
     rows, plan = rows.withColumns(casts), SplitPlan(total, weights)
@@ -136,7 +135,8 @@ def _split_by_key(
     order_by: Order,
     weights: Sequence[int],
     distinct: bool | Sequence[str],
+    scratch: str | None = None,
 ) -> StoredChunks:
-    chunked, plan = split(rows, order_by, weights, _compared(rows, distinct))
+    chunked, plan = split(rows, order_by, weights, _compared(rows, distinct), scratch)
     stored = write_chunks(parquet.clustered(chunked, CHUNK, len(weights)), plan, target)
     return stored if distinct else stored.checked()

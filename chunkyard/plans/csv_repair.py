@@ -37,6 +37,7 @@ def union_by_header(lines: DataFrame, expected: Sequence[str], target: str) -> C
 
 def quarantine_malformed(lines: DataFrame, accepted: str, quarantine: str) -> DataFrame:
     """Store good and bad lines apart, check that none was lost, and return the bad ones."""
+    files.require_apart(lines.sparkSession, accepted, quarantine)
     delivery = CsvLines(lines)
     good = parquet.overwrite(delivery.good().drop("fields"), accepted)
     bad = parquet.overwrite(delivery.bad(), quarantine)

@@ -4,13 +4,13 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chunkyard.operators.splitting import DEFAULT_CHUNKS, DEFAULT_SEED
 from chunkyard.plans import chunking, staging
-from chunkyard.plans.run_history import StepRecord, record_step
+from chunkyard.plans.run_history import FailedStep, FinishedStep, record_step
 from chunkyard.sources import files
 from chunkyard.sources.csv import CsvSource
 
@@ -39,15 +39,14 @@ class DailyRun:
     columns: Sequence[str] | None = None
     types: Mapping[str, str] | None = None
     multiline: bool = True
+    csv_options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.data_format != "csv" and not (self.data_format == "parquet" and self.order_by):
             raise ValueError("a daily run takes CSV, or Parquet together with order_by")
         if self.chunks < 1:
             raise ValueError(f"the chunk count must be at least 1, not {self.chunks}")
-        files.require_apart(self.spark, self.raw, self.working)
-        files.require_apart(self.spark, self.raw, self.published)
-        files.require_apart(self.spark, self.working, self.published)
+        files.require_apart(self.spark, self.raw, self.working, self.published)
 
     @property
     def staged(self) -> str:
@@ -61,9 +60,14 @@ class DailyRun:
 
     @property
     def history(self) -> str:
-        """The table of the finished and the failed steps of all runs."""
+        """The table of the finished steps of all runs."""
         return files.join(self.working, "history")
 
+    @property
+    def failures(self) -> str:
+        """The table of all failed attempts, also those that a retry made good."""
+        return files.join(self.working, "failures")
+
     def stage(self) -> int:
         """Copy the raw data to the working zone; return the lines or rows copied."""
         if self.data_format == "csv":
@@ -110,7 +114,7 @@ class DailyRun:
         return self.spark.read.parquet(self.published)
 
     def _csv(self, path: str) -> CsvSource:
-        return CsvSource(path, self.columns, self.multiline)
+        return CsvSource(path, self.columns, self.multiline, options=self.csv_options)
 
     def _resume(self, run_id: str) -> None:
         steps = [
@@ -140,8 +144,8 @@ class DailyRun:
             row_count = step()
         except Exception as error:
             seconds, reason = time.monotonic() - started, f"{type(error).__name__}: {error}"
-            record_step(self.spark, self.history, StepRecord(run_id, name, seconds, error=reason))
+            record_step(self.spark, self.failures, FailedStep(run_id, name, seconds, reason))
             raise
         seconds, size = time.monotonic() - started, files.total_bytes(self.spark, output)
-        record_step(self.spark, self.history, StepRecord(run_id, name, seconds, row_count, size))
+        record_step(self.spark, self.history, FinishedStep(run_id, name, seconds, row_count, size))
         log.info("run %s: %s handled %d rows in %.1f s", run_id, name, row_count, seconds)

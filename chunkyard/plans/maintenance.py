@@ -20,6 +20,7 @@ from chunkyard.sources.versioned import VersionedTable
 log = logging.getLogger(__name__)
 
 ARCHIVE_CODEC = "zstd"
+RETENTION_DAYS = 30
 
 
 def compact(table: VersionedTable, compared: Sequence[str], run: str = "run_date") -> None:
@@ -28,7 +29,7 @@ def compact(table: VersionedTable, compared: Sequence[str], run: str = "run_date
     Equal rows within the earliest run all stay, since the source may have repeated them.
     """
     stored = table.read()
-    digested = stored.withColumn("_digest", row_digest(compared))
+    digested = stored.withColumn("_digest", row_digest(stored, compared))
     spans = digested.groupBy("_digest").agg(
         F.min(column(run)).alias("_first_run"), F.max(column(run)).alias("_last_run")
     )
@@ -54,7 +55,7 @@ def delete_superseded(table: VersionedTable, versions: DataFrame) -> DataFrame:
 
 
 def archive_old_rows(
-    live: VersionedTable, listing: DataFrame, archive: str, retention_days: int = 30
+    live: VersionedTable, listing: DataFrame, archive: str, retention_days: int = RETENTION_DAYS
 ) -> int:
     """Move rows that arrived over ``retention_days`` before the newest row to a monthly archive.
 

@@ -1,4 +1,7 @@
-"""A lasting history of the steps of all runs, and a report on which of them are slowing down."""
+"""Lasting records of the steps of all runs, and a report on which of them are slowing down.
+
+Finished and failed steps are kept in two JSON tables, each with one small file per step.
+"""
 
 import uuid
 from dataclasses import asdict, dataclass
@@ -9,44 +12,56 @@ from pyspark.sql import functions as F
 
 from chunkyard.sources import files
 
-HISTORY_SCHEMA = (
-    "run_id string, step string, finished_at timestamp, seconds double, "
-    "row_count bigint, stored_bytes bigint, error string"
-)
+_STEP = "run_id string, step string, finished_at timestamp, seconds double"
+HISTORY_SCHEMA = f"{_STEP}, row_count bigint, stored_bytes bigint"
+FAILURE_SCHEMA = f"{_STEP}, error string"
+
+
+@dataclass(frozen=True)
+class FinishedStep:
+    """A step that succeeded, with the size of its output."""
+
+    run_id: str
+    step: str
+    seconds: float
+    row_count: int
+    stored_bytes: int
 
 
 @dataclass(frozen=True)
-class StepRecord:
-    """One attempt at a step. A failed one has an ``error`` in place of rows and bytes."""
+class FailedStep:
+    """An attempt at a step that ended in an error."""
 
     run_id: str
     step: str
     seconds: float
-    row_count: int | None = None
-    stored_bytes: int | None = None
-    error: str | None = None
+    error: str
 
 
-def record_step(spark: SparkSession, history: str, record: StepRecord) -> None:
-    """Add an attempt that has just ended to the JSON table at ``history``."""
+def record_step(spark: SparkSession, table: str, record: FinishedStep | FailedStep) -> None:
+    """Add a step that has just ended to a table of its kind."""
     fields = {**asdict(record), "finished_at": datetime.now(timezone.utc).isoformat()}
-    files.write_record(spark, history, f"{record.step}-{uuid.uuid4().hex}.json", fields)
+    files.write_record(spark, table, f"{record.step}-{uuid.uuid4().hex}.json", fields)
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
-    """One row per attempt at a step."""
+    """One row per finished step."""
     return spark.read.schema(HISTORY_SCHEMA).json(history)
 
 
+def read_failures(spark: SparkSession, failures: str) -> DataFrame:
+    """One row per failed attempt. The table does not exist before the first failure."""
+    paths = [failures] if files.exists(spark, failures) else []
+    return spark.read.schema(FAILURE_SCHEMA).json(paths)
+
+
 def performance_report(steps: DataFrame, runs: int = 7, tolerance: float = 1.5) -> DataFrame:
     """Add each step's throughput, and compare it with the same step in the ``runs`` before.
 
     A step is ``slower`` if both its time and its time per row exceed the usual ones by more than
     the factor ``tolerance``. So neither a large delivery nor a tiny one raises the flag by itself.
-    Failed attempts are listed, but count for nothing in what is usual.
     """
-    comparable = Window.partitionBy("step", F.col("error").isNull())
-    earlier = comparable.orderBy("finished_at").rowsBetween(-runs, -1)
+    earlier = Window.partitionBy("step").orderBy("finished_at").rowsBetween(-runs, -1)
     measured = steps.withColumns(
         {
             "rows_per_second": F.try_divide("row_count", "seconds"),

@@ -17,14 +17,15 @@ FORMATS = ("csv", "json", "parquet")
 
 
 def stage_dataset(spark: SparkSession, source: str, target: str, data_format: str = "csv") -> int:
-    """Replace ``target`` with a copy of ``source`` in the same format.
+    """Replace ``target`` with a copy of ``source`` in the same format; return the copy's row count.
 
-    Text is copied line by line without being parsed. Returns the lines or Parquet rows copied.
+    Text is copied line by line without being parsed, so that no value can change.
     """
     _require_known(data_format)
     files.require_apart(spark, source, target)
     if data_format == "csv":
-        return copy_csv_files(spark, CsvSource(source, multiline=True), target)
+        copy_csv_files(spark, CsvSource(source, multiline=True), target)
+        return CsvSource(target, multiline=True).read(spark).count()
     if data_format == "json":
         return _counted(spark.read.text(source), lambda lines: _write_lines(lines, target))
     return _counted(spark.read.parquet(source), lambda rows: parquet.overwrite(rows, target))
@@ -34,7 +35,8 @@ def copy_csv_files(spark: SparkSession, source: CsvSource, target: str) -> int:
     """Copy each file to a folder of its name, so that the copy keeps the order of all records.
 
     A file keeps its own header and its damaged lines too. Only one that is too large for a task is
-    parsed in parallel, and written as a series of files that each have the header.
+    parsed in parallel, and written as a series of files that each have the header. Returns the
+    number of lines copied.
     """
     limit = source.whole_file_limit(spark)
     file_per_task = {
@@ -58,7 +60,9 @@ def copy_csv_files(spark: SparkSession, source: CsvSource, target: str) -> int:
     copied = _counted(in_order(small), lambda lines: _write_lines(lines, target))
     large = source.records_of_large_files(spark, limit)
     if large is not None:
-        copied += _counted(in_order(large), lambda rows: write_csv(rows, target, folders, "append"))
+        copied += _counted(
+            in_order(large), lambda rows: write_csv(rows, target, folders, "append", source.options)
+        )
     return copied
 
 

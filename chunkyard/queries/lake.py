@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkyard.operators.revisions import Revisions
-from chunkyard.sources import files
+from chunkyard.sources import files, parquet
 
 # The CSV columns of the two raw datasets, in table order.
 REQUEST_COLUMNS = (
@@ -43,6 +43,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table's rows, in enough tasks for all cores even if the table is small."""
+    return parquet.read_spread(spark, table_path(data_dir, name))
+
+
 def per_raw_dataset(
     spark: SparkSession, data_dir: str, report: Callable[[str, DataFrame, Sequence[str]], DataFrame]
 ) -> DataFrame:

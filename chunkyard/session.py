@@ -1,7 +1,8 @@
 """Creating a Spark session for the jobs, and reading and varying its settings."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,19 @@ def byte_setting(spark: SparkSession, name: str) -> int:
     return int(amount) * 1024 ** _BYTE_UNITS.index(unit or "b")
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Within the block, apply those tuning ``settings`` that the session has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, str(settings[name]))
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def scan_with(
     spark: SparkSession, settings: Mapping[str, object], scan: Callable[[SparkSession], DataFrame]
 ) -> DataFrame:

@@ -4,16 +4,17 @@ Columns are matched by position. Empty and missing fields are null, extra fields
 nothing is trimmed.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from chunkyard.functions.constants import EXACT_TIMES
-from chunkyard.session import core_count
+from chunkyard.session import core_count, preferring
 from chunkyard.sources import file_order, files, large_csv
+from chunkyard.sources.parquet import UNSORTED_WRITES
 
 STANDARD_CSV = {"header": True, "escape": '"'}
 
@@ -23,6 +24,9 @@ COPY_OF = "_copy_of"
 MIN_TASK_BYTES = 128 << 20
 MAX_TASK_BYTES = 4 << 30
 
+# Putting records together from lines takes about this many times the work of Spark's own reader.
+ASSEMBLY_COST = 4
+
 
 @dataclass(frozen=True)
 class CsvSource:
@@ -31,19 +35,23 @@ class CsvSource:
     ``columns`` defaults to the header of one of the files. With ``multiline``, quoted values may
     hold line breaks. Spark reads each such file in a single task, so those larger than
     ``task_bytes`` are put together from their lines in parallel instead.
+
+    ``options`` go to Spark's reader, for other dialects: ``{"sep": ";", "encoding": "iso-8859-1"}``.
+    A multi-line file of such a dialect is always read by a single task.
     """
 
     path: str
     columns: Sequence[str] | None = None
     multiline: bool = False
     task_bytes: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records, every column as text."""
         return self._located(spark).drop(*file_order.LOCATION)
 
     def read_in_order(self, spark: SparkSession) -> tuple[DataFrame, int]:
-        """The records with ``row_pos``, from 0 by file path and then in the file; and their count."""
+        """The records with ``row_pos``, from 0 by path and then in the file; and their count."""
         return file_order.number_across_files(file_order.repeatable(spark, self._located))
 
     def read_by_file(self, spark: SparkSession) -> DataFrame:
@@ -52,11 +60,11 @@ class CsvSource:
         return file_order.number_within_files(located, "record_no")
 
     def whole_file_limit(self, spark: SparkSession) -> int:
-        """The size up to which one task may take a whole file: about a core's share of all."""
+        """The size up to which a whole file is best left to one task."""
         if self.task_bytes is not None:
             return self.task_bytes
         share = files.total_bytes(spark, self.path) // core_count(spark)
-        return min(MAX_TASK_BYTES, max(MIN_TASK_BYTES, share))
+        return min(MAX_TASK_BYTES, max(MIN_TASK_BYTES, ASSEMBLY_COST * share))
 
     def records_of_large_files(self, spark: SparkSession, limit: int) -> DataFrame | None:
         """The located records of the files above ``limit`` bytes, if there are such files."""
@@ -65,13 +73,13 @@ class CsvSource:
         if lines.isEmpty():
             return None
         scan, folder_columns = self._scan(spark), lines.columns[1:]
-        if not self.multiline:
+        if self.options or not self.multiline:
             return file_order.locate(scan.where(is_large))
         names = [name for name in scan.columns if name not in folder_columns]
         return large_csv.assemble_records(file_order.locate(lines), names, folder_columns)
 
     def _scan(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.options(**STANDARD_CSV, multiLine=self.multiline)
+        reader = spark.read.options(**{**STANDARD_CSV, **self.options}, multiLine=self.multiline)
         if self.columns is not None:
             reader.schema(StructType([StructField(name, StringType()) for name in self.columns]))
         return reader.csv(self.path)
@@ -83,18 +91,31 @@ class CsvSource:
             large = self.records_of_large_files(spark, limit)
             if large is not None:
                 small = file_order.locate(scan.where(f"_metadata.file_size <= {limit}"))
-                return small.unionByName(large).drop(COPY_OF)
-        return file_order.locate(scan).drop(COPY_OF)
+                return _as_originals(small.unionByName(large))
+        return _as_originals(file_order.locate(scan))
+
+
+def _as_originals(located: DataFrame) -> DataFrame:
+    """Make the files of a copy sort as their originals do, which escaped folder names would not."""
+    if COPY_OF not in located.columns:
+        return located
+    above = F.substring_index(file_order.FILE, f"/{COPY_OF}=", 1)
+    path = F.concat_ws("/", above, COPY_OF, F.substring_index(file_order.FILE, "/", -1))
+    return located.withColumn(file_order.FILE, path).drop(COPY_OF)
 
 
 def write_csv(
-    rows: DataFrame, target: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
+    rows: DataFrame,
+    target: str,
+    partition_by: Sequence[str] = (),
+    mode: str = "overwrite",
+    options: Mapping[str, str] | None = None,
 ) -> None:
-    """Store headered CSV that a multi-line read turns back into ``rows``.
+    """Store headered CSV that a multi-line read with the same ``options`` turns back into ``rows``.
 
     The one loss is that empty text comes back as null.
     """
-    rows.write.options(
+    writer = rows.write.options(
         **STANDARD_CSV,
         **EXACT_TIMES,
         ignoreLeadingWhiteSpace=False,
@@ -102,7 +123,9 @@ def write_csv(
         # A lone unquoted null would be a blank line, which readers skip.
         quoteAll=len(rows.columns) - len(partition_by) == 1,
         partitionOverwriteMode="static",
-    ).partitionBy(*partition_by).csv(target, mode=mode)
+    )
+    with preferring(rows.sparkSession, UNSORTED_WRITES):
+        writer.options(**options or {}).partitionBy(*partition_by).csv(target, mode=mode)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -20,6 +20,7 @@ FILE, BLOCK, SERIAL = LOCATION = ("_file", "_block", "_serial")
 MAX_BROADCAST_BLOCKS = 3_000_000
 
 _MIN_TASKS = "spark.sql.files.minPartitionNum"
+_OFFSET_COLUMNS = ("_key", "_first", "_size", "_before")
 
 
 def locate(scan: DataFrame) -> DataFrame:
@@ -64,13 +65,11 @@ def _with_place(
     )
     block_count, total = blocks.selectExpr("count(*)", "zeroifnull(sum(size))").first()
     starts = with_running_total(blocks, order_by, F.col("size"), group_by, row_count=block_count)
-    offsets = starts.selectExpr(
-        f"xxhash64({FILE}, {BLOCK}) AS _key", "first AS _first", "size AS _size", "before AS _before"
-    )
-    if block_count <= MAX_BROADCAST_BLOCKS:
-        offsets = F.broadcast(offsets)
+    key = f"xxhash64({FILE}, {BLOCK})"
+    offsets = starts.selectExpr(key, "first", "size", "before").toDF(*_OFFSET_COLUMNS)
+    offsets = F.broadcast(offsets) if block_count <= MAX_BROADCAST_BLOCKS else checkpointed(offsets)
 
-    in_block = f"_key = xxhash64({FILE}, {BLOCK}) AND {SERIAL} - _first BETWEEN 0 AND _size - 1"
+    in_block = f"_key = {key} AND {SERIAL} - _first BETWEEN 0 AND _size - 1"
     changed = f"raise_error(concat({FILE}, ' changed while it was being read'))"
     place = f"coalesce(_before + {SERIAL} - _first, {changed}) AS _place"
     joined = located.join(offsets, F.expr(in_block), "left")

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from itertools import combinations
 
 from pyspark.sql import SparkSession
 
@@ -44,11 +45,12 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
-def require_apart(spark: SparkSession, source: str, target: str) -> None:
-    """Refuse a target that equals, contains or lies inside the source it is made from."""
-    reads, writes = (join(qualified(spark, path), "") for path in (source, target))
-    if reads.startswith(writes) or writes.startswith(reads):
-        raise ValueError(f"target {target} overlaps source {source}")
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Refuse paths of which one equals or contains another, since writing it would spoil that."""
+    folders = [(path, join(qualified(spark, path), "")) for path in paths]
+    for (path, folder), (other_path, other) in combinations(folders, 2):
+        if folder.startswith(other) or other.startswith(folder):
+            raise ValueError(f"{other_path} overlaps {path}")
 
 
 def read_record(spark: SparkSession, path: str) -> dict:

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chunkyard.functions.rows import quoted
+from chunkyard.session import byte_setting, core_count, preferring
 from chunkyard.sources import files
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 MAX_FILES_PER_TASK = 8
 
+# A task that fills no more folders than that keeps a file open in each. By default Spark would
+# first sort all its rows by folder, which takes half as long again and can spill.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": MAX_FILES_PER_TASK + 1}
+
 
 def read_parquet(
     spark: SparkSession, path: str, schema: StructType | str | None = None
@@ -20,6 +25,17 @@ def read_parquet(
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
+def read_spread(spark: SparkSession, path: str) -> DataFrame:
+    """Read a dataset for work that is heavy on every row.
+
+    Spark gives a task several megabytes at least, so a small dataset would leave most cores idle.
+    Such a one is dealt out to all of them; a larger one is not shuffled.
+    """
+    rows, cores = spark.read.parquet(path), core_count(spark)
+    enough = cores // 2 * byte_setting(spark, "spark.sql.files.openCostInBytes")
+    return rows.repartition(cores) if files.total_bytes(spark, path) < enough else rows
+
+
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a dataset that may not have been written yet, and is then an empty table."""
     return spark.read.schema(schema).parquet(*([path] if files.exists(spark, path) else []))
@@ -29,22 +45,25 @@ def overwrite(
     rows: DataFrame, target: str, partition_by: Sequence[str] = (), compression: str | None = None
 ) -> DataFrame:
     """Replace all that ``target`` holds, whatever overwrite mode the session has; read it back."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(target, partitionBy=list(partition_by), compression=compression)
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    with preferring(rows.sparkSession, UNSORTED_WRITES):
+        writer.parquet(target, "overwrite", list(partition_by), compression)
     return read_parquet(rows.sparkSession, target, rows.schema)
 
 
 def overwrite_partitions(rows: DataFrame, target: str, partition_by: Sequence[str]) -> None:
     """Replace the partition folders that receive rows, once all new files are complete."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(target, partitionBy=list(partition_by))
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    with preferring(rows.sparkSession, UNSORTED_WRITES):
+        writer.parquet(target, "overwrite", list(partition_by))
 
 
 def append(
     rows: DataFrame, target: str, partition_by: Sequence[str] = (), compression: str | None = None
 ) -> None:
     """Add files to ``target`` and leave its existing files as they are."""
-    rows.write.parquet(target, "append", list(partition_by), compression)
+    with preferring(rows.sparkSession, UNSORTED_WRITES):
+        rows.write.parquet(target, "append", list(partition_by), compression)
 
 
 def clustered(rows: DataFrame, by: str, folders: int | None = None) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chunkyard.functions.constants import constant_table
 from chunkyard.functions.rows import column, columns, require_unused
-from chunkyard.operators.joins import lookup, measured_bytes
+from chunkyard.operators.joins import lookup
 from chunkyard.sources import files, parquet
 
 _WRITE = "write_id"
@@ -57,7 +58,17 @@ class VersionedTable:
         number = max(numbers, default=1) if number is None else number
         if number not in numbers:
             raise LookupError(f"{self.path} has no version {number}")
-        return Version(**files.read_record(self.spark, files.join(self._records, f"{number}.json")))
+        return self._record(number)
+
+    def history(self) -> DataFrame:
+        """The ``version_no`` and ``label`` of every version, and whether it ``is_current``."""
+        numbers = self.version_numbers()
+        records = [
+            {"version_no": n, "label": self._record(n).label, "is_current": n == numbers[-1]}
+            for n in numbers
+        ]
+        fields = "version_no: int, label: string, is_current: boolean"
+        return constant_table(self.spark, records, fields)
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one."""
@@ -130,11 +141,14 @@ class VersionedTable:
         """
         if keep < 1:
             raise ValueError("the current version must be kept")
-        needed = {path for n in self.version_numbers()[-keep:] for path in self.version(n).paths}
+        needed = {path for n in self.version_numbers()[-keep:] for path in self._record(n).paths}
         stored = self._data_files([self._data])
         unused = [path for path in stored if not needed & {path, path.partition("/")[0]}]
         return [files.join(self._data, path) for path in unused]
 
+    def _record(self, number: int) -> Version:
+        return Version(**files.read_record(self.spark, files.join(self._records, f"{number}.json")))
+
     def _scan(self, version: Version, paths: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         reader = self.spark.read.schema(schema).option("basePath", self._data)
@@ -152,7 +166,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
         require_unused(rows.columns, _WRITE)
         folder = f"{_WRITE}={uuid.uuid4()}"
-        rows.write.parquet(files.join(self._data, folder), partitionBy=list(partition_by))
+        parquet.append(rows, files.join(self._data, folder), partition_by)
         return folder
 
     def _commit(self, version: Version) -> int:

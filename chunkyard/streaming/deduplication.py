@@ -1,13 +1,13 @@
 """Dropping repeats from a stream, however long after the original they come."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from chunkyard.functions.rows import columns, row_digest
+from chunkyard.session import preferring
 from chunkyard.streaming.runner import drain_to_parquet
 
 # State that never expires must live on disk, and a batch must save only what it changed.
@@ -27,9 +27,9 @@ def store_distinct_rows(
     The state holds a 32-byte digest per distinct row, so a batch costs in proportion to its own
     size and the stored table is never read.
     """
-    digested = stream.select(*columns(compared), row_digest(compared).alias("_digest"))
+    digested = stream.select(*columns(compared), row_digest(stream, compared).alias("_digest"))
     unseen = _without_nearby_copies(digested).dropDuplicates(["_digest"]).drop("_digest")
-    with _disk_state(stream.sparkSession):
+    with preferring(stream.sparkSession, _DISK_STATE):
         drain_to_parquet(unseen, target, progress)
 
 
@@ -42,16 +42,3 @@ def _without_nearby_copies(digested: DataFrame) -> DataFrame:
             yield batch.take(pc.index_in(pc.unique(digests), value_set=digests))
 
     return digested.mapInArrow(thin, digested.schema)
-
-
-@contextmanager
-def _disk_state(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session has not chosen itself, for one run."""
-    unset = [name for name in _DISK_STATE if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _DISK_STATE[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

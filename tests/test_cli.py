@@ -1,11 +1,31 @@
 """Each command, from its arguments to what it leaves in storage."""
 
 import shlex
+from datetime import datetime
 
 import pytest
 
 from chunkyard.cli import main
-from tests.support import assert_same_rows, folders, write_files
+from chunkyard.operators.integrity import IntegrityError
+from chunkyard.sources.versioned import VersionedTable
+from tests.support import assert_same_rows, folders, frame, write_files
+
+
+@pytest.fixture
+def call(spark, tmp_path, capsys):
+    """Run a command line in which ``@`` stands for the test's folder; return what it printed."""
+
+    def call_command(line: str) -> str:
+        main([word.replace("@", str(tmp_path)) for word in shlex.split(line)])
+        return capsys.readouterr().out
+
+    return call_command
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    """Store rows as a Parquet dataset in the test's folder."""
+    return lambda name, rows, schema: frame(spark, rows, schema).write.parquet(str(tmp_path / name))
 
 
 @pytest.fixture
@@ -64,3 +84,65 @@ def test_backfill_and_query(run, tmp_path, awkward_lake):
 def test_a_failed_job_is_not_swallowed(run):
     with pytest.raises(ValueError, match="at least 1"):
         run("csv-to-chunks @/raw @/out --chunks 0")
+
+
+def test_another_csv_dialect(run, tmp_path):
+    write_files(tmp_path / "semicolons", {"a.csv": "id;note\n1;a,b\n"})
+    stored = run("daily @/semicolons @/working @/out --csv-options sep=;")
+    assert_same_rows(stored.select("id", "note"), [("1", "a,b")])
+
+
+def test_commands_for_files_with_differing_headers(spark, call, tmp_path):
+    write_files(tmp_path / "raw", {"a.csv": "id,note\n1,x\n2\n", "b.csv": "Note,ID\ny,3\n"})
+    drift = call("check-headers @/raw --columns id note")
+    assert "b.csv" in drift and "reordered" in drift and "a.csv" not in drift
+    assert "too_few_fields" in call("sift-lines @/raw @/accepted @/quarantine")
+
+    call("convert-layouts @/raw @/layouts")
+    assert len(folders(tmp_path / "layouts")) == 3
+    call("combine @/raw @/all --columns id note")
+    combined = spark.read.parquet(str(tmp_path / "all"))
+    assert_same_rows(combined.select("id", "note"), [("1", "x"), ("3", "y")])
+    assert "bigint" in call("profile @/all")
+
+
+def test_verify_fails_on_a_lost_row(call, store):
+    store("whole", [(1,), (2,)], "id int")
+    store("part", [(1,)], "id int")
+    call("verify @/whole @/whole --key id")
+    with pytest.raises(IntegrityError, match="'lost_rows': 1"):
+        call("verify @/whole @/part --key id")
+
+
+def test_a_table_is_maintained_and_then_restored(spark, call, store, tmp_path):
+    rows = [(1, 1, 1, "old"), (2, 2, 1, "replaced"), (3, 3, 1, "kept"), (4, 3, 2, "kept")]
+    store("rows", rows, "record_id bigint, file_id bigint, run int, note string")
+    uploads = [(n, path, datetime(2025, 2 * n, 1)) for n, path in enumerate("abb", 1)]
+    store("listing", uploads, "file_id bigint, file_path string, arrived_at timestamp_ntz")
+    table = VersionedTable(spark, str(tmp_path / "table"))
+
+    call("publish @/rows @/table --folders run")
+    call("compact @/table --compared note --run run")
+    call("drop-replaced @/table @/listing")
+    call("archive @/table @/listing @/archive")
+    assert_same_rows(table.read(), [rows[2]])
+    assert "arrival_month=2025-02-01" in call("small-files @/archive")
+
+    assert "restore of 1" in call("restore @/table 1")
+    assert_same_rows(table.read(), rows)
+
+
+def test_validate_and_merge(spark, call, store, tmp_path):
+    rows = [(1, "7", "2025-01-02 00:00:00"), (2, "7", "2025-01-01 00:00:00"), (3, "x", None)]
+    store("rows", rows, "record_id bigint, key string, at string")
+    declaration = "dataset string, column_name string, data_type string, is_required boolean"
+    limits = "min_value double, max_value double"
+    store("schemas", [("demo", "key", "bigint", True, None, None)], f"{declaration}, {limits}")
+
+    call("validate @/rows @/schemas demo @/typed @/rejected")
+    typed = VersionedTable(spark, str(tmp_path / "typed")).read()
+    assert_same_rows(typed.select("key"), [(7,), (7,)])
+
+    call("merge @/rows @/latest @/keyless --key key --revised-at at")
+    latest = VersionedTable(spark, str(tmp_path / "latest")).read()
+    assert_same_rows(latest.select("key", "at"), [rows[0][1:], rows[2][1:]])

@@ -36,6 +36,13 @@ def test_a_line_by_line_read_is_lenient(spark, tmp_path):
     assert_same_rows(CsvSource(raw).read(spark), lines.values())
 
 
+def test_other_dialects_are_read_through_options(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes('id;note\n1;"caf\xe9 \\"Ona\\"; open"\n'.encode("latin-1"))
+    dialect = {"sep": ";", "escape": "\\", "encoding": "iso-8859-1"}
+    rows = CsvSource(str(tmp_path), options=dialect).read(spark)
+    assert_same_rows(rows, [("1", 'caf\xe9 "Ona"; open')])
+
+
 def test_file_order_survives_being_read_in_many_blocks(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "700")
     numbers = {"b.csv": range(2000, 2003), "a.csv": range(2000), "c.csv": range(2003, 2500)}

@@ -11,7 +11,7 @@ from chunkyard.plans.backfill import backfill
 from chunkyard.plans.daily import DailyRun
 from chunkyard.queries import storage
 from chunkyard.sources import parquet
-from chunkyard.sources.csv import write_csv
+from chunkyard.sources.csv import CsvSource, write_csv
 from tests.lakes import TEXTS
 from tests.support import assert_same_rows, data_files, folders, frame, write_files
 
@@ -79,6 +79,15 @@ def test_a_resumed_run_does_not_trust_a_working_copy_that_another_run_spoiled(da
     assert finished_steps(daily) == ["stage", "cut", *STEPS]
 
 
+def test_a_failure_is_recorded_even_if_a_retry_succeeds(daily):
+    assert run_history.read_failures(daily.spark, daily.failures).isEmpty()
+    stop_once_in(daily, "publish")
+    daily.run("monday")
+    failures = run_history.read_failures(daily.spark, daily.failures)
+    expected = [("monday", "publish", "ConnectionError: machines lost")]
+    assert_same_rows(failures.select("run_id", "step", "error"), expected)
+
+
 def test_a_missing_raw_zone_fails_the_run_and_keeps_the_publication(daily, tmp_path):
     daily.run()
     published = data_files(daily.published)
@@ -99,6 +108,24 @@ def test_staging_changes_no_value_and_replaces_the_copy(spark, tmp_path, data_fo
     assert_same_rows(staging.read_dataset(spark, working, data_format, rows.schema), rows)
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("separator", [",", ";"])
+def test_a_copy_keeps_the_order_of_small_and_large_files(
+    spark, tmp_path, configure, multiline, separator
+):
+    configure("spark.sql.files.maxPartitionBytes", "900")
+    numbers = {"a": range(5), "a.csv": range(5, 700), "a=1.csv": range(700, 710)}
+    texts = {
+        name: "\n".join([f"n{separator}text", *(f'{n}{separator}"x,;"' for n in values)])
+        for name, values in numbers.items()
+    }
+    options = {} if separator == "," else {"sep": separator}
+    source = CsvSource(write_files(tmp_path / "raw", texts), None, multiline, 200, options)
+    staging.copy_csv_files(spark, source, str(tmp_path / "copy"))
+    rows, _ = replace(source, path=str(tmp_path / "copy"), task_bytes=None).read_in_order(spark)
+    assert_same_rows(rows, [(str(position), "x,;", position) for position in range(710)])
+
+
 def test_only_a_step_that_lost_both_time_and_pace_is_flagged(spark):
     runs = [(10.0, 1000), (11.0, 1000), (50.0, 5000), (5.0, 10), (60.0, 1000)]
     steps = [

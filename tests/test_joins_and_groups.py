@@ -39,7 +39,22 @@ def test_the_rows_of_a_hot_key_do_not_meet_in_one_task(spark, nothing_is_small,
 def test_digests_tell_apart_nulls_empty_text_and_column_borders(spark):
     values = [None, "", "a", "aa", "null", '","1":"', "\\", "\u00e9", "e\u0301"]
     rows = frame(spark, [(a, b) for a in values for b in values], "a string, b string")
-    assert rows.select(row_digest(["a", "b"])).distinct().count() == len(values) ** 2
+    assert rows.select(row_digest(rows, ["a", "b"])).distinct().count() == len(values) ** 2
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        ["array('a', 'b')", "array('a, b')", "array('null')", "array(NULL)", "array()", "NULL"],
+        ["X'FE'", "X'FF'", "X''", "NULL"],
+        [f"TIMESTAMP '2025-11-02 {time}Z'" for time in ("05:30:00", "06:30:00", "06:30:00.000001")],
+        [f"TIMESTAMP_NTZ '2025-03-09 {time}'" for time in ("02:30:00", "03:30:00", "03:30:00.000001")],
+    ],
+    ids=["arrays", "bytes", "a repeated hour", "a skipped hour"],
+)
+def test_digests_tell_apart_values_that_are_not_text(spark, values):
+    rows = spark.sql(f"SELECT explode(array({', '.join(values)})) AS value")
+    assert rows.select(row_digest(rows, ["value"])).distinct().count() == len(values)
 
 
 def lowest_connected(links: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -4,7 +4,7 @@ import sys
 
 import pytest
 
-from chunkyard.cli import named_queries
+from chunkyard.cli.reports import named_queries
 from tests.support import assert_matches_sql, plan_of
 
 QUERIES = named_queries()
