@@ -16,11 +16,12 @@ def register(commands: Commands) -> None:
     )
     job.add_argument("--folders", nargs="+", default=[], metavar="COLUMN", help="partition columns")
 
-    commands.add(
+    job = commands.add(
         "validate source declarations dataset table quarantine",
         _validate,
         "publish the rows that keep a dataset's declared schema, and quarantine the others",
     )
+    job.add_argument("--repair", action="store_true", help="then add the rows that can be mended")
 
     job = commands.add(
         "merge source table quarantine", _merge, "merge the latest row of each key into a table"
@@ -59,12 +60,15 @@ def _publish(spark, source, table, folders):
     VersionedTable(spark, table).overwrite(spark.read.parquet(source), folders, label="published")
 
 
-def _validate(spark, source, declarations, dataset, table, quarantine):
+def _validate(spark, source, declarations, dataset, table, quarantine, repair):
     files.require_apart(spark, source, table, quarantine)
     rules = declared_rules(spark.read.parquet(declarations), dataset)
     if not rules:
         raise ValueError(f"{declarations} declares no column of {dataset}")
     outputs = publishing.validated_publish(spark.read.parquet(source), rules, table, quarantine)
+    if repair:
+        stored = VersionedTable(spark, table)
+        publishing.readmit_repaired(outputs.quarantined, rules, stored, "record_id")
     return outputs.quarantined.groupBy("bad_column").count()
 
 

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chunkyard.functions.constants import EXACT_TIMES
 
@@ -32,6 +33,11 @@ def columns(names: Iterable[str | Column]) -> list[str | Column]:
     return [quoted(name) if isinstance(name, str) else name for name in names]
 
 
+def cast_to(schema: StructType) -> list[Column]:
+    """Text columns in the types of ``schema``. As in Spark's CSV reader, a bad value is null."""
+    return [column(field.name).try_cast(field.dataType).alias(field.name) for field in schema]
+
+
 def require_unused(existing: Iterable[str], *added: str) -> None:
     """Refuse to add a column that would silently replace one of the data."""
     if taken := set(map(str.lower, existing)).intersection(added):

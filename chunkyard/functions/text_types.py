@@ -45,6 +45,16 @@ def fits(text: Column, data_type: str) -> Column:
     return parse_as(text, data_type).isNotNull()
 
 
-def could_be_typed(text: Column) -> Column:
-    """A cheap first test: every checked type begins with a minus or a digit."""
-    return text.between("-", ":")
+def narrowest_type(text: Column) -> Column:
+    """The first of ``CHECKED_TYPES`` that a value fits, else null. At most one form is tried."""
+
+    def if_it_fits(data_type: str) -> Column:
+        return F.when(fits(text, data_type), data_type)
+
+    begins_with_digit_or_minus = text.between("-", ":")
+    return F.when(
+        begins_with_digit_or_minus,
+        F.when(text.contains(":"), if_it_fits("timestamp"))
+        .when(text.contains("."), if_it_fits("double"))
+        .otherwise(if_it_fits("bigint")),
+    )

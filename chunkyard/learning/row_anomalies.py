@@ -17,10 +17,12 @@ from chunkyard.functions.rows import column, evaluated_once
 from chunkyard.functions.shapes import masked, outline, size_class
 from chunkyard.functions.text_types import parse_as, parse_time
 from chunkyard.functions.times import whole_seconds
+from chunkyard.scratch import materialized, new_folder
 from chunkyard.sources import files, parquet
 
 SLOTS = 1 << 13
 ORDINARY_SHARE = 0.05
+FLAG_SHARE = 0.001
 
 _SUMMARY = "_summary.json"
 
@@ -56,9 +58,35 @@ def text_signal(name: str) -> Signals:
 
 def fit_anomaly_model(rows: DataFrame, signals: Signals, model: str) -> None:
     """Store the ``rarity`` of every reading seen in ``rows``; it is 0 for ordinary ones."""
-    row_count = rows.count()
-    readings = F.posexplode(_slots(signals)).alias("signal", "slot")
-    counts = rows.select(readings).groupBy("signal", "slot").count()
+    _fit(rows.select(_slots(signals)), list(signals), model)
+
+
+def score_rows(rows: DataFrame, row_id: str, signals: Signals, model: str) -> DataFrame:
+    """Each row's ``anomaly_score``, the sum of its rarities, and its ``rarest_signal``.
+
+    A row is ``flagged`` if it scores as high as a single reading seen in ``FLAG_SHARE`` of rows.
+    The model travels in the plan, so scoring is one pass without a join or a shuffle.
+    """
+    return _score(rows.select(column(row_id), _slots(signals)), row_id, list(signals), model)
+
+
+def fit_and_score(rows: DataFrame, row_id: str, signals: Signals, model: str) -> DataFrame:
+    """Fit on ``rows`` and score the same rows, reading them and their signals only once."""
+    slotted = rows.select(column(row_id), _slots(signals))
+    slotted = materialized(slotted, new_folder(rows.sparkSession, "readings"))
+    _fit(slotted, list(signals), model)
+    return _score(slotted, row_id, list(signals), model)
+
+
+def _slots(signals: Signals) -> Column:
+    slots = [F.pmod(F.hash(signal), F.lit(SLOTS)) for signal in signals.values()]
+    return evaluated_once(F.array(*slots)).alias("slots")
+
+
+def _fit(slotted: DataFrame, names: list[str], model: str) -> None:
+    row_count = slotted.count()
+    readings = slotted.select(F.posexplode("slots").alias("signal", "slot"))
+    counts = readings.groupBy("signal", "slot").count()
     about_as_rare = (
         Window.partitionBy("signal")
         .orderBy(F.log2("count"))
@@ -67,45 +95,33 @@ def fit_anomaly_model(rows: DataFrame, signals: Signals, model: str) -> None:
     share = F.sum("count").over(about_as_rare) / max(row_count, 1)
     rarity = F.greatest(F.log(ORDINARY_SHARE / share), F.lit(0.0))
     parquet.overwrite(counts.withColumn("rarity", rarity), model)
-    summary = {"signals": list(signals), "row_count": row_count}
-    files.write_record(rows.sparkSession, model, _SUMMARY, summary)
+    summary = {"signals": names, "row_count": row_count}
+    files.write_record(slotted.sparkSession, model, _SUMMARY, summary)
 
 
-def score_rows(
-    rows: DataFrame, row_id: str, signals: Signals, model: str, flag_share: float = 0.001
-) -> DataFrame:
-    """Each row's ``anomaly_score``, the sum of its rarities, and its ``rarest_signal``.
-
-    A row is ``flagged`` if it scores as high as a single reading seen in ``flag_share`` of rows.
-    The model travels in the plan, so scoring is one pass without a join or a shuffle.
-    """
-    summary = files.read_record(rows.sparkSession, files.join(model, _SUMMARY))
-    if summary["signals"] != list(signals):
+def _score(slotted: DataFrame, row_id: str, names: list[str], model: str) -> DataFrame:
+    summary = files.read_record(slotted.sparkSession, files.join(model, _SUMMARY))
+    if summary["signals"] != names:
         raise ValueError(f"{model} was fitted with other signals: {summary['signals']}")
     never_seen = max(0.0, math.log(ORDINARY_SHARE * (summary["row_count"] + 1)))
-    known = _rarities(rows.sparkSession, model, len(signals))
+    known = _rarities(slotted.sparkSession, model, len(names))
 
     def rarity(slot: Column, signal: Column) -> Column:
         rarities = F.get(known, signal)
         place = F.array_position(rarities["slots"], slot) - 1
         return F.coalesce(F.get(rarities["values"], place.cast("int")), F.lit(never_seen))
 
-    slotted = rows.select(column(row_id), evaluated_once(_slots(signals)).alias("slots"))
     scored = slotted.withColumn("rarities", F.transform("slots", rarity))
-    score = F.expr(" + ".join(f"rarities[{index}]" for index in range(len(signals))))
+    score = F.expr(" + ".join(f"rarities[{index}]" for index in range(len(names))))
     rarest = F.expr("int(array_position(rarities, array_max(rarities)) - 1)")
     return scored.select(
         column(row_id),
         score.alias("anomaly_score"),
-        F.when(score > 0, constant_array(signals, "string")[rarest]).alias("rarest_signal"),
-        (score >= math.log(ORDINARY_SHARE / flag_share)).alias("flagged"),
+        F.when(score > 0, constant_array(names, "string")[rarest]).alias("rarest_signal"),
+        (score >= math.log(ORDINARY_SHARE / FLAG_SHARE)).alias("flagged"),
     )
 
 
-def _slots(signals: Signals) -> Column:
-    return F.array(*[F.pmod(F.hash(signal), F.lit(SLOTS)) for signal in signals.values()])
-
-
 def _rarities(spark: SparkSession, model: str, signal_count: int) -> Column:
     """Each signal's ``slots``, at most ``SLOTS``, with their rarities as ``values``.
 

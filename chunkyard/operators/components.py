@@ -1,9 +1,14 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
-No step adds edges, and a chain of n nodes needs about log n steps rather than n.
+No step adds edges, and a chain of n nodes needs about log n steps rather than n. Nodes with close
+ids, such as consecutive uploads, are first connected inside each task, which saves most steps.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +25,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = edges.where("high != low").distinct()
+    edges = _connected_nearby(edges.where("high != low").distinct()).distinct()
     while True:
         edges = checkpointed(edges)
         edge_count, unsettled = _progress(edges)
@@ -30,6 +35,23 @@ def component_roots(links: DataFrame) -> DataFrame:
         edges = _small_star(_large_star(edges, size), size)
 
 
+def _connected_nearby(edges: DataFrame) -> DataFrame:
+    """Replace each Arrow batch of sorted edges by the stars that connect the same nodes."""
+
+    def as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
+            ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+            is_leaf = nodes[root] != nodes
+            yield pa.record_batch([nodes[is_leaf], nodes[root][is_leaf]], schema=batch.schema)
+
+    return edges.orderBy("high", "low").mapInArrow(as_stars, edges.schema)
+
+
 def _progress(edges: DataFrame) -> tuple[int, int]:
     """The number of edges, and of nodes that are not yet the root or a leaf of a star."""
     ends = edges.unpivot([], ["high", "low"], "end", "node")

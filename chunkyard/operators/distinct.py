@@ -51,7 +51,7 @@ def difference(
 def unknown_first_ids(
     rows: DataFrame, known: DataFrame, compared: Sequence[str], row_id: str
 ) -> DataFrame:
-    """The lowest ``row_id`` of each distinct row that ``known`` lacks. Only digests are shuffled."""
+    """The lowest ``row_id`` of each distinct row that ``known`` lacks, from digests alone."""
     digest = row_digest(rows, compared).alias("_digest")
     both = rows.select(digest, column(row_id)).unionByName(
         known.select(digest, F.lit(True).alias("_known")), allowMissingColumns=True

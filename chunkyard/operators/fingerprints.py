@@ -11,18 +11,24 @@ from pyspark.sql import functions as F
 
 from chunkyard.functions.rows import column, row_digest
 
-# A digest is added up in four parts of 56 bits, whose sums cannot overflow a decimal.
-_LANES, _LANE_BYTES = 4, 7
+# A digest is added up as nine numbers of 21 bits, whose sums fit a bigint for four trillion rows.
+_WORDS, _PART_BITS = 3, 21
 
 
 def fingerprints(rows: DataFrame, group: str, compared: Sequence[str]) -> DataFrame:
     """The ``row_count`` of each ``group``, and the ``fingerprint`` of its compared columns."""
-    lanes = [F.substring("_digest", 1 + i * _LANE_BYTES, _LANE_BYTES) for i in range(_LANES)]
-    sums = [F.sum(F.conv(F.hex(lane), 16, 10).cast("decimal(20,0)")) for lane in lanes]
+    words = {f"_word{i}": F.xxhash64(F.lit(i), "_digest") for i in range(_WORDS)}
+    sums = [
+        f"sum(shiftright({word}, {shift}) & {2**_PART_BITS - 1})"
+        for word in words
+        for shift in range(0, 64 - _PART_BITS, _PART_BITS)
+    ]
+    fingerprint = F.expr(f"concat_ws(':', {', '.join(sums)})")
     return (
         rows.select(column(group), row_digest(rows, compared).alias("_digest"))
+        .withColumns(words)
         .groupBy(column(group))
-        .agg(F.count("*").alias("row_count"), F.concat_ws(":", *sums).alias("fingerprint"))
+        .agg(F.count("*").alias("row_count"), fingerprint.alias("fingerprint"))
     )
 
 

@@ -50,7 +50,9 @@ def compare_tables(
     return as_checks(content).unionByName(as_checks(keys))
 
 
-def audit_runs(raw: DataFrame, published: DataFrame, compared: Sequence[str], run: str) -> DataFrame:
+def audit_runs(
+    raw: DataFrame, published: DataFrame, compared: Sequence[str], run: str
+) -> DataFrame:
     """What each ``run`` did to a published table, to find the runs that went wrong.
 
     Of its ``row_count``, ``repeated_rows`` had been stored by an earlier run, and ``foreign_rows``

@@ -23,6 +23,7 @@ def lookup(
     on: str | list[str],
     how: str = "left",
     table_bytes: int | None = None,
+    skewed: bool = True,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key, without skew.
 
@@ -31,7 +32,8 @@ def lookup(
 
     A table within the session's broadcast threshold is broadcast. Of a larger one only the entries
     of up to ``HOT_KEYS`` frequent keys are. The other rows take a shuffled join, in which a key has
-    at most 1/``HOT_KEYS`` of the rows or fewer than ``MIN_HOT_ROWS``.
+    at most 1/``HOT_KEYS`` of the rows or fewer than ``MIN_HOT_ROWS``. If ``rows`` cannot be
+    ``skewed``, as on a unique id, the pass that finds the frequent keys is saved.
     """
     keys = [on] if isinstance(on, str) else on
     if table_bytes is None:
@@ -39,8 +41,7 @@ def lookup(
     if table_bytes <= byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
         return rows.join(F.broadcast(table), keys, how)
 
-    hot = _hot_keys(rows, keys)
-    if hot.isEmpty():
+    if not skewed or (hot := _hot_keys(rows, keys)).isEmpty():
         return rows.join(table, keys, how)
     hot = F.broadcast(hot)
     is_hot = reduce(and_, [column(key).eqNullSafe(column(f"_hot_{key}")) for key in keys])

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chunkyard.functions.constants import constant_table
+from chunkyard.functions.constants import constant_array, constant_table
 from chunkyard.functions.rows import column, columns
-from chunkyard.functions.text_types import CHECKED_TYPES, could_be_typed, fits
+from chunkyard.functions.text_types import CHECKED_TYPES, narrowest_type
+from chunkyard.operators.splitting import CHUNK, SplitPlan
 from chunkyard.operators.synthetic import AGES, SALARIES
 
 SALARY_CLASS_WIDTH = 10_000
@@ -58,19 +59,42 @@ def column_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def infer_types(rows: DataFrame, names: Sequence[str], min_percent: int = 95) -> DataFrame:
     """For each text column, how many values fit each type, and the first type that enough fit."""
 
-    def counts(text: Column) -> list[Column]:
-        hopeful = could_be_typed(text)
-        fitting = [F.count_if(hopeful & fits(text, t)).alias(f"{t}_count") for t in CHECKED_TYPES]
-        return [F.count(text).alias("filled_count"), *fitting]
+    def counts(name: str, kind: str) -> list[Column]:
+        return [
+            F.count(column(name)).alias("filled_count"),
+            F.expr(f"count_if({kind} = 'bigint')").alias("bigint_count"),
+            F.expr(f"count_if({kind} IN ('bigint', 'double'))").alias("double_count"),
+            F.expr(f"count_if({kind} = 'timestamp')").alias("timestamp_count"),
+        ]
 
-    aggregates = {name: counts(column(name)) for name in names}
+    kinds = {f"_kind{index}": narrowest_type(column(name)) for index, name in enumerate(names)}
+    aggregates = {name: counts(name, kind) for name, kind in zip(names, kinds)}
     filled = F.col("filled_count")
     candidates = [
         F.when((filled > 0) & (F.col(f"{t}_count") * 100 >= filled * min_percent), t)
         for t in CHECKED_TYPES
     ]
-    inferred = F.coalesce(*candidates, F.lit("string"))
-    return summarize_columns(rows, aggregates).withColumn("inferred_type", inferred)
+    counted = summarize_columns(rows.withColumns(kinds), aggregates)
+    return counted.withColumn("inferred_type", F.coalesce(*candidates, F.lit("string")))
+
+
+def chunk_drift(chunked: DataFrame, plan: SplitPlan, names: Sequence[str]) -> DataFrame:
+    """How far the values of each text column in each chunk of a lossless cut are from all rows'.
+
+    ``drift`` is the share of the chunk's rows that would have to change for it to mirror the whole
+    table (the total variation distance), and ``surplus_value`` is what it has most in excess.
+    """
+    cells = chunked.unpivot([CHUNK], columns(names), "column_name", "value")
+    counts = cells.groupBy(CHUNK, "column_name", "value").count()
+    size = F.element_at(constant_array(plan.sizes, "double"), F.col(CHUNK))
+    in_all_chunks = F.sum("count").over(Window.partitionBy("column_name", "value"))
+    # The difference of the two shares, still multiplied by both sizes so that ties are exact.
+    surplus, total = F.col("surplus"), float(plan.total)
+    compared = counts.withColumn("surplus", F.col("count") * total - in_all_chunks * size)
+    return compared.groupBy(CHUNK, "column_name").agg(
+        (F.sum(F.greatest(surplus, F.lit(0.0))) / size / total).alias("drift"),
+        F.min_by("value", F.when(surplus > 0, F.struct(-surplus, "value"))).alias("surplus_value"),
+    )
 
 
 def user_distribution(users: DataFrame) -> DataFrame:

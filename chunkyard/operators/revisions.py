@@ -53,7 +53,7 @@ class Revisions:
         return changed.select(*columns(self.data_columns), outcome)
 
     def diff(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        """The keys that are ``added``, ``removed`` or ``changed`` between two one-per-key tables."""
+        """The keys ``added``, ``removed`` or ``changed`` between two tables of one row per key."""
         values = F.struct(*columns(self._attributes))
         pairs = old.select(column(self.key), values.alias("_old")).join(
             new.select(column(self.key), values.alias("_new")), self.key, "full"

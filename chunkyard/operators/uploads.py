@@ -28,7 +28,7 @@ def arrival_dates(listing: DataFrame, name: str = "arrival_date") -> DataFrame:
 
 
 def file_versions(listing: DataFrame) -> DataFrame:
-    """Each upload's ``version_no`` from 1 among those of its path, and whether it ``is_current``."""
+    """Each upload's ``version_no`` from 1 under its path, and whether it ``is_current``."""
     uploads = listing.select("file_id", "file_path", "arrived_at")
     placed = with_running_total(uploads, ["arrived_at", "file_id"], group_by=["file_path"])
     number = F.col("before") + 1

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chunkyard.functions.constants import constant_table
+from chunkyard.functions.repairs import repaired
 from chunkyard.functions.rows import column
 from chunkyard.functions.text_types import NUMERIC_TYPES, cast_fitting, fits, parse_as
 from chunkyard.operators.profiling import summarize_columns
@@ -27,6 +28,10 @@ class ColumnRule:
         """The value in its declared type, for a row that keeps this rule."""
         return cast_fitting(column(self.column_name), self.data_type)
 
+    def repaired_text(self) -> Column:
+        """The text with its harmless faults of spelling mended."""
+        return repaired(column(self.column_name), self.data_type)
+
     def is_unreadable(self) -> Column:
         """Whether the value does not fit the type."""
         text = column(self.column_name)
@@ -97,3 +102,9 @@ def with_bad_column(rows: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
         for rule in sorted(rules, key=lambda rule: rows.columns.index(rule.column_name))
     ]
     return rows.withColumn("bad_column", F.coalesce(*offences, F.lit(None).cast("string")))
+
+
+def typed_good_rows(rows: DataFrame, rules: Sequence[ColumnRule]) -> DataFrame:
+    """The rows that keep all rules, with the declared columns in their types."""
+    good = with_bad_column(rows, rules).where(F.col("bad_column").isNull()).drop("bad_column")
+    return good.withColumns({rule.column_name: rule.typed_value() for rule in rules})

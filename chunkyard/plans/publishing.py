@@ -12,7 +12,7 @@ from chunkyard.operators.distinct import unknown_first_ids
 from chunkyard.operators.integrity import IntegrityError
 from chunkyard.operators.joins import lookup
 from chunkyard.operators.revisions import Revisions
-from chunkyard.operators.validation import ColumnRule, with_bad_column
+from chunkyard.operators.validation import ColumnRule, typed_good_rows, with_bad_column
 from chunkyard.scratch import checkpointed, materialized, scratch_folder
 from chunkyard.sources import files, parquet
 from chunkyard.sources.versioned import VersionedTable
@@ -38,8 +38,7 @@ def validated_publish(
     """
     spark = rows.sparkSession
     files.require_apart(spark, target, quarantine)
-    checked = with_bad_column(rows, rules)
-    bad = parquet.overwrite(checked.where(F.col("bad_column").isNotNull()), quarantine)
+    bad = parquet.overwrite(with_bad_column(rows, rules).dropna(subset="bad_column"), quarantine)
 
     def require_balance(written: DataFrame) -> None:
         good, rejected, total = written.count(), bad.count(), rows.count()
@@ -47,13 +46,31 @@ def validated_publish(
             raise IntegrityError(f"{good} good and {rejected} bad rows do not add up to {total}")
         log.info("%s: publishing %d rows, %d are in quarantine", target, good, rejected)
 
-    typed = {rule.column_name: rule.typed_value() for rule in rules}
-    accepted = checked.where(F.col("bad_column").isNull()).drop("bad_column").withColumns(typed)
     table = VersionedTable(spark, target)
-    table.overwrite(accepted, label="validated", audit=require_balance)
+    table.overwrite(typed_good_rows(rows, rules), label="validated", audit=require_balance)
     return ValidatedOutputs(table.read(), bad)
 
 
+def readmit_repaired(
+    quarantined: DataFrame, rules: Sequence[ColumnRule], table: VersionedTable, row_id: str
+) -> int:
+    """Publish the quarantined rows that keep all ``rules`` once their spelling is mended.
+
+    The quarantine stays as the record of what was delivered, and a row whose ``row_id`` is already
+    published is not added again. Of the table only that column is read. Returns the rows added.
+    """
+    mended = quarantined.withColumns({rule.column_name: rule.repaired_text() for rule in rules})
+    ids, stored_ids = quarantined.select(column(row_id)), table.read().select(column(row_id))
+    published = lookup(stored_ids, ids, row_id, "left_semi", skewed=False)
+    with scratch_folder(table.spark) as scratch:
+        waiting = materialized(mended.join(published, row_id, "left_anti"), scratch)
+        admitted = typed_good_rows(waiting, rules)
+        if added := admitted.count():
+            table.append(admitted, label="readmitted")
+    log.info("%s: readmitted %d rows", table.path, added)
+    return added
+
+
 def append_unpublished(rows: DataFrame, table: str, compared: Sequence[str], row_id: str) -> int:
     """Append each distinct row that ``table`` lacks, as its copy of lowest unique ``row_id``.
 
@@ -63,7 +80,8 @@ def append_unpublished(rows: DataFrame, table: str, compared: Sequence[str], row
     stored = parquet.read_if_present(rows.sparkSession, table, rows.schema)
     ids = checkpointed(unknown_first_ids(rows, stored, compared, row_id))
     if added := ids.count():
-        parquet.append(lookup(rows, ids, row_id, "left_semi").select(*columns(rows.columns)), table)
+        new_rows = lookup(rows, ids, row_id, "left_semi", skewed=False)
+        parquet.append(new_rows.select(*columns(rows.columns)), table)
     log.info("%s: appended %d rows", table, added)
     return added
 

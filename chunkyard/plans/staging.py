@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chunkyard.functions.rows import column, columns
+from chunkyard.functions.rows import cast_to, columns
 from chunkyard.operators.splitting import CHUNK
 from chunkyard.session import scan_with
 from chunkyard.sources import files, parquet
@@ -87,8 +87,7 @@ def read_dataset(spark: SparkSession, path: str, data_format: str, schema: Struc
     _require_known(data_format)
     if data_format != "csv":
         return spark.read.schema(schema).format(data_format).load(path)
-    text = CsvSource(path, schema.names, multiline=True).read(spark)
-    return text.select(*[column(f.name).cast(f.dataType).alias(f.name) for f in schema])
+    return CsvSource(path, schema.names, multiline=True).read(spark).select(*cast_to(schema))
 
 
 def _require_known(data_format: str) -> None:

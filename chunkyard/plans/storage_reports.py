@@ -51,4 +51,5 @@ def fragmentation(spark: SparkSession, path: str, file_bytes: int = 128 << 20) -
         F.count("*").alias("file_count"), F.sum("length").alias("stored_bytes")
     )
     ideal = F.ceil(F.col("stored_bytes") / file_bytes)
-    return folders.withColumns({"ideal_files": ideal, "fragmented": F.col("file_count") > 2 * ideal})
+    too_many = F.col("file_count") > 2 * ideal
+    return folders.withColumns({"ideal_files": ideal, "fragmented": too_many})

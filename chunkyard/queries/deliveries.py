@@ -70,7 +70,8 @@ WITH RECURSIVE holders AS (
     SELECT DISTINCT file_id, [{sql.REQUEST_LIST}] AS content
     FROM service_requests WHERE request_key IS NOT NULL),
 links AS (
-    SELECT DISTINCT a.file_id, b.file_id AS neighbour FROM holders a JOIN holders b USING (content)),
+    SELECT DISTINCT a.file_id, b.file_id AS neighbour
+    FROM holders a JOIN holders b USING (content)),
 sizes AS (SELECT file_id, count(*) AS size FROM service_requests GROUP BY file_id),
 reached(file_id, origin) AS (
     SELECT file_id, file_id FROM sizes

@@ -28,6 +28,9 @@ REQUEST_COLUMNS = (
 )
 RATING_COLUMNS = ("viewer_id", "film_id", "title", "rating", "rated_at", "remark")
 
+# The request columns that hold one of a few labels.
+REQUEST_LABELS = ("agency", "complaint_type", "status", "district")
+
 RAW_DATASETS = {"service_requests": REQUEST_COLUMNS, "film_ratings": RATING_COLUMNS}
 REQUEST_REVISIONS = Revisions("request_key", "updated_at", REQUEST_COLUMNS)
 LOAD_ORDER = ("record_id",)

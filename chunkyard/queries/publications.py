@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chunkyard.functions.repairs import PLACEHOLDERS
 from chunkyard.functions.rows import text_bytes
 from chunkyard.functions.text_types import parse_time
 from chunkyard.operators.joins import lookup
@@ -77,6 +78,31 @@ FROM verdicts v LEFT JOIN typed t ON v.record_id = t.record_id AND bad_column IS
 """
 
 
+def readmit_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined requests that are published after all, once their spelling is mended."""
+    requests = table(spark, data_dir, "service_requests")
+    target, quarantine = new_folder(spark, "published"), new_folder(spark, "quarantine")
+    bad = publishing.validated_publish(requests, REQUEST_RULES, target, quarantine).quarantined
+    stored = VersionedTable(spark, target)
+    publishing.readmit_repaired(bad, REQUEST_RULES, stored, "record_id")
+    return lookup(stored.read(), bad.select("record_id"), "record_id", "left_semi", skewed=False)
+
+
+_MENDED = {
+    rule.column_name: sql.as_mended(rule.column_name, rule.data_type)
+    for rule in REQUEST_RULES
+    if rule.data_type != "string"
+}
+_TRIMMED = ", ".join(f"IF(trim({n}) IN {PLACEHOLDERS}, NULL, trim({n})) AS {n}" for n in _MENDED)
+READMIT_QUARANTINED_SQL = f"""
+WITH quarantined AS (FROM ({VALIDATED_PUBLISH_SQL}) WHERE bad_column IS NOT NULL)
+SELECT * REPLACE ({", ".join(f"{value} AS {n}" for n, value in _MENDED.items())})
+FROM (SELECT * REPLACE ({_TRIMMED}) FROM service_requests SEMI JOIN quarantined USING (record_id))
+WHERE request_key IS NOT NULL AND created_at IS NOT NULL AND agency IS NOT NULL
+  AND {" AND ".join(f"({n} IS NULL OR {value} IS NOT NULL)" for n, value in _MENDED.items())}
+"""
+
+
 def daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the requests of all days, run the latest day again, and describe every chunk."""
     requests = table(spark, data_dir, "service_requests")
@@ -164,7 +190,7 @@ def late_rows_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 LATE_ROWS_REFRESH_SQL = f"""
 SELECT ({sql.as_time("rated_at")})::DATE AS rated_date, count(*) AS row_count,
        count(*) FILTER (arrived_at IS NULL OR arrived_at >=
-                        (SELECT max(arrived_at) - INTERVAL 168 HOUR FROM landed_files)) AS added_rows
+           (SELECT max(arrived_at) - INTERVAL 168 HOUR FROM landed_files)) AS added_rows
 FROM film_ratings LEFT JOIN landed_files USING (file_id) GROUP BY rated_date
 """
 
@@ -188,13 +214,14 @@ def publish_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(measure, stored.version_numbers()))
 
 
+_VERSION_SOURCES = {1: "published_requests", 2: "service_requests", 3: "published_requests"}
 PUBLISH_ROLLBACK_SQL = " UNION ALL ".join(
     f"""SELECT {number} AS version_no, count(*) AS row_count,
                count(DISTINCT request_key) AS key_count,
                coalesce(sum({sql.text_bytes(REQUEST_COLUMNS)}), 0)::BIGINT AS text_bytes,
                {number} = 3 AS is_current
         FROM {name}"""
-    for number, name in enumerate(["published_requests", "service_requests", "published_requests"], 1)
+    for number, name in _VERSION_SOURCES.items()
 )
 
 

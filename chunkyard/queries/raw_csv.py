@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from chunkyard.operators.csv_lines import header_drift
 from chunkyard.plans import csv_repair
 from chunkyard.queries import sql
-from chunkyard.queries.lake import REQUEST_COLUMNS, table
+from chunkyard.queries.lake import REQUEST_COLUMNS, spread_table, table
 from chunkyard.scratch import new_folder
-from chunkyard.sources import files
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _FOLDED_COLUMNS = str([name.replace("_", "") for name in REQUEST_COLUMNS])
@@ -60,7 +59,7 @@ FROM every_file
 
 def csv_union_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good lines of all files as one table, with columns matched by name."""
-    lines, target = table(spark, data_dir, "csv_lines"), new_folder(spark, "by-header")
+    lines, target = spread_table(spark, data_dir, "csv_lines"), new_folder(spark, "by-header")
     return csv_repair.union_by_header(lines, REQUEST_COLUMNS, target).rows
 
 
@@ -76,9 +75,9 @@ SELECT line_id, file_id, {_VALUES_BY_NAME} FROM parsed WHERE reason IS NULL
 
 def csv_malformed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that a lenient read would pad, cut or garble, with their place and the reason."""
-    folder = new_folder(spark, "checked-lines")
-    accepted, quarantine = files.join(folder, "accepted"), files.join(folder, "quarantine")
-    bad = csv_repair.quarantine_malformed(table(spark, data_dir, "csv_lines"), accepted, quarantine)
+    lines = table(spark, data_dir, "csv_lines")
+    accepted, quarantine = new_folder(spark, "accepted"), new_folder(spark, "quarantine")
+    bad = csv_repair.quarantine_malformed(lines, accepted, quarantine)
     return bad.select("line_id", "file_id", "line_no", "reason", "line_text")
 
 
@@ -92,7 +91,7 @@ WHERE reason IS NOT NULL
 
 def csv_convert_by_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the files to one dataset per header, and list every dataset's columns."""
-    lines = table(spark, data_dir, "csv_lines")
+    lines = spread_table(spark, data_dir, "csv_lines")
     return csv_repair.convert_by_layout(lines, new_folder(spark, "layouts")).rows
 
 

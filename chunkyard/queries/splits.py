@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkyard.functions.rows import text_bytes
-from chunkyard.operators import splitting
+from chunkyard.operators import profiling, splitting
 from chunkyard.operators.splitting import CHUNK, draw_weights
 from chunkyard.plans.chunking import split_dataset
 from chunkyard.queries import sql
@@ -12,6 +12,7 @@ from chunkyard.queries.lake import (
     LOAD_ORDER,
     RATING_COLUMNS,
     REQUEST_COLUMNS,
+    REQUEST_LABELS,
     record_span,
     table,
     table_path,
@@ -83,6 +84,30 @@ SELECT * EXCLUDE (pos, n), {sql.chunk_id()} AS chunk_id FROM {sql.numbered("serv
 """
 
 
+def chunk_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each of five chunks of the requests could stand in for all, label by label."""
+    requests = table(spark, data_dir, "service_requests")
+    chunked, plan = splitting.split(requests, LOAD_ORDER, draw_weights())
+    return profiling.chunk_drift(chunked, plan, REQUEST_LABELS)
+
+
+CHUNK_DRIFT_SQL = f"""
+WITH cells AS (
+    SELECT chunk_id, unnest({list(REQUEST_LABELS)}) AS column_name,
+           unnest([{", ".join(REQUEST_LABELS)}]) AS cell
+    FROM ({SPLIT_LOSSLESS_SQL})),
+shares AS (
+    SELECT DISTINCT *, count(*) OVER (PARTITION BY column_name, chunk_id) AS size,
+           count(*) OVER (PARTITION BY column_name) AS n,
+           count(*) OVER (PARTITION BY column_name, chunk_id, cell) * n
+               - count(*) OVER (PARTITION BY column_name, cell) * size AS surplus
+    FROM cells)
+SELECT chunk_id, column_name, sum(greatest(surplus, 0)) / size / n AS drift,
+       first(cell ORDER BY surplus DESC, cell NULLS FIRST) FILTER (surplus > 0) AS surplus_value
+FROM shares GROUP BY chunk_id, column_name, size, n
+"""
+
+
 def split_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy of every rating with the one of five weighted chunks that it falls into."""
     ratings = table(spark, data_dir, "film_ratings")
@@ -156,7 +181,8 @@ def chunked_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHUNKED_PARQUET_SINK_SQL = f"""
 WITH chunked AS (
-    SELECT {sql.chunk_id()} AS chunk_id, pos = min(pos) OVER (PARTITION BY {sql.RATING_LIST}) AS kept
+    SELECT {sql.chunk_id()} AS chunk_id,
+           pos = min(pos) OVER (PARTITION BY {sql.RATING_LIST}) AS kept
     FROM {sql.numbered("film_ratings")})
 SELECT chunk_id::INT AS chunk_id, {list(sql.DEFAULT_WEIGHTS)}[chunk_id] AS weight,
        count(kept) AS planned_size, count(*) FILTER (kept) AS row_count

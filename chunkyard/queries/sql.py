@@ -52,6 +52,19 @@ def as_double(text: str) -> str:
     return rf"CASE WHEN regexp_full_match({text}, '-?\d{{1,18}}(\.\d+)?') THEN {text}::DOUBLE END"
 
 
+def as_mended(text: str, data_type: str) -> str:
+    """The value that trimmed text spells in a strict or in a mendable way, else null."""
+    if data_type == "bigint":
+        return as_bigint(rf"regexp_replace({text}, '\.0+$', '')")
+    if data_type == "double":
+        return as_double(rf"regexp_replace({text}, ',(..?|....+)$', '.\1')")
+    form = r"(\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})([ T]\d\d(:\d\d){1,2})?"
+    days, times = ["%Y-%m-%d", "%m/%d/%Y"], [" %H:%M:%S", " %H:%M", ""]
+    formats = [day + time for day in days for time in times]
+    return f"""CASE WHEN regexp_full_match({text}, '{form}')
+                    THEN try_strptime(replace({text}, 'T', ' '), {formats}) END"""
+
+
 def text_bytes(names: Sequence[str]) -> str:
     """The UTF-8 size of a row's non-null values."""
     return f"strlen(concat({', '.join(names)}))"

@@ -9,7 +9,7 @@ from chunkyard.plans.chunking import split_dataset
 from chunkyard.plans.daily import DailyRun
 from chunkyard.plans.staging import publish_chunks
 from chunkyard.queries import sql
-from chunkyard.queries.lake import LOAD_ORDER, RATING_COLUMNS, record_span, table, table_path
+from chunkyard.queries.lake import LOAD_ORDER, record_span, table, table_path
 from chunkyard.scratch import new_folder
 from chunkyard.sources import parquet
 

@@ -36,8 +36,8 @@ class CsvSource:
     hold line breaks. Spark reads each such file in a single task, so those larger than
     ``task_bytes`` are put together from their lines in parallel instead.
 
-    ``options`` go to Spark's reader, for other dialects: ``{"sep": ";", "encoding": "iso-8859-1"}``.
-    A multi-line file of such a dialect is always read by a single task.
+    ``options`` go to Spark's reader, for other dialects such as ``{"sep": ";"}``. A multi-line
+    file of another dialect is always read by a single task.
     """
 
     path: str

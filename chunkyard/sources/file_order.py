@@ -25,14 +25,21 @@ _OFFSET_COLUMNS = ("_key", "_first", "_size", "_before")
 
 def locate(scan: DataFrame) -> DataFrame:
     """Tag a file scan's rows with their file, their block and a serial that counts up in it."""
+    return with_serial(with_block(scan))
+
+
+def with_block(scan: DataFrame) -> DataFrame:
+    """The first half of :func:`locate`, which also works on a stream."""
     return scan.selectExpr(
-        "*",
-        f"_metadata.file_path AS {FILE}",
-        f"_metadata.file_block_start AS {BLOCK}",
-        f"monotonically_increasing_id() AS {SERIAL}",
+        "*", f"_metadata.file_path AS {FILE}", f"_metadata.file_block_start AS {BLOCK}"
     )
 
 
+def with_serial(rows: DataFrame) -> DataFrame:
+    """The second half of :func:`locate`, for rows that have not been shuffled since their scan."""
+    return rows.withColumn(SERIAL, F.monotonically_increasing_id())
+
+
 def repeatable(spark: SparkSession, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:
     """A located ``scan`` that tags its rows alike every time it is run.
 

@@ -30,6 +30,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Make ``folder`` unless it exists, and return it."""
+    file_system, location = resolve(spark, folder)
+    file_system.mkdirs(location)
+    return folder
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, location = resolve(spark, folder)

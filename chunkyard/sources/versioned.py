@@ -93,6 +93,12 @@ class VersionedTable:
             audit(self._scan(version, paths))
         return self._commit(version)
 
+    def append(self, rows: DataFrame, label: str = "") -> int:
+        """Add ``rows`` as the next version, without rewriting any file."""
+        current = self.version()
+        written = self._write(rows.to(StructType.fromJson(current.schema)), current.partition_by)
+        return self._commit(current.followed_by([*current.paths, written], label))
+
     def restore(self, number: int) -> int:
         """Make the content of an earlier version the next version, without copying any data."""
         old, following = self.version(number), self.version().number + 1
@@ -107,19 +113,19 @@ class VersionedTable:
         return self.version().number
 
     def upsert(self, rows: DataFrame, on: str, label: str = "") -> int:
-        """Store ``rows``, one per key ``on``, in place of any stored rows of the same keys."""
+        """Store ``rows`` in place of those with the same key ``on``, which is unique in both."""
         keys = rows.select(column(on))
 
         def merged(held: DataFrame) -> DataFrame:
-            return rows.unionByName(lookup(held, keys, on, "left_anti"))
+            return rows.unionByName(lookup(held, keys, on, "left_anti", skewed=False))
 
-        return self.rewrite(self.files_holding(keys, on), merged, label)
+        return self.rewrite(self.files_holding(keys, on, skewed=False), merged, label)
 
-    def files_holding(self, keys: DataFrame, on: str) -> list[str]:
+    def files_holding(self, keys: DataFrame, on: str, skewed: bool = True) -> list[str]:
         """The current data files with one of the distinct ``keys``; only that column is read."""
         located = self.read().select(column(on), F.col("_metadata.file_path").alias("_path"))
-        holders = lookup(located, keys.select(column(on)), on, "left_semi").select("_path")
-        return [self._relative(path) for (path,) in holders.distinct().collect()]
+        holders = lookup(located, keys.select(column(on)), on, "left_semi", skewed=skewed)
+        return [self._relative(path) for (path,) in holders.select("_path").distinct().collect()]
 
     def rewrite(
         self, touched: Sequence[str], change: Callable[[DataFrame], DataFrame], label: str = ""

@@ -6,12 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chunkyard.functions.rows import cast_to
 from chunkyard.operators.joins import lookup
 from chunkyard.operators.ordering import Order
 from chunkyard.operators.splitting import CHUNK, split_each_group
-from chunkyard.sources import files, parquet
+from chunkyard.sources import file_order, files, large_csv, parquet
 from chunkyard.sources.csv import STANDARD_CSV
-from chunkyard.streaming.runner import BATCH, append_batch, drain_batches, drain_to_parquet
+from chunkyard.streaming.runner import (
+    BATCH,
+    append_batch,
+    drain_batches,
+    drain_to_parquet,
+    first_value,
+)
+
+# By default Spark passes over a new file whose modification time is a week behind the newest.
+_EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+_LEDGER_SCHEMA = f"file_id bigint, {BATCH} string"
 
 
 def ingest_new_files(
@@ -20,22 +31,33 @@ def ingest_new_files(
     target: str,
     schema: StructType | str,
     progress: str,
-    multiline: bool = True,
+    task_bytes: int = 1 << 30,
     batch_bytes: int = 1 << 40,
 ) -> None:
     """Append the CSV files below ``source`` that no earlier run has seen to a Parquet table.
 
-    Progress is saved after every ``batch_bytes`` of input. A ``multiline`` file is read by one
-    task; turn that off for very large files whose values hold no line breaks.
+    Progress is saved after every ``batch_bytes`` of input. Values may hold line breaks, so Spark
+    gives each file to one task. Files above ``task_bytes`` are parsed in parallel beforehand and
+    join the stream from a folder beside the progress; the first run fixes that limit for good.
     """
-    files.require_apart(spark, source, target)
-    reader = spark.readStream.schema(schema).options(
-        **STANDARD_CSV,
-        multiLine=multiline,
-        recursiveFileLookup=True,
-        maxBytesPerTrigger=batch_bytes,
-    )
-    drain_to_parquet(reader.csv(source), target, progress)
+    files.require_apart(spark, source, target, progress)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    is_large = F.col("_metadata.file_size") > first_value(spark, progress, "task_bytes", task_bytes)
+    arrivals = {**_EVERY_FILE, "maxBytesPerTrigger": batch_bytes}
+    parsed = files.make_folder(spark, files.join(progress, "large_files"))
+
+    def parse(lines: DataFrame, label: str) -> None:
+        records = large_csv.assemble_records(file_order.with_serial(lines), schema.names)
+        parquet.overwrite(records.select(*cast_to(schema)), files.join(parsed, label))
+
+    if not spark.read.options(**arrivals).text(source).where(is_large).isEmpty():
+        lines = spark.readStream.options(**arrivals).text(source, lineSep="\n").where(is_large)
+        drain_batches(file_order.with_block(lines), files.join(progress, "parsing"), parse)
+
+    reader = spark.readStream.schema(schema).options(**arrivals)
+    large = reader.parquet(parsed)
+    small = reader.options(**STANDARD_CSV, multiLine=True).csv(source).where(~is_large)
+    drain_to_parquet(small.unionByName(large), target, progress)
 
 
 def creations(events: DataFrame) -> DataFrame:
@@ -52,7 +74,7 @@ def load_announced_files(events: DataFrame, content: DataFrame, target: str, pro
     ledger = files.join(progress, "loaded_files")
 
     def load(batch: DataFrame, label: str) -> None:
-        entries = parquet.read_if_present(batch.sparkSession, ledger, f"file_id long, {BATCH} string")
+        entries = parquet.read_if_present(batch.sparkSession, ledger, _LEDGER_SCHEMA)
         unseen = batch.distinct().join(entries.where(F.col(BATCH) != label), "file_id", "left_anti")
         new_files = parquet.overwrite(unseen, files.join(ledger, f"{BATCH}={label}"))
 

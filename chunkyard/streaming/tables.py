@@ -62,7 +62,7 @@ def upsert_latest(
             if stored is None:
                 table.overwrite(winners(arrived), label=label)
             else:
-                touched = table.files_holding(arrived, key)
+                touched = table.files_holding(arrived, key, skewed=False)
                 table.rewrite(touched, lambda held: winners(held.unionByName(arrived)), label)
 
     maintain(stream, table, progress, merge)

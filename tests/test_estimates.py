@@ -44,7 +44,8 @@ def test_frequent_values(spark, lake):
     statement = f"""SELECT column_name, cell, count(*), (SELECT count(*) FROM service_requests)
                     FROM ({sql.RAW_CELLS}) WHERE dataset = 'service_requests' AND cell IS NOT NULL
                     GROUP BY 1, 2"""
-    found = {row[:2]: row[2] for row in approximations.approx_frequent_values(spark, lake).collect()}
+    frequent = approximations.approx_frequent_values(spark, lake)
+    found = {row[:2]: row[2] for row in frequent.collect()}
     for name, value, count, total in run_sql(lake, statement)[1]:
         estimate = found.pop((name, value), None)
         if estimate is None:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chunkyard.functions.rows import row_digest
-from chunkyard.operators import components, joins, uploads
+from chunkyard.operators import components, fingerprints, joins, uploads
 from tests.support import assert_same_rows, frame, plan_of
 
 
@@ -48,7 +48,7 @@ def test_digests_tell_apart_nulls_empty_text_and_column_borders(spark):
         ["array('a', 'b')", "array('a, b')", "array('null')", "array(NULL)", "array()", "NULL"],
         ["X'FE'", "X'FF'", "X''", "NULL"],
         [f"TIMESTAMP '2025-11-02 {time}Z'" for time in ("05:30:00", "06:30:00", "06:30:00.000001")],
-        [f"TIMESTAMP_NTZ '2025-03-09 {time}'" for time in ("02:30:00", "03:30:00", "03:30:00.000001")],
+        [f"TIMESTAMP_NTZ '2025-03-09 {time}'" for time in ("02:30", "03:30", "03:30:00.000001")],
     ],
     ids=["arrays", "bytes", "a repeated hour", "a skipped hour"],
 )
@@ -65,14 +65,20 @@ def lowest_connected(links: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [(node, min(group)) for node, group in groups.items() if node != min(group)]
 
 
-def test_components_of_a_random_graph(spark):
+@pytest.fixture(params=[1, 30, 10_000], ids=lambda size: f"{size} edges at a time")
+def any_batch_size(request, configure):
+    """Vary how much of a graph a task can connect by itself, down to nothing."""
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(request.param))
+
+
+def test_components_of_a_random_graph(spark, any_batch_size):
     rng = random.Random(5)
     links = [(rng.randint(-200, 200), rng.randint(-200, 200)) for _ in range(220)] + [(999, 999)]
     roots = components.component_roots(frame(spark, links, "a bigint, b bigint"))
     assert_same_rows(roots, lowest_connected(links))
 
 
-def test_a_long_chain_takes_logarithmically_many_steps(spark, monkeypatch):
+def test_a_long_chain_takes_logarithmically_many_steps(spark, monkeypatch, any_batch_size):
     steps, checkpointed = [], components.checkpointed
     monkeypatch.setattr(components, "checkpointed", lambda e: steps.append(e) or checkpointed(e))
     roots = components.component_roots(spark.range(1000).selectExpr("id", "id + 1 AS next"))
@@ -86,3 +92,15 @@ def test_files_are_identical_only_if_every_row_occurs_equally_often(spark):
     result = uploads.identical_files(frame(spark, rows, "file_id int, v string"), ["v"])
     alone = [(file_id, len(contents[file_id]), file_id, 1) for file_id in (4, 6, 7, 8, 9)]
     assert_same_rows(result, [(3, 3, 3, 2), (5, 3, 3, 2), *alone])
+
+
+def test_a_copy_is_judged_group_by_group(spark):
+    def rows(groups):
+        listed = [(group, value) for group, values in groups.items() for value in values]
+        return frame(spark, listed, "g int, v string").repartition(3)
+
+    original = rows({None: "abb", 1: "aab", 2: ["a", None], 3: "a"})
+    copy = rows({None: "bab", 1: "abb", 2: ["a", ""], 4: "a"})
+    expected = [(None, 3, 3, "ok"), (1, 3, 3, "different"), (2, 2, 2, "different")]
+    expected += [(3, 1, 0, "missing"), (4, 0, 1, "unexpected")]
+    assert_same_rows(fingerprints.verify_copy(original, copy, "g"), expected)

@@ -27,14 +27,16 @@ def assert_resembles(generated: list[tuple], training: list[tuple]) -> None:
     assert all(abs(drawn[n] / len(generated) - known[n] / len(training)) <= error for n in known)
     for new, old in zip(map(sorted, numbers), map(sorted, known_numbers)):
         assert old[0] <= new[0] and new[-1] <= old[-1]
-        gaps = (bisect_right(new, x) / len(new) - bisect_right(old, x) / len(old) for x in new + old)
+        probes = new + old
+        gaps = (bisect_right(new, x) / len(new) - bisect_right(old, x) / len(old) for x in probes)
         assert max(map(abs, gaps)) <= error
     assert correlation(*numbers) == pytest.approx(correlation(*known_numbers), abs=2 * error)
 
 
 def test_fitted_users_resemble_the_delivered_ones(spark, lake):
     statement = """SELECT name, age, salary FROM user_profiles
-                   WHERE name IS NOT NULL AND age BETWEEN 18 AND 60 AND salary BETWEEN 3e4 AND 15e4"""
+                   WHERE name IS NOT NULL AND age BETWEEN 18 AND 60
+                     AND salary BETWEEN 3e4 AND 15e4"""
     _, training = run_sql(lake, statement)
     users = sorted(learned.fitted_synthetic_users(spark, lake).collect())
     assert [user.user_id for user in users] == list(range(5 * len(training)))
@@ -59,7 +61,11 @@ def test_no_users_can_be_drawn_from_a_model_of_none(spark, tmp_path):
 
 def test_stored_limits_flag_an_upload_that_lost_a_column(spark, tmp_path):
     def uploads(nulls_by_file: dict[int, int]):
-        rows = [(f, None if n < nulls else "") for f, nulls in nulls_by_file.items() for n in range(20)]
+        rows = [
+            (file_id, None if number < nulls else "")
+            for file_id, nulls in nulls_by_file.items()
+            for number in range(20)
+        ]
         return null_limits.null_shares(frame(spark, rows, "file_id int, a string"), ["a"])
 
     null_limits.fit_limits(uploads({1: 0, 2: 4}), str(tmp_path))
@@ -73,12 +79,14 @@ def test_columns_of_unseen_files_are_recognised_by_their_values(spark, sample_la
         cells AS (SELECT file_id, unnest(range(len(fields))) AS place, unnest(fields) AS cell,
                          unnest(string_split(header, ',')) AS name
                   FROM parsed WHERE reason IS NULL)
-        SELECT file_id, place, count(cell) AS filled, name FROM cells GROUP BY ALL HAVING filled >= 20"""
+        SELECT file_id, place, count(cell) AS filled, name
+        FROM cells GROUP BY ALL HAVING filled >= 20"""
     _, columns = run_sql(sample_lake, statement)
     matches = {r[:3]: r[3] for r in learned.learned_column_matching(spark, sample_lake).collect()}
     assert matches.keys() == {column[:3] for column in columns}
 
-    classes = {**learned.REQUEST_CLASSES, "moment": "time", "": "postal_code", "geo.lat": "latitude"}
+    renamed = {"moment": "time", "": "postal_code", "geo.lat": "latitude"}
+    classes = {**learned.REQUEST_CLASSES, **renamed}
     assert fmean(matches[c[:3]] == classes[c[3]] for c in columns if c[3] in classes) >= 0.97
 
 

@@ -14,7 +14,15 @@ from chunkyard.operators import splitting
 from chunkyard.operators.splitting import SplitPlan, draw_weights
 from chunkyard.plans.chunking import csv_to_chunks, split_dataset
 from chunkyard.queries import splits, sql, storage
-from tests.support import assert_same_rows, data_files, folders, frame, plan_of, run_sql, write_files
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    folders,
+    frame,
+    plan_of,
+    run_sql,
+    write_files,
+)
 
 
 @pytest.mark.parametrize(

@@ -13,7 +13,7 @@ from chunkyard.operators.validation import ColumnRule
 from chunkyard.plans import maintenance, publishing, storage_reports
 from chunkyard.sources import parquet
 from chunkyard.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, data_files, folders, frame
+from tests.support import assert_same_rows, data_files, folders, frame, write_files
 
 ROWS = "record_id bigint, file_id bigint, note string"
 LISTING = "file_id bigint, file_path string, arrived_at timestamp_ntz"
@@ -94,13 +94,39 @@ def test_a_merge_never_lets_an_older_revision_win(spark, table, tmp_path):
 
 
 def test_validation_types_good_rows_and_keeps_bad_ones_as_they_came(spark, tmp_path):
-    rows = frame(spark, [("01", "2.5"), (" 1", "x"), (None, None), ("1", "6")], "a string, b string")
+    delivered = [("01", "2.5"), (" 1", "x"), (None, None), ("1", "6")]
+    rows = frame(spark, delivered, "a string, b string")
     rules = [ColumnRule("b", "double", max_value=5), ColumnRule("a", "bigint", is_required=True)]
     outputs = publishing.validated_publish(rows, rules, str(tmp_path / "t"), str(tmp_path / "q"))
     assert_same_rows(outputs.published, [(1, 2.5)])
     assert_same_rows(outputs.quarantined, [(" 1", "x", "a"), (None, None, "a"), ("1", "6", "b")])
 
 
+def test_mended_rows_are_readmitted_once(spark, table, tmp_path):
+    delivered = {
+        ("7", "2.5", EARLY): (7, 2.5, datetime(2025, 1, 1)),
+        (" 7 ", "2,5", "03/07/2025 04:24"): (7, 2.5, datetime(2025, 3, 7, 4, 24)),
+        ("70.00", "NaN", "2025-03-24"): (70, None, datetime(2025, 3, 24)),
+        ("7", "", "2025-03-24T01:02:03"): (7, None, datetime(2025, 3, 24, 1, 2, 3)),
+        ("7", "1,234", EARLY): None,
+        ("7.5", "1", EARLY): None,
+        ("TBD", "1", EARLY): None,
+        ("7", "1", "31/01/2025"): None,
+    }
+    rows = [(number, *texts) for number, texts in enumerate(delivered)]
+    rules = [
+        ColumnRule("n", "bigint", is_required=True),
+        ColumnRule("x", "double"),
+        ColumnRule("t", "timestamp"),
+    ]
+    raw = frame(spark, rows, "id int, n string, x string, t string")
+    bad = publishing.validated_publish(raw, rules, table.path, str(tmp_path / "q")).quarantined
+
+    assert [publishing.readmit_repaired(bad, rules, table, "id") for _ in range(2)] == [3, 0]
+    assert_same_rows(table.read().drop("id"), filter(None, delivered.values()))
+    assert set(table.read(1).inputFiles()) < set(table.read(2).inputFiles())
+
+
 def test_a_missing_column_fails_validation_before_anything_is_written(spark, tmp_path):
     with pytest.raises(ValueError, match="missing from the data: absent"):
         publishing.validated_publish(
@@ -173,7 +199,8 @@ def listing_of_live(spark, table):
     """Fills the table with rows that are 59, 31, 30 and 0 days old, and one of unknown age."""
     table.overwrite(frame(spark, [(file_id, file_id, "x") for file_id in range(5)], ROWS))
     days = {0: (1, 31), 1: (2, 28), 2: (3, 1), 3: (3, 31), 7: (12, 31)}
-    return frame(spark, [(n, "", datetime(2025, *day, 5 * n % 24)) for n, day in days.items()], LISTING)
+    uploads = [(n, "", datetime(2025, *day, 5 * n % 24)) for n, day in days.items()]
+    return frame(spark, uploads, LISTING)
 
 
 def test_an_archive_run_that_stops_before_deleting_archives_nothing_twice(
@@ -217,8 +244,16 @@ def test_chunk_metrics_count_a_file_once_however_many_tasks_read_it(spark, tmp_p
     assert_same_rows(storage_reports.chunk_metrics(spark, str(tmp_path / "out")), expected)
 
 
+def test_only_folders_with_far_too_many_files_count_as_fragmented(spark, tmp_path):
+    write_files(tmp_path / "a b" / "day=1", {name: "x" * 10 for name in [*"012", "_SUCCESS"]})
+    write_files(tmp_path / "a b" / "day=2", {name: "x" * 60 for name in "012"})
+    report = storage_reports.fragmentation(spark, str(tmp_path / "a b"), file_bytes=100)
+    assert_same_rows(report, [("day=1", 3, 30, 1, True), ("day=2", 3, 180, 2, False)])
+
+
 def test_codecs_keep_all_text_and_differ_in_size(spark, tmp_path):
     rows = spark.range(1000, 3000).select(F.concat(F.lit("é" * 20), "id").alias("text"), "id")
-    report = {row.codec: row for row in storage_reports.compare_codecs(rows, str(tmp_path)).collect()}
+    compared = storage_reports.compare_codecs(rows, str(tmp_path))
+    report = {row.codec: row for row in compared.collect()}
     assert {(row.row_count, row.text_bytes) for row in report.values()} == {(2000, 2000 * 44)}
     assert report["zstd"].stored_bytes < report["snappy"].stored_bytes < report["none"].stored_bytes

@@ -1,5 +1,6 @@
 """Streaming jobs across restarts, late rows and replayed batches."""
 
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -69,6 +70,33 @@ def test_only_new_csv_files_are_converted(spark, tmp_path, places):
     assert_same_rows(stored, [(1, ' two\n"lines" '), (2, None), (2, None)])
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_is_converted(spark, tmp_path, places):
+    for number, modified in [(1, NOON), (2, NOON - timedelta(days=400))]:
+        raw = write_files(tmp_path / "raw", {f"{number}.csv": f"id\n{number}\n"})
+        os.utime(f"{raw}/{number}.csv", (modified.timestamp(), modified.timestamp()))
+        ingest.ingest_new_files(spark, raw, places[0], "id int", places[1])
+    assert_same_rows(spark.read.parquet(places[0]), [(1,), (2,)])
+
+
+def test_a_large_csv_file_is_parsed_in_many_tasks_and_converted_once(
+    spark, tmp_path, places, configure, run_with_replay
+):
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    target, progress = places
+
+    def deliver(name, ids):
+        text = "".join(["id,note\n", *(f'{number},"two\n""lines"""\n' for number in ids)])
+        raw = write_files(tmp_path / "raw", {name: text})
+        return spark, raw, target, "id bigint, note string", progress
+
+    ingest.ingest_new_files(*deliver("small.csv", range(5)), task_bytes=1000)
+    run_with_replay(ingest.ingest_new_files, *deliver("large.csv", range(5, 900)))
+    ingest.ingest_new_files(*deliver("later.csv", range(900, 1200)), task_bytes=0)
+    expected = [(number, 'two\n"lines"') for number in range(1200)]
+    assert_same_rows(spark.read.parquet(target), expected)
+    assert spark.read.parquet(f"{progress}/large_files/*").count() == 1195
+
+
 def test_an_upload_is_loaded_once_however_often_it_is_announced(
     spark, tmp_path, places, run_with_replay
 ):
@@ -98,7 +126,8 @@ def test_a_replayed_batch_of_uploads_is_not_stored_twice(spark, tmp_path, places
 def test_a_stream_with_new_progress_does_not_replace_earlier_batches(spark, tmp_path):
     target = str(tmp_path / "target")
     for number in (1, 2):
-        stream = Inbox(spark, tmp_path / f"in{number}", "id int, file_id int").drop((number, number))
+        inbox = Inbox(spark, tmp_path / f"in{number}", "id int, file_id int")
+        stream = inbox.drop((number, number))
         ingest.split_each_upload(stream, target, str(tmp_path / f"progress{number}"), ["id"], [1])
     assert_same_rows(spark.read.parquet(target).select("id"), [(1,), (2,)])
 
@@ -106,7 +135,10 @@ def test_a_stream_with_new_progress_does_not_replace_earlier_batches(spark, tmp_
 def test_a_copy_is_recognised_after_a_restart(spark, tmp_path, places):
     inbox = Inbox(spark, tmp_path / "in", "a string, b string")
     settings = dict(spark.conf.getAll)
-    drops = [[(None, None)] * 500 + [("x", None)], [(None, "x"), ("x", None), ("x", ""), (None, None)]]
+    drops = [
+        [(None, None)] * 500 + [("x", None)],
+        [(None, "x"), ("x", None), ("x", ""), (None, None)],
+    ]
     for drop in drops:
         deduplication.store_distinct_rows(inbox.drop(*drop), ["a", "b"], *places)
     assert_same_rows(spark.read.parquet(places[0]), set(drops[0] + drops[1]))
@@ -139,7 +171,8 @@ def test_fault_counts_are_current_after_each_batch(spark, tmp_path, places, run_
 
     tables.count_faults(inbox.drop((1, None, "N/A")), *settings)
     assert_same_rows(table.read(), [(NOON, 1, 1, 1, 1, True)])
-    run_with_replay(tables.count_faults, inbox.drop(*[(1, "k", LATE)] * 19, (2, "k", None)), *settings)
+    stream = inbox.drop(*[(1, "k", LATE)] * 19, (2, "k", None))
+    run_with_replay(tables.count_faults, stream, *settings)
     assert_same_rows(table.read(), [(NOON, 20, 1, 1, 1, False), (None, 1, 0, 1, 1, True)])
 
 
