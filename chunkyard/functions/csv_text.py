@@ -1,15 +1,13 @@
 """Expressions over raw CSV text, for what Spark's reader hides or cannot do in parallel.
 
-All repetitions are possessive, so matching takes linear time and constant stack on any line.
+All repeated groups are possessive, so matching takes linear time and constant stack on any line.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPENED = r'"(?:[^"]++|"")*+'
-_STRICT_FIELD = rf'(?:{_OPENED}"|[^",]*+)'
-_FINISHED_FIELD = rf'(?:{_OPENED}"[^,]*+|(?!")[^,]*+)'
-_ANY_FIELD = rf"(?:{_OPENED})?+[^,]*+"
+# What stands between a field's opening quote and its closing one.
+_INSIDE = r'(?:[^"]+|"")*+'
 
 
 def is_blank(line: Column) -> Column:
@@ -19,27 +17,32 @@ def is_blank(line: Column) -> Column:
 
 def is_well_quoted(line: Column) -> Column:
     """Whether each field has no quote, or is wholly enclosed with inner quotes doubled."""
-    return line.rlike(rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z")
+    return line.rlike(rf'\A(?:[^"]+|(?<![^,])"{_INSIDE}"(?![^,]))*+\z')
 
 
 def ends_inside_quotes(text: Column) -> Column:
-    """Whether text that starts a record stops within a quoted field."""
-    return text.rlike(rf"\A(?:{_FINISHED_FIELD},)*+{_OPENED}\z")
+    """Whether text that starts a record stops within a quoted field.
+
+    A quote opens one only at the start of a field; anywhere else it is an ordinary character.
+    """
+    return text.rlike(rf'\A(?:[^"]+|(?<=[^,])"|"{_INSIDE}")*+"')
 
 
-def field_values(record: Column) -> Column:
-    """A record's unquoted, untrimmed values as an array, with null for the empty ones."""
+def written_fields(record: Column) -> Column:
+    """A record's fields as an array, each still as it was written, however damaged its quoting."""
+    field = F.lit(f',((?:"{_INSIDE})?+[^,]*)')
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), field, 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
-    def value(field: Column) -> Column:
-        inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
-        return (
-            F.when(field.isin("", '"', '""'), None)
-            .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-            .otherwise(field)
-        )
 
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_ANY_FIELD})"), 1)
-    return F.transform(F.when(record.contains('"'), quoted).otherwise(F.split(record, ",")), value)
+def field_value(field: Column) -> Column:
+    """The unquoted, untrimmed value of one of the :func:`written_fields`; null if it is empty."""
+    inner = F.regexp_replace(field, rf'\A"({_INSIDE})"?', "$1")
+    return (
+        F.when(field.isin("", '"', '""'), None)
+        .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
+        .otherwise(field)
+    )
 
 
 def line_values(line: Column) -> Column:
@@ -47,7 +50,7 @@ def line_values(line: Column) -> Column:
 
     A line holds no line feed, so one replacement can both unquote it and mark where fields end.
     """
-    field = r'(?:"((?:[^"]++|"")*+)"|([^,]*+)),'
+    field = f'(?:"({_INSIDE})"|([^,]*)),'
     marked = F.regexp_replace(F.concat(line, F.lit(",")), field, "\n$1$2")
     unquoted = F.replace(F.substr(marked, F.lit(2)), F.lit('""'), F.lit('"'))
     plain = F.when(~line.contains('"'), F.split(line, ","))

@@ -16,8 +16,6 @@ from chunkyard.session import core_count, preferring
 from chunkyard.sources import file_order, files, large_csv
 from chunkyard.sources.parquet import UNSORTED_WRITES
 
-STANDARD_CSV = {"header": True, "escape": '"'}
-
 # The folder level under which a copy keeps each file apart. It is no column of the data.
 COPY_OF = "_copy_of"
 
@@ -25,7 +23,14 @@ MIN_TASK_BYTES = 128 << 20
 MAX_TASK_BYTES = 4 << 30
 
 # Putting records together from lines takes about this many times the work of Spark's own reader.
-ASSEMBLY_COST = 4
+ASSEMBLY_COST = 5
+
+
+def dialect(options: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Spark's options for headered CSV with standard quoting, changed by ``options``."""
+    chosen = {"header": "true", "escape": '"', **(options or {})}
+    # Left to its default, this option makes the reader drop NUL characters inside standard quotes.
+    return {"charToEscapeQuoteEscaping": chosen["escape"], **chosen}
 
 
 @dataclass(frozen=True)
@@ -69,17 +74,21 @@ class CsvSource:
     def records_of_large_files(self, spark: SparkSession, limit: int) -> DataFrame | None:
         """The located records of the files above ``limit`` bytes, if there are such files."""
         is_large = f"_metadata.file_size > {limit}"
-        lines = spark.read.text(self.path, lineSep="\n").where(is_large)
-        if lines.isEmpty():
+        large = spark.read.text(self.path).where(is_large)
+        if large.isEmpty():
             return None
-        scan, folder_columns = self._scan(spark), lines.columns[1:]
+        scan = self._scan(spark)
         if self.options or not self.multiline:
             return file_order.locate(scan.where(is_large))
-        names = [name for name in scan.columns if name not in folder_columns]
-        return large_csv.assemble_records(file_order.locate(lines), names, folder_columns)
+
+        def lines(session: SparkSession) -> DataFrame:
+            return file_order.locate(session.read.text(self.path, lineSep="\n").where(is_large))
+
+        names = [name for name in scan.columns if name not in large.drop("value").columns]
+        return large_csv.assemble_records(file_order.repeatable(spark, lines), names)
 
     def _scan(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.options(**{**STANDARD_CSV, **self.options}, multiLine=self.multiline)
+        reader = spark.read.options(**dialect(self.options), multiLine=self.multiline)
         if self.columns is not None:
             reader.schema(StructType([StructField(name, StringType()) for name in self.columns]))
         return reader.csv(self.path)
@@ -116,7 +125,6 @@ def write_csv(
     The one loss is that empty text comes back as null.
     """
     writer = rows.write.options(
-        **STANDARD_CSV,
         **EXACT_TIMES,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -125,7 +133,7 @@ def write_csv(
         partitionOverwriteMode="static",
     )
     with preferring(rows.sparkSession, UNSORTED_WRITES):
-        writer.options(**options or {}).partitionBy(*partition_by).csv(target, mode=mode)
+        writer.options(**dialect(options)).partitionBy(*partition_by).csv(target, mode=mode)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -6,21 +6,21 @@ that counts up within the block. Rows are neither shuffled nor copied, however l
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkyard.functions.rows import columns, require_unused
+from chunkyard.functions.rows import require_unused
 from chunkyard.operators.ordering import with_running_total
 from chunkyard.scratch import checkpointed
 from chunkyard.session import core_count, scan_with
 
 FILE, BLOCK, SERIAL = LOCATION = ("_file", "_block", "_serial")
+INDEX = "_index"
 
-# Four numbers per block, so under 200 MB. With Spark's default block size that covers 400 TB.
+# A few numbers per block, so about 200 MB. With Spark's default block size that covers 400 TB.
 MAX_BROADCAST_BLOCKS = 3_000_000
 
 _MIN_TASKS = "spark.sql.files.minPartitionNum"
-_OFFSET_COLUMNS = ("_key", "_first", "_size", "_before")
 
 
 def locate(scan: DataFrame) -> DataFrame:
@@ -64,20 +64,38 @@ def number_within_files(located: DataFrame, name: str) -> DataFrame:
     return numbered.drop("_place", *LOCATION)
 
 
+def block_extent() -> list[Column]:
+    """The aggregates ``_first`` and ``_size``, by which :func:`join_blocks` knows a block again."""
+    return [F.min(SERIAL).alias("_first"), F.count("*").alias("_size")]
+
+
+def join_blocks(located: DataFrame, blocks: DataFrame, block_count: int) -> DataFrame:
+    """Give repeatable rows their ``INDEX`` in their block, and what a first scan found out on it.
+
+    The rows of a block stay in one task and in order.
+    """
+    key = F.xxhash64(FILE, BLOCK)
+    facts = blocks.withColumn("_key", key).drop(FILE, BLOCK)
+    index = F.col(SERIAL) - F.col("_first")
+    in_block = (F.col("_key") == key) & index.between(0, F.col("_size") - 1)
+    if block_count <= MAX_BROADCAST_BLOCKS:
+        joined = located.join(F.broadcast(facts), in_block, "left")
+    else:
+        joined = located.join(checkpointed(facts), in_block, "left")
+        joined = joined.repartition(FILE, BLOCK).sortWithinPartitions(*LOCATION)
+
+    changed = F.raise_error(F.concat(FILE, F.lit(" changed while it was being read")))
+    return joined.withColumn(INDEX, F.coalesce(index, changed)).drop("_key", "_first", "_size")
+
+
 def _with_place(
     located: DataFrame, group_by: Sequence[str], order_by: Sequence[str]
 ) -> tuple[DataFrame, int]:
-    blocks = checkpointed(
-        located.groupBy(FILE, BLOCK).agg(F.count("*").alias("size"), F.min(SERIAL).alias("first"))
+    blocks = checkpointed(located.groupBy(FILE, BLOCK).agg(*block_extent()))
+    block_count, total = blocks.selectExpr("count(*)", "zeroifnull(sum(_size))").first()
+    starts = with_running_total(
+        blocks, order_by, F.col("_size"), group_by, before="_place", row_count=block_count
     )
-    block_count, total = blocks.selectExpr("count(*)", "zeroifnull(sum(size))").first()
-    starts = with_running_total(blocks, order_by, F.col("size"), group_by, row_count=block_count)
-    key = f"xxhash64({FILE}, {BLOCK})"
-    offsets = starts.selectExpr(key, "first", "size", "before").toDF(*_OFFSET_COLUMNS)
-    offsets = F.broadcast(offsets) if block_count <= MAX_BROADCAST_BLOCKS else checkpointed(offsets)
-
-    in_block = f"_key = {key} AND {SERIAL} - _first BETWEEN 0 AND _size - 1"
-    changed = f"raise_error(concat({FILE}, ' changed while it was being read'))"
-    place = f"coalesce(_before + {SERIAL} - _first, {changed}) AS _place"
-    joined = located.join(offsets, F.expr(in_block), "left")
-    return joined.selectExpr(*columns(located.columns), place), total
+    placed = join_blocks(located, starts.drop("total"), block_count)
+    # The index comes first: after a null, Spark would not evaluate it and so skip its check.
+    return placed.withColumn("_place", F.col(INDEX) + F.col("_place")).drop(INDEX), total

@@ -1,105 +1,154 @@
 """Parallel reading of CSV files that hold quoted line breaks and are too large for one task.
 
 A line starts a record unless the lines before it left a quote open. Each line either keeps that
-state, flips it, or settles it whatever it was, and so does any run of lines. The state is therefore
-found with windows: one inside each block of a file, and one over the file's blocks.
+state, flips it, or settles it whatever it was, and so does each block of a file. A first scan finds
+the state in which every block begins. The second joins lines into records in the task that reads
+them, so only the few records that cross from one block into the next are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chunkyard.functions.csv_text import ends_inside_quotes, field_values
-from chunkyard.functions.rows import columns, evaluated_once
+from chunkyard.functions.csv_text import ends_inside_quotes, field_value, written_fields
+from chunkyard.functions.rows import columns
 from chunkyard.scratch import checkpointed
-from chunkyard.sources.file_order import BLOCK, FILE, SERIAL
-
-RECORDS_PER_BLOCK = 100_000
-
-
-def assemble_records(lines: DataFrame, names: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
-    """Turn located lines into located records with the given columns, less each file's header.
-
-    The ``kept`` columns, which must be the same throughout a file, are handed on.
+from chunkyard.sources.file_order import (
+    BLOCK,
+    FILE,
+    INDEX,
+    LOCATION,
+    SERIAL,
+    block_extent,
+    join_blocks,
+    with_serial,
+)
+
+
+def assemble_records(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Turn a repeatable, located scan of lines into located records, less each file's header.
+
+    Further columns of ``lines``, which must be the same throughout a file, are handed on.
     """
-    numbered = _with_record_numbers(checkpointed(_with_quote_state(lines))).where("record > 1")
-    pieces = F.sort_array(F.collect_list(F.struct(BLOCK, SERIAL, "value")))
-    text = F.regexp_replace(F.array_join(pieces["value"], "\n"), r"\r\z", "")
-    records = (
-        numbered.withColumn("_part", F.expr(f"record DIV {RECORDS_PER_BLOCK}"))
-        .repartition(FILE, "_part")
-        .groupBy(FILE, "_part", "record", *columns(kept))
-        .agg(text.alias("_text"))
-        .withColumn("_fields", evaluated_once(field_values(F.col("_text"))))
+    kept = lines.drop("value", *LOCATION).columns
+    lines = _with_effects(lines)
+    pieces = checkpointed(_joined_lines(_started(lines, _block_entries(lines))))
+
+    crosses = F.col("_continues") | F.col("_unfinished")
+    whole = with_serial(pieces.where(~crosses & ~F.col("_is_header") & ~F.col("_is_empty")))
+    crossing = checkpointed(_stitched(pieces.where(crosses), kept))
+    # A crossing record counts as a block of its own, right after the one in which it starts.
+    records = whole.withColumn(BLOCK, 2 * F.col(BLOCK)).unionByName(
+        crossing.withColumn(BLOCK, 2 * F.col(BLOCK) + 1), allowMissingColumns=True
     )
-    values = [F.get("_fields", index).alias(name) for index, name in enumerate(names)]
-    location = [FILE, F.col("_part").alias(BLOCK), F.col("record").alias(SERIAL)]
-    return records.select(*values, *columns(kept), *location)
-
-
-def _lines_so_far() -> WindowSpec:
-    return Window.partitionBy(FILE, BLOCK).orderBy(SERIAL)
-
-
-def _blocks_so_far() -> WindowSpec:
-    return Window.partitionBy(FILE).orderBy(BLOCK)
-
-
-def _chained(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
-    """Widen ``if_closed`` and ``if_open`` from one step to all steps of the window up to it.
+    fields = written_fields(F.rtrim("value", F.lit("\r")))
+    values = [field_value(F.get("_fields", index)).alias(name) for index, name in enumerate(names)]
+    return records.withColumn("_fields", fields).select(*values, *columns(kept), *LOCATION)
 
-    The two columns say whether a quote is open afterwards, had it been closed or open before.
-    """
-    if_closed, if_open = F.col("if_closed"), F.col("if_open")
-    steps = steps.withColumn("flips", F.sum((if_closed & ~if_open).cast("int")).over(so_far))
-    settles = F.when(if_closed == if_open, if_closed.cast("int") + F.col("flips"))
-    steps = steps.withColumn("settled", F.last(settles, ignorenulls=True).over(so_far))
-
-    def open_after(at_start: int) -> Column:
-        return (F.coalesce("settled", F.lit(at_start)) + F.col("flips")).bitwiseAND(1) == 1
-
-    chained = steps.withColumns({"if_closed": open_after(0), "if_open": open_after(1)})
-    return chained.drop("flips", "settled")
 
-
-def _with_quote_state(lines: DataFrame) -> DataFrame:
-    """For both states in which a block may begin, whether each line starts and ends in quotes."""
+def _with_effects(lines: DataFrame) -> DataFrame:
+    """Whether a quote is open after each line, ``_if_closed`` and ``_if_open`` before it."""
     line = F.col("value")
-    effects = {
-        "if_closed": ends_inside_quotes(line),
-        "if_open": ends_inside_quotes(F.concat(F.lit('"'), line)),
-    }
-    return _chained(lines.withColumns(effects), _lines_so_far()).withColumns(
+    has_quote = line.contains('"')
+    return lines.withColumns(
         {
-            "continues_if_closed": F.lag("if_closed", default=False).over(_lines_so_far()),
-            "continues_if_open": F.lag("if_open", default=True).over(_lines_so_far()),
+            "_if_closed": has_quote & ends_inside_quotes(line),
+            "_if_open": ~has_quote | ends_inside_quotes(F.concat(F.lit('"'), line)),
+            "_is_empty": line.isin("", "\r"),
         }
     )
 
 
-def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """The lines that belong to a record, with that ``record``'s number from 1 in the file."""
-    has_text = ~F.col("value").isin("", "\r")
-
-    def as_it_began(prefix: str) -> Column:
-        began_open = F.when(F.col("begins_open"), F.col(f"{prefix}_if_open"))
-        return began_open.otherwise(F.col(f"{prefix}_if_closed"))
-
-    blocks = lines.groupBy(FILE, BLOCK).agg(
-        F.max_by("if_closed", SERIAL).alias("if_closed"),
-        F.max_by("if_open", SERIAL).alias("if_open"),
-        F.count_if(has_text & ~F.col("continues_if_closed")).alias("starts_if_closed"),
-        F.count_if(has_text & ~F.col("continues_if_open")).alias("starts_if_open"),
+def _block_entries(lines: DataFrame) -> DataFrame:
+    """Per block: whether it ``_begins_open``, and the serial of the ``_header`` if it has that."""
+    flip = F.when(F.col("_if_closed") & ~F.col("_if_open"), F.col(SERIAL))
+    settle = F.when(F.col("_if_closed") == F.col("_if_open"), F.col(SERIAL))
+    # Only the flips after a block's last settling line count, so flipping lines are kept apart.
+    marks = lines.groupBy(FILE, BLOCK, flip.alias("flip")).agg(
+        *block_extent(),
+        F.min(F.when(~F.col("_is_empty"), F.col(SERIAL))).alias("first_text"),
+        F.max(settle).alias("settle"),
+        F.max_by("_if_closed", settle).cast("int").alias("settled"),
+    )
+    last_settle = F.max("settle").over(Window.partitionBy(FILE, BLOCK))
+    blocks = (
+        marks.withColumn("counts", F.col("flip") > F.coalesce(last_settle, F.lit(-1)))
+        .groupBy(FILE, BLOCK)
+        .agg(
+            F.sum("_size").alias("_size"),
+            F.count_if("counts").alias("flips"),
+            *[F.min(name).alias(name) for name in ("_first", "first_text", "settled")],
+        )
     )
-    starts = as_it_began("starts")
-    entries = (
-        _chained(blocks, _blocks_so_far())
-        .withColumn("begins_open", F.lag("if_closed", default=False).over(_blocks_so_far()))
-        .withColumn("earlier", F.sum(starts).over(_blocks_so_far()) - starts)
-        .select(FILE, BLOCK, "begins_open", "earlier")
+
+    earlier = Window.partitionBy(FILE).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("flipped", F.zeroifnull(F.sum("flips").over(earlier)))
+    settled = F.last(F.col("settled") - F.col("flipped"), ignorenulls=True).over(earlier)
+    begins_open = (F.zeroifnull(settled) + F.col("flipped")).bitwiseAND(1) == 1
+    header = F.when(F.count("first_text").over(earlier) == 0, F.col("first_text"))
+    facts = [begins_open.alias("_begins_open"), header.alias("_header")]
+    return checkpointed(blocks.select(FILE, BLOCK, "_first", "_size", *facts))
+
+
+def _started(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """Make the first line of each block settle the state, so that a task needs no other block."""
+    is_first, begins_open = F.col(INDEX) == 0, F.col("_begins_open")
+    outcome = F.when(begins_open, F.col("_if_open")).otherwise(F.col("_if_closed"))
+    marked = {
+        "_if_closed": F.when(is_first, outcome).otherwise(F.col("_if_closed")),
+        "_if_open": F.when(is_first, outcome).otherwise(F.col("_if_open")),
+        "_continues": is_first & begins_open,
+        "_is_header": F.col(SERIAL).eqNullSafe(F.col("_header")),
+    }
+    joined = join_blocks(lines, entries, entries.count())
+    return joined.withColumns(marked).drop("_begins_open", "_header")
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """One row for each record, or for its part in a block, which may leave it ``_unfinished``."""
+    replaced = ["value", "_if_closed", "_if_open"]
+
+    def as_pieces(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, int]:
+        closed, opened, index = (np.asarray(batch[name]) for name in (*replaced[1:], INDEX))
+        flips = np.cumsum(closed & ~opened)
+        settled = np.maximum.accumulate(np.where(closed == opened, np.arange(len(batch)), 0))
+        ends_open = (closed[settled] + flips - flips[settled]) % 2 == 1
+        starts = np.flatnonzero((index == 0) | np.append(True, ~ends_open[:-1]))
+        borders = np.append(starts, len(batch))
+
+        grouped = pa.ListArray.from_arrays(borders, batch["value"])
+        texts = pc.binary_join(grouped, pa.scalar("\n", batch["value"].type))
+        pieces = batch.drop_columns(replaced).take(starts).append_column("value", texts)
+        return pieces.append_column("_unfinished", ends_open[borders[1:] - 1]), starts[-1]
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_back = []
+        for batch in batches:
+            batch = pa.concat_batches([*held_back, batch])
+            pieces, last_start = as_pieces(batch)
+            held_back = [batch[last_start:]]
+            yield pieces[:-1]
+        yield from (as_pieces(batch)[0] for batch in held_back)
+
+    result = lines.drop(*replaced).withColumns({"value": F.lit(""), "_unfinished": F.lit(False)})
+    return lines.mapInArrow(join, result.schema)
+
+
+def _stitched(pieces: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Join the pieces of records that cross blocks. A block has two such pieces at most."""
+    in_turn = Window.partitionBy(FILE).orderBy(BLOCK, SERIAL)
+    in_order = F.sort_array(F.collect_list(F.struct(BLOCK, "value")))
+    records = (
+        pieces.withColumn("_record", F.count_if(~F.col("_continues")).over(in_turn))
+        .groupBy(FILE, F.col("_record").alias(SERIAL), *columns(kept))
+        .agg(
+            F.min(BLOCK).alias(BLOCK),
+            F.array_join(in_order["value"], "\n").alias("value"),
+            F.max("_is_header").alias("_is_header"),
+        )
     )
-    continues = as_it_began("continues")
-    record = F.col("earlier") + F.sum((~continues).cast("int")).over(_lines_so_far())
-    in_records = lines.join(entries, [FILE, BLOCK]).where(continues | has_text)
-    return in_records.withColumn("record", record)
+    return records.where(~F.col("_is_header"))

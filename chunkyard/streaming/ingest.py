@@ -11,7 +11,7 @@ from chunkyard.operators.joins import lookup
 from chunkyard.operators.ordering import Order
 from chunkyard.operators.splitting import CHUNK, split_each_group
 from chunkyard.sources import file_order, files, large_csv, parquet
-from chunkyard.sources.csv import STANDARD_CSV
+from chunkyard.sources.csv import dialect
 from chunkyard.streaming.runner import (
     BATCH,
     append_batch,
@@ -56,7 +56,7 @@ def ingest_new_files(
 
     reader = spark.readStream.schema(schema).options(**arrivals)
     large = reader.parquet(parsed)
-    small = reader.options(**STANDARD_CSV, multiLine=True).csv(source).where(~is_large)
+    small = reader.options(**dialect(), multiLine=True).csv(source).where(~is_large)
     drain_to_parquet(small.unionByName(large), target, progress)
 
 

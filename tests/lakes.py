@@ -45,7 +45,7 @@ SCHEMAS = {
 
 TEXTS = [None, "", " ", "a", "A", " a ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"']
 TEXTS += ["two\nlines", "\n", "cr\r", "cr\r\nlf", "\t", "café", "cafe\u0301", "null", "#x"]
-TEXTS += ["\U0001f600", "\uff5e", "\ufeffmark", "nul\x00", "\u2028"]
+TEXTS += ["\U0001f600", "\uff5e", "\ufeffmark", "nul\x00", "quoted,\x00nul", "\u2028"]
 NUMBERS = [None, "", "7", "7", "7", "07", " 7", "7\n", "-3", "+3", "1.5", "1.", "1e3", "NaN"]
 NUMBERS += ["9" * 18, "9" * 19, "-0.0", "٣", "46,2", "91.25"]
 TIMES = [None, "", "N/A", "2025-02-30 10:00:00", "2025-03-01 24:00:00", "2025-03-01 23:59:60"]

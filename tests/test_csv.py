@@ -104,6 +104,7 @@ def test_multiline_files_are_read_like_the_standard_library_reads_them(
     spark, tmp_path, configure, task_bytes
 ):
     configure("spark.sql.files.maxPartitionBytes", "400")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     rng = random.Random(3)
     texts = {f"{size}.csv": random_file(rng, size) for size in (0, 5, 20, 150, 400)}
     expected = [
@@ -118,6 +119,23 @@ def test_multiline_files_are_read_like_the_standard_library_reads_them(
     assert_same_rows(named, expected)
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_value_may_span_many_blocks_that_share_tasks(
+    spark, tmp_path, configure, request, broadcast
+):
+    if not broadcast:
+        request.getfixturevalue("nothing_is_small")
+    configure("spark.sql.files.maxPartitionBytes", "16")
+    configure("spark.sql.files.maxPartitionNum", "3")
+    values = ["a line\n" * 40, "\n", '""\n' * 30, "x", '\n",\n' * 9]
+    records = ["\n" * 50 + '"a header\nthat fills\nseveral blocks"']
+    records += ['"' + value.replace('"', '""') + '"' for value in values]
+    raw = write_files(tmp_path / "raw" / "day=3", {"a.csv": "\n".join(records)})
+    source = CsvSource(raw.removesuffix("day=3"), ["value"], multiline=True, task_bytes=0)
+    rows, _ = source.read_in_order(spark)
+    assert_same_rows(rows, [(value, 3, position) for position, value in enumerate(values)])
+
+
 def test_a_large_file_may_end_its_records_with_carriage_returns(spark, tmp_path):
     raw = write_files(tmp_path / "raw", {"a.csv": 'a,b\r\n1,"x\ny"\r\n\r\n2,z\r\n3,\r\n'})
     source = CsvSource(raw, multiline=True, task_bytes=0)
@@ -132,8 +150,8 @@ def test_a_very_long_line_is_parsed_whole(spark):
     parsed = frame(spark, [(line,)], "text string").select(
         csv_text.is_well_quoted(text),
         csv_text.ends_inside_quotes(text),
-        F.size(csv_text.field_values(text)),
-        csv_text.field_values(text)[0],
+        F.size(csv_text.line_values(text)),
+        csv_text.line_values(text)[0],
     )
     assert tuple(parsed.first()) == (True, False, 30_001, value)
 
