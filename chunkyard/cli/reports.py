@@ -1,5 +1,6 @@
 """Commands that only report, and the ready-made queries."""
 
+import argparse
 import importlib
 import inspect
 import pkgutil
@@ -37,7 +38,10 @@ def register(commands: Commands) -> None:
     commands.add("history history", _history, "report on the speed of the daily runs")
 
     job = commands.add("query", _query, "run a ready-made query over the lake's tables")
-    job.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
+    known = dict(sorted(named_queries().items()))
+    job.formatter_class = argparse.RawDescriptionHelpFormatter
+    job.epilog = "\n".join(f"{name}\n    {inspect.getdoc(query)}" for name, query in known.items())
+    job.add_argument("name", choices=list(known), metavar="NAME", help="one of those listed below")
     job.add_argument("data_dir")
     job.add_argument("--output", help="Parquet folder to replace with the whole result")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chunkyard.functions.rows import column, columns
-from chunkyard.operators.joins import lookup
+from chunkyard.operators.joins import broadcast_limit, lookup, measured_bytes
 from chunkyard.scratch import checkpointed
 from chunkyard.sources import parquet
 
@@ -31,8 +31,12 @@ def fit_spellings(rows: DataFrame, names: Sequence[str], model: str) -> None:
 def apply_spellings(rows: DataFrame, names: Sequence[str], model: str) -> DataFrame:
     """Replace the known variants in the named columns; a spelling never seen stays as it is."""
     known, respelled = rows.sparkSession.read.parquet(model), rows
+    size = measured_bytes(known)
     for name in names:
+        if respelled is not rows and size > broadcast_limit(rows.sparkSession):
+            # Such a lookup reads its input more than once, which must not repeat the earlier ones.
+            respelled = checkpointed(respelled)
         variants = known.where(F.col("column_name") == name).select("variant", "usual")
-        matched = lookup(respelled, variants.toDF(name, "_usual"), name)
+        matched = lookup(respelled, variants.toDF(name, "_usual"), name, table_bytes=size)
         respelled = matched.withColumn(name, F.coalesce("_usual", column(name))).drop("_usual")
     return respelled.select(*columns(rows.columns))

@@ -17,22 +17,22 @@ from chunkyard.operators.joins import lookup
 from chunkyard.operators.ordering import with_running_total
 from chunkyard.scratch import checkpointed
 
-BLANK, HEADER, GOOD = "blank", "header", "good"
+BLANK, HEADER, DATA, GOOD = "blank", "header", "data", "good"
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file: its ``header`` and ``header_line_id``, null if all is blank, and ``data_lines``."""
+    """Per file: its ``header`` and ``header_line_id`` if any, and how many other lines it has."""
     filled = F.when(~csv_text.is_blank(F.col("line_text")), F.struct("line_id", "line_text"))
-    firsts = (
-        lines.select("file_id", filled.alias("line"))
-        .groupBy("file_id")
-        .agg(F.min("line").alias("first"), F.count("line").alias("filled"))
+    by_file = lines.select("file_id", filled.alias("line")).groupBy("file_id")
+    firsts = by_file.agg(
+        F.min("line").alias("first"), F.count("line").alias("filled"), F.count("*").alias("all")
     )
     return firsts.select(
         "file_id",
         F.col("first.line_id").alias("header_line_id"),
         F.col("first.line_text").alias("header"),
         F.greatest(F.col("filled") - 1, F.lit(0)).alias("data_lines"),
+        (F.col("all") - F.col("filled")).alias("blank_lines"),
     )
 
 
@@ -102,9 +102,10 @@ class CsvLines:
         self.lines = lines
         self.headers = checkpointed(file_headers(lines))
 
-    def data_line_count(self) -> int:
-        """The lines, good or bad, that are neither blank nor a file's header."""
-        return self.headers.agg(F.sum("data_lines")).first()[0] or 0
+    def line_counts(self) -> dict[str, int]:
+        """How many lines are a file's ``header``, are ``blank``, or hold good or bad ``data``."""
+        sums = [F.zeroifnull(F.sum(f"{kind}_lines")).alias(kind) for kind in (BLANK, DATA)]
+        return self.headers.agg(F.count("header").alias(HEADER), *sums).first().asDict()
 
     def classified(self, headers: DataFrame | None = None) -> DataFrame:
         """Each line with its values as the array ``fields``, and with its ``kind``.
@@ -123,13 +124,13 @@ class CsvLines:
             .when(surplus < 0, "too_few_fields")
             .otherwise("too_many_fields")
         )
-        headers = self.headers if headers is None else headers
+        headers = (self.headers if headers is None else headers).drop("data_lines", "blank_lines")
         width = F.size(F.split("header", ","))
         return (
             lookup(self.lines, headers.withColumn("width", width), "file_id")
             .withColumn("fields", evaluated_once(csv_text.line_values(line)))
             .withColumn("kind", kind)
-            .drop("header", "header_line_id", "data_lines", "width")
+            .drop("header", "header_line_id", "width")
         )
 
     def good(self, headers: DataFrame | None = None) -> DataFrame:

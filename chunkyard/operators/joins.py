@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -15,6 +15,7 @@ HOT_KEYS = 2_000
 MIN_HOT_ROWS = 10_000
 
 _ROW_BYTES, _FIELD_BYTES = 16, 8
+_RANGED_TYPES = ("int", "bigint", "string")
 
 
 def lookup(
@@ -29,6 +30,7 @@ def lookup(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The table is measured, unless
     the caller knows an upper bound ``table_bytes``, so checkpoint one that is costly to compute.
+    If only matching rows are wanted, the measured range of keys lets their scan skip whole files.
 
     A table within the session's broadcast threshold is broadcast. Of a larger one only the entries
     of up to ``HOT_KEYS`` frequent keys are. The other rows take a shuffled join, in which a key has
@@ -37,8 +39,10 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else on
     if table_bytes is None:
-        table_bytes = measured_bytes(table)
-    if table_bytes <= byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold"):
+        only_matches = how in ("inner", "left_semi")
+        table_bytes, in_range = _size_and_range(table, keys if only_matches else [])
+        rows = rows.where(in_range)
+    if table_bytes <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), keys, how)
 
     if not skewed or (hot := _hot_keys(rows, keys)).isEmpty():
@@ -50,15 +54,29 @@ def lookup(
     return frequent.unionByName(rows.join(hot, is_hot, "left_anti").join(table, keys, how))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which a table is broadcast whole."""
+    return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
 def measured_bytes(table: DataFrame) -> int:
     """The memory that broadcasting a table takes. Columns of a fixed width are not read."""
+    return _size_and_range(table, [])[0]
+
+
+def _size_and_range(table: DataFrame, keys: list[str]) -> tuple[int, Column]:
+    """From one pass, a table's size and a condition that all its values of ``keys`` meet."""
     sizes = [f"{_ROW_BYTES + _FIELD_BYTES * len(table.columns)}L"]
     for field in table.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
         elif not isinstance(field.dataType, AtomicType):
             sizes.append(f"octet_length(to_json(array({quoted(field.name)})))")
-    return table.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0
+    ranged = [column(name) for name, kind in table.dtypes if name in keys and kind in _RANGED_TYPES]
+    ends = [F.array(F.min(key), F.max(key)) for key in ranged]
+    size, *ranges = table.agg(F.expr(f"sum({' + '.join(sizes)})"), *ends).first()
+    conditions = [key.between(low, high) for key, (low, high) in zip(ranged, ranges)]
+    return size or 0, reduce(and_, conditions, F.lit(True))
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

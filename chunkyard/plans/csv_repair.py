@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from chunkyard.functions.csv_text import is_blank
-from chunkyard.operators.csv_lines import CsvLines, column_names, field_at
+from chunkyard.operators.csv_lines import DATA, CsvLines, column_names, field_at
 from chunkyard.operators.integrity import IntegrityError
 from chunkyard.operators.joins import lookup
 from chunkyard.scratch import checkpointed, scratch_folder
@@ -42,13 +41,9 @@ def quarantine_malformed(lines: DataFrame, accepted: str, quarantine: str) -> Da
     good = parquet.overwrite(delivery.good().drop("fields"), accepted)
     bad = parquet.overwrite(delivery.bad(), quarantine)
 
-    total, blank = lines.agg(F.count("*"), F.count_if(is_blank(F.col("line_text")))).first()
-    counts = {
-        "accepted": good.count(),
-        "bad": bad.count(),
-        "blank": blank,
-        "header": delivery.headers.where(F.col("header").isNotNull()).count(),
-    }
+    total, counts = lines.count(), delivery.line_counts()
+    del counts[DATA]
+    counts.update(accepted=good.count(), bad=bad.count())
     if sum(counts.values()) != total:
         raise IntegrityError(f"the lines {counts} do not add up to {total}")
     log.info("%d lines: %s", total, counts)
@@ -76,7 +71,7 @@ def convert_by_layout(lines: DataFrame, target: str) -> Conversion:
 
 
 def _left_out(delivery: CsvLines, stored: DataFrame, target: str) -> int:
-    left_out = delivery.data_line_count() - stored.count()
+    left_out = delivery.line_counts()[DATA] - stored.count()
     log.info("%s: %d lines were left out", target, left_out)
     return left_out
 

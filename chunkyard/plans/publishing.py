@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chunkyard.functions.constants import constant_array
 from chunkyard.functions.rows import column, columns
 from chunkyard.operators.distinct import unknown_first_ids
 from chunkyard.operators.integrity import IntegrityError
@@ -95,10 +96,10 @@ def append_missing(
     rewritten. Returns what those folders hold afterwards.
     """
     spark = rows.sparkSession
-    periods = {row[0] for row in rows.select(column(folder_by)).distinct().collect()}
-    is_touched = column(folder_by).isin(sorted(periods - {None}))
-    if None in periods:
-        is_touched |= column(folder_by).isNull()
+    # As text, a mistyped date centuries ago is safe from a change of calendar on its way back.
+    period = F.coalesce(column(folder_by).cast("string"), F.lit(parquet.NULL_PARTITION))
+    periods = [row[0] for row in rows.select(period).distinct().collect()]
+    is_touched = F.array_contains(constant_array(periods, "string"), period)
 
     stored = parquet.read_if_present(spark, table, rows.schema).where(is_touched)
     missing = rows.join(stored.select(column(row_id)), row_id, "left_anti")

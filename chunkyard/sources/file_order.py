@@ -75,17 +75,18 @@ def join_blocks(located: DataFrame, blocks: DataFrame, block_count: int) -> Data
     The rows of a block stay in one task and in order.
     """
     key = F.xxhash64(FILE, BLOCK)
-    facts = blocks.withColumn("_key", key).drop(FILE, BLOCK)
+    rows, facts = located.withColumn("_key", key), blocks.withColumn("_of", key).drop(FILE, BLOCK)
     index = F.col(SERIAL) - F.col("_first")
-    in_block = (F.col("_key") == key) & index.between(0, F.col("_size") - 1)
+    in_block = (F.col("_key") == F.col("_of")) & index.between(0, F.col("_size") - 1)
     if block_count <= MAX_BROADCAST_BLOCKS:
-        joined = located.join(F.broadcast(facts), in_block, "left")
+        joined = rows.join(F.broadcast(facts), in_block, "left")
     else:
-        joined = located.join(checkpointed(facts), in_block, "left")
-        joined = joined.repartition(FILE, BLOCK).sortWithinPartitions(*LOCATION)
+        joined = rows.repartition("_key").join(checkpointed(facts), in_block, "left")
+        joined = joined.sortWithinPartitions("_key", SERIAL)
 
     changed = F.raise_error(F.concat(FILE, F.lit(" changed while it was being read")))
-    return joined.withColumn(INDEX, F.coalesce(index, changed)).drop("_key", "_first", "_size")
+    indexed = joined.withColumn(INDEX, F.coalesce(index, changed))
+    return indexed.drop("_key", "_of", "_first", "_size")
 
 
 def _with_place(

@@ -77,13 +77,8 @@ def load_announced_files(events: DataFrame, content: DataFrame, target: str, pro
         entries = parquet.read_if_present(batch.sparkSession, ledger, _LEDGER_SCHEMA)
         unseen = batch.distinct().join(entries.where(F.col(BATCH) != label), "file_id", "left_anti")
         new_files = parquet.overwrite(unseen, files.join(ledger, f"{BATCH}={label}"))
-
-        # The bounds reach the scan, so a table stored in upload order is mostly skipped.
-        lowest, highest = new_files.agg(F.min("file_id"), F.max("file_id")).first()
-        if lowest is not None:
-            nearby = content.where(F.col("file_id").between(lowest, highest))
-            rows = lookup(nearby, new_files, "file_id", "left_semi").to(content.schema)
-            append_batch(rows, target, label)
+        rows = lookup(content, new_files, "file_id", "left_semi").to(content.schema)
+        append_batch(rows, target, label)
 
     drain_batches(creations(events).select("file_id"), progress, load)
 

@@ -28,6 +28,15 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, configure):
     assert "hashpartitioning" in plan_of(joins.lookup(rows, spark.range(50_000), "id"))
 
 
+def test_the_range_of_the_wanted_keys_reaches_the_scan(spark, tmp_path):
+    spark.range(1000).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    wanted = joins.lookup(rows, spark.range(40, 50, 3), "id", "left_semi")
+    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,49)" in plan_of(wanted)
+    assert_same_rows(wanted, [(40,), (43,), (46,), (49,)])
+    assert joins.lookup(rows, spark.range(0), "id", "inner").isEmpty()
+
+
 def test_the_rows_of_a_hot_key_do_not_meet_in_one_task(spark, nothing_is_small, configure):
     configure("spark.sql.adaptive.enabled", "false")
     rows = spark.range(0, 80_000, 1, 8).selectExpr("IF(id % 2 = 0, 7, id) AS key")

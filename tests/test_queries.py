@@ -41,9 +41,14 @@ WITH_LOOKUPS = [
     "daily_backfill",
     "delivery_lateness",
     "identical_files",
+    "key_conflicts",
     "late_rows_refresh",
+    "learned_label_spellings",
     "overlapping_file_groups",
+    "publish_append_new",
+    "readmit_quarantined",
     "replace_reuploaded_files",
+    "split_whole_uploads",
     "upsert_published",
 ]
 

@@ -13,7 +13,7 @@ from chunkyard.operators.validation import ColumnRule
 from chunkyard.plans import maintenance, publishing, storage_reports
 from chunkyard.sources import parquet
 from chunkyard.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, data_files, folders, frame, write_files
+from tests.support import assert_same_rows, data_files, folders, frame, plan_of, write_files
 
 ROWS = "record_id bigint, file_id bigint, note string"
 LISTING = "file_id bigint, file_path string, arrived_at timestamp_ntz"
@@ -169,6 +169,14 @@ def test_a_refresh_touches_only_days_that_receive_rows(spark, tmp_path):
     assert parquet.NULL_PARTITION in added[0]
 
 
+def test_a_refresh_knows_a_day_that_the_old_calendar_lacks(spark, tmp_path):
+    rows = frame(spark, [(1, date(1582, 10, 10))], "id int, day date")
+    for _ in range(2):
+        stored = publishing.append_missing(rows, str(tmp_path / "out"), "day", "id")
+    assert_same_rows(stored, rows)
+    assert "PartitionFilters: [array_contains" in plan_of(stored)
+
+
 def test_compaction_keeps_each_row_in_its_first_run_and_merges_files(spark, table):
     first, second, third = (date(2025, 3, day) for day in (1, 2, 3))
     kept = [("a", first), ("a", first), (None, first), ("", second)]
