@@ -8,7 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from chunkyard.operators.csv_lines import DATA, CsvLines, column_names, field_at
+from chunkyard.operators.csv_lines import (
+    BLANK,
+    DATA,
+    GOOD,
+    HEADER,
+    CsvLines,
+    column_names,
+    field_at,
+)
 from chunkyard.operators.integrity import IntegrityError
 from chunkyard.operators.joins import lookup
 from chunkyard.scratch import checkpointed, scratch_folder
@@ -41,9 +49,8 @@ def quarantine_malformed(lines: DataFrame, accepted: str, quarantine: str) -> Da
     good = parquet.overwrite(delivery.good().drop("fields"), accepted)
     bad = parquet.overwrite(delivery.bad(), quarantine)
 
-    total, counts = lines.count(), delivery.line_counts()
-    del counts[DATA]
-    counts.update(accepted=good.count(), bad=bad.count())
+    total, seen = lines.count(), delivery.line_counts()
+    counts = {GOOD: good.count(), "bad": bad.count(), BLANK: seen[BLANK], HEADER: seen[HEADER]}
     if sum(counts.values()) != total:
         raise IntegrityError(f"the lines {counts} do not add up to {total}")
     log.info("%d lines: %s", total, counts)

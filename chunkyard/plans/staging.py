@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from chunkyard.functions.rows import cast_to, columns
 from chunkyard.operators.splitting import CHUNK
-from chunkyard.session import scan_with
+from chunkyard.session import sibling_session
 from chunkyard.sources import files, parquet
 from chunkyard.sources.csv import COPY_OF, CsvSource, write_csv
 from chunkyard.sources.file_order import BLOCK, FILE, LOCATION, SERIAL, locate
@@ -39,29 +39,22 @@ def copy_csv_files(spark: SparkSession, source: CsvSource, target: str) -> int:
     number of lines copied.
     """
     limit = source.whole_file_limit(spark)
-    file_per_task = {
+    # Each file goes to a task of its own, which writes the lines unsorted, just as it reads them.
+    in_one_stream = {
         "spark.sql.files.maxPartitionBytes": max(limit, 1),
         "spark.sql.files.openCostInBytes": limit,
+        "spark.sql.maxConcurrentOutputFileWriters": 2**31 - 1,
     }
+    lines = sibling_session(spark, in_one_stream).read.text(source.path, lineSep="\n")
+    small = _with_folder(locate(lines.where(f"_metadata.file_size <= {limit}"))).drop(*LOCATION)
+    copied = _counted(small, lambda rows: _write_lines(rows, target))
 
-    def small_files(session: SparkSession) -> DataFrame:
-        lines = session.read.text(source.path, lineSep="\n")
-        return locate(lines.where(f"_metadata.file_size <= {limit}"))
-
-    small = scan_with(spark, file_per_task, small_files)
-    folders = [*small.drop("value", *LOCATION).columns, COPY_OF]
-
-    def in_order(located: DataFrame) -> DataFrame:
-        # A space sorts first, so the folders stand in the same order as the file names do.
-        name = F.expr(f"concat(substring_index({FILE}, '/', -1), ' ', lpad({BLOCK}, 16, '0'))")
-        named = located.withColumn(COPY_OF, name)
-        return named.sortWithinPartitions(*columns(folders), SERIAL).drop(*LOCATION)
-
-    copied = _counted(in_order(small), lambda lines: _write_lines(lines, target))
     large = source.records_of_large_files(spark, limit)
     if large is not None:
+        folders = small.drop("value").columns
+        blocks = _with_folder(large).sortWithinPartitions(*columns(folders), SERIAL).drop(*LOCATION)
         copied += _counted(
-            in_order(large), lambda rows: write_csv(rows, target, folders, "append", source.options)
+            blocks, lambda rows: write_csv(rows, target, folders, "append", source.options)
         )
     return copied
 
@@ -95,6 +88,12 @@ def _require_known(data_format: str) -> None:
         raise ValueError(f"the format must be one of {', '.join(FORMATS)}, not {data_format!r}")
 
 
+def _with_folder(located: DataFrame) -> DataFrame:
+    """Name a folder for each block. A space sorts first, so they keep the order of the files."""
+    name = F.expr(f"concat(substring_index({FILE}, '/', -1), ' ', lpad({BLOCK}, 16, '0'))")
+    return located.withColumn(COPY_OF, name)
+
+
 def _write_lines(lines: DataFrame, target: str) -> None:
     """Write the column ``value`` as text, in folders by all other columns."""
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -1,10 +1,10 @@
 """Creating a Spark session for the jobs, and reading and varying its settings."""
 
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     # Let Spark drop its checkpoints once no DataFrame needs them.
@@ -49,13 +49,8 @@ def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
             spark.conf.unset(name)
 
 
-def scan_with(
-    spark: SparkSession, settings: Mapping[str, object], scan: Callable[[SparkSession], DataFrame]
-) -> DataFrame:
-    """A file ``scan`` under settings of its own, which it keeps whenever it is run.
-
-    The scan is made in a sibling session, so jobs that share ``spark`` see no setting change.
-    """
+def sibling_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which jobs that share ``spark`` never see."""
     sibling = spark.newSession()
     changed_since_start = spark.conf.getAll.items() - sibling.conf.getAll.items()
     for name, value in changed_since_start:
@@ -63,5 +58,4 @@ def scan_with(
             sibling.conf.set(name, value)
     for name, value in settings.items():
         sibling.conf.set(name, str(value))
-    # A union belongs to the session of its left side.
-    return spark.range(0).select().limit(0).unionByName(scan(sibling), allowMissingColumns=True)
+    return sibling

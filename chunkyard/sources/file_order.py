@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chunkyard.functions.rows import require_unused
 from chunkyard.operators.ordering import with_running_total
 from chunkyard.scratch import checkpointed
-from chunkyard.session import core_count, scan_with
+from chunkyard.session import core_count, sibling_session
 
 FILE, BLOCK, SERIAL = LOCATION = ("_file", "_block", "_serial")
 INDEX = "_index"
@@ -46,7 +46,9 @@ def repeatable(spark: SparkSession, scan: Callable[[SparkSession], DataFrame]) -
     Left to itself, Spark sizes blocks by the executors that are alive when an action starts.
     """
     tasks = spark.conf.get(_MIN_TASKS, None) or core_count(spark)
-    return scan_with(spark, {_MIN_TASKS: tasks}, scan)
+    pinned = scan(sibling_session(spark, {_MIN_TASKS: tasks}))
+    # The scan keeps its own session's settings, while a union belongs to that of its left side.
+    return spark.range(0).select().limit(0).unionByName(pinned, allowMissingColumns=True)
 
 
 def number_across_files(located: DataFrame) -> tuple[DataFrame, int]:

@@ -126,6 +126,15 @@ def test_a_copy_keeps_the_order_of_small_and_large_files(
     assert_same_rows(rows, [(str(position), "x,;", position) for position in range(710)])
 
 
+def test_a_small_file_is_copied_byte_for_byte(spark, tmp_path):
+    # A made-up file with a foreign encoding, mixed line ends and a stray quote.
+    content = b'id,note\r\n1,caf\xe9\n\n2,"open\r,x\n'
+    (tmp_path / "a.csv").write_bytes(content)
+    staging.copy_csv_files(spark, CsvSource(str(tmp_path / "a.csv")), str(tmp_path / "copy"))
+    (copy,) = data_files(tmp_path / "copy")
+    assert (tmp_path / "copy" / copy).read_bytes() == content
+
+
 def test_only_a_step_that_lost_both_time_and_pace_is_flagged(spark):
     runs = [(10.0, 1000), (11.0, 1000), (50.0, 5000), (5.0, 10), (60.0, 1000)]
     steps = [
