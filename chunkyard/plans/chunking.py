@@ -138,5 +138,9 @@ def _split_by_key(
     scratch: str | None = None,
 ) -> StoredChunks:
     chunked, plan = split(rows, order_by, weights, _compared(rows, distinct), scratch)
-    stored = write_chunks(parquet.clustered(chunked, CHUNK, len(weights)), plan, target)
+    folders = len(weights)
+    if folders > parquet.MAX_FILES_PER_TASK and not distinct:
+        # Rows that are stored roughly in order need no shuffle, however many chunks there are.
+        folders = parquet.folders_per_task(chunked, CHUNK)
+    stored = write_chunks(parquet.clustered(chunked, CHUNK, folders), plan, target)
     return stored if distinct else stored.checked()

@@ -67,7 +67,7 @@ def append(
 
 
 def clustered(rows: DataFrame, by: str, folders: int | None = None) -> DataFrame:
-    """Bring each folder's rows together, unless the ``folders`` are too few to make many files.
+    """Bring each folder's rows together, unless a task fills too few ``folders`` for many files.
 
     Unlike ``repartition``, rebalancing lets Spark spread one huge folder over many tasks.
     """
@@ -76,6 +76,12 @@ def clustered(rows: DataFrame, by: str, folders: int | None = None) -> DataFrame
     return rows.hint("rebalance", quoted(by))
 
 
+def folders_per_task(rows: DataFrame, by: str) -> int:
+    """How many folders a task would fill on average if ``rows`` were written where they lie."""
+    pairs = rows.select(F.spark_partition_id().alias("_task"), quoted(by)).distinct()
+    return pairs.groupBy("_task").count().agg(F.ceil(F.avg("count"))).first()[0] or 0
+
+
 def partition_name(column: str, value: object) -> str:
     """The folder name under which Spark stores an integer, date or null partition value."""
     return f"{column}={NULL_PARTITION if value is None else value}"

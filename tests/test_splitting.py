@@ -171,6 +171,17 @@ def test_a_new_cut_leaves_nothing_of_the_earlier_one(spark, tmp_path, configure)
     assert not earlier.keys() & data_files(target).keys()
 
 
+@pytest.mark.parametrize("key, file_count", [("id", 22), ("id * 1009 % 6000", 20)])
+def test_many_chunks_are_shuffled_together_only_if_rows_lie_scattered(
+    spark, tmp_path, key, file_count
+):
+    source, target = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.range(0, 6000, 1, 3).selectExpr(f"{key} AS key").write.parquet(source)
+    assert split_dataset(spark, source, target, ["key"], [1] * 20).row_counts == [300] * 20
+    # Left in their three tasks, rows in order make two files of each chunk that spans two tasks.
+    assert len(data_files(target)) == file_count
+
+
 @pytest.mark.parametrize("target", ["raw", "raw/", "raw/inner", ".", "other/../raw"])
 def test_a_target_that_overlaps_the_source_is_refused(spark, raw, tmp_path, target):
     with pytest.raises(ValueError, match="overlaps"):
