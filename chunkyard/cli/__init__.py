@@ -17,6 +17,9 @@ SHOWN_CHARACTERS = 120
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, and print the start of its report if it has one."""
     parser = argparse.ArgumentParser(prog="chunkyard", description="Spark jobs for a CSV lake.")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     commands = Commands(parser)
     for group in (conversion, tables, reports):
         group.register(commands)
@@ -24,6 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chunkyard").setLevel(logging.INFO)
-    report = options.pop("command")(build_session(), **options)
+    spark = build_session(settings=dict(setting.split("=", 1) for setting in options.pop("conf")))
+    report = options.pop("command")(spark, **options)
     if isinstance(report, DataFrame):
         report.show(SHOWN_ROWS, truncate=SHOWN_CHARACTERS)

@@ -65,7 +65,8 @@ def row_digest(rows: DataFrame, names: Iterable[str]) -> Column:
         return f"to_json(array({quoted(name)}), {_EXACT_JSON})"
 
     pieces = ", ".join([_BORDER_MARK, *map(as_text, names)])
-    return F.expr(f"unhex(sha2(concat_ws({pieces}), 256))")
+    # Unless it knows that a join key is never null, Spark computes it a second time to test that.
+    return F.expr(f"coalesce(unhex(sha2(concat_ws({pieces}), 256)), X'')")
 
 
 def text_bytes(names: Iterable[str]) -> Column:

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of a column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An unattended job serves no web page.
+    "spark.ui.enabled": "false",
 }
 
 _BYTE_UNITS = "bkmgtp"

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chunkyard.functions.rows import row_digest
-from chunkyard.operators import components, fingerprints, joins, uploads
+from chunkyard.operators import components, distinct, fingerprints, joins, uploads
 from tests.support import assert_same_rows, frame, plan_of
 
 
@@ -66,6 +66,13 @@ def test_digests_tell_apart_values_that_are_not_text(spark, values):
     assert rows.select(row_digest(rows, ["value"])).distinct().count() == len(values)
 
 
+def test_a_difference_digests_each_side_once(spark):
+    rows, known = (spark.range(count).selectExpr("string(id % 5) AS v") for count in (10, 3))
+    remaining = distinct.difference(rows, known, ["v"])
+    assert plan_of(remaining).count("sha2(") == 2
+    assert_same_rows(remaining, [("3",), ("4",)])
+
+
 def lowest_connected(links: list[tuple[int, int]]) -> list[tuple[int, int]]:
     groups = {node: {node} for link in links for node in link}
     for one, other in links:
