@@ -6,6 +6,7 @@ ids, such as consecutive uploads, are first connected inside each task, which sa
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from chunkyard.operators.joins import lookup
 from chunkyard.scratch import checkpointed
 
+EDGES_PER_TASK = 1_000_000
+
 _EDGE_BYTES = 48
 
 
@@ -25,7 +28,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = _connected_nearby(edges.where("high != low").distinct()).distinct()
+    edges = _connected_nearby(edges.where("high != low").distinct())
     while True:
         edges = checkpointed(edges)
         edge_count, unsettled = _progress(edges)
@@ -36,20 +39,26 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def _connected_nearby(edges: DataFrame) -> DataFrame:
-    """Replace each Arrow batch of sorted edges by the stars that connect the same nodes."""
+    """Replace each ``EDGES_PER_TASK`` or so sorted edges by stars that connect the same nodes."""
 
     def as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
-            ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-            while (root[ends[0]] != root[ends[1]]).any():
-                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
-            is_leaf = nodes[root] != nodes
-            yield pa.record_batch([nodes[is_leaf], nodes[root][is_leaf]], schema=batch.schema)
-
-    return edges.orderBy("high", "low").mapInArrow(as_stars, edges.schema)
+        held = []
+        for batch in chain(batches, [None]):
+            held += [] if batch is None else [batch]
+            if held and (batch is None or sum(map(len, held)) >= EDGES_PER_TASK):
+                block, held = pa.concat_batches(held), []
+                nodes, ends = np.unique(np.concatenate(block.columns), return_inverse=True)
+                ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+                while (root[ends[0]] != root[ends[1]]).any():
+                    np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                    while (root[root] != root).any():
+                        root = root[root]
+                is_leaf = nodes[root] != nodes
+                yield pa.record_batch([nodes[is_leaf], nodes[root][is_leaf]], schema=block.schema)
+
+    edges = checkpointed(edges.orderBy("high", "low"))
+    tasks = edges.count() // EDGES_PER_TASK + 1
+    return edges.coalesce(tasks).mapInArrow(as_stars, edges.schema)
 
 
 def _progress(edges: DataFrame) -> tuple[int, int]:
