@@ -92,7 +92,7 @@ def _maximal_repeats(docs: DataFrame, depth: int, group_suffixes: int) -> DataFr
     with scratch_folder(spark) as scratch:
         suspects = stored(_suspect_windows(texts, depth), scratch)
         passages = stored(_passages(texts.join(suspects, _KEY), depth), scratch)
-        plan = suffix_trees.plan_prefixes(passages, depth, group_suffixes)
+        plan = suffix_trees.plan_prefixes(passages, depth, group_suffixes, scratch)
         pass_bytes = max(PASS_SHARE * text_bytes(docs), MIN_PASS_BYTES)
         passes = max(1, math.ceil(plan.shuffled_bytes / pass_bytes))
         leaves = suffix_trees.later_leaves(passages, plan, passes, scratch)

@@ -62,23 +62,26 @@ class PrefixPlan:
         return groups.view(np.int64)
 
 
-def plan_prefixes(passages: DataFrame, depth: int, group_suffixes: int) -> PrefixPlan:
+def plan_prefixes(passages: DataFrame, depth: int, group_suffixes: int, folder: str) -> PrefixPlan:
     """Count the prefixes of all lengths in one pass, and extend the frequent ones.
 
-    A slice reports only prefixes that have half the allowed share within it. The others add up to
-    less than half of that share overall, so no prefix above the full share can go unnoticed.
+    A slice counts its distinct paths, as only those leave it, and reports the prefixes that have
+    half the allowed share of them. What goes unreported adds up to less than half of that share
+    overall, so a prefix above the full share is always noticed.
     """
     suffixes = passages.agg(F.sum(F.expr("length(symbols) DIV 8") - depth + 1)).first()[0] or 0
-    groups = max(math.ceil(suffixes / group_suffixes), 2 * shuffle_partitions(passages.sparkSession))
+    tasks = shuffle_partitions(passages.sparkSession)
+    groups = max(math.ceil(suffixes / group_suffixes), 2 * tasks)
     bins = min(groups, MAX_BINS)
     share = 0.5 / (bins * PREFIXES_PER_BIN)
     counter = partial(_frequent_prefixes, depth=depth, share=share)
-    counts = map_slices(passages, counter, "words long, prefix long, suffixes long", "symbols")
-    counts = counts.groupBy("words", "prefix").agg(F.sum("suffixes").alias("suffixes"))
-    frequent = counts.where((F.col("suffixes") >= share * suffixes) | (F.col("words") == 0))
-    words, prefix, count = np.array(frequent.collect(), np.int64).reshape(-1, 3).T
+    counts = map_slices(passages, counter, "words long, prefix long, paths long", "symbols")
+    counts = stored(counts.groupBy("words", "prefix").agg(F.sum("paths").alias("paths")), folder)
+    paths = sum(row.paths for row in counts.where("words = 0").collect())
+    frequent = counts.where(F.col("paths") >= share * paths).collect()
+    words, prefix, _ = np.array(frequent, np.int64).reshape(-1, 3).T
     extended = [prefix[words == length].view(np.uint64) for length in range(1, depth)]
-    shuffled_bytes = int(count[words == 0].sum()) * 8 * (depth + _MARKER_SYMBOLS)
+    shuffled_bytes = paths * 8 * (depth + _MARKER_SYMBOLS)
     return PrefixPlan(depth, extended, bins, math.ceil(groups / bins), shuffled_bytes)
 
 
@@ -126,8 +129,9 @@ def _suffix_starts(passages: pa.RecordBatch, depth: int):
 def _frequent_prefixes(passages: pa.RecordBatch, depth: int, share: float) -> list:
     """Counts by prefix; the empty prefix counts the suffixes that the slice will send on."""
     symbols, starts, _, _ = _suffix_starts(passages, depth)
-    distinct = len(run_starts(np.sort(sliding(symbols, depth, chained)[starts])))
-    found, least, prefixes = [np.array([[0], [0], [distinct]])], share * len(starts), symbols[starts]
+    starts = starts[np.unique(sliding(symbols, depth, chained)[starts], return_index=True)[1]]
+    found, prefixes = [np.array([[0], [0], [len(starts)]])], symbols[starts]
+    least = max(2, share * len(starts))
     for length in range(1, depth):
         values, which, counts = np.unique(prefixes, return_inverse=True, return_counts=True)
         frequent = counts >= least
