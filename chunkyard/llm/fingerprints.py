@@ -25,7 +25,7 @@ from chunkyard.operators.joins import lookup
 from chunkyard.scratch import new_folder
 
 _LENGTH_MASK = 0xFFF
-_GEAR = mixed(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint32)
+GEAR = mixed(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint32)
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,7 @@ def earlier_sources(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
 
 def _gear_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """``hash = (hash << 1) + gear[byte]`` after every byte, begun anew in each text."""
-    hashes = _GEAR[data]
+    hashes = GEAR[data]
     for shift in (1, 2, 4, 8, 16):
         hashes[shift:] += hashes[:-shift] << shift
     inner = (offsets[:-1] > 0) & (np.diff(offsets) > 0)

@@ -38,7 +38,6 @@ _VERDICT = "struct<score: double, evidence: double, n_tokens: long, spans: array
 
 # Without better knowledge, one sure token makes a document toxic by even odds, at any length.
 _PRIOR_CALIBRATION = (0.0, 3.0, 0.0)
-_TYPICAL_TOKENS = 300
 
 
 @dataclass(frozen=True)
@@ -185,16 +184,19 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _calibration_inputs(evidence: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
-    length = np.log((n_tokens + 1) / _TYPICAL_TOKENS)
-    return np.stack([np.ones(len(evidence)), np.log(evidence + 1e-9), length], axis=1)
+    return np.stack([np.ones(len(evidence)), np.log(evidence + 1e-9), np.log1p(n_tokens)], axis=1)
 
 
 def _calibrate(evidence: np.ndarray, n_tokens: np.ndarray, labels: np.ndarray) -> tuple:
     """Logistic regression by damped Newton steps, drawn towards the prior calibration."""
     inputs, weights = _calibration_inputs(evidence, n_tokens), np.array(_PRIOR_CALIBRATION)
+    # Centred, the length gets a weight only if the examples' lengths tell something.
+    typical = inputs[:, 2].mean()
+    inputs[:, 2] -= typical
     for _ in range(60):
         chances = _logistic(inputs @ weights)
         gradient = inputs.T @ (labels - chances) - (weights - _PRIOR_CALIBRATION)
         step = np.linalg.solve(inputs.T * (chances * (1 - chances)) @ inputs + np.eye(3), gradient)
         weights += step / max(1.0, 4 * np.abs(step).max())
+    weights[0] -= weights[2] * typical
     return tuple(weights.tolist())
