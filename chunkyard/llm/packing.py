@@ -88,6 +88,9 @@ def pack_documents(
             ids, bounds = encoder(batch["text"])
             ids = np.insert(ids.astype(shuffled_type), bounds[1:], end_id)
             yield _pieces(batch, ids, np.diff(bounds).astype(np.int64) + 1, sequence_length)
+        # The worker lives on, and would otherwise hold the memory of the remembered words.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     def pack(pieces: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("draw", "ascending"), ("start", "ascending")]

@@ -35,6 +35,8 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
+        # Spark runs a task per core already, and each further thread would keep a cache for good.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
