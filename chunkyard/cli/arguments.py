@@ -4,6 +4,7 @@ import argparse
 from collections.abc import Callable, Sequence
 
 from chunkyard.operators.splitting import DEFAULT_CHUNKS, DEFAULT_SEED
+from chunkyard.plans.retries import PAUSE_SECONDS, RETRIES
 from chunkyard.plans.staging import FORMATS
 
 
@@ -34,6 +35,8 @@ SHARED_OPTIONS = {
     "--compared": {**_COLUMNS, "help": "columns that decide whether two rows are equal"},
     "--types": {**_PAIRS, "metavar": "COLUMN=TYPE", "help": "CSV columns that do not stay text"},
     "--csv-options": {**_PAIRS, "metavar": "OPTION=VALUE", "help": "for Spark's CSV reader"},
+    "--retries": {"type": int, "default": RETRIES, "help": "further attempts after a failure"},
+    "--pause": {"type": float, "default": PAUSE_SECONDS, "help": "seconds before each of them"},
     "--format": {"dest": "data_format", "choices": FORMATS, "default": "csv"},
     "--distinct": {
         "nargs": "*",

@@ -1,11 +1,13 @@
 """Commands that make Parquet datasets: from raw CSV, from other datasets, or from a seed."""
 
+import argparse
 from datetime import date
 
 from chunkyard.cli.arguments import Commands
 from chunkyard.operators.splitting import DEFAULT_CHUNKS
 from chunkyard.plans import backfill, chunking, csv_repair, generation, staging, storage_reports
 from chunkyard.plans.daily import DailyRun
+from chunkyard.plans.repair import repair_publication
 from chunkyard.sources import files
 from chunkyard.sources.csv import CsvSource, read_lines
 from chunkyard.streaming import ingest
@@ -22,6 +24,16 @@ def register(commands: Commands) -> None:
     )
     job.add_argument("--multiline", action="store_true", help="allow line breaks inside quotes")
 
+    commands.add(
+        "convert source target --chunks --seed --retries --pause",
+        _convert,
+        "convert CSV of unknown columns to chunks in file order, without repeated rows",
+    )
+    commands.add(
+        "repair working published",
+        repair_publication,
+        "copy the missing and damaged chunks of published runs again, and retire stale ones",
+    )
     commands.add(
         "split source target --chunks --seed --distinct",
         _split,
@@ -30,12 +42,11 @@ def register(commands: Commands) -> None:
     )
 
     job = commands.add(
-        f"daily raw working published --format {_CSV_CUT}",
+        f"daily raw working published --format --retries --pause {_CSV_CUT}",
         _daily,
         "stage raw data, cut it into chunks and publish them",
     )
     job.add_argument("--run-id", help="give the id of a stopped run to resume it")
-    job.add_argument("--retries", type=int, default=1)
     job.add_argument(
         "--single-line", dest="multiline", action="store_false", help="take each line as a record"
     )
@@ -54,6 +65,7 @@ def register(commands: Commands) -> None:
         "convert the CSV files that are new since the last run",
     )
     job.add_argument("--schema", required=True, help='such as "id bigint, note string"')
+    job.add_argument("--remembered-days", type=int, default=argparse.SUPPRESS, help="default: all")
 
     commands.add(
         "stage source target --format", staging.stage_dataset, "copy a dataset to the working zone"
@@ -94,13 +106,17 @@ def _csv_to_chunks(spark, source, columns, multiline, csv_options, **options):
     return chunking.csv_to_chunks(spark, source, **options).manifest()
 
 
+def _convert(spark, **options):
+    return chunking.convert_unknown_csv(spark, **options).manifest()
+
+
 def _split(spark, **options):
     return chunking.split_dataset(spark, **options).manifest()
 
 
-def _daily(spark, run_id, retries, **options):
+def _daily(spark, run_id, retries, pause, **options):
     daily = DailyRun(spark, **options)
-    daily.run(run_id, retries)
+    daily.run(run_id, retries, pause)
     return storage_reports.chunk_metrics(spark, daily.published)
 
 

@@ -1,4 +1,4 @@
-"""Expressions over raw CSV text, for what Spark's reader hides or cannot do in parallel.
+"""Expressions over raw CSV text, for what Spark's reader hides.
 
 All repeated groups are possessive, so matching takes linear time and constant stack on any line.
 """
@@ -20,31 +20,6 @@ def is_well_quoted(line: Column) -> Column:
     return line.rlike(rf'\A(?:[^"]+|(?<![^,])"{_INSIDE}"(?![^,]))*+\z')
 
 
-def ends_inside_quotes(text: Column) -> Column:
-    """Whether text that starts a record stops within a quoted field.
-
-    A quote opens one only at the start of a field; anywhere else it is an ordinary character.
-    """
-    return text.rlike(rf'\A(?:[^"]+|(?<=[^,])"|"{_INSIDE}")*+"')
-
-
-def written_fields(record: Column) -> Column:
-    """A record's fields as an array, each still as it was written, however damaged its quoting."""
-    field = F.lit(f',((?:"{_INSIDE})?+[^,]*)')
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), field, 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
-def field_value(field: Column) -> Column:
-    """The unquoted, untrimmed value of one of the :func:`written_fields`; null if it is empty."""
-    inner = F.regexp_replace(field, rf'\A"({_INSIDE})"?', "$1")
-    return (
-        F.when(field.isin("", '"', '""'), None)
-        .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
-
-
 def line_values(line: Column) -> Column:
     """The unquoted, untrimmed values of one line as an array; null if it is not well quoted.
 

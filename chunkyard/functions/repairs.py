@@ -3,9 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What senders write where they have no value.
-PLACEHOLDERS = ("", "N/A", "NaN", "TBD", "null")
-
 # For each type, patterns and their replacements, which are applied in turn.
 _REWRITES = {
     "bigint": [(r"\.0+\z", "")],
@@ -14,21 +11,21 @@ _REWRITES = {
     "timestamp": [
         (r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})", "$3-$1-$2"),
         (r"\A(.{10})T", "$1 "),
-        (r"\A(.{10})\z", "$1 00:00"),
         (r"\A(.{16})\z", "$1:00"),
     ],
 }
 
 
 def repaired(text: Column, data_type: str) -> Column:
-    """The text as its type wants it written, as far as that can be told; placeholders become null.
+    """The text as its type wants it written, as far as that can be told.
 
     Padding goes, ``7.0`` is the integer 7, a decimal comma is a point, a date with slashes has the
-    month first, and a time lacking its last parts has zeros there. Other types stay as they are.
+    month first, and a time without seconds is on the minute. No value is dropped or invented, so
+    ``N/A`` and a date without a time stay as unreadable as they were. Other types are not changed.
     """
     if data_type not in _REWRITES:
         return text
-    rewritten = trimmed = F.trim(text)
+    rewritten = F.trim(text)
     for pattern, replacement in _REWRITES[data_type]:
         rewritten = F.regexp_replace(rewritten, pattern, replacement)
-    return F.when(~trimmed.isin(*PLACEHOLDERS), rewritten)
+    return rewritten

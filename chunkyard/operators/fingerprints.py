@@ -41,7 +41,7 @@ def verify_copy(original: DataFrame, copy: DataFrame, group: str) -> DataFrame:
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         # Inside a struct, a null group joins like any other.
-        return fingerprints(rows, group, original.columns).select(
+        return fingerprints(rows, group, original.drop(group).columns).select(
             F.struct(column(group)).alias("_group"),
             F.col("row_count").alias(f"{name}_rows"),
             F.col("fingerprint").alias(f"_{name}"),

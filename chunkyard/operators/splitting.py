@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -85,12 +85,21 @@ def split(
     """
     require_unused(rows.columns, CHUNK)
     keys = rows.select(*sort_columns(order_by))
-    order = RowOrder(materialized(keys, scratch) if scratch else keys, keys.columns)
+    order = _stored_order(keys, scratch) if scratch else RowOrder(keys, keys.columns)
     plan = SplitPlan(order.total, weights)
     kept = first_copies(rows, distinct_on, order_by) if distinct_on else rows
     return order.keys_at(plan.borders).rank(kept, sort_key(order_by), CHUNK, lowest=1), plan
 
 
+def _stored_order(keys: DataFrame, scratch: str) -> RowOrder:
+    """The order of a stored copy of the ``keys``, which are counted while they are written."""
+    written = Observation()
+    stored = materialized(keys.observe(written, F.count("*").alias("rows")), scratch)
+    order = RowOrder(stored, keys.columns)
+    order.total = written.get.get("rows", 0)
+    return order
+
+
 def split_numbered(rows: DataFrame, order_by: Order, weights: Sequence[int]) -> DataFrame:
     """Like :func:`split`, but also give each row its ``row_pos``, at the price of one shuffle."""
     order = RowOrder(rows, order_by)
@@ -117,6 +126,12 @@ def split_each_group(
     return chunked.drop("_position", "_group_rows")
 
 
+def chunk_starts(keys: DataFrame, group: str, weights: Sequence[int]) -> DataFrame:
+    """For rows of a ``group`` and a sort ``key``, the ``first_key`` of each non-empty chunk."""
+    chunked = split_each_group(keys, [group], ["key"], weights)
+    return chunked.groupBy(column(group), CHUNK).agg(F.min("key").alias("first_key"))
+
+
 def split_between_groups(rows: DataFrame, group: str, weights: Sequence[int]) -> DataFrame:
     """Cut along the column ``group`` into weighted chunks, but never inside a group.
 

@@ -1,22 +1,22 @@
 """Catching up on daily runs: each day's arrivals are cut on their own and published by day."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chunkyard.functions.rows import require_unused
 from chunkyard.operators.joins import lookup
-from chunkyard.operators.ordering import Order
+from chunkyard.operators.ordering import Order, sort_key
 from chunkyard.operators.splitting import (
     CHUNK,
     DEFAULT_CHUNKS,
     DEFAULT_SEED,
-    SplitPlan,
+    chunk_starts,
     draw_weights,
-    split_each_group,
 )
 from chunkyard.operators.uploads import arrival_dates
+from chunkyard.scratch import checkpointed, materialized, scratch_folder
 from chunkyard.sources import files, parquet
 
 RUN_DATE = "run_date"
@@ -33,54 +33,47 @@ def backfill(
 ) -> DataFrame:
     """Publish the arrivals from the first to the last of ``days``, and read ``target`` back.
 
-    Without ``days`` all are published, and the rows of unlisted files under a null ``run_date``.
-    All days share one Spark job. A day that was published before is replaced, and the files of
-    other days are not touched.
+    Without ``days`` all that have rows are published, and the rows of unlisted files under a null
+    ``run_date``. A day that has rows or was named is replaced, once all new files are complete.
+    The others are not touched, so a day stays published when its raw rows are archived.
+
+    The borders of all days' chunks are found on the sort keys alone; rows then look theirs up.
     """
     spark, weights = rows.sparkSession, draw_weights(chunks, seed)
-    arrivals = arrival_dates(listing, RUN_DATE)
+    require_unused(rows.columns, CHUNK, RUN_DATE)
+    arrivals, key = arrival_dates(listing, RUN_DATE), sort_key(order_by)
     if days is None:
         dated = lookup(rows, arrivals, "file_id")
     else:
         dated = lookup(rows, arrivals.where(F.col(RUN_DATE).between(*days)), "file_id", "inner")
-    chunked = split_each_group(dated, [RUN_DATE], order_by, weights)
+    day = parquet.partition_path([RUN_DATE])
+    with scratch_folder(spark) as scratch:
+        keys = materialized(dated.select(day.alias("_day"), key.alias("key")), scratch)
+        starts = checkpointed(chunk_starts(keys, "_day", weights))
 
-    # Replacing only the folders that get rows would leave these days with a chunk too many.
-    for day in _days_that_lose_a_chunk(dated, _published_chunks(spark, target, days), weights):
-        is_day = F.col(RUN_DATE).eqNullSafe(day)
-        folder = files.join(target, parquet.partition_name(RUN_DATE, day))
-        parquet.overwrite(chunked.where(is_day).drop(RUN_DATE), folder, [CHUNK])
-        chunked = chunked.where(~is_day)
+    # Both the broadcast and the collected starts have one entry per day and chunk.
+    borders = F.sort_array(F.collect_list(F.struct("first_key", CHUNK)), asc=False)
+    borders = F.broadcast(starts.groupBy("_day").agg(borders.alias("_borders")))
+    chunk = F.filter("_borders", lambda border: border["first_key"] <= key)[0][CHUNK]
+    chunked = dated.join(borders, day == F.col("_day")).withColumn(CHUNK, chunk)
+    chunked = chunked.drop("_day", "_borders")
+    planned = {(row[0], f"{CHUNK}={row[1]}") for row in starts.select("_day", CHUNK).collect()}
 
+    replaced = {folder for folder, _ in planned} | _named_days(spark, target, days)
     parquet.overwrite_partitions(chunked, target, [RUN_DATE, CHUNK])
+    stale = [
+        files.join(folder, name)
+        for folder in replaced
+        for name in files.visible_names(spark, files.join(target, folder))
+        if (folder, name) not in planned
+    ]
+    files.retire(spark, target, stale)
     return parquet.read_parquet(spark, target, chunked.schema)
 
 
-def _published_chunks(
-    spark: SparkSession, target: str, days: tuple[date, date] | None
-) -> dict[date | None, set[str]]:
-    """The chunk folders that each of ``days`` has at present."""
-    published = {}
-    for name in files.child_names(spark, target):
-        prefix, _, value = name.partition("=")
-        if prefix != RUN_DATE:
-            continue
-        day = None if value == parquet.NULL_PARTITION else date.fromisoformat(value)
-        if days is None or (day is not None and days[0] <= day <= days[1]):
-            inside = files.child_names(spark, files.join(target, name))
-            published[day] = {child for child in inside if child.startswith(f"{CHUNK}=")}
-    return published
-
-
-def _days_that_lose_a_chunk(
-    dated: DataFrame, published: dict[date | None, set[str]], weights: Sequence[int]
-) -> list[date | None]:
-    if not published:
-        return []
-    day_sizes = dict(dated.groupBy(RUN_DATE).count().collect())
-
-    def planned(day: date | None) -> set[str]:
-        sizes = enumerate(SplitPlan(day_sizes.get(day, 0), weights).sizes, 1)
-        return {parquet.partition_name(CHUNK, number) for number, size in sizes if size}
-
-    return [day for day, folders in published.items() if folders - planned(day)]
+def _named_days(spark: SparkSession, target: str, days: tuple[date, date] | None) -> set[str]:
+    """The folders that ``target`` has for ``days``."""
+    if days is None:
+        return set()
+    first, last = (parquet.partition_name(RUN_DATE, day) for day in days)
+    return {name for name in files.child_names(spark, target) if first <= name <= last}

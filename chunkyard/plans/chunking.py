@@ -20,6 +20,7 @@ from chunkyard.operators.splitting import (
     draw_weights,
     split,
 )
+from chunkyard.plans.retries import PAUSE_SECONDS, RETRIES, retried
 from chunkyard.scratch import scratch_folder
 from chunkyard.sources import files, parquet
 from chunkyard.sources.csv import CsvSource
@@ -34,6 +35,7 @@ class StoredChunks:
     rows: DataFrame
     plan: SplitPlan
     row_counts: list[int]
+    stored_bytes: int
 
     def checked(self) -> "StoredChunks":
         """This split, if every chunk holds exactly the rows planned for it."""
@@ -56,7 +58,8 @@ def write_chunks(rows: DataFrame, plan: SplitPlan, target: str, by: str = CHUNK)
     """Replace ``target`` with one folder per non-empty chunk, and report what it then holds."""
     # Without rows there is no folder, and one empty file keeps the schema readable.
     stored = parquet.overwrite(rows, target, [by] if plan.total else [])
-    found = dict(stored.groupBy(by).count().collect())
+    measured = parquet.file_metrics(stored, [by]).collect()
+    found = {chunk[by]: chunk.row_count for chunk in measured}
     counts = [found.get(number, 0) for number in range(1, len(plan.weights) + 1)]
     log.info("%s: stored %d of %d rows", target, sum(counts), plan.total)
     for number, count in enumerate(counts, 1):
@@ -64,7 +67,7 @@ def write_chunks(rows: DataFrame, plan: SplitPlan, target: str, by: str = CHUNK)
             log.info("%s=%d holds %d rows", by, number, count)
         else:
             log.warning("%s=%d is empty and has no folder", by, number)
-    return StoredChunks(stored, plan, counts)
+    return StoredChunks(stored, plan, counts, sum(chunk.stored_bytes for chunk in measured))
 
 
 def split_dataset(
@@ -116,9 +119,38 @@ def csv_to_chunks(
     rows, plan = rows.withColumns(casts), SplitPlan(total, weights)
     if not distinct:
         return write_chunks(plan.assign(rows, F.col("row_pos")), plan, target).checked()
+    return write_chunks(_first_in_file_order(rows, plan, distinct), plan, target)
+
+
+def convert_unknown_csv(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    chunks: int | Sequence[int] = DEFAULT_CHUNKS,
+    seed: int = DEFAULT_SEED,
+    retries: int = RETRIES,
+    pause: float = PAUSE_SECONDS,
+) -> StoredChunks:
+    """Convert standard CSV of which nothing is known to chunks without repeated rows.
+
+    The header names the columns, which stay text, and the files give the order. Each distinct row
+    lands in the chunk of its first copy, and no column is added but ``chunk_id``. A run that fails
+    is repeated ``retries`` times, each after a ``pause`` of so many seconds.
+    """
+    weights = _weights(chunks, seed)
+    files.require_apart(spark, source, target)
+
+    def convert() -> StoredChunks:
+        rows, total = CsvSource(source, multiline=True).read_in_order(spark)
+        plan = SplitPlan(total, weights)
+        return write_chunks(_first_in_file_order(rows, plan, True).drop("row_pos"), plan, target)
+
+    return retried(convert, retries, pause)
+
+
+def _first_in_file_order(rows: DataFrame, plan: SplitPlan, distinct: bool | Sequence[str]) -> DataFrame:
     firsts = first_copies(rows, _compared(rows.drop("row_pos"), distinct), ["row_pos"])
-    chunked = plan.assign(firsts, F.col("row_pos"))
-    return write_chunks(parquet.clustered(chunked, CHUNK, len(weights)), plan, target)
+    return parquet.clustered(plan.assign(firsts, F.col("row_pos")), CHUNK, len(plan.weights))
 
 
 def _weights(chunks: int | Sequence[int], seed: int) -> list[int]:

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from chunkyard.sources import files, parquet
 log = logging.getLogger(__name__)
 
 PARALLEL_LAYOUTS = 8
+PENDING_LAYOUTS = 64
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,7 @@ def convert_by_layout(lines: DataFrame, target: str) -> Conversion:
 
     The lines are parsed once into a folder per layout, so each dataset's write reads only its own
     rows. The result is stored as ``catalogue``: the layouts of this conversion and their columns.
+    The datasets that only an earlier conversion had are retired.
     """
     spark, delivery = lines.sparkSession, CsvLines(lines)
     layouts = checkpointed(delivery.layouts().withColumn("names", column_names(F.col("header"))))
@@ -70,10 +73,18 @@ def convert_by_layout(lines: DataFrame, target: str) -> Conversion:
 
     with scratch_folder(spark) as scratch:
         parsed = parquet.overwrite(parsed, scratch, ["layout_id"])
+        listed = files.join(target, "catalogue")
+        earlier = parquet.read_if_present(spark, listed, "layout_id bigint").distinct()
+        gone = earlier.join(layouts, "layout_id", "left_anti").toLocalIterator()
+        stale = (f"layout_{layout_id}" for (layout_id,) in gone)
+        files.retire(spark, target, (n for n in stale if files.exists(spark, files.join(target, n))))
+
+        # The catalogue comes first, so that it also lists what a run that fails leaves behind.
+        catalogue = parquet.overwrite(_catalogue(layouts, parsed), listed)
+        named = layouts.select("layout_id", "names").toLocalIterator()
         with ThreadPoolExecutor(PARALLEL_LAYOUTS) as pool:
-            named = layouts.select("layout_id", "names").toLocalIterator()
-            list(pool.map(lambda layout: _write_layout(spark, layout, scratch, target), named))
-        catalogue = parquet.overwrite(_catalogue(layouts, parsed), files.join(target, "catalogue"))
+            while pending := list(islice(named, PENDING_LAYOUTS)):
+                list(pool.map(lambda layout: _write_layout(spark, layout, scratch, target), pending))
         return Conversion(catalogue, _left_out(delivery, parsed, target))
 
 

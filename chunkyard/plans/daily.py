@@ -5,13 +5,16 @@ import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chunkyard.operators.splitting import DEFAULT_CHUNKS, DEFAULT_SEED
 from chunkyard.plans import chunking, staging
+from chunkyard.plans.retries import PAUSE_SECONDS, RETRIES, retried
 from chunkyard.plans.run_history import FailedStep, FinishedStep, record_step
-from chunkyard.sources import files
+from chunkyard.plans.staging import Volume
+from chunkyard.sources import files, parquet
 from chunkyard.sources.csv import CsvSource
 
 log = logging.getLogger(__name__)
@@ -68,14 +71,14 @@ class DailyRun:
         """The table of all failed attempts, also those that a retry made good."""
         return files.join(self.working, "failures")
 
-    def stage(self) -> int:
-        """Copy the raw data to the working zone; return the lines or rows copied."""
+    def stage(self) -> Volume:
+        """Copy the raw data to the working zone; of CSV, the lines are counted."""
         if self.data_format == "csv":
-            return staging.copy_csv_files(self.spark, self._csv(self.raw), self.staged)
-        return staging.stage_dataset(self.spark, self.raw, self.staged, self.data_format)
+            return staging.copy_files(self.spark, self.raw, self.staged)
+        return Volume.of(parquet.overwrite(self.spark.read.parquet(self.raw), self.staged))
 
-    def cut(self) -> int:
-        """Cut the working copy into chunks; return the rows stored."""
+    def cut(self) -> Volume:
+        """Cut the working copy into chunks."""
         settings = {
             "target": self.chunked,
             "chunks": self.chunks,
@@ -84,52 +87,41 @@ class DailyRun:
             "distinct": self.distinct,
         }
         if self.data_format == "csv":
-            source = self._csv(self.staged)
+            source = CsvSource(self.staged, self.columns, self.multiline, self.csv_options)
             stored = chunking.csv_to_chunks(self.spark, source, types=self.types, **settings)
         else:
             stored = chunking.split_dataset(self.spark, self.staged, **settings)
-        return sum(stored.row_counts)
+        return Volume(sum(stored.row_counts), stored.stored_bytes)
 
-    def publish(self) -> int:
-        """Replace the earlier publication with the chunks; return the rows published."""
-        return staging.publish_chunks(self.spark, self.chunked, self.published).count()
+    def publish(self) -> Volume:
+        """Replace the earlier publication with the chunks."""
+        return Volume.of(staging.publish_chunks(self.spark, self.chunked, self.published))
 
-    def run(self, run_id: str | None = None, retries: int = 1) -> DataFrame:
+    def run(
+        self, run_id: str | None = None, retries: int = RETRIES, pause: float = PAUSE_SECONDS
+    ) -> DataFrame:
         """Do the steps that ``run_id`` has not finished yet, and read the publication back.
 
-        Without an id all steps are done. A failed step stops the later ones; the run is resumed
-        ``retries`` times before the error is raised.
+        Without an id all steps are done. A failed step stops the later ones. The run is resumed
+        ``retries`` times, each after a ``pause`` of so many seconds, before the error is raised.
         """
-        if retries < 0:
-            raise ValueError(f"the number of retries must not be negative, but is {retries}")
-        run_id = run_id or uuid.uuid4().hex
-        for remaining in range(retries, -1, -1):
-            try:
-                self._resume(run_id)
-                break
-            except Exception as error:
-                if not remaining:
-                    raise
-                log.warning("run %s failed and is resumed: %s", run_id, error)
+        retried(partial(self._resume, run_id or uuid.uuid4().hex), retries, pause)
         return self.spark.read.parquet(self.published)
 
-    def _csv(self, path: str) -> CsvSource:
-        return CsvSource(path, self.columns, self.multiline, options=self.csv_options)
-
     def _resume(self, run_id: str) -> None:
         steps = [
-            ("stage", self.stage, self.staged, self.staged),
-            ("cut", self.cut, self.chunked, self.chunked),
-            ("publish", self.publish, self.published, self.chunked),
+            ("stage", self.stage, self.staged),
+            ("cut", self.cut, self.chunked),
+            ("publish", self.publish, self.chunked),
         ]
         # A mark names the output it was made from, so redoing a step also redoes the later ones.
         made_from = run_id
-        for name, step, output, marked in steps:
+        for name, step, marked in steps:
             mark = self._mark(marked, name)
             if mark.get("made_from") == made_from:
                 log.info("run %s: %s is already finished", run_id, name)
             else:
-                self._perform(run_id, name, step, output)
+                self._perform(run_id, name, step)
                 mark = {"made_from": made_from, "output_id": uuid.uuid4().hex}
                 files.write_record(self.spark, marked, f"_{name}.json", mark)
             made_from = mark["output_id"]
@@ -138,14 +130,14 @@ class DailyRun:
         path = files.join(folder, f"_{step}.json")
         return files.read_record(self.spark, path) if files.exists(self.spark, path) else {}
 
-    def _perform(self, run_id: str, name: str, step: Callable[[], int], output: str) -> None:
+    def _perform(self, run_id: str, name: str, step: Callable[[], Volume]) -> None:
         started = time.monotonic()
         try:
-            row_count = step()
+            row_count, size = step()
         except Exception as error:
             seconds, reason = time.monotonic() - started, f"{type(error).__name__}: {error}"
             record_step(self.spark, self.failures, FailedStep(run_id, name, seconds, reason))
             raise
-        seconds, size = time.monotonic() - started, files.total_bytes(self.spark, output)
+        seconds = time.monotonic() - started
         record_step(self.spark, self.history, FinishedStep(run_id, name, seconds, row_count, size))
         log.info("run %s: %s handled %d rows in %.1f s", run_id, name, row_count, seconds)

@@ -20,6 +20,8 @@ from chunkyard.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+KEY_BUCKET = "key_bucket"
+
 
 @dataclass(frozen=True)
 class ValidatedOutputs:
@@ -109,22 +111,34 @@ def append_missing(
 
 
 def merge_latest(
-    rows: DataFrame, table: VersionedTable, revisions: Revisions, row_id: str, quarantine: str
+    rows: DataFrame,
+    table: VersionedTable,
+    revisions: Revisions,
+    row_id: str,
+    quarantine: str,
+    buckets: int = parquet.MAX_FILES_PER_TASK,
 ) -> None:
     """Merge the latest delivered revision of each key into a table that has one row per key.
 
     An older revision never replaces a newer one, and nothing is deleted. A row's ``outcome`` says
     what the last merge that changed it did; the rows that start a table are ``kept``. Rows without
-    a key replace the content of ``quarantine``.
+    a key replace the content of ``quarantine``. Rows are stored in so many folders by the
+    ``key_bucket`` of their key, and only the folders that hold an updated key are rewritten.
     """
     spark = rows.sparkSession
     files.require_apart(spark, table.path, quarantine)
     parquet.overwrite(revisions.keyless(rows), quarantine)
     incoming = revisions.latest(rows, row_id).select(*columns(revisions.data_columns))
+
+    def in_buckets(merged: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(column(revisions.key)), F.lit(buckets)).cast("int")
+        return parquet.clustered(merged.withColumn(KEY_BUCKET, bucket), KEY_BUCKET, buckets)
+
     if not table.version_numbers():
-        table.overwrite(incoming.withColumn("outcome", F.lit("kept")), label="first load")
+        first = in_buckets(incoming.withColumn("outcome", F.lit("kept")))
+        table.overwrite(first, [KEY_BUCKET], label="first load")
         return
     with scratch_folder(spark) as scratch:
-        changes = materialized(revisions.changes(table.read(), incoming), scratch)
+        changes = materialized(in_buckets(revisions.changes(table.read(), incoming)), scratch)
         if not changes.isEmpty():
-            table.upsert(changes, revisions.key, label="merge")
+            table.upsert(changes.select(*columns(table.read().columns)), revisions.key, "merge")

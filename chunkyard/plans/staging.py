@@ -1,78 +1,99 @@
 """Copying datasets between the raw, working and published zones."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chunkyard.functions.rows import cast_to, columns
+from chunkyard.functions.rows import cast_to
 from chunkyard.operators.splitting import CHUNK
-from chunkyard.session import sibling_session
-from chunkyard.sources import files, parquet
-from chunkyard.sources.csv import COPY_OF, CsvSource, write_csv
-from chunkyard.sources.file_order import BLOCK, FILE, LOCATION, SERIAL, locate
+from chunkyard.sources import files, parquet, task_files
+from chunkyard.sources.csv import CsvSource
 
 FORMATS = ("csv", "json", "parquet")
 
+_BLOCK_BYTES = 8 << 20
+
+
+class Volume(NamedTuple):
+    """How many rows, or lines of text, a step has stored, and in how many bytes."""
+
+    row_count: int
+    stored_bytes: int
+
+    @classmethod
+    def of(cls, stored: DataFrame) -> "Volume":
+        """The volume of a Parquet dataset; no data column is read."""
+        return cls(*parquet.file_metrics(stored).select(*cls._fields).first())
+
 
 def stage_dataset(spark: SparkSession, source: str, target: str, data_format: str = "csv") -> int:
     """Replace ``target`` with a copy of ``source`` in the same format; return the copy's row count.
 
-    Text is copied line by line without being parsed, so that no value can change.
+    Text is copied without being parsed, so that no value can change.
     """
     _require_known(data_format)
     files.require_apart(spark, source, target)
     if data_format == "csv":
-        copy_csv_files(spark, CsvSource(source, multiline=True), target)
-        return CsvSource(target, multiline=True).read(spark).count()
+        copy_files(spark, source, target)
+        return CsvSource(target, ["first"], multiline=True).read(spark).count()
     if data_format == "json":
         return _counted(spark.read.text(source), lambda lines: _write_lines(lines, target))
     return _counted(spark.read.parquet(source), lambda rows: parquet.overwrite(rows, target))
 
 
-def copy_csv_files(spark: SparkSession, source: CsvSource, target: str) -> int:
-    """Copy each file to a folder of its name, so that the copy keeps the order of all records.
+def copy_files(spark: SparkSession, source: str, target: str) -> Volume:
+    """Replace ``target`` with a byte-for-byte copy of a dataset's files, under their own names.
 
-    A file keeps its own header and its damaged lines too. Only one that is too large for a task is
-    parsed in parallel, and written as a series of files that each have the header. Returns the
-    number of lines copied.
+    So every file keeps its header, its damaged lines and its place in the order, at any size.
+    Spark lists the files and packs them into tasks by size, as it does for a scan.
     """
-    limit = source.whole_file_limit(spark)
-    # Each file goes to a task of its own, which writes the lines unsorted, just as it reads them.
-    in_one_stream = {
-        "spark.sql.files.maxPartitionBytes": max(limit, 1),
-        "spark.sql.files.openCostInBytes": limit,
-        "spark.sql.maxConcurrentOutputFileWriters": 2**31 - 1,
-    }
-    lines = sibling_session(spark, in_one_stream).read.text(source.path, lineSep="\n")
-    small = _with_folder(locate(lines.where(f"_metadata.file_size <= {limit}"))).drop(*LOCATION)
-    copied = _counted(small, lambda rows: _write_lines(rows, target))
-
-    large = source.records_of_large_files(spark, limit)
-    if large is not None:
-        folders = small.drop("value").columns
-        blocks = _with_folder(large).sortWithinPartitions(*columns(folders), SERIAL).drop(*LOCATION)
-        copied += _counted(
-            blocks, lambda rows: write_csv(rows, target, folders, "append", source.options)
-        )
-    return copied
+    root, folder = _fixed_folder(spark, source), files.qualified(spark, target)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        copied = {"lines": 0, "bytes": 0}
+
+        def blocks(path: str) -> Iterator[bytes]:
+            with task_files.open_file(path) as original:
+                while block := original.read(_BLOCK_BYTES):
+                    ends_open = original.tell() == original.size() and not block.endswith(b"\n")
+                    copied["lines"] += block.count(b"\n") + ends_open
+                    copied["bytes"] += len(block)
+                    yield block
+
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                task_files.write_file(folder + path.removeprefix(root), blocks(path))
+        yield pa.RecordBatch.from_pylist([copied])
+
+    listing, totals = spark.read.format("binaryFile").load(source).select("path"), Observation()
+    counts = listing.mapInArrow(copy, "lines long, bytes long")
+    counts = counts.observe(totals, *[F.sum(name).alias(name) for name in counts.columns])
+    # The tasks store the files themselves, so Spark's writer gets no line. It replaces the earlier
+    # copy before they start, and marks the new one as complete when all have ended.
+    _write_lines(counts.where("bytes < 0").select(F.lit("").alias("value")), target)
+    return Volume(*(totals.get.get(name) or 0 for name in counts.columns))
 
 
 def publish_chunks(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replace ``target`` with the chunk folders of ``source``, and read the publication back.
 
-    The earlier publication stays until the new files are complete, unless it has to be cleared
-    because it holds something that no new chunk replaces.
+    The earlier publication stays until all new files are complete. Whatever no new chunk replaces
+    is retired after that, so a write that fails leaves the earlier rows readable.
     """
     files.require_apart(spark, source, target)
     rows = spark.read.parquet(source)
     chunks = {name for name in files.child_names(spark, source) if name.startswith(f"{CHUNK}=")}
-    earlier = {name for name in files.child_names(spark, target) if not name.startswith(("_", "."))}
-    if earlier and earlier <= chunks:
+    stale = files.visible_names(spark, target) - chunks
+    if chunks:
         parquet.overwrite_partitions(rows, target, [CHUNK])
-        return parquet.read_parquet(spark, target, rows.schema)
-    return parquet.overwrite(rows, target, [CHUNK] if chunks else [])
+    else:
+        parquet.append(rows, target)
+    files.retire(spark, target, stale)
+    return parquet.read_parquet(spark, target, rows.schema)
 
 
 def read_dataset(spark: SparkSession, path: str, data_format: str, schema: StructType) -> DataFrame:
@@ -88,10 +109,12 @@ def _require_known(data_format: str) -> None:
         raise ValueError(f"the format must be one of {', '.join(FORMATS)}, not {data_format!r}")
 
 
-def _with_folder(located: DataFrame) -> DataFrame:
-    """Name a folder for each block. A space sorts first, so they keep the order of the files."""
-    name = F.expr(f"concat(substring_index({FILE}, '/', -1), ' ', lpad({BLOCK}, 16, '0'))")
-    return located.withColumn(COPY_OF, name)
+def _fixed_folder(spark: SparkSession, source: str) -> str:
+    """The folder that ``source`` is, or else the nearest one above a file or a pattern."""
+    file_system, location = files.resolve(spark, source)
+    while not file_system.isDirectory(location):
+        location = location.getParent()
+    return location.toString().rstrip("/")
 
 
 def _write_lines(lines: DataFrame, target: str) -> None:

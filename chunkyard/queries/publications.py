@@ -6,14 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkyard.functions.repairs import PLACEHOLDERS
 from chunkyard.functions.rows import text_bytes
 from chunkyard.functions.text_types import parse_time
 from chunkyard.operators.joins import lookup
 from chunkyard.operators.splitting import CHUNK
 from chunkyard.operators.uploads import arrival_dates, file_versions
 from chunkyard.operators.validation import ColumnRule
-from chunkyard.plans import maintenance, publishing
+from chunkyard.plans import maintenance, publishing, repair
 from chunkyard.plans.backfill import RUN_DATE, backfill
 from chunkyard.queries import sql
 from chunkyard.queries.lake import (
@@ -93,7 +92,7 @@ _MENDED = {
     for rule in REQUEST_RULES
     if rule.data_type != "string"
 }
-_TRIMMED = ", ".join(f"IF(trim({n}) IN {PLACEHOLDERS}, NULL, trim({n})) AS {n}" for n in _MENDED)
+_TRIMMED = ", ".join(f"trim({n}) AS {n}" for n in _MENDED)
 READMIT_QUARANTINED_SQL = f"""
 WITH quarantined AS (FROM ({VALIDATED_PUBLISH_SQL}) WHERE bad_column IS NOT NULL)
 SELECT * REPLACE ({", ".join(f"{value} AS {n}" for n, value in _MENDED.items())})
@@ -154,7 +153,7 @@ def upsert_published(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, row_id in [("published_requests", "stored_id"), ("service_requests", "record_id")]:
         rows, keyless = table(spark, data_dir, name), files.join(quarantine, name)
         publishing.merge_latest(rows, stored, REQUEST_REVISIONS, row_id, keyless)
-    return stored.read()
+    return stored.read().drop(publishing.KEY_BUCKET)
 
 
 UPSERT_PUBLISHED_SQL = f"""
@@ -225,11 +224,19 @@ PUBLISH_ROLLBACK_SQL = " UNION ALL ".join(
 )
 
 
+def _store_by_week(stored: VersionedTable, rows: DataFrame, listing: DataFrame) -> None:
+    """Store rows in folders by their week of arrival, so that deleting uploads rewrites few."""
+    week = F.trunc("arrival_date", "week").alias("arrival_week")
+    dated = lookup(rows, arrival_dates(listing).select("file_id", week), "file_id")
+    stored.overwrite(dated, ["arrival_week"])
+
+
 def replace_reuploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings that remain once the rows of replaced uploads are deleted."""
     stored = VersionedTable(spark, new_folder(spark, "ratings"))
-    stored.overwrite(table(spark, data_dir, "film_ratings"))
-    versions = checkpointed(file_versions(table(spark, data_dir, "landed_files")))
+    listing = table(spark, data_dir, "landed_files")
+    _store_by_week(stored, table(spark, data_dir, "film_ratings"), listing)
+    versions = checkpointed(file_versions(listing))
     maintenance.delete_superseded(stored, versions)
     remaining = lookup(stored.read(), versions.select("file_id", "version_no"), "file_id")
     return remaining.select("record_id", "file_id", "version_no", *RATING_COLUMNS)
@@ -248,7 +255,7 @@ def archive_old_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = table(spark, data_dir, "service_requests")
     listing = table(spark, data_dir, "landed_files")
     live, archive = VersionedTable(spark, new_folder(spark, "live")), new_folder(spark, "archive")
-    live.overwrite(requests)
+    _store_by_week(live, requests, listing)
     maintenance.archive_old_rows(live, listing, archive)
 
     dated = lookup(live.read(), arrival_dates(listing), "file_id")
@@ -269,3 +276,27 @@ SELECT CASE WHEN newest - arrived > 30 THEN 'archive' ELSE 'live' END AS tier,
        min(record_id) AS first_record_id, max(record_id) AS last_record_id
 FROM dated GROUP BY ALL
 """
+
+
+def repair_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published zone after its faulty chunks were copied again and its stale ones dropped."""
+    working, published = new_folder(spark, "working"), new_folder(spark, "published")
+    for name, zone in ("working_chunks", working), ("published_chunks", published):
+        rows = table(spark, data_dir, name).select(*repair.FOLDERS, *REQUEST_COLUMNS)
+        parquet.overwrite(rows.hint("rebalance", *repair.FOLDERS), zone, repair.FOLDERS)
+    report = repair.repair_publication(spark, working, published, rows.schema)
+    repaired = lookup(parquet.read_parquet(spark, published, rows.schema), report, [RUN_DATE, CHUNK])
+    return repaired.select(*rows.columns, F.col("action").isNotNull().alias("recopied"))
+
+
+REPAIR_PUBLICATION_SQL = """
+WITH working AS (SELECT * EXCLUDE (work_id) FROM working_chunks),
+published AS (SELECT * EXCLUDE (copy_id) FROM published_chunks),
+faulty AS (
+    SELECT DISTINCT run_date, chunk_id, true AS recopied
+    FROM ((FROM working EXCEPT ALL FROM published)
+          UNION ALL (FROM published EXCEPT ALL FROM working)))
+SELECT working.*, recopied IS NOT NULL AS recopied
+FROM working LEFT JOIN faulty USING (run_date, chunk_id)
+UNION ALL SELECT *, false FROM published ANTI JOIN working USING (run_date)
+"""

@@ -58,8 +58,8 @@ def as_mended(text: str, data_type: str) -> str:
         return as_bigint(rf"regexp_replace({text}, '\.0+$', '')")
     if data_type == "double":
         return as_double(rf"regexp_replace({text}, ',(..?|....+)$', '.\1')")
-    form = r"(\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})([ T]\d\d(:\d\d){1,2})?"
-    days, times = ["%Y-%m-%d", "%m/%d/%Y"], [" %H:%M:%S", " %H:%M", ""]
+    form = r"(\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})[ T]\d\d(:\d\d){1,2}"
+    days, times = ["%Y-%m-%d", "%m/%d/%Y"], [" %H:%M:%S", " %H:%M"]
     formats = [day + time for day in days for time in times]
     return f"""CASE WHEN regexp_full_match({text}, '{form}')
                     THEN try_strptime(replace({text}, 'T', ' '), {formats}) END"""

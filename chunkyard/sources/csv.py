@@ -8,23 +8,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from chunkyard.functions.constants import EXACT_TIMES
-from chunkyard.session import core_count, preferring
-from chunkyard.sources import file_order, files, large_csv
+from chunkyard.session import preferring
+from chunkyard.sources import file_order
 from chunkyard.sources.parquet import UNSORTED_WRITES
 
-# The folder level under which a copy keeps each file apart. It is no column of the data.
-COPY_OF = "_copy_of"
-
-MIN_TASK_BYTES = 128 << 20
-MAX_TASK_BYTES = 4 << 30
-
-# Putting records together from lines takes about this many times the work of Spark's own reader.
-ASSEMBLY_COST = 5
-
 
 def dialect(options: Mapping[str, str] | None = None) -> dict[str, str]:
     """Spark's options for headered CSV with standard quoting, changed by ``options``."""
@@ -38,22 +28,21 @@ class CsvSource:
     """A CSV file, or a folder of them.
 
     ``columns`` defaults to the header of one of the files. With ``multiline``, quoted values may
-    hold line breaks. Spark reads each such file in a single task, so those larger than
-    ``task_bytes`` are put together from their lines in parallel instead.
-
-    ``options`` go to Spark's reader, for other dialects such as ``{"sep": ";"}``. A multi-line
-    file of another dialect is always read by a single task.
+    hold line breaks; Spark then reads each file in a single task, however large it is.
+    ``options`` go to Spark's reader, for other dialects such as ``{"sep": ";"}``.
     """
 
     path: str
     columns: Sequence[str] | None = None
     multiline: bool = False
-    task_bytes: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records, every column as text."""
-        return self._located(spark).drop(*file_order.LOCATION)
+        reader = spark.read.options(**dialect(self.options), multiLine=self.multiline)
+        if self.columns is not None:
+            reader.schema(StructType([StructField(name, StringType()) for name in self.columns]))
+        return reader.csv(self.path)
 
     def read_in_order(self, spark: SparkSession) -> tuple[DataFrame, int]:
         """The records with ``row_pos``, from 0 by path and then in the file; and their count."""
@@ -64,53 +53,8 @@ class CsvSource:
         located = file_order.repeatable(spark, self._located)
         return file_order.number_within_files(located, "record_no")
 
-    def whole_file_limit(self, spark: SparkSession) -> int:
-        """The size up to which a whole file is best left to one task."""
-        if self.task_bytes is not None:
-            return self.task_bytes
-        share = files.total_bytes(spark, self.path) // core_count(spark)
-        return min(MAX_TASK_BYTES, max(MIN_TASK_BYTES, ASSEMBLY_COST * share))
-
-    def records_of_large_files(self, spark: SparkSession, limit: int) -> DataFrame | None:
-        """The located records of the files above ``limit`` bytes, if there are such files."""
-        is_large = f"_metadata.file_size > {limit}"
-        large = spark.read.text(self.path).where(is_large)
-        if large.isEmpty():
-            return None
-        scan = self._scan(spark)
-        if self.options or not self.multiline:
-            return file_order.locate(scan.where(is_large))
-
-        def lines(session: SparkSession) -> DataFrame:
-            return file_order.locate(session.read.text(self.path, lineSep="\n").where(is_large))
-
-        names = [name for name in scan.columns if name not in large.drop("value").columns]
-        return large_csv.assemble_records(file_order.repeatable(spark, lines), names)
-
-    def _scan(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.options(**dialect(self.options), multiLine=self.multiline)
-        if self.columns is not None:
-            reader.schema(StructType([StructField(name, StringType()) for name in self.columns]))
-        return reader.csv(self.path)
-
     def _located(self, spark: SparkSession) -> DataFrame:
-        scan = self._scan(spark)
-        if self.multiline:
-            limit = self.whole_file_limit(spark)
-            large = self.records_of_large_files(spark, limit)
-            if large is not None:
-                small = file_order.locate(scan.where(f"_metadata.file_size <= {limit}"))
-                return _as_originals(small.unionByName(large))
-        return _as_originals(file_order.locate(scan))
-
-
-def _as_originals(located: DataFrame) -> DataFrame:
-    """Make the files of a copy sort as their originals do, which escaped folder names would not."""
-    if COPY_OF not in located.columns:
-        return located
-    above = F.substring_index(file_order.FILE, f"/{COPY_OF}=", 1)
-    path = F.concat_ws("/", above, COPY_OF, F.substring_index(file_order.FILE, "/", -1))
-    return located.withColumn(file_order.FILE, path).drop(COPY_OF)
+        return file_order.locate(self.read(spark))
 
 
 def write_csv(

@@ -6,10 +6,11 @@ that counts up within the block. Rows are neither shuffled nor copied, however l
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkyard.functions.rows import require_unused
+from chunkyard.operators.joins import broadcast_limit
 from chunkyard.operators.ordering import with_running_total
 from chunkyard.scratch import checkpointed
 from chunkyard.session import core_count, sibling_session
@@ -17,29 +18,20 @@ from chunkyard.session import core_count, sibling_session
 FILE, BLOCK, SERIAL = LOCATION = ("_file", "_block", "_serial")
 INDEX = "_index"
 
-# A few numbers per block, so about 200 MB. With Spark's default block size that covers 400 TB.
-MAX_BROADCAST_BLOCKS = 3_000_000
-
+_BLOCK_BYTES = 48
 _MIN_TASKS = "spark.sql.files.minPartitionNum"
 
 
 def locate(scan: DataFrame) -> DataFrame:
     """Tag a file scan's rows with their file, their block and a serial that counts up in it."""
-    return with_serial(with_block(scan))
-
-
-def with_block(scan: DataFrame) -> DataFrame:
-    """The first half of :func:`locate`, which also works on a stream."""
     return scan.selectExpr(
-        "*", f"_metadata.file_path AS {FILE}", f"_metadata.file_block_start AS {BLOCK}"
+        "*",
+        f"_metadata.file_path AS {FILE}",
+        f"_metadata.file_block_start AS {BLOCK}",
+        f"monotonically_increasing_id() AS {SERIAL}",
     )
 
 
-def with_serial(rows: DataFrame) -> DataFrame:
-    """The second half of :func:`locate`, for rows that have not been shuffled since their scan."""
-    return rows.withColumn(SERIAL, F.monotonically_increasing_id())
-
-
 def repeatable(spark: SparkSession, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:
     """A located ``scan`` that tags its rows alike every time it is run.
 
@@ -66,12 +58,7 @@ def number_within_files(located: DataFrame, name: str) -> DataFrame:
     return numbered.drop("_place", *LOCATION)
 
 
-def block_extent() -> list[Column]:
-    """The aggregates ``_first`` and ``_size``, by which :func:`join_blocks` knows a block again."""
-    return [F.min(SERIAL).alias("_first"), F.count("*").alias("_size")]
-
-
-def join_blocks(located: DataFrame, blocks: DataFrame, block_count: int) -> DataFrame:
+def _join_blocks(located: DataFrame, blocks: DataFrame, block_count: int) -> DataFrame:
     """Give repeatable rows their ``INDEX`` in their block, and what a first scan found out on it.
 
     The rows of a block stay in one task and in order.
@@ -80,7 +67,7 @@ def join_blocks(located: DataFrame, blocks: DataFrame, block_count: int) -> Data
     rows, facts = located.withColumn("_key", key), blocks.withColumn("_of", key).drop(FILE, BLOCK)
     index = F.col(SERIAL) - F.col("_first")
     in_block = (F.col("_key") == F.col("_of")) & index.between(0, F.col("_size") - 1)
-    if block_count <= MAX_BROADCAST_BLOCKS:
+    if block_count * _BLOCK_BYTES <= broadcast_limit(located.sparkSession):
         joined = rows.join(F.broadcast(facts), in_block, "left")
     else:
         joined = rows.repartition("_key").join(checkpointed(facts), in_block, "left")
@@ -94,11 +81,12 @@ def join_blocks(located: DataFrame, blocks: DataFrame, block_count: int) -> Data
 def _with_place(
     located: DataFrame, group_by: Sequence[str], order_by: Sequence[str]
 ) -> tuple[DataFrame, int]:
-    blocks = checkpointed(located.groupBy(FILE, BLOCK).agg(*block_extent()))
+    extent = F.min(SERIAL).alias("_first"), F.count("*").alias("_size")
+    blocks = checkpointed(located.groupBy(FILE, BLOCK).agg(*extent))
     block_count, total = blocks.selectExpr("count(*)", "zeroifnull(sum(_size))").first()
     starts = with_running_total(
         blocks, order_by, F.col("_size"), group_by, before="_place", row_count=block_count
     )
-    placed = join_blocks(located, starts.drop("total"), block_count)
+    placed = _join_blocks(located, starts.drop("total"), block_count)
     # The index comes first: after a null, Spark would not evaluate it and so skip its check.
     return placed.withColumn("_place", F.col(INDEX) + F.col("_place")).drop(INDEX), total

@@ -2,10 +2,13 @@
 
 import json
 import uuid
+from collections.abc import Iterable
 from itertools import combinations
 
 from pyspark.sql import SparkSession
 
+RETIRED = "_retired"
+
 
 def join(folder: str, *names: str) -> str:
     """Append names to a folder's path or URI."""
@@ -45,6 +48,25 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def visible_names(spark: SparkSession, folder: str) -> set[str]:
+    """The names directly inside ``folder`` that Spark's readers do not pass over."""
+    names = child_names(spark, folder)
+    return {name for name in names if name[0] != "." and (name[0] != "_" or "=" in name)}
+
+
+def retire(spark: SparkSession, dataset: str, parts: Iterable[str]) -> None:
+    """Take stale parts out of a dataset by moving them below its hidden folder ``_retired``.
+
+    Nothing is deleted, so a mistake can be undone by moving them back.
+    """
+    shelf = join(dataset, RETIRED, uuid.uuid4().hex)
+    for part in parts:
+        file_system, place = resolve(spark, join(shelf, part))
+        file_system.mkdirs(place.getParent())
+        if not file_system.rename(resolve(spark, join(dataset, part))[1], place):
+            raise OSError(f"{join(dataset, part)} could not be retired")
+
+
 def total_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files at or below ``folder``, which may be a pattern."""
     file_system, location = resolve(spark, folder)

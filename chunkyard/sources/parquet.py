@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chunkyard.functions.rows import quoted
+from chunkyard.functions.rows import column, quoted
 from chunkyard.session import byte_setting, core_count, preferring
 from chunkyard.sources import files
 
@@ -82,22 +82,29 @@ def folders_per_task(rows: DataFrame, by: str) -> int:
     return pairs.groupBy("_task").count().agg(F.ceil(F.avg("count"))).first()[0] or 0
 
 
-def partition_name(column: str, value: object) -> str:
+def partition_name(name: str, value: object) -> str:
     """The folder name under which Spark stores an integer, date or null partition value."""
-    return f"{column}={NULL_PARTITION if value is None else value}"
+    return f"{name}={NULL_PARTITION if value is None else value}"
+
+
+def partition_path(names: Sequence[str]) -> Column:
+    """The relative folder of a row, for partition columns that :func:`partition_name` can name."""
+    values = [F.coalesce(column(name).cast("string"), F.lit(NULL_PARTITION)) for name in names]
+    return F.concat_ws("/", *[F.concat(F.lit(f"{n}="), value) for n, value in zip(names, values)])
 
 
 def file_metrics(stored: DataFrame, group_by: Sequence[str] = (), **sums) -> DataFrame:
-    """``row_count``, ``file_count`` and ``stored_bytes`` of a file scan, for each group.
+    """``row_count``, ``file_count`` and ``stored_bytes`` of a Parquet scan, for each group.
 
-    Every keyword argument names a further per-row amount to add up in the same pass.
+    A file counts for the group of its first row. Every keyword argument names a further per-row
+    amount to add up in the same pass.
     """
-    amounts = {"row_count": F.lit(1), **sums}
-    per_file = stored.groupBy(*group_by, "_metadata.file_path").agg(
-        F.max("_metadata.file_size").alias("stored_bytes"),
-        *[F.sum(amount).alias(name) for name, amount in amounts.items()],
-    )
-    return per_file.groupBy(*group_by).agg(
-        F.count("*").alias("file_count"),
-        *[F.zeroifnull(F.sum(name)).alias(name) for name in ["stored_bytes", *amounts]],
-    )
+    opens_file = F.col("_metadata.row_index") == 0
+    amounts = {
+        "row_count": F.lit(1),
+        "file_count": opens_file.cast("int"),
+        "stored_bytes": F.when(opens_file, F.col("_metadata.file_size")),
+        **sums,
+    }
+    totals = [F.zeroifnull(F.sum(amount)).alias(name) for name, amount in amounts.items()]
+    return stored.groupBy(*group_by).agg(*totals)

@@ -1,14 +1,18 @@
 """A Parquet table that can be changed in one step and keeps its earlier versions.
 
 Every write goes to a fresh folder below ``data``. Only when it is complete does a small record in
-``versions`` list the folders and files that now make up the table, and the highest record is the
-current version. A job that stops half way therefore changes nothing that readers see. One job at a
-time may write to a table.
+``versions`` list the folders that now make up the table, and the highest record is the current
+version. A job that stops half way therefore changes nothing that readers see. One job at a time
+may write to a table.
+
+Records name folders and never files, so they do not grow with the data. A change rewrites the
+partition folders that hold its keys; partition a table by what changes together, such as days.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +29,7 @@ _WRITE = "write_id"
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its schema, its folder columns and the paths that hold its rows."""
+    """One state of a table: its schema, its folder columns and the folders that hold its rows."""
 
     number: int
     schema: dict
@@ -108,8 +112,8 @@ class VersionedTable:
     def delete(self, keys: DataFrame, on: str, label: str = "") -> int:
         """Remove the rows whose column ``on`` is among the distinct ``keys``."""
         keys = keys.select(column(on))
-        if touched := self.files_holding(keys, on):
-            return self.rewrite(touched, lambda held: lookup(held, keys, on, "left_anti"), label)
+        if touched := self._folders_holding(keys, on):
+            return self._rewrite(touched, lambda held: lookup(held, keys, on, "left_anti"), label)
         return self.version().number
 
     def upsert(self, rows: DataFrame, on: str, label: str = "") -> int:
@@ -119,38 +123,53 @@ class VersionedTable:
         def merged(held: DataFrame) -> DataFrame:
             return rows.unionByName(lookup(held, keys, on, "left_anti", skewed=False))
 
-        return self.rewrite(self.files_holding(keys, on, skewed=False), merged, label)
+        return self._rewrite(self._folders_holding(keys, on, skewed=False), merged, label)
 
-    def files_holding(self, keys: DataFrame, on: str, skewed: bool = True) -> list[str]:
-        """The current data files with one of the distinct ``keys``; only that column is read."""
-        located = self.read().select(column(on), F.col("_metadata.file_path").alias("_path"))
-        holders = lookup(located, keys.select(column(on)), on, "left_semi", skewed=skewed)
-        return [self._relative(path) for (path,) in holders.select("_path").distinct().collect()]
+    def retired_folders(self, keep: int = 1) -> list[str]:
+        """The folders of data files that none of the latest ``keep`` versions needs.
 
-    def rewrite(
-        self, touched: Sequence[str], change: Callable[[DataFrame], DataFrame], label: str = ""
+        Nothing here deletes them; that is left to whoever owns the retention policy. Ask while no
+        job is writing, because the folders of an unfinished write are listed too.
+        """
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        needed = {path for n in self.version_numbers()[-keep:] for path in self._record(n).paths}
+        above = {str(parent) for path in needed for parent in PurePosixPath(path).parents}
+        unused, waiting = [], sorted(files.visible_names(self.spark, self._data))
+        while waiting:
+            if (folder := waiting.pop()) not in needed:
+                if folder in above:
+                    waiting += self._children([folder])
+                else:
+                    unused.append(files.join(self._data, folder))
+        return sorted(unused)
+
+    def _folders_holding(self, keys: DataFrame, on: str, skewed: bool = True) -> list[str]:
+        """The current partition folders with one of the distinct ``keys``; only those are read."""
+        folder = F.regexp_extract("_metadata.file_path", f".*/({_WRITE}=.*)/", 1)
+        located = self.read().select(column(on), folder.alias("_folder"))
+        holders = lookup(located, keys, on, "left_semi", skewed=skewed)
+        return [unquote(name) for (name,) in holders.select("_folder").distinct().collect()]
+
+    def _rewrite(
+        self, touched: Sequence[str], change: Callable[[DataFrame], DataFrame], label: str
     ) -> int:
-        """Put ``change`` of their rows in place of the ``touched`` files, as one new version."""
+        """Put ``change`` of their rows in place of the ``touched`` folders, as one new version."""
         current = self.version()
         written = self._write(change(self._scan(current, touched)), current.partition_by)
 
-        opened = {path.partition("/")[0] for path in touched} & set(current.paths)
-        siblings = self._data_files([files.join(self._data, folder) for folder in opened])
-        kept = set(current.paths).union(siblings).difference(opened, touched)
+        opened = siblings = {path.partition("/")[0] for path in touched} & set(current.paths)
+        for _ in current.partition_by:
+            siblings = self._children(siblings)
+        kept = set(current.paths).difference(opened).union(siblings).difference(touched)
         return self._commit(current.followed_by([*sorted(kept), written], label))
 
-    def retired_files(self, keep: int = 1) -> list[str]:
-        """The data files that none of the latest ``keep`` versions needs.
-
-        Nothing here deletes them; that is left to whoever owns the retention policy. Ask while no
-        job is writing, because the files of an unfinished write are listed too.
-        """
-        if keep < 1:
-            raise ValueError("the current version must be kept")
-        needed = {path for n in self.version_numbers()[-keep:] for path in self._record(n).paths}
-        stored = self._data_files([self._data])
-        unused = [path for path in stored if not needed & {path, path.partition("/")[0]}]
-        return [files.join(self._data, path) for path in unused]
+    def _children(self, folders: Iterable[str]) -> list[str]:
+        return [
+            files.join(folder, name)
+            for folder in folders
+            for name in files.visible_names(self.spark, files.join(self._data, folder))
+        ]
 
     def _record(self, number: int) -> Version:
         return Version(**files.read_record(self.spark, files.join(self._records, f"{number}.json")))
@@ -161,14 +180,6 @@ class VersionedTable:
         scan = reader.parquet(*[files.join(self._data, path) for path in paths])
         return scan.select(*columns(schema.names))
 
-    def _data_files(self, folders: Sequence[str]) -> list[str]:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return sorted(map(self._relative, reader.load(list(folders)).inputFiles()))
-
-    @staticmethod
-    def _relative(uri: str) -> str:
-        return unquote(uri[uri.rindex(f"/{_WRITE}=") + 1 :])
-
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
         require_unused(rows.columns, _WRITE)
         folder = f"{_WRITE}={uuid.uuid4()}"

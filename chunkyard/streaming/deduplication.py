@@ -1,10 +1,11 @@
 """Dropping repeats from a stream, however long after the original they come."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chunkyard.functions.rows import columns, row_digest
 from chunkyard.session import preferring
@@ -19,18 +20,27 @@ _DISK_STATE = {
 }
 
 
-def store_distinct_rows(
-    stream: DataFrame, compared: Sequence[str], target: str, progress: str
-) -> None:
-    """Append each row of the ``compared`` columns to ``target`` the first time it is seen.
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once. Start the query within :func:`state_on_disk`.
 
     The state holds a 32-byte digest per distinct row, so a batch costs in proportion to its own
-    size and the stored table is never read.
+    size and nothing that was stored earlier is read.
     """
-    digested = stream.select(*columns(compared), row_digest(stream, compared).alias("_digest"))
-    unseen = _without_nearby_copies(digested).dropDuplicates(["_digest"]).drop("_digest")
-    with preferring(stream.sparkSession, _DISK_STATE):
-        drain_to_parquet(unseen, target, progress)
+    digested = stream.withColumn("_digest", row_digest(stream, stream.columns))
+    return _without_nearby_copies(digested).dropDuplicates(["_digest"]).drop("_digest")
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, streams that start keep their state in RocksDB."""
+    return preferring(spark, _DISK_STATE)
+
+
+def store_distinct_rows(
+    stream: DataFrame, compared: Sequence[str], target: str, progress: str
+) -> None:
+    """Append each row of the ``compared`` columns to ``target`` the first time it is seen."""
+    with state_on_disk(stream.sparkSession):
+        drain_to_parquet(first_sightings(stream.select(*columns(compared))), target, progress)
 
 
 def _without_nearby_copies(digested: DataFrame) -> DataFrame:

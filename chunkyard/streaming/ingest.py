@@ -6,23 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chunkyard.functions.rows import cast_to
 from chunkyard.operators.joins import lookup
 from chunkyard.operators.ordering import Order
 from chunkyard.operators.splitting import CHUNK, split_each_group
-from chunkyard.sources import file_order, files, large_csv, parquet
+from chunkyard.scratch import materialized, scratch_folder
+from chunkyard.sources import files
 from chunkyard.sources.csv import dialect
-from chunkyard.streaming.runner import (
-    BATCH,
-    append_batch,
-    drain_batches,
-    drain_to_parquet,
-    first_value,
-)
+from chunkyard.streaming.deduplication import first_sightings, state_on_disk
+from chunkyard.streaming.runner import append_batch, drain_batches, drain_to_parquet
 
-# By default Spark passes over a new file whose modification time is a week behind the newest.
-_EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
-_LEDGER_SCHEMA = f"file_id bigint, {BATCH} string"
+# Up to so many announced uploads are also named to the scan, which can then skip all others.
+MAX_NAMED_FILES = 1_000
 
 
 def ingest_new_files(
@@ -31,33 +25,24 @@ def ingest_new_files(
     target: str,
     schema: StructType | str,
     progress: str,
-    task_bytes: int = 1 << 30,
     batch_bytes: int = 1 << 40,
+    remembered_days: int = 36_500,
 ) -> None:
     """Append the CSV files below ``source`` that no earlier run has seen to a Parquet table.
 
     Progress is saved after every ``batch_bytes`` of input. Values may hold line breaks, so Spark
-    gives each file to one task. Files above ``task_bytes`` are parsed in parallel beforehand and
-    join the stream from a folder beside the progress; the first run fixes that limit for good.
+    gives each file to one task. Spark keeps in memory the names of the files that were modified
+    within ``remembered_days`` of the newest, and passes over older ones even if they are new.
     """
     files.require_apart(spark, source, target, progress)
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    is_large = F.col("_metadata.file_size") > first_value(spark, progress, "task_bytes", task_bytes)
-    arrivals = {**_EVERY_FILE, "maxBytesPerTrigger": batch_bytes}
-    parsed = files.make_folder(spark, files.join(progress, "large_files"))
-
-    def parse(lines: DataFrame, label: str) -> None:
-        records = large_csv.assemble_records(file_order.with_serial(lines), schema.names)
-        parquet.overwrite(records.select(*cast_to(schema)), files.join(parsed, label))
-
-    if not spark.read.options(**arrivals).text(source).where(is_large).isEmpty():
-        lines = spark.readStream.options(**arrivals).text(source, lineSep="\n").where(is_large)
-        drain_batches(file_order.with_block(lines), files.join(progress, "parsing"), parse)
-
-    reader = spark.readStream.schema(schema).options(**arrivals)
-    large = reader.parquet(parsed)
-    small = reader.options(**dialect(), multiLine=True).csv(source).where(~is_large)
-    drain_to_parquet(small.unionByName(large), target, progress)
+    reader = spark.readStream.schema(schema).options(
+        **dialect(),
+        multiLine=True,
+        recursiveFileLookup=True,
+        maxBytesPerTrigger=batch_bytes,
+        maxFileAge=f"{remembered_days}d",
+    )
+    drain_to_parquet(reader.csv(source), target, progress)
 
 
 def creations(events: DataFrame) -> DataFrame:
@@ -68,19 +53,21 @@ def creations(events: DataFrame) -> DataFrame:
 def load_announced_files(events: DataFrame, content: DataFrame, target: str, progress: str) -> None:
     """Append an upload's rows in ``content`` to ``target`` when it is first announced.
 
-    A ledger beside the progress lists the files that each batch has loaded. A replayed batch
-    ignores its own entries, so it picks the same files again and replaces its own output.
+    The stream's state knows the uploads that were loaded. A replayed batch is given the same ones
+    again and replaces its own output. Partition or sort ``content`` by ``file_id``, so that a batch
+    reads only the uploads that it announces.
     """
-    ledger = files.join(progress, "loaded_files")
 
     def load(batch: DataFrame, label: str) -> None:
-        entries = parquet.read_if_present(batch.sparkSession, ledger, _LEDGER_SCHEMA)
-        unseen = batch.distinct().join(entries.where(F.col(BATCH) != label), "file_id", "left_anti")
-        new_files = parquet.overwrite(unseen, files.join(ledger, f"{BATCH}={label}"))
-        rows = lookup(content, new_files, "file_id", "left_semi").to(content.schema)
-        append_batch(rows, target, label)
-
-    drain_batches(creations(events).select("file_id"), progress, load)
+        with scratch_folder(content.sparkSession) as scratch:
+            new_files = materialized(batch, scratch)
+            ids = [file_id for (file_id,) in new_files.take(MAX_NAMED_FILES + 1)]
+            nearby = content if len(ids) > MAX_NAMED_FILES else content[F.col("file_id").isin(ids)]
+            rows = lookup(nearby, new_files, "file_id", "left_semi")
+            append_batch(rows.to(content.schema), target, label)
+
+    with state_on_disk(events.sparkSession):
+        drain_batches(first_sightings(creations(events).select("file_id")), progress, load)
 
 
 def split_each_upload(

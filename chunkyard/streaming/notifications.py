@@ -1,8 +1,8 @@
 """Finding uploads whose notification did not come in time.
 
-A join of the two streams would need a watermark, and so would drop late rows. Instead each batch is
-matched against a table of what is still open: uploads without a timely notification, and
-notifications whose upload is not waiting for one. Settled uploads leave that table.
+A join of the two streams would need a watermark, and so would drop late rows. Instead each batch
+adds the uploads and notifications that were never seen before to a table of open items. Now and
+then, settled uploads leave that table together with their notifications.
 """
 
 from datetime import datetime, timedelta
@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chunkyard.operators.joins import lookup
+from chunkyard.scratch import materialized, scratch_folder
 from chunkyard.sources import files, parquet
 from chunkyard.sources.versioned import VersionedTable
+from chunkyard.streaming.deduplication import first_sightings, state_on_disk
 from chunkyard.streaming.ingest import creations
-from chunkyard.streaming.tables import maintain
+from chunkyard.streaming.tables import add_delta, maintain
 
 ALERT_SCHEMA = "file_id bigint, file_path string, arrived_at timestamp_ntz"
 
@@ -38,15 +40,18 @@ def watch_notifications(
         creations(events).select("file_id", "event_time"), allowMissingColumns=True
     )
 
-    def settle(batch: DataFrame, stored: DataFrame | None, label: str) -> None:
-        items = batch if stored is None else batch.unionByName(stored)
-        open_items.overwrite(_still_open(items, grace), label=label)
+    def add(batch: DataFrame, label: str) -> None:
+        # A batch is evaluated only once, since that updates the stream's state.
+        with scratch_folder(spark) as scratch:
+            new_items = materialized(batch, scratch)
+            add_delta(open_items, new_items, label, lambda items: _still_open(items, grace))
 
-    maintain(both, open_items, progress, settle)
+    with state_on_disk(spark):
+        maintain(first_sightings(both), open_items, progress, add)
     if not open_items.version_numbers():
         return parquet.read_if_present(spark, alerts, ALERT_SCHEMA)
 
-    missed = _uploads_among(open_items.read())
+    missed = _uploads_among(_still_open(open_items.read(), grace))
     if as_of is not None:
         moment = F.lit(as_of.isoformat()).cast("timestamp_ntz")
         missed = missed.where(F.col("arrived_at") + grace < moment)

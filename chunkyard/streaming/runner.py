@@ -40,7 +40,7 @@ def drain_batches(
 
     Batch numbers alone would not do: they start again from 0 in a new progress folder.
     """
-    stream_id = first_value(stream.sparkSession, progress, "stream_id", uuid.uuid4().hex)
+    stream_id = _stream_id(stream.sparkSession, progress)
     labelled = stream.writeStream.foreachBatch(
         lambda batch, number: handle(batch, f"{stream_id}-{number}")
     )
@@ -61,9 +61,9 @@ def read_batches(spark: SparkSession, target: str, schema: StructType | str) ->
     return parquet.read_if_present(spark, target, schema).drop(BATCH)
 
 
-def first_value(spark: SparkSession, progress: str, name: str, value: str | int) -> str | int:
-    """The ``value`` that the first run with this progress folder gave to a lasting setting."""
-    record = files.join(progress, f"{name}.json")
+def _stream_id(spark: SparkSession, progress: str) -> str:
+    """The id that the first run with this progress folder drew."""
+    record = files.join(progress, "stream_id.json")
     if not files.exists(spark, record):
-        files.write_record(spark, progress, f"{name}.json", {name: value})
-    return files.read_record(spark, record)[name]
+        files.write_record(spark, progress, "stream_id.json", {"stream_id": uuid.uuid4().hex})
+    return files.read_record(spark, record)["stream_id"]

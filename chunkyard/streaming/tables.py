@@ -9,31 +9,53 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkyard.functions.rows import column
 from chunkyard.operators.monitoring import faults_per_file, faults_per_hour
 from chunkyard.operators.revisions import Revisions
-from chunkyard.scratch import materialized, scratch_folder
 from chunkyard.sources.versioned import VersionedTable
 from chunkyard.streaming.runner import append_batch, drain_batches
 
+MAX_DELTAS = 32
+
 
 def maintain(
     stream: DataFrame,
     table: VersionedTable,
     progress: str,
-    apply: Callable[[DataFrame, DataFrame | None, str], None],
+    apply: Callable[[DataFrame, str], None],
 ) -> None:
-    """Call ``apply`` once per batch with the stored rows, if any, and the label to commit under."""
+    """Call ``apply`` once per batch, with the label to commit under."""
 
     def apply_once(batch: DataFrame, label: str) -> None:
-        if not table.version_numbers():
-            apply(batch, None, label)
-        elif table.version().label != label:
-            apply(batch, table.read(), label)
+        if not table.version_numbers() or table.version().label != label:
+            apply(batch, label)
+        else:
+            # A stream with state saves it only when the batch is read to its end.
+            batch.write.format("noop").mode("append").save()
 
     drain_batches(stream, progress, apply_once)
 
 
+def add_delta(
+    table: VersionedTable, delta: DataFrame, label: str, resolve: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Append a batch's changes, which readers ``resolve`` together with all earlier ones.
+
+    So a batch writes only what it brings. After ``MAX_DELTAS`` batches the resolved rows are
+    stored in place of them all, which keeps reading cheap.
+    """
+    if not table.version_numbers():
+        table.overwrite(delta, label=label)
+    elif len(table.version().paths) < MAX_DELTAS:
+        table.append(delta, label)
+    else:
+        table.overwrite(resolve(table.read().unionByName(delta)), label=label)
+
+
+def resolve_latest(deltas: DataFrame, revisions: Revisions, row_id: str) -> DataFrame:
+    """One row per key from the rows of a table that :func:`upsert_latest` keeps."""
+    return revisions.latest(deltas, row_id, F.sum("delivery_count").alias("delivery_count"))
+
+
 def upsert_latest(
     stream: DataFrame,
     table: VersionedTable,
@@ -44,26 +66,14 @@ def upsert_latest(
 ) -> None:
     """Keep each key's latest revision and its ``delivery_count``, in whatever order rows come.
 
-    Only the files that hold one of the batch's keys are rewritten. Each file gets a narrow range
-    of keys, so updates to recent keys leave the older part of the table alone. Rows without a key
-    are appended to ``quarantine``.
+    Each batch appends its own latest revisions; read the table through :func:`resolve_latest`.
+    Rows without a key are appended to ``quarantine``.
     """
-    key, deliveries = revisions.key, F.sum("delivery_count").alias("delivery_count")
-
-    def winners(candidates: DataFrame) -> DataFrame:
-        # A key has at most two candidates, and the aggregate needs no further shuffle.
-        return revisions.latest(candidates.repartitionByRange(column(key)), row_id, deliveries)
 
-    def merge(batch: DataFrame, stored: DataFrame | None, label: str) -> None:
+    def merge(batch: DataFrame, label: str) -> None:
         append_batch(revisions.keyless(batch), quarantine, label)
         newest = revisions.latest(batch, row_id, F.count("*").alias("delivery_count"))
-        with scratch_folder(table.spark) as scratch:
-            arrived = materialized(newest, scratch)
-            if stored is None:
-                table.overwrite(winners(arrived), label=label)
-            else:
-                touched = table.files_holding(arrived, key, skewed=False)
-                table.rewrite(touched, lambda held: winners(held.unionByName(arrived)), label)
+        add_delta(table, newest, label, lambda rows: resolve_latest(rows, revisions, row_id))
 
     maintain(stream, table, progress, merge)
 
@@ -81,10 +91,10 @@ def count_faults(
     The table is the only state, and it has one row per hour, so no row is ever too late.
     """
 
-    def add(batch: DataFrame, stored: DataFrame | None, label: str) -> None:
+    def add(batch: DataFrame, label: str) -> None:
         counts = faults_per_file(batch, listing, key, event_time)
-        if stored is not None:
-            counts = counts.unionByName(stored.drop("alarm"))
+        if table.version_numbers():
+            counts = counts.unionByName(table.read().drop("alarm"))
         table.overwrite(faults_per_hour(counts), label=label)
 
     maintain(stream, table, progress, add)

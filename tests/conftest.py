@@ -2,12 +2,13 @@
 
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from chunkyard.operators import joins, ordering
+from chunkyard.plans import retries
 from chunkyard.session import build_session
-from chunkyard.sources import file_order
 from tests import lakes
 
 
@@ -80,4 +81,11 @@ def nothing_is_small(configure, monkeypatch, many_ranges):
     """Treat small tables as a real lake's: too large to broadcast, and with hot keys."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 2)
-    monkeypatch.setattr(file_order, "MAX_BROADCAST_BLOCKS", -1)
+
+
+@pytest.fixture
+def pauses(monkeypatch):
+    """The seconds that jobs would have waited before their retries."""
+    waited = []
+    monkeypatch.setattr(retries, "time", SimpleNamespace(sleep=waited.append))
+    return waited

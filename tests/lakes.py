@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from chunkyard.queries.lake import RATING_COLUMNS, REQUEST_COLUMNS
 
 ID, INT, TEXT, TIME = pa.int64(), pa.int32(), pa.string(), pa.timestamp("us")
+CHUNKED = {"run_date": pa.date32(), "chunk_id": INT, **dict.fromkeys(REQUEST_COLUMNS, TEXT)}
 SCHEMAS = {
     "service_requests": {"record_id": ID, "file_id": ID, **dict.fromkeys(REQUEST_COLUMNS, TEXT)},
     "film_ratings": {"record_id": ID, "file_id": ID, **dict.fromkeys(RATING_COLUMNS, TEXT)},
@@ -41,6 +42,15 @@ SCHEMAS = {
     },
     "split_weights": {"plan_name": TEXT, "chunk_no": INT, "weight": INT},
     "documents": {"doc_id": ID, "text": TEXT, "lang": TEXT, "source": TEXT, "n_chars": ID},
+    "working_chunks": {"work_id": ID, **CHUNKED},
+    "published_chunks": {"copy_id": ID, **CHUNKED},
+    "lineitem": {
+        **dict.fromkeys(["l_orderkey", "l_partkey", "l_suppkey"], ID),
+        "l_linenumber": INT,
+        **dict.fromkeys(["l_quantity", "l_extendedprice", "l_discount", "l_tax"], pa.float64()),
+        **dict.fromkeys(["l_returnflag", "l_linestatus"], TEXT),
+        "l_shipdate": TIME,
+    },
 }
 
 TEXTS = [None, "", " ", "a", "A", " a ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"']
@@ -81,6 +91,8 @@ def write_awkward_lake(folder: Path, seed: int = 0) -> str:
     ratings += [(i, file_ids[24], *row) for i, row in zip(_ids(rng, len(resent)), resent)]
     published = [rng.choice(requests)[2:] for _ in range(250)] + [_request(rng) for _ in range(50)]
     listing = [_listed(rng, file_id) for file_id in file_ids if file_id not in file_ids[3::10]]
+    chunks = [(date(2025, 3, 1 + n % 3), 1 + n % 4, *row[2:]) for n, row in enumerate(requests[::9])]
+    copies = [*chunks[2:], chunks[2], (date(2025, 3, 1), 9, *chunks[0][2:])]
     tables = {
         "service_requests": requests,
         "film_ratings": ratings,
@@ -110,6 +122,9 @@ def write_awkward_lake(folder: Path, seed: int = 0) -> str:
     }
     for rows in tables.values():
         rng.shuffle(rows)
+    tables["working_chunks"] = [(n, *row) for n, row in enumerate(chunks) if row[0].day != 2]
+    tables["published_chunks"] = [(-n, *row) for n, row in enumerate(reversed(copies))]
+    tables["lineitem"] = [_line_item(rng) for _ in range(600)]
     return write_lake(folder, tables)
 
 
@@ -132,6 +147,13 @@ def _rating(rng: random.Random) -> tuple:
     return tuple(rng.choice(values) for values in (NUMBERS, NUMBERS, TEXTS, NUMBERS, TIMES, TEXTS))
 
 
+def _line_item(rng: random.Random) -> tuple:
+    amount = rng.choice([None, 0.0, -0.0, 0.1 + 0.2, 1e300, math.nan, -math.inf])
+    shipped = rng.choice([None, datetime(2025, 3, 9, 2, 30, 0, 1)])
+    flag = _skewed(rng, ["R", *TEXTS[:14]])
+    return (rng.choice([-1, 2**62]), None, 1, 1, amount, 1.0, 1.0, 1.0, flag, "F", shipped)
+
+
 def _delivered(rng: random.Random, contents: list[tuple], file_ids: list[int]) -> list[tuple]:
     """Each content once, and many copies of a few, among them the row of only nulls."""
     repeated = [(None,) * len(contents[0]), *contents[:3]]

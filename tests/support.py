@@ -2,8 +2,10 @@
 
 import io
 import math
+import uuid
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -62,6 +64,18 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def counting_tasks(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that afterwards holds the number of tasks of each stage run within the block."""
+    context, group, tasks = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "counted")
+    yield tasks
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    for job in tracker.getJobIdsForGroup(group):
+        tasks += [tracker.getStageInfo(stage).numTasks for stage in tracker.getJobInfo(job).stageIds]
+
+
 def data_files(folder) -> dict[str, int]:
     """The modification time of every visible file below a folder, by relative path."""
     found = (path for path in Path(folder).rglob("[!._]*") if path.is_file())

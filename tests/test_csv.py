@@ -83,9 +83,7 @@ def test_written_values_come_back_exactly(spark, tmp_path, width):
     schema = ", ".join(f"c{index} string" for index in range(width))
     write_csv(frame(spark, rows, schema), str(tmp_path / "out"))
     expected = [tuple(value or None for value in row) for row in rows]
-    for task_bytes in (0, 1 << 30):
-        source = CsvSource(str(tmp_path / "out"), multiline=True, task_bytes=task_bytes)
-        assert_same_rows(source.read(spark), expected)
+    assert_same_rows(CsvSource(str(tmp_path / "out"), multiline=True).read(spark), expected)
 
 
 def random_file(rng: random.Random, records: int) -> str:
@@ -99,12 +97,8 @@ def random_file(rng: random.Random, records: int) -> str:
     return "\n".join(['\n"a\n",b,c', *body, rng.choice(["", 'x,"cut\n\noff'])])
 
 
-@pytest.mark.parametrize("task_bytes", [0, 3000, 1 << 30], ids=["all large", "mixed", "all small"])
-def test_multiline_files_are_read_like_the_standard_library_reads_them(
-    spark, tmp_path, configure, task_bytes
-):
+def test_multiline_files_are_read_like_the_standard_library_reads_them(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "400")
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     rng = random.Random(3)
     texts = {f"{size}.csv": random_file(rng, size) for size in (0, 5, 20, 150, 400)}
     expected = [
@@ -113,7 +107,7 @@ def test_multiline_files_are_read_like_the_standard_library_reads_them(
         for number, record in enumerate(filter(None, csv.reader(io.StringIO(text))))
         if number
     ]
-    source = CsvSource(write_files(tmp_path / "raw", texts), "abc", True, task_bytes)
+    source = CsvSource(write_files(tmp_path / "raw", texts), "abc", True)
     records = source.read_by_file(spark)
     named = records.withColumn("file_path", F.substring_index("file_path", "/", -1))
     assert_same_rows(named, expected)
@@ -131,16 +125,30 @@ def test_a_value_may_span_many_blocks_that_share_tasks(
     records = ["\n" * 50 + '"a header\nthat fills\nseveral blocks"']
     records += ['"' + value.replace('"', '""') + '"' for value in values]
     raw = write_files(tmp_path / "raw" / "day=3", {"a.csv": "\n".join(records)})
-    source = CsvSource(raw.removesuffix("day=3"), ["value"], multiline=True, task_bytes=0)
+    source = CsvSource(raw.removesuffix("day=3"), ["value"], multiline=True)
     rows, _ = source.read_in_order(spark)
     assert_same_rows(rows, [(value, 3, position) for position, value in enumerate(values)])
 
 
-def test_a_large_file_may_end_its_records_with_carriage_returns(spark, tmp_path):
-    raw = write_files(tmp_path / "raw", {"a.csv": 'a,b\r\n1,"x\ny"\r\n\r\n2,z\r\n3,\r\n'})
-    source = CsvSource(raw, multiline=True, task_bytes=0)
-    rows, _ = source.read_in_order(spark)
-    assert_same_rows(rows, [("1", "x\ny", 0), ("2", "z", 1), ("3", None, 2)])
+@pytest.mark.parametrize(
+    "text, records",
+    [
+        ('a,b\r\n1,"x\ny"\r\n\r\n2,z\r\n3,\r\n', [("1", "x\ny"), ("2", "z"), ("3", None)]),
+        ("a,b\r1,x\r2,y\r", [("1", "x"), ("2", "y")]),
+        ('a,b\r\n1,"x\r\ny"\r\n', [("1", "x\ny")]),
+        ('a,b\n1,"x"y\n', [("1", '"x"y')]),
+        ('a,b\n1,"', [("1", '"')]),
+    ],
+)
+def test_a_file_reads_alike_whether_it_is_small_or_many_blocks_long(
+    spark, tmp_path, configure, text, records
+):
+    source = CsvSource(write_files(tmp_path / "raw", {"a.csv": text}), multiline=True)
+    for block_bytes in ("128m", "1"):
+        configure("spark.sql.files.maxPartitionBytes", block_bytes)
+        rows, _ = source.read_in_order(spark)
+        assert_same_rows(rows, [(*record, position) for position, record in enumerate(records)])
+    assert plan_of(source.read(spark)).count("FileScan") == 1
 
 
 def test_a_very_long_line_is_parsed_whole(spark):
@@ -149,11 +157,10 @@ def test_a_very_long_line_is_parsed_whole(spark):
     text = F.col("text")
     parsed = frame(spark, [(line,)], "text string").select(
         csv_text.is_well_quoted(text),
-        csv_text.ends_inside_quotes(text),
         F.size(csv_text.line_values(text)),
         csv_text.line_values(text)[0],
     )
-    assert tuple(parsed.first()) == (True, False, 30_001, value)
+    assert tuple(parsed.first()) == (True, 30_001, value)
 
 
 def test_files_on_disk_can_be_combined_by_header(spark, tmp_path):
@@ -188,3 +195,11 @@ def test_each_layout_is_a_dataset_under_its_own_column_names(spark, tmp_path):
     assert shared.columns == ["Created At", "geo.lat", "_c2"]
     assert_same_rows(shared, [("1", "2", "3"), (None, None, "6")])
     assert clashing.columns == ["a0", "A1", "a0_"] and clashing.isEmpty()
+
+
+def test_a_second_conversion_leaves_one_dataset_per_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_repair, "PENDING_LAYOUTS", 1)
+    csv_repair.convert_by_layout(as_lines(spark, [], ["a,b", "1,2"], ["c"]), str(tmp_path))
+    csv_repair.convert_by_layout(as_lines(spark, ["a,b", "3,4"], ["a,b", "1,2"], ["c"]), str(tmp_path))
+    assert folders(tmp_path) == ["catalogue", "layout_1", "layout_3"]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "layout_1")), [("1", "2"), ("3", "4")])

@@ -2,25 +2,27 @@
 
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from chunkyard.plans import run_history, staging
+from chunkyard.plans import chunking, repair, retries, run_history, staging
 from chunkyard.plans.backfill import backfill
 from chunkyard.plans.daily import DailyRun
 from chunkyard.queries import storage
-from chunkyard.sources import parquet
+from chunkyard.sources import parquet, task_files
 from chunkyard.sources.csv import CsvSource, write_csv
 from tests.lakes import TEXTS
-from tests.support import assert_same_rows, data_files, folders, frame, write_files
+from tests.support import assert_same_rows, counting_tasks, data_files, folders, frame, write_files
 
 STEPS = ["stage", "cut", "publish"]
 PUBLISHED = [(number, f"line\n{number}", 1 if number < 10 else 2) for number in range(19)]
 
 
 @pytest.fixture
-def daily(spark, tmp_path):
+def daily(spark, tmp_path, pauses):
     records = [f'{number},"{text}"' for number, text, _ in reversed(PUBLISHED)]
     raw = write_files(tmp_path / "raw", {"a.csv": "\n".join(["id,text", *records])})
     zones = str(tmp_path / "working"), str(tmp_path / "published")
@@ -55,9 +57,10 @@ def test_a_second_run_replaces_the_publication_and_spares_the_raw_zone(daily):
 
 
 @pytest.mark.parametrize("step", STEPS)
-def test_a_retry_repeats_no_finished_step_and_publishes_no_leftovers(daily, step):
+def test_a_retry_repeats_no_finished_step_and_publishes_no_leftovers(daily, step, pauses):
     stop_once_in(daily, step)
     assert_same_rows(daily.run(), PUBLISHED)
+    assert pauses == [5]
     assert finished_steps(daily) == STEPS
 
 
@@ -120,19 +123,88 @@ def test_a_copy_keeps_the_order_of_small_and_large_files(
         for name, values in numbers.items()
     }
     options = {} if separator == "," else {"sep": separator}
-    source = CsvSource(write_files(tmp_path / "raw", texts), None, multiline, 200, options)
-    staging.copy_csv_files(spark, source, str(tmp_path / "copy"))
-    rows, _ = replace(source, path=str(tmp_path / "copy"), task_bytes=None).read_in_order(spark)
+    source = CsvSource(write_files(tmp_path / "raw", texts), None, multiline, options)
+    staging.copy_files(spark, source.path, str(tmp_path / "copy"))
+    rows, _ = replace(source, path=str(tmp_path / "copy")).read_in_order(spark)
     assert_same_rows(rows, [(str(position), "x,;", position) for position in range(710)])
 
 
-def test_a_small_file_is_copied_byte_for_byte(spark, tmp_path):
-    # A made-up file with a foreign encoding, mixed line ends and a stray quote.
-    content = b'id,note\r\n1,caf\xe9\n\n2,"open\r,x\n'
-    (tmp_path / "a.csv").write_bytes(content)
-    staging.copy_csv_files(spark, CsvSource(str(tmp_path / "a.csv")), str(tmp_path / "copy"))
-    (copy,) = data_files(tmp_path / "copy")
-    assert (tmp_path / "copy" / copy).read_bytes() == content
+@pytest.mark.parametrize("source", ["a 1%.csv", "*.csv", ""])
+def test_a_damaged_file_of_many_blocks_is_copied_byte_for_byte(
+    spark, tmp_path, configure, monkeypatch, source
+):
+    configure("spark.sql.files.maxPartitionBytes", "4")
+    monkeypatch.setattr(staging, "_BLOCK_BYTES", 7)
+    # A made-up file with a foreign encoding, mixed line ends, odd field counts and a stray quote.
+    content = b'id,note\r\n1,caf\xe9,EXTRA\n\n2\n3,"open\r,x'
+    raw = Path(write_files(tmp_path / "raw", {}))
+    (raw / "a 1%.csv").write_bytes(content)
+    assert staging.copy_files(spark, str(raw / source), str(tmp_path / "copy")) == (5, len(content))
+    assert (tmp_path / "copy" / "a 1%.csv").read_bytes() == content
+
+
+def test_many_small_files_share_tasks_and_keep_their_folders(spark, tmp_path):
+    write_files(tmp_path / "raw" / "day=1", {f"{n}.csv": f"n\n{n}\n" for n in range(5000)})
+    raw, copy = str(tmp_path / "raw"), str(tmp_path / "copy")
+    with counting_tasks(spark) as tasks:
+        assert staging.copy_files(spark, raw, copy).row_count == 10_000
+    assert sum(tasks) < 200 and folders(copy) == ["day=1"]
+    assert data_files(raw).keys() <= data_files(copy).keys()
+
+
+def test_paths_of_object_stores_are_translated_for_the_tasks():
+    assert task_files.arrow_uri("s3a://lake/raw/a b.csv") == "s3://lake/raw/a%20b.csv"
+    assert task_files.arrow_uri("file:/raw/1%.csv") == "file:///raw/1%25.csv"
+
+
+def test_a_publish_that_really_fails_leaves_the_earlier_chunks(spark, tmp_path):
+    def chunks(count: int) -> str:
+        rows = spark.range(count).selectExpr(f"id + {count}00 AS id", "int(id + 1) AS chunk_id")
+        parquet.overwrite(rows, str(tmp_path / str(count)), ["chunk_id"] if count else [])
+        return str(tmp_path / str(count))
+
+    target, fewer = str(tmp_path / "published"), chunks(3)
+    earlier = staging.publish_chunks(spark, chunks(5), target).collect()
+    write_files(tmp_path / "3" / "chunk_id=3", {"z.parquet": "made-up damage"})
+    with pytest.raises(Exception, match="z.parquet"):
+        staging.publish_chunks(spark, fewer, target)
+    assert_same_rows(spark.read.parquet(target), earlier)
+
+    assert_same_rows(staging.publish_chunks(spark, chunks(2), target), [(200, 1), (201, 2)])
+    assert staging.publish_chunks(spark, chunks(0), target).isEmpty() and not folders(target)
+    assert_same_rows(staging.publish_chunks(spark, chunks(1), target), [(100, 1)])
+
+
+def test_a_repair_copies_only_faulty_chunks_and_then_finds_nothing(spark, tmp_path):
+    old, new = date(2025, 3, 1), date(2025, 3, 2)
+    schema = "note string, row_id int, run_date date, chunk_id int"
+    sound, older = [("a", new, 1), (None, new, 1)], [("kept", old, 1)]
+    working = sound + [("b", new, 2), ("b", new, 2), ("c", new, 2), (None, new, 3), ("e", new, 4)]
+    faulty = [("b", new, 2), ("c", new, 2), ("c", new, 2), ("", new, 3), ("stale", new, 5)]
+    zones = str(tmp_path / "working"), str(tmp_path / "published")
+    for rows, zone in zip((working, faulty + older + sound[::-1]), zones):
+        numbered = [(row[0], number, *row[1:]) for number, row in enumerate(rows)]
+        parquet.overwrite(frame(spark, numbered, schema), zone, repair.FOLDERS)
+    untouched = {path: at for path, at in data_files(zones[1]).items() if "chunk_id=1" in path}
+
+    report = repair.repair_publication(spark, *zones, ignored=["row_id"])
+    assert_same_rows(report.drop("run_date"), enumerate(["copied"] * 3 + ["deleted"], 2))
+    assert_same_rows(spark.read.parquet(zones[1]).drop("row_id"), working + older)
+    repaired = data_files(zones[1])
+    assert repair.repair_publication(spark, *zones, ignored=["row_id"]).isEmpty()
+    assert untouched.items() < repaired.items() == data_files(zones[1]).items()
+
+
+def test_unknown_csv_is_converted_once_its_source_is_back(spark, tmp_path, monkeypatch):
+    texts = {"b.csv": "geo.lat,note\n3,c\n1,\n", "a.csv": 'geo.lat,note\n1,\n2,"b\nb"\n'}
+    raw, target = str(tmp_path / "raw"), str(tmp_path / "out")
+    with pytest.raises(AnalysisException):
+        chunking.convert_unknown_csv(spark, raw, target, pause=0)
+    comes_back = SimpleNamespace(sleep=lambda _: write_files(tmp_path / "raw", texts))
+    monkeypatch.setattr(retries, "time", comes_back)
+    stored = chunking.convert_unknown_csv(spark, raw, target, [2, 1, 1])
+    assert stored.rows.columns == ["geo.lat", "note", "chunk_id"] and stored.row_counts == [2, 1, 0]
+    assert_same_rows(stored.rows, [("1", None, 1), ("2", "b\nb", 1), ("3", "c", 2)])
 
 
 def test_only_a_step_that_lost_both_time_and_pace_is_flagged(spark):
@@ -179,5 +251,14 @@ def test_a_day_that_shrank_keeps_no_stale_chunk(spark, listing, tmp_path):
     target = str(tmp_path / "out")
     backfill(deliveries(spark, {1: 20, 2: 20, 3: 20, 9: 20}), listing, target, ["record_id"])
     published = backfill(deliveries(spark, {1: 1, 3: 20, 9: 1}), listing, target, ["record_id"])
-    assert_same_rows(published.groupBy("file_id").count(), [(1, 1), (3, 20), (9, 1)])
+    assert_same_rows(published.groupBy("file_id").count(), [(1, 1), (2, 20), (3, 20), (9, 1)])
     assert folders(f"{target}/run_date=2025-03-01") == ["chunk_id=5"]
+
+
+def test_a_day_without_raw_rows_is_emptied_only_if_it_is_named(spark, listing, tmp_path):
+    target, day = str(tmp_path / "out"), date(2025, 3, 2)
+    backfill(deliveries(spark, {1: 20, 2: 20, 3: 20}), listing, target, ["record_id"])
+    archived = deliveries(spark, {3: 20})
+    assert backfill(archived, listing, target, ["record_id"]).count() == 60
+    published = backfill(archived, listing, target, ["record_id"], (day, day))
+    assert_same_rows(published.groupBy("file_id").count(), [(1, 20), (3, 20)])

@@ -55,7 +55,7 @@ def test_a_version_that_another_writer_took_is_not_replaced(spark, table):
     assert_same_rows(table.read(), [(0,)])
 
 
-def test_a_change_rewrites_only_the_files_that_hold_its_keys(spark, table):
+def test_a_change_rewrites_only_the_folders_that_hold_its_keys(spark, table):
     rows = [(number, f"part {number // 2}/%") for number in range(6)]
     table.overwrite(frame(spark, rows, "id int, part string").coalesce(1), ["part"])
     before = set(table.read().inputFiles())
@@ -64,11 +64,18 @@ def test_a_change_rewrites_only_the_files_that_hold_its_keys(spark, table):
 
     assert_same_rows(table.read(), [(0, "new"), rows[1], *rows[3:], (9, "new")])
     assert len(before & set(table.read().inputFiles())) == 1
-    assert [len(table.retired_files(keep)) for keep in (1, 2, 3)] == [2, 1, 0]
-    assert all(Path(path).is_file() for path in table.retired_files())
+    assert [len(table.retired_folders(keep)) for keep in (1, 2, 3)] == [2, 1, 0]
+    assert all(Path(path).is_dir() for path in table.retired_folders())
     assert table.delete(frame(spark, [(77,)], "id int"), "id") == 3
 
 
+def test_a_version_record_does_not_grow_with_the_number_of_files(spark, table):
+    table.overwrite(spark.range(0, 60, 1, 20).selectExpr("id", "id % 3 AS day"), ["day"])
+    table.delete(spark.range(1), "id")
+    assert len(table.version().paths) == 3 and len(table.read().inputFiles()) > 40
+    assert_same_rows(table.read().select("id"), spark.range(1, 60))
+
+
 def test_a_merge_never_lets_an_older_revision_win(spark, table, tmp_path):
     def merge(*rows):
         numbered = [(*row, number) for number, row in enumerate(rows)]
@@ -88,7 +95,7 @@ def test_a_merge_never_lets_an_older_revision_win(spark, table, tmp_path):
         ("d", EARLY, None, "kept"),
         ("e", LATE, "second", "inserted"),
     ]
-    assert_same_rows(table.read(), expected)
+    assert_same_rows(table.read().drop(publishing.KEY_BUCKET), expected)
     assert table.version_numbers() == [1, 2]
     assert_same_rows(spark.read.parquet(str(tmp_path / "keyless")), [(None, LATE, "?", 7)])
 
@@ -106,8 +113,11 @@ def test_mended_rows_are_readmitted_once(spark, table, tmp_path):
     delivered = {
         ("7", "2.5", EARLY): (7, 2.5, datetime(2025, 1, 1)),
         (" 7 ", "2,5", "03/07/2025 04:24"): (7, 2.5, datetime(2025, 3, 7, 4, 24)),
-        ("70.00", "NaN", "2025-03-24"): (70, None, datetime(2025, 3, 24)),
-        ("7", "", "2025-03-24T01:02:03"): (7, None, datetime(2025, 3, 24, 1, 2, 3)),
+        ("70.00", None, EARLY): (70, None, datetime(2025, 1, 1)),
+        ("7", None, "2025-03-24T01:02:03"): (7, None, datetime(2025, 3, 24, 1, 2, 3)),
+        ("7", "NaN", EARLY): None,
+        ("7", "", "N/A"): None,
+        ("7", "1", "2025-03-24"): None,
         ("7", "1,234", EARLY): None,
         ("7.5", "1", EARLY): None,
         ("TBD", "1", EARLY): None,

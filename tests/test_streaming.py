@@ -78,23 +78,24 @@ def test_a_file_that_arrives_with_an_old_modification_time_is_converted(spark, t
     assert_same_rows(spark.read.parquet(places[0]), [(1,), (2,)])
 
 
-def test_a_large_csv_file_is_parsed_in_many_tasks_and_converted_once(
-    spark, tmp_path, places, configure, run_with_replay
+def test_values_are_typed_alike_in_small_files_and_in_those_of_many_blocks(
+    spark, tmp_path, places, configure
 ):
-    configure("spark.sql.files.maxPartitionBytes", "2000")
-    target, progress = places
+    configure("spark.sql.files.maxPartitionBytes", "100")
+    texts = {f"{copies}.csv": "n,flag\n" + " 7,yes\n7,true\n" * copies for copies in (1, 500)}
+    raw = write_files(tmp_path / "raw", texts)
+    ingest.ingest_new_files(spark, raw, places[0], "n bigint, flag boolean", places[1])
+    assert_same_rows(spark.read.parquet(places[0]), [(None, None), (7, True)] * 501)
 
-    def deliver(name, ids):
-        text = "".join(["id,note\n", *(f'{number},"two\n""lines"""\n' for number in ids)])
-        raw = write_files(tmp_path / "raw", {name: text})
-        return spark, raw, target, "id bigint, note string", progress
 
-    ingest.ingest_new_files(*deliver("small.csv", range(5)), task_bytes=1000)
-    run_with_replay(ingest.ingest_new_files, *deliver("large.csv", range(5, 900)))
-    ingest.ingest_new_files(*deliver("later.csv", range(900, 1200)), task_bytes=0)
-    expected = [(number, 'two\n"lines"') for number in range(1200)]
-    assert_same_rows(spark.read.parquet(target), expected)
-    assert spark.read.parquet(f"{progress}/large_files/*").count() == 1195
+def test_announcing_two_far_apart_uploads_reads_none_between_them(spark, tmp_path, places):
+    rows = frame(spark, [(10, 1), (90, 9)], "record_id bigint, file_id bigint")
+    rows.write.partitionBy("file_id").parquet(str(tmp_path / "content"))
+    write_files(tmp_path / "content" / "file_id=5", {"a.parquet": "made-up damage"})
+    content = spark.read.schema(rows.schema).parquet(str(tmp_path / "content"))
+    events = Inbox(spark, tmp_path / "in", EVENTS).drop((1, "created", NOON), (9, "created", NOON))
+    ingest.load_announced_files(events, content, *places)
+    assert_same_rows(runner.read_batches(spark, places[0], content.schema), rows)
 
 
 def test_an_upload_is_loaded_once_however_often_it_is_announced(
@@ -159,10 +160,27 @@ def test_a_replayed_batch_of_revisions_is_not_counted_twice(
         stream = inbox.drop(*drop)
         run_with_replay(tables.upsert_latest, stream, table, revisions, "id", keyless, places[1])
     expected = [("a", LATE, 1, 2), ("b", EARLY, 4, 2), ("c", EARLY, 8, 2), ("d", None, 6, 1)]
-    assert_same_rows(table.read(), expected)
+    assert_same_rows(tables.resolve_latest(table.read(), revisions, "id"), expected)
     assert_same_rows(runner.read_batches(spark, keyless, schema), [drop[-1] for drop in drops])
 
 
+def test_a_small_batch_writes_only_its_own_keys_until_it_is_time_to_compact(
+    spark, tmp_path, places, monkeypatch
+):
+    monkeypatch.setattr(tables, "MAX_DELTAS", 2)
+    inbox = Inbox(spark, tmp_path / "in", "key string, at string, id int")
+    table, revisions = VersionedTable(spark, places[0]), Revisions("key", "at", ["key", "at"])
+
+    def rows_written(keys, at):
+        stream = inbox.drop(*[(str(key), at, key) for key in keys])
+        tables.upsert_latest(stream, table, revisions, "id", str(tmp_path / "keyless"), places[1])
+        return spark.read.parquet(f"{table.path}/data/{table.version().paths[-1]}").count()
+
+    drops = (range(5000), EARLY), (range(0, 5000, 500), LATE), ([0], EARLY)
+    assert [rows_written(*drop) for drop in drops] == [5000, 10, 5000]
+    assert_same_rows(table.read().where("id < 2"), [("0", LATE, 0, 3), ("1", EARLY, 1, 1)])
+
+
 def test_fault_counts_are_current_after_each_batch(spark, tmp_path, places, run_with_replay):
     inbox = Inbox(spark, tmp_path / "in", "file_id bigint, key string, at string")
     listing = frame(spark, [(1, "", NOON + timedelta(minutes=59))], UPLOADS)
@@ -192,3 +210,15 @@ def test_alerts_wait_for_the_grace_and_yield_to_late_notifications(
     assert alerts(first_uploads, first_events, as_of=deadline + instant) == [1, 2]
     late_events = [(1, "created", deadline), (2, "created", deadline + instant)]
     assert alerts([(4, "d", NOON)], late_events, as_of=None) == [2, 3]
+
+
+def test_repeated_notifications_of_a_settled_upload_are_not_kept(
+    spark, tmp_path, places, monkeypatch
+):
+    monkeypatch.setattr(tables, "MAX_DELTAS", 1)
+    uploads = Inbox(spark, tmp_path / "u", UPLOADS).drop((1, "a", NOON))
+    events = Inbox(spark, tmp_path / "e", EVENTS)
+    for _ in range(3):
+        notices = events.drop((1, "created", NOON), (1, "created", NOON))
+        assert notifications.watch_notifications(uploads, notices, *places).isEmpty()
+    assert VersionedTable(spark, f"{places[1]}/open_items").read().isEmpty()
