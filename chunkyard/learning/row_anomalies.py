@@ -3,13 +3,13 @@
 A row is described by named signals, such as the shape of a value or a pair of labels. The model
 knows for each reading of a signal what share of all rows has one about as rare or rarer. That share
 is 1 where all readings are equally rare, so keys and free text raise no alarm by being unique.
-Readings are hashed into a fixed number of slots, which bounds both the shuffle and the model.
+Readings are counted under a 64-bit hash, so a rare one stays rare however many others there are.
 """
 
 import math
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chunkyard.functions.constants import constant_array
@@ -17,10 +17,10 @@ from chunkyard.functions.rows import column, evaluated_once
 from chunkyard.functions.shapes import masked, outline, size_class
 from chunkyard.functions.text_types import parse_as, parse_time
 from chunkyard.functions.times import whole_seconds
-from chunkyard.scratch import materialized, new_folder
+from chunkyard.operators.joins import lookup
+from chunkyard.scratch import checkpointed, materialized, new_folder
 from chunkyard.sources import files, parquet
 
-SLOTS = 1 << 13
 ORDINARY_SHARE = 0.05
 FLAG_SHARE = 0.001
 
@@ -58,77 +58,68 @@ def text_signal(name: str) -> Signals:
 
 def fit_anomaly_model(rows: DataFrame, signals: Signals, model: str) -> None:
     """Store the ``rarity`` of every reading seen in ``rows``; it is 0 for ordinary ones."""
-    _fit(rows.select(_slots(signals)), list(signals), model)
+    _fit(rows.select(_readings(signals)), list(signals), model)
 
 
 def score_rows(rows: DataFrame, row_id: str, signals: Signals, model: str) -> DataFrame:
     """Each row's ``anomaly_score``, the sum of its rarities, and its ``rarest_signal``.
 
     A row is ``flagged`` if it scores as high as a single reading seen in ``FLAG_SHARE`` of rows.
-    The model travels in the plan, so scoring is one pass without a join or a shuffle.
+    ``row_id`` must be unique.
     """
-    return _score(rows.select(column(row_id), _slots(signals)), row_id, list(signals), model)
+    return _score(_stored_readings(rows, row_id, signals), row_id, list(signals), model)
 
 
 def fit_and_score(rows: DataFrame, row_id: str, signals: Signals, model: str) -> DataFrame:
     """Fit on ``rows`` and score the same rows, reading them and their signals only once."""
-    slotted = rows.select(column(row_id), _slots(signals))
-    slotted = materialized(slotted, new_folder(rows.sparkSession, "readings"))
-    _fit(slotted, list(signals), model)
-    return _score(slotted, row_id, list(signals), model)
+    hashed = _stored_readings(rows, row_id, signals)
+    _fit(hashed, list(signals), model)
+    return _score(hashed, row_id, list(signals), model)
 
 
-def _slots(signals: Signals) -> Column:
-    slots = [F.pmod(F.hash(signal), F.lit(SLOTS)) for signal in signals.values()]
-    return evaluated_once(F.array(*slots)).alias("slots")
+def _readings(signals: Signals) -> Column:
+    return evaluated_once(F.array(*map(F.xxhash64, signals.values()))).alias("readings")
 
 
-def _fit(slotted: DataFrame, names: list[str], model: str) -> None:
-    row_count = slotted.count()
-    readings = slotted.select(F.posexplode("slots").alias("signal", "slot"))
-    counts = readings.groupBy("signal", "slot").count()
+def _stored_readings(rows: DataFrame, row_id: str, signals: Signals) -> DataFrame:
+    hashed = rows.select(column(row_id).alias("row_id"), _readings(signals))
+    return materialized(hashed, new_folder(rows.sparkSession, "readings"))
+
+
+def _fit(hashed: DataFrame, names: list[str], model: str) -> None:
+    row_count = hashed.count()
+    readings = hashed.select(F.posexplode("readings").alias("signal", "reading"))
+    counts = checkpointed(readings.groupBy("signal", "reading").count())
+    # N rows allow fewer than sqrt(2 N) different counts, so the window is small.
+    levels = counts.groupBy("signal", "count").agg(F.sum("count").alias("rows"))
     about_as_rare = (
         Window.partitionBy("signal")
         .orderBy(F.log2("count"))
         .rangeBetween(Window.unboundedPreceding, 1)
     )
-    share = F.sum("count").over(about_as_rare) / max(row_count, 1)
+    share = F.sum("rows").over(about_as_rare) / max(row_count, 1)
     rarity = F.greatest(F.log(ORDINARY_SHARE / share), F.lit(0.0))
-    parquet.overwrite(counts.withColumn("rarity", rarity), model)
+    rarities = checkpointed(levels.select("signal", "count", rarity.alias("rarity")))
+    parquet.overwrite(lookup(counts, rarities, ["signal", "count"]), model)
     summary = {"signals": names, "row_count": row_count}
-    files.write_record(slotted.sparkSession, model, _SUMMARY, summary)
+    files.write_record(hashed.sparkSession, model, _SUMMARY, summary)
 
 
-def _score(slotted: DataFrame, row_id: str, names: list[str], model: str) -> DataFrame:
-    summary = files.read_record(slotted.sparkSession, files.join(model, _SUMMARY))
+def _score(hashed: DataFrame, row_id: str, names: list[str], model: str) -> DataFrame:
+    summary = files.read_record(hashed.sparkSession, files.join(model, _SUMMARY))
     if summary["signals"] != names:
         raise ValueError(f"{model} was fitted with other signals: {summary['signals']}")
     never_seen = max(0.0, math.log(ORDINARY_SHARE * (summary["row_count"] + 1)))
-    known = _rarities(slotted.sparkSession, model, len(names))
-
-    def rarity(slot: Column, signal: Column) -> Column:
-        rarities = F.get(known, signal)
-        place = F.array_position(rarities["slots"], slot) - 1
-        return F.coalesce(F.get(rarities["values"], place.cast("int")), F.lit(never_seen))
-
-    scored = slotted.withColumn("rarities", F.transform("slots", rarity))
-    score = F.expr(" + ".join(f"rarities[{index}]" for index in range(len(names))))
-    rarest = F.expr("int(array_position(rarities, array_max(rarities)) - 1)")
-    return scored.select(
-        column(row_id),
+    known = hashed.sparkSession.read.parquet(model).drop("count")
+
+    readings = hashed.select("row_id", F.posexplode("readings").alias("signal", "reading"))
+    rated = lookup(readings, known, ["signal", "reading"]).fillna({"rarity": never_seen})
+    # Ordinary readings add nothing, but one of them keeps a row without others in the result.
+    rated, score = rated.where("rarity > 0 OR signal = 0"), F.sum("rarity")
+    rarest = F.expr("int(-max(named_struct('rarity', rarity, 'place', -signal)).place)")
+    scored = rated.groupBy(F.col("row_id").alias(row_id)).agg(
         score.alias("anomaly_score"),
         F.when(score > 0, constant_array(names, "string")[rarest]).alias("rarest_signal"),
-        (score >= math.log(ORDINARY_SHARE / FLAG_SHARE)).alias("flagged"),
     )
-
-
-def _rarities(spark: SparkSession, model: str, signal_count: int) -> Column:
-    """Each signal's ``slots``, at most ``SLOTS``, with their rarities as ``values``.
-
-    The commonest come first, so a search from the front ends at once for most rows.
-    """
-    signals = [{"slots": [], "values": []} for _ in range(signal_count)]
-    for reading in sorted(spark.read.parquet(model).collect(), key=lambda row: -row["count"]):
-        signals[reading.signal]["slots"].append(reading.slot)
-        signals[reading.signal]["values"].append(reading.rarity)
-    return constant_array(signals, "struct<slots: array<int>, values: array<double>>")
+    limit = math.log(ORDINARY_SHARE / FLAG_SHARE)
+    return scored.withColumn("flagged", F.col("anomaly_score") >= limit)
