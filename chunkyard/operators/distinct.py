@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chunkyard.functions.rows import column, columns, row_digest
+from chunkyard.operators.joins import lookup
 from chunkyard.operators.ordering import Order, RowOrder, sort_key
+from chunkyard.scratch import checkpointed
 
 
 def first_copies(rows: DataFrame, compared: Sequence[str], order_by: Order) -> DataFrame:
@@ -24,13 +26,19 @@ def first_copies(rows: DataFrame, compared: Sequence[str], order_by: Order) -> D
 
 
 def count_copies(rows: DataFrame, compared: Sequence[str]) -> DataFrame:
-    """Each distinct row with its ``first_record_id``, its ``copies`` and their ``file_count``."""
-    counted = rows.groupBy(*columns(compared)).agg(
+    """Each distinct row with its ``first_record_id``, its ``copies`` and their ``file_count``.
+
+    Copies are counted by their digests, and the unique ``record_id`` then fetches the first one's
+    values. So the text is shuffled once at most.
+    """
+    counted = rows.groupBy(row_digest(rows, compared).alias("_digest")).agg(
         F.min("record_id").alias("first_record_id"),
         F.count("*").alias("copies"),
         F.count_distinct("file_id").alias("file_count"),
     )
-    return counted.select("first_record_id", "copies", "file_count", *columns(compared))
+    values = rows.select(F.col("record_id").alias("first_record_id"), *columns(compared))
+    firsts = lookup(values, checkpointed(counted.drop("_digest")), "first_record_id", "inner", skewed=False)
+    return firsts.select("first_record_id", "copies", "file_count", *columns(compared))
 
 
 def difference(

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chunkyard.operators.uploads import arrival_dates, file_versions
+from chunkyard.scratch import checkpointed
 
 
 @dataclass(frozen=True)
 class LifecyclePolicy:
     """After how many days in the raw zone an upload changes its storage class.
 
-    Only an upload that was replaced or removed ever expires.
+    Only an upload that was replaced or removed ever expires. Those days count from when that
+    happened, so there is always time to go back to it.
     """
 
     infrequent_after: int = 30
@@ -33,20 +35,28 @@ def storage_classes(
     according to the ``events``. Ages are counted up to ``today``, by default the latest arrival.
     """
     today = today or listing.agg(F.max("arrived_at").cast("date")).first()[0]
-    removals = events.where(F.col("event_type") == "removed").select("file_id", "event_type")
-    state = F.coalesce("event_type", F.when(F.col("is_current"), "current").otherwise("replaced"))
-    age = F.col("age_days")
+    removals = events.where(F.col("event_type") == "removed").groupBy("file_id")
+    removals = removals.agg(F.max("event_time").cast("date").alias("removed_on"))
+    uploads = checkpointed(file_versions(listing).join(arrival_dates(listing), "file_id"))
+    successors = uploads.selectExpr(
+        "file_path", "version_no - 1 AS version_no", "arrival_date AS replaced_on"
+    )
+    state = (
+        F.when(F.col("removed_on").isNotNull(), "removed")
+        .when(F.col("is_current"), "current")
+        .otherwise("replaced")
+    )
+    age = F.date_diff(F.lit(today), "arrival_date")
+    out_of_use = F.date_diff(F.lit(today), F.least("removed_on", "replaced_on"))
     storage_class = (
-        F.when((F.col("state") != "current") & (age > policy.expire_after), "expired")
+        F.when(out_of_use > policy.expire_after, "expired")
         .when(age > policy.cold_after, "cold")
         .when(age > policy.infrequent_after, "infrequent")
         .otherwise("standard")
     )
     return (
-        file_versions(listing)
-        .join(arrival_dates(listing), "file_id")
-        .join(removals.distinct(), "file_id", "left")
-        .withColumns({"state": state, "age_days": F.date_diff(F.lit(today), "arrival_date")})
-        .withColumn("storage_class", storage_class)
+        uploads.join(successors, ["file_path", "version_no"], "left")
+        .join(removals, "file_id", "left")
+        .withColumns({"state": state, "age_days": age, "storage_class": storage_class})
         .select("file_id", "file_path", "version_no", "state", "age_days", "storage_class")
     )

@@ -145,9 +145,12 @@ SELECT file_id, file_path, (pos + 1)::INT AS version_no,
        CASE WHEN removal.file_id IS NOT NULL THEN 'removed' WHEN pos = n - 1 THEN 'current'
             ELSE 'replaced' END AS state,
        (max(arrived_at::DATE) OVER () - arrived_at::DATE)::INT AS age_days,
-       CASE WHEN state != 'current' AND age_days > 14 THEN 'expired' WHEN age_days > 45 THEN 'cold'
-            WHEN age_days > 30 THEN 'infrequent' ELSE 'standard' END AS storage_class
+       CASE WHEN max(arrived_at::DATE) OVER () - least(removed_at, lead(arrived_at) OVER (
+                     PARTITION BY file_path ORDER BY pos))::DATE > 14 THEN 'expired'
+            WHEN age_days > 45 THEN 'cold' WHEN age_days > 30 THEN 'infrequent'
+            ELSE 'standard' END AS storage_class
 FROM {sql.numbered("landed_files", "arrived_at, file_id", "file_path")}
-LEFT JOIN (SELECT DISTINCT file_id FROM upload_events WHERE event_type = 'removed') removal
+LEFT JOIN (SELECT file_id, max(event_time) AS removed_at FROM upload_events
+           WHERE event_type = 'removed' GROUP BY file_id) removal
 USING (file_id)
 """

@@ -40,6 +40,7 @@ WITH_LOOKUPS = [
     "csv_union_by_header",
     "daily_backfill",
     "delivery_lateness",
+    "distinct_rows",
     "identical_files",
     "key_conflicts",
     "late_rows_refresh",
