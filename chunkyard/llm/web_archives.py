@@ -5,8 +5,7 @@ record's place in them. Reading takes three steps, each a DataFrame that can be
 next: :func:`list_members`, :func:`read_index` and :func:`read_records`. Nothing is extracted, and
 the records of one huge package are read by many tasks.
 
-Spark has no reader for byte ranges, so tasks open packages through Arrow's file systems. Paths may
-be shared local ones, or ``hdfs``, ``s3``, ``s3a``, ``gs`` or ``abfs`` URIs.
+Spark has no reader for byte ranges, so tasks use :mod:`chunkyard.sources.task_files`.
 
 Odd input: null html is an empty payload and a null url is ``about:blank``; white space in a url is
 percent-encoded. A null page id ranks lowest and reads back as null. Every row gets a record, and
@@ -22,21 +21,20 @@ import re
 import uuid
 import zipfile
 from collections.abc import Iterator
-from itertools import chain, groupby
-from urllib.parse import quote
+from itertools import chain
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from chunkyard.llm import zip_directory
-from chunkyard.llm.corpus import prefer_small_batches
+from chunkyard.llm.corpus import prefer_small_batches, shuffle_partitions
 from chunkyard.llm.warc_records import compose_records, describe_records, split_record
 from chunkyard.scratch import scratch_folder
 from chunkyard.sources import files
+from chunkyard.sources.task_files import locate, open_file
 
 # A package is closed once it has so many bytes or records; its index is sorted in memory.
 PACKAGE_BYTES = 1 << 30
@@ -93,7 +91,7 @@ def list_members(packages: DataFrame) -> DataFrame:
     """Per file in each ``package``: the fields of :class:`~.zip_directory.Member`."""
 
     def members(row: dict) -> Iterator[list]:
-        with _open(row["package"]) as archive:
+        with open_file(row["package"]) as archive:
             yield [(row["package"], *member) for member in zip_directory.read_members(archive)]
 
     return _expand(packages.select("package"), members, _MEMBER_FIELDS)
@@ -106,7 +104,7 @@ def read_index(packages: DataFrame) -> DataFrame:
     """
 
     def index_blocks(row: dict) -> Iterator[list]:
-        with _open(row["package"]) as archive:
+        with open_file(row["package"]) as archive:
             members = list(zip_directory.read_members(archive))
             origins = [
                 (member.name.removeprefix("archive/"), member.data_offset)
@@ -154,7 +152,7 @@ def read_records(index: DataFrame) -> DataFrame:
     def fetch(row: dict) -> Iterator[list]:
         places = [(place["offset"], place["offset"] + place["length"]) for place in row["places"]]
         first, last = min(places)[0], max(end for _, end in places)
-        with _open(row["package"]) as archive:
+        with open_file(row["package"]) as archive:
             data = archive.read_at(last - first, first)
         records = (data[start - first : end - first] for start, end in places)
         yield [split_record(gzip.decompress(one) if one[:2] == b"\x1f\x8b" else one) for one in records]
@@ -162,8 +160,7 @@ def read_records(index: DataFrame) -> DataFrame:
     ranges = index.groupBy("package", F.expr(f"offset DIV {RANGE_BYTES} AS range"))
     ranges = ranges.agg(F.collect_list(F.struct("offset", "length")).alias("places"))
     # The ranges weigh next to nothing, so left to itself Spark would give them all to one task.
-    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = ranges.repartition(tasks)
+    dealt = ranges.repartition(shuffle_partitions(index.sparkSession))
     return describe_records(_expand(dealt, fetch, "warc_head string, http_head string, payload binary"))
 
 
@@ -180,22 +177,11 @@ def _expand(rows: DataFrame, function, schema: str) -> DataFrame:
     return rows.mapInArrow(expand, schema)
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """The Arrow file system and path for a path as Hadoop writes it."""
-    uri = re.sub(r"^s3[an]:", "s3:", re.sub(r"^(file:)?/+", "file:///", path))
-    return FileSystem.from_uri(quote(uri, safe=":/@"))
-
-
-def _open(package: str) -> pa.NativeFile:
-    file_system, path = _locate(package)
-    return file_system.open_input_file(path)
-
-
 def _write_package(
     package: str, records: Iterator[dict], timestamp: str, max_bytes: int, max_records: int
 ) -> int:
     """Write records until a limit is reached, each a gzip member of its own; say how many."""
-    file_system, path = _locate(package)
+    file_system, path = locate(package)
     lines, offset, checksum = [], 0, hashlib.sha256()
     stream = io.BufferedWriter(file_system.open_output_stream(path), RANGE_BYTES)
     with stream, zipfile.ZipFile(stream, "w") as archive:
