@@ -31,13 +31,15 @@ EPOCHS = 8
 # were CLEAN_WEIGHT times as long in all, and against DOUBT further clean sightings.
 CLEAN_WEIGHT = 8
 DOUBT = 3
+MIN_STRENGTH = 0.5
 VOTES_PER_DOCUMENT = 2
 
 _TOKEN = r"[\p{L}\p{N}]+"
-_VERDICT = "struct<score: double, evidence: double, n_tokens: long, spans: array<struct<start: long, end: long>>>"
+_VERDICT = "struct<score: double, evidence: double, spans: array<struct<start: long, end: long>>>"
 
-# Without better knowledge, one sure token makes a document toxic by even odds, at any length.
-_PRIOR_CALIBRATION = (0.0, 3.0, 0.0)
+# Without better knowledge, one sure token leaves a document in doubt and two condemn it.
+_PRIOR_CALIBRATION = (-1.0, 3.0)
+_NEVER_TOXIC = (-1e3, 0.0)
 
 
 @dataclass(frozen=True)
@@ -45,11 +47,11 @@ class ToxicityModel:
     """A fitted field, and the logistic weights that turn its marginals into a document's score."""
 
     chain: crf.ChainModel
-    calibration: tuple[float, float, float] = _PRIOR_CALIBRATION
+    calibration: tuple[float, float] = _PRIOR_CALIBRATION
     tokenizer: crf.Tokenizer = field(default_factory=crf.Tokenizer)
 
     def verdict(self, text: Column | str = "text") -> Column:
-        """A text's ``score`` from 0 to 1, with ``evidence``, ``n_tokens`` and offending ``spans``.
+        """A text's ``score`` from 0 to 1, with its ``evidence`` and offending ``spans``.
 
         The evidence is the sum of the squared marginals: about the number of surely toxic tokens,
         to which the faint doubts about a long text add next to nothing. A span runs over tokens
@@ -59,9 +61,9 @@ class ToxicityModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a new Parquet dataset."""
-        parts = {"slots": self.chain.slots, "weights": self.chain.weights}
-        table = {name: [values] for name, values in parts.items()} | {"calibration": [self.calibration]}
-        spark.createDataFrame(pa.table(table)).write.parquet(path)
+        parts = [[self.chain.slots], [self.chain.weights], [self.calibration]]
+        table = pa.table(parts, ["slots", "weights", "calibration"])
+        spark.createDataFrame(table).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
@@ -75,14 +77,13 @@ class ToxicityModel:
         chances, counts = self.chain.marginals(tokens).tagged, np.diff(tokens.bounds)
         rows = np.repeat(np.arange(len(texts)), counts)
         evidence = np.bincount(rows, chances**2, len(texts)).astype(np.float64)
-        scores = _logistic(_calibration_inputs(evidence, counts) @ self.calibration) * (counts > 0)
+        scores = _logistic(_calibration_inputs(evidence) @ self.calibration) * (counts > 0)
 
         runs = split_words(chances, tokens.bounds, chances >= 0.5)
         origins = offsets_of(pc.utf8_length(texts).to_numpy())[rows[runs.starts]]
         ends = [tokens.starts[runs.starts] - origins, tokens.ends[runs.ends - 1] - origins]
         spans = list_array(pa.StructArray.from_arrays(ends, ["start", "end"]), runs.bounds)
-        names = ["score", "evidence", "n_tokens", "spans"]
-        return pa.StructArray.from_arrays([scores, evidence, counts, spans], names)
+        return pa.StructArray.from_arrays([scores, evidence, spans], ["score", "evidence", "spans"])
 
 
 def fit_from_documents(
@@ -119,7 +120,8 @@ def label_tokens(examples: DataFrame, scratch: str) -> DataFrame:
     stems = [F.concat(F.left("token", F.lit(length)), F.lit("-")) for length in crf.STEM_LENGTHS]
     cued = counts.withColumn("cue", F.explode(F.array_distinct(F.array("token", *stems))))
     strength = F.sum("toxic") / (F.sum("toxic") + clean_weight * F.sum("clean") + DOUBT)
-    strong = cued.groupBy("cue").agg(strength.alias("strength")).where("strength >= 0.5")
+    strong = cued.groupBy("cue").agg(strength.alias("strength"))
+    strong = strong.where(F.col("strength") >= MIN_STRENGTH)
     suspects = stored(cued.join(strong, "cue").select("token", "cue", "strength"), scratch)
 
     found = stored(sightings.where("label").join(suspects, "token"), scratch)
@@ -148,19 +150,20 @@ def fit(examples: DataFrame, epochs: int = EPOCHS) -> ToxicityModel:
         return pa.table({"slot": used.astype(np.int32), "weight": weights[used]})
 
     toxic = text_of(F.array_join("toxic_tokens", " ")).alias("toxic")
+    is_toxic = F.col("toxic") != ""
     with scratch_folder(examples.sparkSession) as scratch:
         examples = stored(examples.select(text_of().alias("text"), toxic), scratch)
-        if examples.where("toxic != ''").isEmpty():
-            return ToxicityModel(crf.ChainModel(np.array([crf.BIAS]), np.array([-60.0])), (-1e3, 0.0, 0.0))
+        if examples.where(is_toxic).isEmpty():
+            untagged = crf.ChainModel(np.array([crf.BIAS]), np.array([-60.0]))
+            return ToxicityModel(untagged, _NEVER_TOXIC)
         shards = max(1, math.ceil(text_bytes(examples) / SHARD_BYTES))
         dealt = examples.withColumn("order", F.xxhash64("text"))
         dealt = dealt.withColumn("shard", F.pmod("order", F.lit(shards))).groupBy("shard")
         fitted = dealt.applyInArrow(fit_shard, "slot int, weight float").groupBy("slot")
         mean = fitted.agg((F.sum("weight") / shards).cast("float")).toArrow()
         model = ToxicityModel(crf.ChainModel(*(column.to_numpy() for column in mean.columns)))
-        scored = examples.select(model.verdict().alias("verdict"), F.expr("toxic != '' AS label"))
-        scored = scored.select("verdict.evidence", "verdict.n_tokens", "label").toArrow()
-    return replace(model, calibration=_calibrate(*(column.to_numpy() for column in scored.columns)))
+        scored = sorted(examples.select(model.verdict()["evidence"], is_toxic).collect())
+    return replace(model, calibration=_calibrate(*np.array(scored).T))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -183,20 +186,17 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _calibration_inputs(evidence: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
-    return np.stack([np.ones(len(evidence)), np.log(evidence + 1e-9), np.log1p(n_tokens)], axis=1)
+def _calibration_inputs(evidence: np.ndarray) -> np.ndarray:
+    """A text's length is none of them, so clean text around a toxic passage cannot dilute it."""
+    return np.stack([np.ones(len(evidence)), np.log(evidence + 1e-9)], axis=1)
 
 
-def _calibrate(evidence: np.ndarray, n_tokens: np.ndarray, labels: np.ndarray) -> tuple:
+def _calibrate(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Logistic regression by damped Newton steps, drawn towards the prior calibration."""
-    inputs, weights = _calibration_inputs(evidence, n_tokens), np.array(_PRIOR_CALIBRATION)
-    # Centred, the length gets a weight only if the examples' lengths tell something.
-    typical = inputs[:, 2].mean()
-    inputs[:, 2] -= typical
+    inputs, weights = _calibration_inputs(evidence), np.array(_PRIOR_CALIBRATION)
     for _ in range(60):
         chances = _logistic(inputs @ weights)
         gradient = inputs.T @ (labels - chances) - (weights - _PRIOR_CALIBRATION)
-        step = np.linalg.solve(inputs.T * (chances * (1 - chances)) @ inputs + np.eye(3), gradient)
+        step = np.linalg.solve(inputs.T * (chances * (1 - chances)) @ inputs + np.eye(2), gradient)
         weights += step / max(1.0, 4 * np.abs(step).max())
-    weights[0] -= weights[2] * typical
     return tuple(weights.tolist())
