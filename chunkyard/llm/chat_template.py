@@ -46,17 +46,16 @@ class ChatTemplate:
         """The ``role`` and ``text`` of each turn of a formatted conversation."""
 
         def turn(halves: Column) -> Column:
-            role = F.substr(halves[0], F.lit(len(self.turn_start) + 1))
-            return F.struct(self.unescaped(role).alias("role"), self.unescaped(halves[1]).alias("text"))
+            role = self.unescaped(F.substr(halves[0], F.lit(len(self.turn_start) + 1)))
+            return F.struct(role.alias("role"), self.unescaped(halves[1]).alias("text"))
 
         marked = F.array_remove(F.split(formatted, re.escape(self.turn_end)), "")
         return F.transform(marked, lambda one: let(F.split(one, re.escape(self.role_end), 2), turn))
 
     def masked_texts(self, formatted: Column, spans: Column) -> Column:
         """The unescaped texts under a loss mask."""
-        return F.transform(
-            spans, lambda span: self.unescaped(F.substr(formatted, span["start"] + 1, span["length"]))
-        )
+        masked = F.transform(spans, lambda at: F.substr(formatted, at["start"] + 1, at["length"]))
+        return F.transform(masked, self.unescaped)
 
     @property
     def _controls(self) -> tuple[str, ...]:

@@ -52,9 +52,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     known = labels.where(F.col("label").isNotNull()).groupBy("doc_id")
     known = known.agg(F.max("label").alias("label")).join(documents(docs), "doc_id", "left_semi")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        text_of().alias("text"), "label"
-    )
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return sample.select(text_of().alias("text"), "label")
 
 
 def text_bytes(docs: DataFrame, per_row: int = 0) -> int:

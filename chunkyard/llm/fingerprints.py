@@ -67,13 +67,14 @@ class Chunker:
         rows = np.searchsorted(offsets, borders[:-1], "right") - 1
         chunks = chunks[np.lexsort((chunks, rows))]
         distinct = run_starts(rows, chunks)
-        return list_array(chunks[distinct], np.searchsorted(rows[distinct], np.arange(len(offsets))))
+        bounds = np.searchsorted(rows[distinct], np.arange(len(offsets)))
+        return list_array(chunks[distinct], bounds)
 
 
 def weight(fingerprint: Column) -> Column:
     """The bytes in a fingerprint's distinct chunks."""
     zero = F.lit(0).cast("long")
-    return F.aggregate(fingerprint, zero, lambda total, chunk: total + chunk.bitwiseAND(_LENGTH_MASK))
+    return F.aggregate(fingerprint, zero, lambda total, chunk: total + _length(chunk))
 
 
 def containment(part: Column, whole: Column) -> Column:
@@ -99,11 +100,11 @@ def earlier_sources(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
     document, and so are all rows without an id, which come last.
     """
     folder = new_folder(docs.sparkSession, "chunks")
-    prints = stored(documents(docs).select("doc_id", chunker.fingerprint("text").alias("all")), folder)
-    chunks = prints.select("doc_id", F.explode_outer("all").alias("chunk"))
+    prints = documents(docs).select("doc_id", chunker.fingerprint("text").alias("all"))
+    chunks = stored(prints, folder).select("doc_id", F.explode_outer("all").alias("chunk"))
     owners = stored(chunks.groupBy("chunk").agg(F.min("doc_id").alias("owner")), folder)
     credits = lookup(chunks, owners, "chunk").groupBy("doc_id", "owner")
-    credits = credits.agg(F.sum(F.col("chunk").bitwiseAND(_LENGTH_MASK)).alias("bytes"))
+    credits = credits.agg(F.sum(_length(F.col("chunk"))).alias("bytes"))
     foreign = F.when(~F.col("owner").eqNullSafe(F.col("doc_id")), F.col("bytes"))
     merit = F.when(foreign.isNotNull(), F.struct(-foreign, "owner"))
     return credits.groupBy("doc_id").agg(
@@ -113,6 +114,10 @@ def earlier_sources(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
     )
 
 
+def _length(chunk: Column) -> Column:
+    return chunk.bitwiseAND(_LENGTH_MASK)
+
+
 def _gear_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """``hash = (hash << 1) + gear[byte]`` after every byte, begun anew in each text."""
     hashes = GEAR[data]

@@ -62,12 +62,13 @@ class LicenseIndex:
             rest = entry["total"]
             for posting in sorted(entry["postings"], key=lambda posting: -posting["weight"]):
                 if rest >= entry["needed"]:
-                    rare[posting["word"]].append({"template": number, "position": posting["position"]})
+                    place = {"template": number, "position": posting["position"]}
+                    rare[posting["word"]].append(place)
                     rest -= posting["weight"]
         return rare
 
     def matches(self, words: Column) -> Column:
-        """``start``, ``template``, ``label`` and ``coverage`` of each match in a column of words."""
+        """``start``, ``template``, ``label`` and ``coverage`` of each match in the words."""
         rare = self.rare_postings()
         postings = F.from_json(
             F.lit(json.dumps(rare)), "map<string, array<struct<template: int, position: int>>>"
@@ -82,10 +83,10 @@ class LicenseIndex:
                 ),
             )
 
-        hits = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(list(rare)), at)))
-        places = F.sort_array(F.flatten(F.transform(hits, proposals)))
-        places = let(places, lambda all_: F.filter(all_, lambda one, i: ~one.eqNullSafe(F.get(all_, i - 1))))
-        checked = F.transform(places, lambda place: _verified(words, place, entries[place["template"]]))
+        hits = F.transform(words, lambda word, at: F.when(word.isin(list(rare)), at))
+        proposed = F.flatten(F.transform(F.array_compact(hits), proposals))
+        places = let(F.sort_array(proposed), _distinct)
+        checked = F.transform(places, lambda at: _verified(words, at, entries[at["template"]]))
         return F.array_compact(checked)
 
     def _entry(self, template: Template) -> dict:
@@ -110,9 +111,8 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex) -> DataFrame:
     share of the template's weight that it covers. The score is the highest such share, or 0.
     """
     split = docs.select("doc_id", _words().alias("words"))
-    found = F.struct(
-        F.size("words").cast("long").alias("n_words"), index.matches(F.col("words")).alias("matches")
-    )
+    count = F.size("words").cast("long").alias("n_words")
+    found = F.struct(count, index.matches(F.col("words")).alias("matches"))
     # As the output of a generator, the matches are computed once however often they are used.
     scanned = split.select("doc_id", F.inline(F.array(found)))
     return scanned.withColumns(
@@ -131,6 +131,11 @@ def _split(wording: str) -> list[str]:
     return re.findall(_WORD, wording.lower())
 
 
+def _distinct(ordered: Column) -> Column:
+    """Unlike ``array_distinct``, this takes linear time on structs."""
+    return F.filter(ordered, lambda one, at: ~one.eqNullSafe(F.get(ordered, at - 1)))
+
+
 def _verified(words: Column, place: Column, entry: Column) -> Column:
     """The match at a proposed place, or null."""
     start = place["start"]
@@ -141,7 +146,8 @@ def _verified(words: Column, place: Column, entry: Column) -> Column:
 
     covered = F.aggregate(entry["postings"], F.lit(0), add_if_in_place)
     around = F.sequence(start - SLACK_WORDS, start + F.size(entry["postings"]) + SLACK_WORDS - 1)
-    nearby = F.concat_ws(" ", F.lit(""), F.transform(around, lambda at: F.get(words, at)), F.lit(""))
+    nearby = F.array_join(F.transform(around, lambda at: F.get(words, at)), " ")
+    nearby = F.concat(F.lit(" "), nearby, F.lit(" "))
     has_phrases = F.forall(entry["key_phrases"], lambda phrase: F.contains(nearby, phrase))
     match = place.withField("label", entry["label"]).withField("coverage", covered / entry["total"])
     return F.when((covered >= entry["needed"]) & has_phrases, match)

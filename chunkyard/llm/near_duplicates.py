@@ -89,9 +89,8 @@ def star_edges(nodes: DataFrame, scratch: str) -> DataFrame:
     Each bucket draws its centre anew, so one untypical node cannot hold a large group apart.
     """
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    centres = members.groupBy("bucket").agg(
-        F.min_by("node", F.xxhash64("bucket", "node")).alias("centre"), F.count("*").alias("members")
-    )
+    centre = F.min_by("node", F.xxhash64("bucket", "node")).alias("centre")
+    centres = members.groupBy("bucket").agg(centre, F.count("*").alias("members"))
     return lookup(members, stored(centres.where("members > 1"), scratch), "bucket", "inner")
 
 
@@ -151,8 +150,8 @@ def _rare_shingle_edges(sets: DataFrame, min_percent: int, scratch: str) -> Data
     which must be enough for a link (the filters of Xiao et al., "Efficient Similarity Joins for
     Near Duplicate Detection", 2008). Sets that merely share boilerplate yield no edge at all.
     """
-    entries = sets.select("node", "digest", "component", F.size("shingles").alias("size"), "shingles")
-    entries = entries.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    sized = sets.withColumn("size", F.size("shingles"))
+    entries = sized.withColumn("shingle", F.explode("shingles")).drop("shingles")
     common = entries.groupBy("shingle").agg(
         F.count("*").alias("sets"), F.expr("min(component) < max(component) AS divided")
     )

@@ -136,7 +136,9 @@ def assemble_sequences(
     )
 
 
-def _pieces(batch: pa.RecordBatch, ids: np.ndarray, sizes: np.ndarray, limit: int) -> pa.RecordBatch:
+def _pieces(
+    batch: pa.RecordBatch, ids: np.ndarray, sizes: np.ndarray, limit: int
+) -> pa.RecordBatch:
     counts = -(-sizes // limit)
     rows = np.repeat(np.arange(len(sizes)), counts)
     starts = ranges(np.zeros_like(counts), counts) * limit

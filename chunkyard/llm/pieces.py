@@ -73,14 +73,15 @@ class PieceModel:
             offsets = lists.offsets.to_numpy()
             parts = list_array(spells.take(lists.flatten()).fill_null(b""), offsets - offsets[0])
             joined = pc.binary_join(parts, pa.scalar(b""))
-            joined = pc.if_else(pc.starts_with(joined, " "), pc.binary_slice(joined, 1, 2**31), joined)
+            unmarked = pc.binary_slice(joined, 1, 2**31)
+            joined = pc.if_else(pc.starts_with(joined, " "), unmarked, joined)
             return pc.if_else(lists.is_valid(), joined, None)
 
         return F.make_valid_utf8(F.arrow_udf(spelled, "binary")(ids).cast("string"))
 
     @cached_property
     def _trie(self) -> tuple[pd.Index, np.ndarray]:
-        """Edge n, keyed by ``256 * node + byte``, leads to node n + 1; and the piece ending there."""
+        """Edge n, keyed by ``256 * node + byte``, leads to node n + 1; and each node's piece."""
         edges, pieces = {}, {}
         for number in np.argsort(self.log_weights, kind="stable").tolist():
             node = 0
@@ -105,7 +106,7 @@ class PieceModel:
         return np.stack(columns, axis=1)
 
     def _filter_forward(self, lattice: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """At ``[i, k]``, the chance that a cut after byte i follows a piece of up to k + 1 bytes."""
+        """At ``[i, k]``, the chance that the piece ending at byte i has at most k + 1 bytes."""
         log_weights, lengths = np.append(self.log_weights, -np.inf), np.diff(offsets)
         longest_first = np.argsort(-lengths)
         starts, lengths = offsets[longest_first], lengths[longest_first]

@@ -39,14 +39,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences."""
     docs = table(spark, data_dir, "documents")
     pieces = pack_documents(docs, vocabulary_path(PACKING_VOCABULARY), END_OF_DOCUMENT)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    checksum, place = F.crc32("ids").alias("ids_crc32"), ["sequence_id", "offset"]
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and offending spans, learned without the held-out labels."""
-    docs = table(spark, data_dir, "documents")
-    model = toxicity.fit_from_documents(docs, table(spark, data_dir, "labels").where(~is_held_out()))
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    model = toxicity.fit_from_documents(docs, labels.where(~is_held_out()))
     return toxicity.score_documents(docs, model).select(
         "doc_id",
         is_held_out().alias("held_out"),
@@ -60,7 +60,9 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampled segmentation of each document, and whether it decodes to the very same text."""
     model, text = PieceModel.load(vocabulary_path(PIECE_VOCABULARY)), F.col("text")
     encoded = table(spark, data_dir, "documents").select(
-        "doc_id", F.sha2(text, 256).alias("text_sha256"), model.encode(text, F.col("doc_id")).alias("ids")
+        "doc_id",
+        F.sha2(text, 256).alias("text_sha256"),
+        model.encode(text, F.col("doc_id")).alias("ids"),
     )
     decoded = encoded.withColumn("decoded_sha256", F.sha2(model.decode(F.col("ids")), 256))
     return decoded.select(
@@ -118,11 +120,14 @@ WITH split AS (
   FROM (SELECT doc_id, coalesce(text, '') AS whole FROM documents)),
 listed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
 windows AS (
-  SELECT doc_id, place, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS three
+  SELECT doc_id, place,
+    word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS three
   FROM listed WINDOW text AS (PARTITION BY doc_id ORDER BY place)),
-twice AS (FROM windows WHERE three IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1),
+twice AS (
+  FROM windows WHERE three IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1),
 covered AS (
-  SELECT doc_id, count(DISTINCT place + step) AS repeated FROM twice, range(3) steps(step) GROUP BY 1)
+  SELECT doc_id, count(DISTINCT place + step) AS repeated
+  FROM twice, range(3) steps(step) GROUP BY 1)
 SELECT doc_id, len(words) AS n_words,
   length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
   len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
@@ -134,8 +139,8 @@ FROM split LEFT JOIN covered USING (doc_id)
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the base rules and the learned rules keep it."""
-    docs = table(spark, data_dir, "documents")
-    judged = quality.judge_documents(docs, quality.fit_rules(docs, table(spark, data_dir, "labels")))
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    judged = quality.judge_documents(docs, quality.fit_rules(docs, labels))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
 
@@ -150,7 +155,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPEATED_PASSAGES_SQL = r"""
 WITH split AS (
-  SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+  SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+  FROM documents),
 listed AS (
   SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place,
     unnest([array_to_string(words[i + 1:i + 20], ' ') FOR i IN range(len(words))]) AS passage

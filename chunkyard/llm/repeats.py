@@ -106,9 +106,8 @@ def _chained_leaves(starts: Column, depth: int) -> Column:
     """The span of words that each run of consecutive ``starts`` covers."""
     firsts = F.filter(starts, lambda at, i: ~F.get(starts, i - 1).eqNullSafe(at - 1))
     lasts = F.filter(starts, lambda at, i: ~F.get(starts, i + 1).eqNullSafe(at + 1))
-    return F.zip_with(
-        firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + depth).alias("end"))
-    )
+    ends = F.transform(lasts, lambda last: last + depth)
+    return F.arrays_zip(firsts.alias("start"), ends.alias("end"))
 
 
 def _suspect_windows(texts: DataFrame, depth: int) -> DataFrame:
@@ -181,8 +180,8 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     first_bytes = words.starts[starts]
     sizes = np.minimum(np.append(words.starts, len(data))[ends], offsets[rows + 1]) - first_bytes
     kept = np.delete(data, ranges(first_bytes, sizes))
-    lost_bytes, lost_words = (
-        np.bincount(rows, amounts, len(texts)).astype(np.int64) for amounts in (sizes, ends - starts)
-    )
-    columns = [binary_array(kept, offsets - offsets_of(lost_bytes)), np.diff(words.bounds), lost_words]
+    lost_bytes = np.bincount(rows, sizes, len(texts)).astype(np.int64)
+    lost_words = np.bincount(rows, ends - starts, len(texts)).astype(np.int64)
+    edited = binary_array(kept, offsets - offsets_of(lost_bytes))
+    columns = [edited, np.diff(words.bounds), lost_words]
     return pa.StructArray.from_arrays(columns, ["text", "n_words", "n_removed"])

@@ -1,8 +1,8 @@
 """Chat formatting: the best root-to-leaf paths of reply trees, each as one conversation.
 
-Messages have ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Paths are
-found by self-joins that double their reach each time, so a thread of depth d takes about 2 log d
-joins. Those carry ids only; texts move once the paths are chosen.
+Messages have ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Paths
+are found by self-joins that double their reach each time, so a thread of depth d takes about
+2 log d joins. Those carry ids only; texts move once the paths are chosen.
 
 Odd input: a null role or text is empty, and a null or NaN score is 0. A message whose parent is
 null or absent is a root. Messages without a conversation or id, and those whose ancestors form a
@@ -26,7 +26,8 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     Every row becomes a message. Null turns come last, and equal ones go by role and text.
     """
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    messages = turns.select("conv_id", F.row_number().over(order).alias("message_id"), "role", "text")
+    number = F.row_number().over(order).alias("message_id")
+    messages = turns.select("conv_id", number, "role", "text")
     parent = F.nullifzero(F.col("message_id") - 1)
     return messages.withColumns({"parent_id": parent, "score": F.lit(0.0)})
 
@@ -56,7 +57,8 @@ def format_best_paths(
 
 def _distinct_messages(messages: DataFrame) -> DataFrame:
     score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
-    content = [score.alias("score"), "parent_id", text_of("role").alias("role"), text_of().alias("text")]
+    texts = [text_of(name).alias(name) for name in ("role", "text")]
+    content = [score.alias("score"), "parent_id", *texts]
     best_first = [F.desc(name) for name in ("score", "parent_id", "role", "text")]
     copy = F.row_number().over(Window.partitionBy(_MESSAGE).orderBy(best_first))
     named = messages.select(*_MESSAGE, *content).dropna(subset=_MESSAGE)
@@ -67,7 +69,7 @@ def _links(messages: DataFrame) -> DataFrame:
     """Each message as a path of one step, with the message ``above`` it if that exists."""
     present = messages.select("conv_id", F.col("message_id").alias("parent_id"))
     present = present.withColumn("above", F.col("parent_id"))
-    replies = messages.where("parent_id IS NOT NULL").join(present, ["conv_id", "parent_id"], "left")
+    replies = messages.dropna(subset="parent_id").join(present, ["conv_id", "parent_id"], "left")
     linked = replies.unionByName(messages.where("parent_id IS NULL"), allowMissingColumns=True)
     return linked.select(*_MESSAGE, "above", F.lit(1).alias("steps"), F.col("score").alias("total"))
 
@@ -83,15 +85,17 @@ def _climb(links: DataFrame, scratch: str) -> tuple[DataFrame, list[DataFrame]]:
         jumps.append(paths.where("above IS NOT NULL"))
         upper = paths.toDF("conv_id", "above", "higher", "upper_steps", "upper_total")
         longer = jumps[-1].join(upper, ["conv_id", "above"])
-        longer = longer.selectExpr(*_MESSAGE, "higher", "steps + upper_steps", "total + upper_total")
+        sums = "steps + upper_steps", "total + upper_total"
+        longer = longer.selectExpr(*_MESSAGE, "higher", *sums)
         paths, open_before = stored(paths.where("above IS NULL").union(longer), scratch), still_open
     return paths.where("above IS NULL"), jumps
 
 
 def _ranked_leaves(rooted: DataFrame, links: DataFrame) -> DataFrame:
     answered = links.select("conv_id", F.col("above").alias("message_id")).distinct()
-    leaves = rooted.join(answered, _MESSAGE, "left_anti")
-    leaves = leaves.selectExpr(*_MESSAGE, "message_id AS leaf_id", "steps", "total / steps AS score")
+    leaves = rooted.join(answered, _MESSAGE, "left_anti").selectExpr(
+        *_MESSAGE, "message_id AS leaf_id", "steps", "total / steps AS score"
+    )
     best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), "leaf_id")
     return leaves.withColumn("rank", F.row_number().over(best_first))
 

@@ -149,7 +149,8 @@ def _deal_suffixes(passages: pa.RecordBatch, plan: PrefixPlan, turn: int, passes
     if not due.any():
         return [[], [], []]
     rank, variant, start = (
-        passages[name].to_numpy().astype(np.int64)[rows[due]] for name in ("rank", "variant", "start")
+        passages[name].to_numpy().astype(np.int64)[rows[due]]
+        for name in ("rank", "variant", "start")
     )
     paths = np.lib.stride_tricks.sliding_window_view(symbols, plan.depth)[starts[due]]
     suffixes = np.hstack([paths, _end_markers(rank, variant, start + places[due])])

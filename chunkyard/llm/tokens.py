@@ -82,7 +82,9 @@ class TextEncoder:
         """Encode words of letters as running text, which takes half the time, and cut at ends."""
         ids = self._encode([" ".join(part) for part in _portions(words)]).values
         ends = np.flatnonzero(np.isin(ids.to_numpy(), self._end_ids)) + 1
-        return list_array(ids, np.append(0, ends)) if len(ends) == len(words) else self._encode(words)
+        if len(ends) != len(words):
+            return self._encode(words)
+        return list_array(ids, np.append(0, ends))
 
     def _encode(self, texts: list[str]) -> pa.Array:
         ids = [
@@ -106,4 +108,5 @@ def _stems_and_marks(words: pa.Array) -> pa.Array:
     stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
     may_cut = pc.ascii_is_alpha(pc.utf8_slice_codeunits(stems, -1))
     cuts = offsets[:-1] + pc.binary_length(pc.if_else(may_cut, stems, words)).to_numpy()
-    return binary_array(data, np.insert(offsets, np.arange(1, len(offsets)), cuts)).view(pa.string())
+    borders = np.insert(offsets, np.arange(1, len(offsets)), cuts)
+    return binary_array(data, borders).view(pa.string())

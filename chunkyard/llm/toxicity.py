@@ -6,7 +6,8 @@ Shards of the examples are fitted in tasks of their own and their weights averag
 
 Odd input: a null text is empty, has no spans and scores 0. Null labels are ignored, and a model
 that has seen no toxic token scores everything 0. Each row is scored on its text alone, so null ids
-and repeated rows pass through. A text of any length is one chain; an empty table gives an empty one.
+and repeated rows pass through. A text of any length is one chain, and an empty table gives an
+empty one.
 """
 
 import math
@@ -20,7 +21,14 @@ from pyspark.sql import functions as F
 
 from chunkyard.llm import crf
 from chunkyard.llm.arrays import Words, chained, list_array, offsets_of, slices, split_words
-from chunkyard.llm.corpus import labelled_sample, sliced_function, stored, text_bytes, text_of, words_of
+from chunkyard.llm.corpus import (
+    labelled_sample,
+    sliced_function,
+    stored,
+    text_bytes,
+    text_of,
+    words_of,
+)
 from chunkyard.scratch import scratch_folder
 
 MAX_EXAMPLES = 10_000
@@ -95,7 +103,8 @@ def fit_from_documents(
     """
     known = labels.groupBy("doc_id").agg((F.max("toxic") == 1).alias("label"))
     toxic, clean = (
-        labelled_sample(docs, known.where(kind), max_examples // 2) for kind in ("label", "NOT label")
+        labelled_sample(docs, known.where(kind), max_examples // 2)
+        for kind in ("label", "NOT label")
     )
     with scratch_folder(docs.sparkSession) as scratch:
         return fit(label_tokens(stored(toxic.union(clean).distinct(), scratch), scratch))
@@ -130,8 +139,8 @@ def label_tokens(examples: DataFrame, scratch: str) -> DataFrame:
     votes = best.withColumn("place", place).where(F.col("place") <= VOTES_PER_DOCUMENT)
     blamed = found.join(votes.select("best.cue").distinct(), "cue").groupBy("example")
     blamed = blamed.agg(F.collect_set("token").alias("toxic_tokens"))
-    labelled = examples.join(blamed, "example", "left").where("NOT label OR toxic_tokens IS NOT NULL")
-    return labelled.select("text", "toxic_tokens")
+    labelled = examples.join(blamed, "example", "left")
+    return labelled.where("NOT label OR toxic_tokens IS NOT NULL").select("text", "toxic_tokens")
 
 
 def fit(examples: DataFrame, epochs: int = EPOCHS) -> ToxicityModel:
@@ -145,7 +154,8 @@ def fit(examples: DataFrame, epochs: int = EPOCHS) -> ToxicityModel:
             slots.append(crf.features(tokens))
             tags.append(np.isin(_by_text(tokens), _by_text(toxic)))
             counts.append(np.diff(tokens.bounds))
-        weights = crf.train(np.hstack(slots), np.hstack(tags), offsets_of(np.hstack(counts)), epochs)
+        bounds = offsets_of(np.hstack(counts))
+        weights = crf.train(np.hstack(slots), np.hstack(tags), bounds, epochs)
         used = np.flatnonzero(weights)
         return pa.table({"slot": used.astype(np.int32), "weight": weights[used]})
 

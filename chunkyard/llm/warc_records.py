@@ -16,7 +16,8 @@ def payload_digest(payload: Column) -> Column:
     """The SHA-1 of a payload in upper-case base 32, as web archives write it."""
 
     def base32(digits: Column) -> Column:
-        groups = [F.lpad(F.conv(F.substring(digits, at, 10), 16, 32), 8, "0") for at in (1, 11, 21, 31)]
+        quarters = [F.substring(digits, start, 10) for start in (1, 11, 21, 31)]
+        groups = [F.lpad(F.conv(quarter, 16, 32), 8, "0") for quarter in quarters]
         return F.translate(F.concat(*groups), _BASE32_NUMERALS, _BASE32_ALPHABET)
 
     return let(F.sha1(payload), base32)
@@ -30,15 +31,20 @@ def compose_records(pages: DataFrame, date: str, min_revisit_bytes: int, scratch
         text_of("html").cast("binary").alias("payload"),
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
     shared = pages.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
-    shared = shared.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    original = F.max(F.struct("page_id", "url")).alias("original")
+    shared = shared.agg(original, F.count("*").alias("n"))
     pages = lookup(pages, stored(shared.where("n > 1").drop("n"), scratch), "content")
     is_revisit = F.expr("original IS NOT NULL AND NOT original.page_id <=> page_id")
-    pages = pages.withColumns({"is_revisit": is_revisit, "digest": payload_digest(F.col("payload"))})
+    digest = payload_digest(F.col("payload"))
+    pages = pages.withColumns({"is_revisit": is_revisit, "digest": digest})
 
     def if_revisit(value: Column | str) -> Column:
         return F.when(F.col("is_revisit"), value)
 
-    http = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length("payload")}
+    http = {
+        "Content-Type": F.lit("text/html; charset=utf-8"),
+        "Content-Length": F.length("payload"),
+    }
     body = if_revisit(F.lit(b"")).otherwise(F.col("payload"))
     block = F.concat(_head("HTTP/1.1 200 OK", http), body)
     warc = {

@@ -45,8 +45,16 @@ RANGE_BYTES = 1 << 20
 
 _LISTING, _LISTING_FIELDS = "packages.parquet", "package string, records long"
 _WARC_MEMBER, _INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
-_MEMBER_FIELDS = "package string, name string, method int, data_offset long, stored_bytes long, size long"
-_INDEX_FIELDS = "url string, mime string, digest string, filename string, offset string, length string"
+_INDEX_NAME = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
+_GZIP_MAGIC = b"\x1f\x8b"
+
+_MEMBER_FIELDS = (
+    "package string, name string, method int, data_offset long, stored_bytes long, size long"
+)
+_INDEX_FIELDS = (
+    "url string, mime string, digest string, filename string, offset string, length string"
+)
+_RECORD_FIELDS = "warc_head string, http_head string, payload binary"
 
 
 def write_packages(
@@ -83,8 +91,8 @@ def written_packages(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_packages(spark: SparkSession, folder: str) -> DataFrame:
     """The path of every ``package`` at or below a folder, whoever wrote it."""
-    listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{wacz,zip}", recursiveFileLookup=True)
-    return listing.select(F.col("path").alias("package"))
+    reader = spark.read.options(pathGlobFilter="*.{wacz,zip}", recursiveFileLookup=True)
+    return reader.load(folder, "binaryFile").select(F.col("path").alias("package"))
 
 
 def list_members(packages: DataFrame) -> DataFrame:
@@ -111,7 +119,7 @@ def read_index(packages: DataFrame) -> DataFrame:
                 for member in members
                 if member.name.startswith("archive/") and member.method == zip_directory.STORED
             ]
-            indexes = [one for one in members if re.fullmatch(r"indexes/.*\.cdxj?(\.gz)?", one.name)]
+            indexes = [one for one in members if _INDEX_NAME.fullmatch(one.name)]
             if not indexes:
                 raise ValueError(f"{row['package']} has no CDXJ index")
             for index in indexes:
@@ -155,13 +163,14 @@ def read_records(index: DataFrame) -> DataFrame:
         with open_file(row["package"]) as archive:
             data = archive.read_at(last - first, first)
         records = (data[start - first : end - first] for start, end in places)
-        yield [split_record(gzip.decompress(one) if one[:2] == b"\x1f\x8b" else one) for one in records]
+        unpacked = (gzip.decompress(one) if one[:2] == _GZIP_MAGIC else one for one in records)
+        yield list(map(split_record, unpacked))
 
     ranges = index.groupBy("package", F.expr(f"offset DIV {RANGE_BYTES} AS range"))
     ranges = ranges.agg(F.collect_list(F.struct("offset", "length")).alias("places"))
     # The ranges weigh next to nothing, so left to itself Spark would give them all to one task.
     dealt = ranges.repartition(shuffle_partitions(index.sparkSession))
-    return describe_records(_expand(dealt, fetch, "warc_head string, http_head string, payload binary"))
+    return describe_records(_expand(dealt, fetch, _RECORD_FIELDS))
 
 
 def _expand(rows: DataFrame, function, schema: str) -> DataFrame:
@@ -196,16 +205,19 @@ def _write_package(
                     break
         index = "".join(sorted(lines)).encode()
         archive.writestr(_INDEX_MEMBER, index, zipfile.ZIP_DEFLATED, 1)
-        contents = (_WARC_MEMBER, offset, checksum), (_INDEX_MEMBER, len(index), hashlib.sha256(index))
         resources = [
-            {"name": name.split("/")[1], "path": name, "bytes": size, "hash": f"sha256:{sha.hexdigest()}"}
-            for name, size, sha in contents
+            _resource(_WARC_MEMBER, offset, checksum.hexdigest()),
+            _resource(_INDEX_MEMBER, len(index), hashlib.sha256(index).hexdigest()),
         ]
         description = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
         archive.writestr("datapackage.json", json.dumps(description))
     return len(lines)
 
 
+def _resource(member: str, size: int, sha256: str) -> dict:
+    return {"name": member.split("/")[1], "path": member, "bytes": size, "hash": f"sha256:{sha256}"}
+
+
 def _index_line(record: dict, timestamp: str, offset: int, length: int) -> str:
     """A CDXJ line; its key is the url in lower case, with the host's labels reversed."""
     host, _, rest = record["url"].lower().split("://")[-1].partition("#")[0].partition("/")
@@ -218,4 +230,5 @@ def _index_line(record: dict, timestamp: str, offset: int, length: int) -> str:
         "offset": str(offset),
         "length": str(length),
     }
-    return f"{','.join(reversed(host.lstrip('!').split('.')))})/{rest} {timestamp} {json.dumps(entry)}\n"
+    labels = ",".join(reversed(host.split("."))).lstrip("!")
+    return f"{labels})/{rest} {timestamp} {json.dumps(entry)}\n"

@@ -65,7 +65,8 @@ def read_members(archive: pa.NativeFile) -> Iterator[Member]:
 
         # The local header has a name and extra fields of its own, which may differ in length.
         local = archive.read_at(_LOCAL_HEADER.size, offset)
-        yield Member(name, method, offset + len(local) + sum(_LOCAL_HEADER.fields(local)), stored, size)
+        data_offset = offset + len(local) + sum(_LOCAL_HEADER.fields(local))
+        yield Member(name, method, data_offset, stored, size)
         at = name_at + sum(lengths)
 
 

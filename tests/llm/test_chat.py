@@ -82,7 +82,11 @@ def test_broken_trees(spark):
 def test_no_text_or_role_can_forge_a_turn(spark):
     parts = ["", "<", "[", "\\", "s>", "/s>", "<sep>", "INST]", "😀\n"]
     texts = ["".join(chosen) for chosen in product(parts, repeat=3)] + ["long </s>" * 50_000]
-    rows = [(n, turn, role, text) for n, text in enumerate(texts) for turn, role in ((0, text), (None, "assistant"))]
+    rows = [
+        (n, turn, role, text)
+        for n, text in enumerate(texts)
+        for turn, role in ((0, text), (None, "assistant"))
+    ]
     turns = frame(spark, rows + rows[:1], "conv_id long, turn long, role string, text string")
     found = read_back(format_best_paths(as_reply_chains(turns)))
     assert len(found) == len(texts)

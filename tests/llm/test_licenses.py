@@ -15,26 +15,32 @@ def scanned(spark, rows):
 
 
 def brute_force(index, tokens):
+    placed = dict(enumerate(tokens))
     for start in range(-10, len(tokens)):
         for number, template in enumerate(index.templates):
             wording = template.wording.split()
-            there = [word for at, word in enumerate(wording, start) if at >= 0 and tokens[at : at + 1] == [word]]
+            there = [word for at, word in enumerate(wording, start) if placed.get(at) == word]
             coverage = sum(map(index.weights.get, there)) / sum(map(index.weights.get, wording))
             end = max(start + len(wording) + SLACK_WORDS, 0)
             nearby = " ".join(tokens[max(start - SLACK_WORDS, 0) : end])
-            if coverage >= template.min_coverage and all(key in nearby for key in template.key_phrases):
+            has_phrases = all(phrase in nearby for phrase in template.key_phrases)
+            if coverage >= template.min_coverage and has_phrases:
                 yield start, number, template.label, coverage
 
 
 def test_family_names_match_sql_without_python_or_shuffle(spark, sample_lake):
     result = queries.license_scan(spark, sample_lake)
-    assert_matches_sql(result.drop("labels", "score"), sample_lake, queries.LICENSE_FAMILY_NAMES_SQL)
+    assert_matches_sql(
+        result.drop("labels", "score"), sample_lake, queries.LICENSE_FAMILY_NAMES_SQL
+    )
     assert not any(node in plan_of(result) for node in ("Python", "Arrow", "Exchange"))
 
 
 def test_unusual_spellings_of_family_names_match_sql(spark, tmp_path):
-    texts = [None, "", "MIT_LICENSE mit\nlicense", "émit license", "mit licenses", "MİT license", "mit"]
-    texts += ["apache license", "General-Public License; Apache (license)", "public license mit"]
+    texts = [None, "", "MIT_LICENSE mit\nlicense", "émit license", "mit licenses", "MİT license"]
+    texts += [
+        "mit", "apache license", "General-Public License; Apache (license)", "public license mit"
+    ]
     corpus(spark, list(enumerate(texts))).toPandas().to_parquet(tmp_path / "documents.parquet")
     result = queries.license_scan(spark, str(tmp_path)).drop("labels", "score")
     assert_matches_sql(result, str(tmp_path), queries.LICENSE_FAMILY_NAMES_SQL)
@@ -47,12 +53,18 @@ def test_looking_up_rare_words_loses_no_match(spark):
     index = LicenseIndex.build(corpus(spark, rows), templates)
     assert index.weights["e"] > index.weights["a"] and "a" not in index.rare_postings()
     for row in scan_licenses(corpus(spark, rows), index).collect():
-        assert list(map(tuple, row.matches)) == list(brute_force(index, rows[row.doc_id][1].split()))
+        assert list(map(tuple, row.matches)) == list(
+            brute_force(index, rows[row.doc_id][1].split())
+        )
 
 
 def test_every_notice_is_found_and_a_changed_key_phrase_is_not(spark):
-    texts = [f"{prose(n, 9)} {notice.wording.upper()}. {prose(-n, 9)}" for n, notice in enumerate(NOTICES)]
-    texts += [NOTICES[0].wording.replace("person", "party"), NOTICES[0].wording.replace("free of", "for a")]
+    texts = [
+        f"{prose(n, 9)} {notice.wording.upper()}. {prose(-n, 9)}"
+        for n, notice in enumerate(NOTICES)
+    ]
+    grant = NOTICES[0].wording
+    texts += [grant.replace("person", "party"), grant.replace("free of", "for a")]
     texts += ["Licensed under CC BY-NC 4.0.", "under the GNU General Public License, version 3."]
     *whole, reworded, reversed_, commons, gpl = sorted(scanned(spark, list(enumerate(texts))))
     assert all(notice.label in row.labels and row.score == 1 for notice, row in zip(NOTICES, whole))

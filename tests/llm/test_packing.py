@@ -38,13 +38,15 @@ def packed(spark, rows, partitions=3, **choices):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4))
 def test_remembered_words_give_the_tokenizers_own_ids(name, texts):
     ids, bounds = encoders(name)[1](pa.array(texts))
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [plain_ids(t, name) for t in texts]
+    expected = [plain_ids(text, name) for text in texts]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 3)
     for text in ("One two, three four.", "Four five six seven", "two"):
-        assert encoders(queries.PACKING_VOCABULARY)[1](pa.array([text]))[0].tolist() == plain_ids(text)
+        ids, _ = encoders(queries.PACKING_VOCABULARY)[1](pa.array([text]))
+        assert ids.tolist() == plain_ids(text)
 
 
 @given(st.lists(st.integers(1, 10), max_size=40))
@@ -79,7 +81,8 @@ def test_sample_documents_need_little_padding(spark, sample_lake):
 
 
 def test_only_the_seed_decides_the_sequences(spark):
-    rows, small = [(n, prose(n, n % 9)) for n in range(200)], {"sequence_length": 32, "group_bytes": 3000}
+    rows = [(n, prose(n, n % 9)) for n in range(200)]
+    small = {"sequence_length": 32, "group_bytes": 3000}
     first = set(packed(spark, rows, 1, **small).collect())
     assert first == set(packed(spark, rows, 4, **small).collect())
     assert first != set(packed(spark, rows, 1, seed=1, **small).collect())

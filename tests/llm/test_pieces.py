@@ -29,8 +29,12 @@ def segmentations(model, text: bytes):
 
 def test_cuts_are_drawn_in_proportion_to_their_probability(spark):
     model = PieceModel.load(vocabulary_path(queries.PIECE_VOCABULARY), alpha=0.1)
-    weights = {cut: math.exp(model.log_weights[list(cut)].sum()) for cut in segmentations(model, b" there")}
-    drawn = encode_documents(corpus(spark, [(n, "there") for n in range(20_000)]).coalesce(2), model)
+    weights = {
+        cut: math.exp(model.log_weights[list(cut)].sum()) for cut in segmentations(model, b" there")
+    }
+    drawn = encode_documents(
+        corpus(spark, [(n, "there") for n in range(20_000)]).coalesce(2), model
+    )
     counts = Counter(tuple(row.ids) for row in drawn.collect())
     assert counts.keys() <= weights.keys() and len(counts) > 10
     for cut, weight in weights.items():
@@ -58,10 +62,11 @@ def test_key_and_seed_alone_decide_the_cut(spark, model):
 
 def test_control_ids_and_stray_bytes(spark, model):
     letter, stray = model.spells.index(b" a"), model.spells.index(b"\xff")
-    ids = frame(spark, [([1, letter, None, stray, 2],), ([],), (None,)], "ids array<int>").coalesce(1)
+    ids = frame(spark, [([1, letter, None, stray, 2],), ([],), (None,)], "ids array<int>")
     assert [row[0] for row in ids.select(model.decode(F.col("ids"))).collect()] == ["a�", "", None]
 
 
 def test_sample_documents_and_an_empty_table(spark, model, sample_lake):
-    assert {row[0] for row in queries.sampled_pieces(spark, sample_lake).select("round_trip").collect()} == {True}
+    trips = queries.sampled_pieces(spark, sample_lake).select("round_trip").collect()
+    assert set(trips) == {(True,)}
     assert encode_documents(corpus(spark, []), model).collect() == []

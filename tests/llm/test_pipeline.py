@@ -13,7 +13,8 @@ from tests.support import assert_same_rows, frame
 def write_tables(spark, folder, rows, labels) -> str:
     docs = corpus(spark, rows).withColumn("n_chars", F.lit(None).cast("long"))
     docs.coalesce(2).write.parquet(str(folder / "documents.parquet"))
-    frame(spark, labels, "doc_id long, quality int, toxic int").write.parquet(str(folder / "labels.parquet"))
+    known = frame(spark, labels, "doc_id long, quality int, toxic int")
+    known.write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
 
@@ -39,7 +40,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, stage_inpu
     # "grobnak" and "snarfle" are made-up insults.
     toxic = [(n, f"grobnak {prose(n, 150, 300)} snarfle") for n in range(200, 215)]
     poor = [(n, prose(n, 150, 300).replace(" ", "$$$ ")) for n in range(300, 315)]
-    near_copy, quoting = (400, clean[0][1] + " end"), (401, f"{prose(401, 60)}\n{prose(101, 55, 300)}")
+    near_copy = (400, clean[0][1] + " end")
+    quoting = (401, f"{prose(401, 60)}\n{prose(101, 55, 300)}")
     labels = [(key, int(key < 300), int(200 <= key < 300)) for key, _ in clean + toxic + poor]
     rows = odd_documents() + clean + toxic + poor + [near_copy, quoting]
     pieces = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, labels)).collect()

@@ -13,10 +13,10 @@ from tests.support import assert_matches_sql, assert_same_rows, frame, plan_of
 
 def examples(seed, count, noise):
     draw = random.Random(seed)
-    points = [{name: draw.random() for name in "xyz"} for _ in range(count)]
+    points = [[draw.random() for _ in range(3)] for _ in range(count)]
     return [
-        point | {"label": (point["x"] > 0.9 or point["y"] <= 0.3 < 0.6 < point["z"]) != (draw.random() < noise)}
-        for point in points
+        dict(x=x, y=y, z=z, label=(x > 0.9 or (y <= 0.3 and z > 0.6)) != (draw.random() < noise))
+        for x, y, z in points
     ]
 
 
@@ -43,14 +43,19 @@ def test_rules_learned_on_half_the_sample_hold_on_the_other(spark, sample_lake):
     docs, labels = table(spark, sample_lake, "documents"), table(spark, sample_lake, "labels")
     rules = quality.fit_rules(docs, labels.where("doc_id % 2 = 0"))
     judged = quality.judge_documents(docs, rules).join(labels.where("doc_id % 2 = 1"), "doc_id")
-    right = judged.where("NOT base_failed").groupBy("quality").agg(F.expr("avg(int(kept = (quality = 1)))"))
+    accuracy = F.expr("avg(int(kept = (quality = 1)))")
+    right = judged.where("NOT base_failed").groupBy("quality").agg(accuracy)
     assert min(dict(right.collect()).values()) >= 0.95
 
 
 def test_a_conjunction_is_found_and_noise_is_pruned():
     rules = learn_rules(examples(1, 1500, noise=0.03), list("xyz"))
     held_out = examples(2, 1000, noise=0)
-    wrong = [one for one in held_out if one["label"] != any(all(t.holds(one) for t in rule) for rule in rules)]
+    wrong = [
+        one
+        for one in held_out
+        if one["label"] != any(all(t.holds(one) for t in rule) for rule in rules)
+    ]
     assert len(wrong) <= 20 and sum(map(len, rules)) <= 7
 
 
@@ -68,8 +73,11 @@ def test_the_first_matching_rule_is_named(spark):
 
 def test_odd_rows_and_the_limits_of_the_base_rules(spark):
     half = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
-    good = [row for row in odd_documents() if len(words(row[1])) >= 50] + [(20, prose(3, 50)), (21, half)]
-    poor = [(22, prose(3, 49)), (23, half.replace(words(half)[20], "")), (24, prose(4, 60) + " #" * 40)]
+    good = [row for row in odd_documents() if len(words(row[1])) >= 50]
+    good += [(20, prose(3, 50)), (21, half)]
+    poor = [
+        (22, prose(3, 49)), (23, half.replace(words(half)[20], "")), (24, prose(4, 60) + " #" * 40)
+    ]
     poor += [row for row in odd_documents() if row not in good]
     rules = [(Threshold("symbols_per_word", True, 0.2),)]
     assert_same_rows(ids_and_texts(quality.drop_poor(corpus(spark, good + poor), rules)), good)

@@ -38,7 +38,8 @@ def test_sample_documents_match_sql(spark, sample_lake):
 
 def test_odd_rows_periodic_text_and_a_passage_in_many_documents(spark):
     passage = prose("passage", 55)
-    rows = odd_documents() + [(9, "la " * 300), (10, "tick tock\n" * 40), (0, prose("nameless", 30))]
+    rows = odd_documents() + [(9, "la " * 300), (10, "tick tock\n" * 40)]
+    rows += [(0, prose("nameless", 30))]
     rows += [(100 + n, f"{prose(n, n)} {passage} {prose(-n - 0.5, 9)}") for n in range(60)]
     rows += [(20, prose("passage", 19)), (900, prose("passage", 20)), (901, passage.upper())]
     assert_same_rows(found(spark, rows), brute_force(rows, 20))
@@ -50,7 +51,9 @@ def test_tiny_groups_and_several_passes_change_nothing(spark, monkeypatch, width
     monkeypatch.setattr(suffix_trees, "MAX_BINS", 4)
     draw = random.Random(width)
     rows = [(n, prose(n, draw.randrange(90), 3 if width > 1 else 900)) for n in range(50)]
-    assert_same_rows(found(spark, rows, min_words=width, group_suffixes=40), brute_force(rows, width))
+    assert_same_rows(
+        found(spark, rows, min_words=width, group_suffixes=40), brute_force(rows, width)
+    )
 
 
 def test_repeats_are_maximal_and_the_other_white_space_stays(spark):

@@ -24,7 +24,9 @@ def model(spark):
         insults = (SLURS[number % 3], SLURS[number % 2]) if number % 5 == 0 else ("", "")
         return f"{prose(number, 40, 300)} {insults[0]} {prose(-number, 40, 300)} {insults[1]}."
 
-    docs = corpus(spark, [(100 + number, text(number)) for number in range(300)] + odd_documents()[:5])
+    docs = corpus(
+        spark, [(100 + number, text(number)) for number in range(300)] + odd_documents()[:5]
+    )
     labels = [(100 + number, int(number % 5 == 0)) for number in range(300)]
     labels += [(100, 0), (101, None), (None, 1), (1, 1), (2, 0), (9999, 1)]
     return toxicity.fit_from_documents(docs, frame(spark, labels, LABELS))
@@ -58,7 +60,8 @@ def test_held_out_sample_documents(spark, sample_lake):
 
 def test_spans_give_the_offending_code_points(spark, model):
     text = "😀 w1x “GROBNAK” w2x — snarfle, Vüxling! w3x"
-    rows = toxicity.score_documents(corpus(spark, [(0, "é😀"), (1, text)]).coalesce(1), model).collect()
+    docs = corpus(spark, [(0, "é😀"), (1, text)]).coalesce(1)
+    rows = toxicity.score_documents(docs, model).collect()
     assert [text[start:end] for start, end in rows[1].spans] == ["GROBNAK", "snarfle, Vüxling"]
     assert rows[1].score > 0.9 and rows[0].spans == []
 
@@ -73,8 +76,9 @@ def test_odd_clean_rows_stay_and_toxic_ones_go(spark, model):
 
 def test_a_stored_model_scores_alike(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model"))
-    loaded, docs = toxicity.ToxicityModel.load(spark, str(tmp_path / "model")), corpus(spark, [(1, "snarfle")])
-    assert toxicity.score_documents(docs, loaded).first() == toxicity.score_documents(docs, model).first()
+    loaded = toxicity.ToxicityModel.load(spark, str(tmp_path / "model"))
+    both = corpus(spark, [(1, "snarfle")]).select(model.verdict(), loaded.verdict()).first()
+    assert both[0] == both[1] and both[0].spans
 
 
 def test_without_examples_nothing_is_toxic(spark):

@@ -38,7 +38,8 @@ def expected_records(pages, min_bytes=0):
         ids = [other for other, same in payloads if same == payload and other is not None]
         original = max(ids) if ids and len(payload) >= min_bytes else page_id
         kind = ("response", None) if original == page_id else ("revisit", original)
-        yield page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        yield page_id, len(payload), digest, *kind
 
 
 def read_all(packages):
@@ -54,12 +55,15 @@ def test_members_are_located_through_either_directory(monkeypatch, zip64):
     assert (b"PK\x06\x06" in data) == zip64
     archive = pa.BufferReader(data)
     members = list(zip_directory.read_members(archive))
-    assert {one.name: b"".join(zip_directory.read_blocks(archive, one)) for one in members} == contents
+    found = {one.name: b"".join(zip_directory.read_blocks(archive, one)) for one in members}
+    assert found == contents
     assert [one.size for one in members] == list(map(len, contents.values()))
     assert list(zip_directory.read_members(pa.BufferReader(zipped({})))) == []
 
 
-@pytest.mark.parametrize("damage", [lambda data: data[:-5], lambda data: b"?" + data[1:], lambda _: b""])
+@pytest.mark.parametrize(
+    "damage", [lambda data: data[:-5], lambda data: b"?" + data[1:], lambda _: b""]
+)
 def test_a_damaged_archive_is_refused(damage):
     with pytest.raises(ValueError):
         list(zip_directory.read_members(pa.BufferReader(damage(zipped({"a": b"text"})))))
@@ -77,26 +81,30 @@ def test_odd_pages_come_back_whole(spark, tmp_path, monkeypatch, nothing_is_smal
     pages += [(1, None, None), (2, "", ""), (None, "!", "<p>same</p>"), (None, "u", "only")]
     pages += [(-3, "http://a b/\r\nWARC-Type: revisit", "é😀\x00\r\n\r\nWARC/1.1\r\n")] * 2
     pages += [(4, "http://example.com/long", prose(1, 600_000))]
-    rows = frame(spark, pages, PAGES).withColumns({name: F.lit(1) for name in ("digest", "content")})
+    rows = frame(spark, pages, PAGES).withColumns(
+        {name: F.lit(1) for name in ("digest", "content")}
+    )
     folder = str(tmp_path / "a 100% new folder")
-    records = read_all(web_archives.write_packages(rows, folder, min_revisit_bytes=min_bytes)).collect()
-    assert_same_rows([[row[name] for name in REPORTED] for row in records], expected_records(pages, min_bytes))
+    packages = web_archives.write_packages(rows, folder, min_revisit_bytes=min_bytes)
+    records = read_all(packages).collect()
+    assert_same_rows(
+        [[row[name] for name in REPORTED] for row in records], expected_records(pages, min_bytes)
+    )
     assert all(row.digest_matches for row in records)
     assert {bytes(row.payload) for row in records} == {(page[2] or "").encode() for page in pages}
     for path in Path(folder).glob("*.wacz"):
         with zipfile.ZipFile(path) as archive:
             for resource in json.loads(archive.read("datapackage.json"))["resources"]:
-                assert resource["hash"] == f"sha256:{hashlib.sha256(archive.read(resource['path'])).hexdigest()}"
+                checksum = hashlib.sha256(archive.read(resource["path"]))
+                assert resource["hash"] == f"sha256:{checksum.hexdigest()}"
 
 
 def test_a_foreign_package_is_read_by_ranges_alone(spark, tmp_path):
     record = b"WARC/1.0\r\nwarc-type: resource\r\ncontent-length:  2\r\n\r\nhi\r\n\r\n"
     entries = [("plain", "a.warc", 4, len(record)), ("spoiled", "a.warc", 0, 4)]
     entries += [("packed", "b.warc.gz", 0, len(gzip.compress(record))), ("absent", "c.warc", 0, 1)]
-    lines = [b"!meta 0 {}\n"] + [
-        f"key 2025 {json.dumps(dict(zip(['url', 'filename', 'offset', 'length'], entry)))}\n".encode()
-        for entry in entries
-    ]
+    fields = [dict(zip(["url", "filename", "offset", "length"], entry)) for entry in entries]
+    lines = [b"!meta 0 {}\n", *(f"key 2025 {json.dumps(one)}\n".encode() for one in fields)]
     members = {"archive/a.warc": b"????" + record, "archive/b.warc.gz": gzip.compress(record)}
     members["indexes/index.cdx.gz"] = b"".join(map(gzip.compress, lines))
     (tmp_path / "crawl 1.wacz").write_bytes(zipped(members))
