@@ -37,7 +37,8 @@ def count_copies(rows: DataFrame, compared: Sequence[str]) -> DataFrame:
         F.count_distinct("file_id").alias("file_count"),
     )
     values = rows.select(F.col("record_id").alias("first_record_id"), *columns(compared))
-    firsts = lookup(values, checkpointed(counted.drop("_digest")), "first_record_id", "inner", skewed=False)
+    counted = checkpointed(counted.drop("_digest"))
+    firsts = lookup(values, counted, "first_record_id", "inner", skewed=False)
     return firsts.select("first_record_id", "copies", "file_count", *columns(compared))
 
 

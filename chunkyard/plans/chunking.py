@@ -148,7 +148,9 @@ def convert_unknown_csv(
     return retried(convert, retries, pause)
 
 
-def _first_in_file_order(rows: DataFrame, plan: SplitPlan, distinct: bool | Sequence[str]) -> DataFrame:
+def _first_in_file_order(
+    rows: DataFrame, plan: SplitPlan, distinct: bool | Sequence[str]
+) -> DataFrame:
     firsts = first_copies(rows, _compared(rows.drop("row_pos"), distinct), ["row_pos"])
     return parquet.clustered(plan.assign(firsts, F.col("row_pos")), CHUNK, len(plan.weights))
 

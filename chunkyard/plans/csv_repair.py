@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -75,16 +76,14 @@ def convert_by_layout(lines: DataFrame, target: str) -> Conversion:
         parsed = parquet.overwrite(parsed, scratch, ["layout_id"])
         listed = files.join(target, "catalogue")
         earlier = parquet.read_if_present(spark, listed, "layout_id bigint").distinct()
-        gone = earlier.join(layouts, "layout_id", "left_anti").toLocalIterator()
-        stale = (f"layout_{layout_id}" for (layout_id,) in gone)
-        files.retire(spark, target, (n for n in stale if files.exists(spark, files.join(target, n))))
+        _retire_layouts(earlier.join(layouts, "layout_id", "left_anti"), target)
 
         # The catalogue comes first, so that it also lists what a run that fails leaves behind.
         catalogue = parquet.overwrite(_catalogue(layouts, parsed), listed)
         named = layouts.select("layout_id", "names").toLocalIterator()
         with ThreadPoolExecutor(PARALLEL_LAYOUTS) as pool:
             while pending := list(islice(named, PENDING_LAYOUTS)):
-                list(pool.map(lambda layout: _write_layout(spark, layout, scratch, target), pending))
+                list(pool.map(partial(_write_layout, spark, scratch, target), pending))
         return Conversion(catalogue, _left_out(delivery, parsed, target))
 
 
@@ -104,7 +103,13 @@ def _catalogue(layouts: DataFrame, parsed: DataFrame) -> DataFrame:
     return listed.join(counts, ["layout_id", "column_pos"], "left").fillna(0)
 
 
-def _write_layout(spark: SparkSession, layout: Row, parsed: str, target: str) -> None:
+def _retire_layouts(gone: DataFrame, target: str) -> None:
+    spark, names = gone.sparkSession, (f"layout_{row.layout_id}" for row in gone.toLocalIterator())
+    present = (name for name in names if files.exists(spark, files.join(target, name)))
+    files.retire(spark, target, present)
+
+
+def _write_layout(spark: SparkSession, parsed: str, target: str, layout: Row) -> None:
     folder = files.join(parsed, parquet.partition_name("layout_id", layout.layout_id))
     rows = parquet.read_if_present(spark, folder, "fields array<string>")
     values = [field_at(i).alias(name) for i, name in enumerate(_unique(layout.names))]

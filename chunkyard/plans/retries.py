@@ -13,7 +13,9 @@ PAUSE_SECONDS = 5.0
 Result = TypeVar("Result")
 
 
-def retried(job: Callable[[], Result], retries: int = RETRIES, pause: float = PAUSE_SECONDS) -> Result:
+def retried(
+    job: Callable[[], Result], retries: int = RETRIES, pause: float = PAUSE_SECONDS
+) -> Result:
     """The result of ``job``; its error is raised once ``retries`` further attempts have failed."""
     if retries < 0:
         raise ValueError(f"the number of retries must not be negative, but is {retries}")

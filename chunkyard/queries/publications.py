@@ -285,7 +285,8 @@ def repair_publication(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = table(spark, data_dir, name).select(*repair.FOLDERS, *REQUEST_COLUMNS)
         parquet.overwrite(rows.hint("rebalance", *repair.FOLDERS), zone, repair.FOLDERS)
     report = repair.repair_publication(spark, working, published, rows.schema)
-    repaired = lookup(parquet.read_parquet(spark, published, rows.schema), report, [RUN_DATE, CHUNK])
+    stored = parquet.read_parquet(spark, published, rows.schema)
+    repaired = lookup(stored, report, [RUN_DATE, CHUNK])
     return repaired.select(*rows.columns, F.col("action").isNotNull().alias("recopied"))
 
 

@@ -91,7 +91,9 @@ def write_awkward_lake(folder: Path, seed: int = 0) -> str:
     ratings += [(i, file_ids[24], *row) for i, row in zip(_ids(rng, len(resent)), resent)]
     published = [rng.choice(requests)[2:] for _ in range(250)] + [_request(rng) for _ in range(50)]
     listing = [_listed(rng, file_id) for file_id in file_ids if file_id not in file_ids[3::10]]
-    chunks = [(date(2025, 3, 1 + n % 3), 1 + n % 4, *row[2:]) for n, row in enumerate(requests[::9])]
+    chunks = [
+        (date(2025, 3, 1 + n % 3), 1 + n % 4, *row[2:]) for n, row in enumerate(requests[::9])
+    ]
     copies = [*chunks[2:], chunks[2], (date(2025, 3, 1), 9, *chunks[0][2:])]
     tables = {
         "service_requests": requests,

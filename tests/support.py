@@ -73,7 +73,8 @@ def counting_tasks(spark: SparkSession) -> Iterator[list[int]]:
     context.setLocalProperty("spark.jobGroup.id", None)
     tracker = context.statusTracker()
     for job in tracker.getJobIdsForGroup(group):
-        tasks += [tracker.getStageInfo(stage).numTasks for stage in tracker.getJobInfo(job).stageIds]
+        stages = tracker.getJobInfo(job).stageIds
+        tasks += [tracker.getStageInfo(stage).numTasks for stage in stages]
 
 
 def data_files(folder) -> dict[str, int]:

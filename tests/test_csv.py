@@ -200,6 +200,8 @@ def test_each_layout_is_a_dataset_under_its_own_column_names(spark, tmp_path):
 def test_a_second_conversion_leaves_one_dataset_per_header(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_repair, "PENDING_LAYOUTS", 1)
     csv_repair.convert_by_layout(as_lines(spark, [], ["a,b", "1,2"], ["c"]), str(tmp_path))
-    csv_repair.convert_by_layout(as_lines(spark, ["a,b", "3,4"], ["a,b", "1,2"], ["c"]), str(tmp_path))
+    csv_repair.convert_by_layout(
+        as_lines(spark, ["a,b", "3,4"], ["a,b", "1,2"], ["c"]), str(tmp_path)
+    )
     assert folders(tmp_path) == ["catalogue", "layout_1", "layout_3"]
     assert_same_rows(spark.read.parquet(str(tmp_path / "layout_1")), [("1", "2"), ("3", "4")])

@@ -145,7 +145,9 @@ def test_every_row_gets_a_score(spark, awkward_lake):
 
 
 def test_one_off_values_are_flagged_among_very_many_common_ones(spark, tmp_path):
-    rows = spark.range(240_200).selectExpr("id", "string(IF(id < 200, -1 - id, id % 12000)) AS label")
+    rows = spark.range(240_200).selectExpr(
+        "id", "string(IF(id < 200, -1 - id, id % 12000)) AS label"
+    )
     signals = row_anomalies.combination_signal("label")
     scores = row_anomalies.fit_and_score(rows, "id", signals, str(tmp_path / "model"))
     assert_same_rows(scores.where("flagged").select("id"), spark.range(200))

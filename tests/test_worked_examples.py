@@ -126,7 +126,9 @@ def test_delivery_lateness(run):
 
 def test_daily_volume_monitor(run):
     sizes = {1: 14, 8: 4, 9: 2, 11: 1}
-    listing = records("file_id arrived_at", *[(day, datetime(2025, 3, day)) for day in [*sizes, 20]])
+    listing = records(
+        "file_id arrived_at", *[(day, datetime(2025, 3, day)) for day in [*sizes, 20]]
+    )
     ratings = [{"file_id": day} for day, size in {**sizes, 99: 5}.items() for _ in range(size)]
     found = run(deliveries.daily_volume_monitor, film_ratings=ratings, landed_files=listing)
     expected = [(14, None, "none"), *[(0, None, "none")] * 6]
@@ -146,7 +148,9 @@ def test_an_upload_expires_counting_from_its_replacement_or_removal(run):
         (6, "b", day(17)),
         (7, "e", day(31)),
     )
-    events = records("file_id event_type event_time", (3, "removed", day(2)), (4, "removed", day(30)))
+    events = records(
+        "file_id event_type event_time", (3, "removed", day(2)), (4, "removed", day(30))
+    )
     found = run(deliveries.raw_zone_lifecycle, landed_files=listing, upload_events=events)
     expired = found.where("storage_class = 'expired'").select("file_id", "state")
     assert_same_rows(expired, [(1, "replaced"), (3, "removed")])
@@ -168,4 +172,6 @@ def test_request_backlog_report(run):
         ("é-A", date(2025, 3, 9), 0, 1, 1, 97_200.0),
         (None, date(2025, 3, 9), 1, 1, 0, 0.0),
     ]
-    assert_same_rows(run(service_reports.request_backlog_report, service_requests=requests), expected)
+    assert_same_rows(
+        run(service_reports.request_backlog_report, service_requests=requests), expected
+    )
