@@ -44,25 +44,10 @@ def group_near_duplicates(
     spark, texts = docs.sparkSession, documents(docs)
     with scratch_folder(spark) as scratch:
         sketches = stored(minhash.sketches(texts), scratch)
-        nodes = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest")
-        nodes = nodes.agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"))
-        nodes = stored(nodes, scratch)
+        nodes, copies = _merge_equal_sets(sketches, scratch)
         stars = stored(star_edges(nodes, scratch), scratch)
-
-        in_stars = stars.select(F.col("node").alias("doc_id")).distinct()
-        sets = minhash.sets(texts.join(in_stars, "doc_id", "left_semi"))
-        sets = stored(sets.withColumnRenamed("doc_id", "node"), scratch)
-        shingles = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
-        shards = max(math.ceil(shingles / SHARD_SHINGLES), 2 * shuffle_partitions(spark))
-        confirmed = partial(_confirmed, shards=shards, min_percent=min_percent)
-
-        copies = sketches.join(nodes.drop("buckets"), "digest").where("doc_id != node")
-        roots = component_roots(stored(confirmed(stars, sets), scratch))
-        unsettled = stored(sets.join(_unsettled_nodes(stars, roots, scratch), "node"), scratch)
-        missed = confirmed(_rare_shingle_edges(unsettled, min_percent, scratch), unsettled)
-        links = roots.union(missed).union(copies.select("doc_id", "node"))
-        roots = component_roots(stored(links, scratch)).withColumnRenamed("node", "doc_id")
-
+        links = _links(texts, stars, minhash, min_percent, scratch)
+        roots = component_roots(stored(links.union(copies), scratch)).toDF("doc_id", "root")
         grouped = sketches.join(roots, "doc_id", "left").select(
             "doc_id",
             "n_shingles",
@@ -94,6 +79,33 @@ def star_edges(nodes: DataFrame, scratch: str) -> DataFrame:
     return lookup(members, stored(centres.where("members > 1"), scratch), "bucket", "inner")
 
 
+def _merge_equal_sets(sketches: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
+    """One ``node`` with its ``buckets`` per distinct set, and the links from all copies to it."""
+    named = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    nodes = named.groupBy("digest").agg(
+        F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"), F.count("*").alias("n")
+    )
+    nodes = stored(nodes, scratch)
+    copied = nodes.where("n > 1").select("digest", "node")
+    return nodes, lookup(named, copied, "digest", "inner").select("doc_id", "node")
+
+
+def _links(
+    texts: DataFrame, stars: DataFrame, minhash: MinHash, min_percent: int, scratch: str
+) -> DataFrame:
+    """Pairs of nodes that connect whatever similar bucket mates would."""
+    members = stars.select(F.col("node").alias("doc_id")).distinct()
+    sets = minhash.sets(texts.join(members, "doc_id", "left_semi"))
+    sets = stored(sets.withColumnRenamed("doc_id", "node"), scratch)
+    shingles = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    shards = max(math.ceil(shingles / SHARD_SHINGLES), 4 * shuffle_partitions(texts.sparkSession))
+    confirmed = partial(_confirmed, shards=shards, min_percent=min_percent)
+
+    roots = component_roots(stored(confirmed(stars, sets), scratch))
+    unsettled = stored(sets.join(_unsettled_nodes(stars, roots, scratch), "node"), scratch)
+    return roots.union(confirmed(_rare_shingle_edges(unsettled, min_percent, scratch), unsettled))
+
+
 def _confirmed(edges: DataFrame, sets: DataFrame, shards: int, min_percent: int) -> DataFrame:
     """The edges ``node, centre`` that hold on the full sets.
 
@@ -136,10 +148,11 @@ def _similar(left: np.ndarray, right: np.ndarray, min_percent: int) -> bool:
 def _unsettled_nodes(stars: DataFrame, roots: DataFrame, scratch: str) -> DataFrame:
     """``node`` and ``component`` of the members that were not compared with a bucket mate."""
     spokes = stars.where("members > 2 AND node != centre").join(roots, "node", "left")
-    spokes = spokes.select("bucket", "node", F.coalesce("root", "node").alias("component"))
+    component = F.coalesce("root", "node").alias("component")
+    spokes = stored(spokes.select("bucket", "node", component), scratch)
     divided = spokes.groupBy("bucket").agg(F.expr("min(component) < max(component) AS divided"))
     divided = stored(divided.where("divided"), scratch)
-    return spokes.join(divided, "bucket", "left_semi").select("node", "component").distinct()
+    return lookup(spokes, divided, "bucket", "left_semi").select("node", "component").distinct()
 
 
 def _rare_shingle_edges(sets: DataFrame, min_percent: int, scratch: str) -> DataFrame:
@@ -158,7 +171,8 @@ def _rare_shingle_edges(sets: DataFrame, min_percent: int, scratch: str) -> Data
     common = stored(common.where("divided").drop("divided"), scratch)
     from_frequent = Window.partitionBy("node", "digest").orderBy(F.desc("sets"), "shingle")
     rest = F.dense_rank().over(from_frequent).cast("long").alias("rest")
-    heads = entries.join(common, "shingle").select("shingle", "node", "component", "size", rest)
+    heads = lookup(entries, common, "shingle", "inner")
+    heads = heads.select("shingle", "node", "component", "size", rest)
     heads = stored(heads.where(f"100 * rest >= {min_percent}L * size"), scratch)
 
     # The smaller set of a pair needs a longer rest. Sets of one component that are alike in size
