@@ -115,31 +115,45 @@ def _suspect_windows(texts: DataFrame, depth: int) -> DataFrame:
 
     A window's anchor is its half-length word sequence with the lowest hash. Equal windows have
     equal anchors, so no repeat is lost; neighbouring windows mostly share one, so few rows move.
-    Only a slice's first copy of an anchor has ``copy`` 0 and meets those of the other slices.
+    Only copies with ``copy`` 0 meet those of other slices: a slice's first, unless its task has
+    already reported the anchor as repeated. So a ubiquitous one brings together one row per task.
     """
     schema = "anchor long, copy long, twice boolean, rank long, variant int, start int, end int"
-    anchors = map_slices(texts, partial(_anchors, depth=depth), schema)
+    anchors = map_slices(texts, _AnchorFinder(depth), schema)
     met = F.count("*").over(Window.partitionBy("anchor", "copy")) > 1
     repeated = anchors.withColumn("twice", F.col("twice") | met).where("twice")
     return repeated.groupBy(_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
-def _anchors(batch: pa.RecordBatch, depth: int) -> list:
-    words, anchor_words = split_words(*flat_bytes(batch["text"])), (depth + 1) // 2
-    hashes = sliding(words.hashes(), anchor_words, chained)
-    numbered = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
-    starts, rows = window_starts(words.bounds, depth)
-    lowest = sliding(numbered, depth - anchor_words + 1, np.minimum)[starts] & _LOW_HALF
-    runs = run_starts(lowest)
-    anchors, rows = hashes[lowest[runs]].view(np.int64), rows[runs]
-    start = starts[runs] - words.bounds[rows]
-
-    _, firsts, which, counts = np.unique(anchors, True, True, True)
-    rank = batch["rank"].to_numpy()[rows]
-    copy = rank.copy()
-    copy[firsts] = 0
-    end = start + np.diff(runs, append=len(starts))
-    return [anchors, copy, counts[which] > 1, rank, batch["variant"].take(rows), start, end]
+class _AnchorFinder:
+    """The anchors of one slice after another; each task has an instance of its own."""
+
+    def __init__(self, depth: int):
+        self._depth, self._anchor_words = depth, (depth + 1) // 2
+        self._known_twice = np.empty(0, np.int64)
+
+    def __call__(self, batch: pa.RecordBatch) -> list:
+        anchors, rows, start, end = self._anchored_runs(split_words(*flat_bytes(batch["text"])))
+        distinct, firsts, which, counts = np.unique(anchors, True, True, True)
+        is_known = np.isin(distinct, self._known_twice, assume_unique=True)
+        twice = (counts > 1) | is_known
+        self._known_twice = distinct[twice]
+
+        rank = batch["rank"].to_numpy()[rows]
+        copy = rank.copy()
+        copy[firsts[~is_known]] = 0
+        return [anchors, copy, twice[which], rank, batch["variant"].take(rows), start, end]
+
+    def _anchored_runs(self, words: Words) -> tuple[np.ndarray, ...]:
+        """Each run of windows with one anchor: that anchor, its row, its first window and end."""
+        hashes = sliding(words.hashes(), self._anchor_words, chained)
+        numbered = hashes & ~_LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
+        starts, rows = window_starts(words.bounds, self._depth)
+        lowest = sliding(numbered, self._depth - self._anchor_words + 1, np.minimum)[starts]
+        runs = run_starts(lowest)
+        start = starts[runs] - words.bounds[rows[runs]]
+        end = start + np.diff(runs, append=len(starts))
+        return hashes[lowest[runs] & _LOW_HALF].view(np.int64), rows[runs], start, end
 
 
 def _passages(suspects: DataFrame, depth: int) -> DataFrame:
