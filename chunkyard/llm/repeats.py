@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from chunkyard.llm import suffix_trees
 from chunkyard.llm.arrays import (
+    Words,
     binary_array,
     chained,
     flat_bytes,
