@@ -166,11 +166,12 @@ def read_records(index: DataFrame) -> DataFrame:
         unpacked = (gzip.decompress(one) if one[:2] == _GZIP_MAGIC else one for one in records)
         yield list(map(split_record, unpacked))
 
-    ranges = index.groupBy("package", F.expr(f"offset DIV {RANGE_BYTES} AS range"))
-    ranges = ranges.agg(F.collect_list(F.struct("offset", "length")).alias("places"))
-    # The ranges weigh next to nothing, so left to itself Spark would give them all to one task.
-    dealt = ranges.repartition(shuffle_partitions(index.sparkSession))
-    return describe_records(_expand(dealt, fetch, _RECORD_FIELDS))
+    placed = index.selectExpr("package", "offset", "length", f"offset DIV {RANGE_BYTES} AS range")
+    # The entries weigh next to nothing, so left to itself Spark would give them all to one task.
+    dealt = placed.repartition(shuffle_partitions(index.sparkSession), "package", "range")
+    places = F.collect_list(F.struct("offset", "length")).alias("places")
+    ranges = dealt.groupBy("package", "range").agg(places)
+    return describe_records(_expand(ranges, fetch, _RECORD_FIELDS))
 
 
 def _expand(rows: DataFrame, function, schema: str) -> DataFrame:
