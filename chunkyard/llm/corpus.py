@@ -3,6 +3,7 @@
 A corpus is a DataFrame with an integer ``doc_id`` and a string ``text``. Operators that report on
 documents read only those two columns, and operators that filter or edit documents hand all other
 columns on untouched. So no further column can clash with theirs, whatever its name.
+Most read their input more than once, so give them a stored table rather than a costly query.
 """
 
 from collections.abc import Callable, Iterator

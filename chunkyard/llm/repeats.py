@@ -97,7 +97,7 @@ def _maximal_repeats(docs: DataFrame, depth: int, group_suffixes: int) -> DataFr
         pass_bytes = max(PASS_SHARE * text_bytes(docs), MIN_PASS_BYTES)
         passes = max(1, math.ceil(plan.shuffled_bytes / pass_bytes))
         leaves = suffix_trees.later_leaves(passages, plan, passes, scratch)
-        starts = F.sort_array(F.array_distinct(F.flatten(F.collect_list("starts"))))
+        starts = F.sort_array(F.array_distinct(F.flatten(F.collect_set("starts"))))
         chains = leaves.groupBy(_KEY).agg(starts.alias("starts"))
         repeats = chains.select(*_KEY, _chained_leaves(F.col("starts"), depth).alias("repeats"))
         return stored(repeats, new_folder(spark, "repeats"))
@@ -123,7 +123,7 @@ def _suspect_windows(texts: DataFrame, depth: int) -> DataFrame:
     anchors = map_slices(texts, _AnchorFinder(depth), schema)
     met = F.count("*").over(Window.partitionBy("anchor", "copy")) > 1
     repeated = anchors.withColumn("twice", F.col("twice") | met).where("twice")
-    return repeated.groupBy(_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return repeated.groupBy(_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 class _AnchorFinder:
