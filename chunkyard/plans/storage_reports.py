@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chunkyard.functions.rows import text_bytes
@@ -19,7 +19,7 @@ def chunk_metrics(spark: SparkSession, path: str) -> DataFrame:
     No data column is read.
     """
     stored = parquet.read_parquet(spark, path, f"{CHUNK} int")
-    share = (F.col("row_count") / max(stored.count(), 1)).alias("row_share")
+    share = (F.col("row_count") / F.sum("row_count").over(Window.partitionBy())).alias("row_share")
     chunks = parquet.file_metrics(stored, [CHUNK])
     return chunks.select(CHUNK, "row_count", share, "file_count", "stored_bytes")
 
