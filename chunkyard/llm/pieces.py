@@ -25,9 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from chunkyard.llm.arrays import GOLDEN, binary_array, flat_bytes, list_array, mixed
+from chunkyard.llm.arrays import GOLDEN, binary_array, flat_bytes, list_array, mixed, ranges
 from chunkyard.llm.corpus import sliced_function, text_of
 
+# All words of a batch advance byte by byte together. So that text without spaces does not hold up
+# the others, it counts as a new word after so many bytes, and no piece reaches across that place.
+MAX_WORD_BYTES = 4096
+
 _SPACE_MARK = "▁"
 
 # So unlikely that a byte piece is drawn only where no cut into other pieces exists.
@@ -169,4 +173,14 @@ def _marked_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     is_border = np.zeros(len(data) + 1, bool)
     is_border[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20)
     is_border[offsets] = True
+    is_border[_cuts_in_long_words(data, np.flatnonzero(is_border))] = True
     return data, offsets, np.flatnonzero(is_border)
+
+
+def _cuts_in_long_words(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """The start of the character at every ``MAX_WORD_BYTES`` of a word."""
+    counts = (np.diff(borders) - 1) // MAX_WORD_BYTES
+    cuts = np.repeat(borders[:-1], counts) + MAX_WORD_BYTES * ranges(np.ones_like(counts), counts)
+    while (is_continuation := data[cuts] >> 6 == 0b10).any():
+        cuts -= is_continuation
+    return cuts

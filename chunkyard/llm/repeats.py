@@ -46,6 +46,9 @@ GROUP_SUFFIXES = 150_000
 PASS_SHARE = 1.5
 MIN_PASS_BYTES = 256 << 20
 
+# Longer runs of windows become several overlapping passages, so that a slice stays small.
+_PASSAGE_WINDOWS = 10_000
+
 _KEY = ["rank", "variant"]
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -167,7 +170,10 @@ def _passages(suspects: DataFrame, depth: int) -> DataFrame:
 def _cut_passages(batch: pa.RecordBatch, depth: int) -> list:
     words = split_words(*flat_bytes(batch["text"]))
     rows, starts, ends = _merged_spans(batch["spans"], words.bounds)
-    lengths = ends - starts + depth - 1
+    parts = -((starts - ends) // _PASSAGE_WINDOWS)
+    starts = np.repeat(starts, parts) + _PASSAGE_WINDOWS * ranges(np.zeros_like(parts), parts)
+    ends = np.minimum(np.repeat(ends, parts), starts + _PASSAGE_WINDOWS)
+    rows, lengths = np.repeat(rows, parts), ends - starts + depth - 1
     chosen, offsets = ranges(starts, lengths), offsets_of(lengths)
     symbols = words.hashes()[chosen]
     windows = sliding(symbols, depth, chained)[window_starts(offsets, depth)[0]]

@@ -43,6 +43,7 @@ def test_cuts_are_drawn_in_proportion_to_their_probability(spark):
 
 def test_odd_texts_decode_to_themselves_here_and_in_sentencepiece(spark, model):
     rows = odd_documents() + [(20, "  two  spaces  "), (21, "<s> <0x41> </s> ｆ é " + " " * 40)]
+    rows += [(22, "日本語" * 300_000)]
     encoded = encode_documents(corpus(spark, rows).coalesce(2), model)
     found = encoded.withColumn("text", model.decode(F.col("ids"))).collect()
     assert_same_rows([(row.doc_id, row.text) for row in found], rows)

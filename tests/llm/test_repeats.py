@@ -39,7 +39,7 @@ def test_sample_documents_match_sql(spark, sample_lake):
 def test_odd_rows_periodic_text_and_a_passage_in_many_documents(spark):
     passage = prose("passage", 55)
     rows = odd_documents() + [(9, "la " * 300), (10, "tick tock\n" * 40)]
-    rows += [(0, prose("nameless", 30))]
+    rows += [(0, prose("nameless", 30)), (11, prose("long", 25_000))]
     rows += [(100 + n, f"{prose(n, n)} {passage} {prose(-n - 0.5, 9)}") for n in range(60)]
     rows += [(20, prose("passage", 19)), (900, prose("passage", 20)), (901, passage.upper())]
     assert_same_rows(found(spark, rows), brute_force(rows, 20))
