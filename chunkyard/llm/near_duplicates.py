@@ -146,13 +146,15 @@ def _similar(left: np.ndarray, right: np.ndarray, min_percent: int) -> bool:
 
 
 def _unsettled_nodes(stars: DataFrame, roots: DataFrame, scratch: str) -> DataFrame:
-    """``node`` and ``component`` of the members that were not compared with a bucket mate."""
+    """The members not compared with a bucket mate: ``node``, ``component`` and its ``weight``."""
     spokes = stars.where("members > 2 AND node != centre").join(roots, "node", "left")
     component = F.coalesce("root", "node").alias("component")
     spokes = stored(spokes.select("bucket", "node", component), scratch)
     divided = spokes.groupBy("bucket").agg(F.expr("min(component) < max(component) AS divided"))
     divided = stored(divided.where("divided"), scratch)
-    return lookup(spokes, divided, "bucket", "left_semi").select("node", "component").distinct()
+    members = lookup(spokes, divided, "bucket", "left_semi").select("node", "component").distinct()
+    weights = roots.groupBy(F.col("root").alias("component")).agg(F.count("*").alias("weight"))
+    return lookup(members, stored(weights, scratch), "component").fillna({"weight": 0})
 
 
 def _rare_shingle_edges(sets: DataFrame, min_percent: int, scratch: str) -> DataFrame:
@@ -172,16 +174,19 @@ def _rare_shingle_edges(sets: DataFrame, min_percent: int, scratch: str) -> Data
     from_frequent = Window.partitionBy("node", "digest").orderBy(F.desc("sets"), "shingle")
     rest = F.dense_rank().over(from_frequent).cast("long").alias("rest")
     heads = lookup(entries, common, "shingle", "inner")
-    heads = heads.select("shingle", "node", "component", "size", rest)
+    heads = heads.select("shingle", "node", "component", "weight", "size", rest)
     heads = stored(heads.where(f"100 * rest >= {min_percent}L * size"), scratch)
 
     # The smaller set of a pair needs a longer rest. Sets of one component that are alike in size
     # and rest are tested as one kind, so that a large component is not paired with itself.
-    kind = ["shingle", "centre_component", "centre_size", "centre_rest"]
-    centres = heads.where(f"{100 + min_percent} * rest >= {2 * min_percent}L * size")
-    centres = centres.toDF("shingle", "centre", *kind[1:])
-    fitting = heads.join(centres.select(kind).distinct(), "shingle").where(
-        f"component != centre_component AND size >= centre_size AND {100 + min_percent}"
-        f" * least(rest, centre_rest) >= {min_percent}L * (size + centre_size)"
+    kind = ["shingle", "other_component", "other_weight", "other_size", "other_rest"]
+    others = heads.where(f"{100 + min_percent} * rest >= {2 * min_percent}L * size")
+    others = others.toDF("shingle", "other", *kind[1:])
+    fitting = heads.join(others.select(kind).distinct(), "shingle").where(
+        f"component != other_component AND size >= other_size AND {100 + min_percent}"
+        f" * least(rest, other_rest) >= {min_percent}L * (size + other_size)"
     )
-    return fitting.join(centres, kind).select("node", "centre")
+    # A stray set may have to meet many of a large component, so it is the centre of those edges.
+    is_stray = F.col("weight") < F.col("other_weight")
+    ends = F.when(is_stray, F.array("other", "node")).otherwise(F.array("node", "other"))
+    return fitting.join(others, kind).select(ends[0].alias("node"), ends[1].alias("centre"))
