@@ -53,6 +53,17 @@ def test_csv_to_chunks(run, capsys, options, ids):
     assert "planned_size" in capsys.readouterr().out
 
 
+def test_convert(run):
+    stored = run("convert @/raw @/out --chunks 1 --pause 0")
+    assert_same_rows(stored, [("10", "x", 1), ("9", "x", 1)])
+
+
+def test_repair_copies_a_chunk_that_was_never_published(run, store, capsys):
+    store("working/run_date=2025-03-01/chunk_id=1", [("a",)], "note string")
+    assert run("repair @/working @/out").first().note == "a"
+    assert "copied" in capsys.readouterr().out
+
+
 def test_daily_run_and_its_reports(run, capsys):
     assert run("daily @/raw @/working @/out --run-id monday").count() == 3
     run("metrics @/out")

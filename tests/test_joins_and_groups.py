@@ -82,8 +82,9 @@ def lowest_connected(links: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 @pytest.fixture(params=[1, 30, 10_000], ids=lambda size: f"{size} edges at a time")
-def any_batch_size(request, configure):
+def any_batch_size(request, configure, monkeypatch):
     """Vary how much of a graph a task can connect by itself, down to nothing."""
+    monkeypatch.setattr(components, "EDGES_PER_TASK", request.param)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", str(request.param))
 
 

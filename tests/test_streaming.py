@@ -78,6 +78,14 @@ def test_a_file_that_arrives_with_an_old_modification_time_is_converted(spark, t
     assert_same_rows(spark.read.parquet(places[0]), [(1,), (2,)])
 
 
+def test_files_beyond_the_remembered_days_are_passed_over(spark, tmp_path, places):
+    for age in (0, 2, 400):
+        raw = write_files(tmp_path / "raw", {f"{age}.csv": f"age\n{age}\n"})
+        os.utime(f"{raw}/{age}.csv", ((NOON - timedelta(days=age)).timestamp(),) * 2)
+        ingest.ingest_new_files(spark, raw, places[0], "age int", places[1], remembered_days=30)
+    assert_same_rows(spark.read.parquet(places[0]), [(0,), (2,)])
+
+
 def test_values_are_typed_alike_in_small_files_and_in_those_of_many_blocks(
     spark, tmp_path, places, configure
 ):
