@@ -23,7 +23,8 @@ from chunkyard.functions.rows import column, columns
 from chunkyard.operators.search import SortedValues
 from chunkyard.session import core_count
 
-MIN_RANGE_ROWS = 1_000
+# Sorting fewer rows than that takes less time than the two passes that would share them out.
+MIN_RANGE_ROWS = 60_000
 MAX_RANGE_ROWS = 2_000_000
 RANGES_PER_CORE = 2
 MAX_RANGES = 65_536

@@ -70,6 +70,12 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture(autouse=True)
+def short_ranges(monkeypatch):
+    """Order the sample tables in several ranges, as tables of a real size are."""
+    monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 1_000)
+
+
 @pytest.fixture
 def many_ranges(monkeypatch):
     """Spread even a few rows over many tasks when they are put in order."""
