@@ -6,8 +6,10 @@ suffixes share is extended word by word. A subtree is held as its leaves in orde
 depth at which each branches off the one before; its internal nodes are the intervals of those
 depths. Paths are cut at the depth of interest, since all that lies below one such node repeats.
 
-A suffix is a row of 64-bit symbols: one hash per word, then two numbers for its place in the
-corpus. Those act as its end marker, and make the earliest suffix the first leaf of its node.
+A word's symbol is its 64-bit hash. A suffix is a row of 64-bit numbers: its path, in steps of a few
+words that have one hash each, then two numbers for its place in the corpus. Those act as its end
+marker, and make the earliest suffix the first leaf of its node. A suffix starts at every word, so
+longer steps merge only shallow nodes, and the deep ones are those of the tree over single words.
 """
 
 import math
@@ -28,6 +30,9 @@ from chunkyard.llm.corpus import map_slices, shuffle_partitions, stored
 MAX_BINS = 1024
 PREFIXES_PER_BIN = 4
 
+# The words in one step of a path. More words make suffixes smaller and give the same repeats.
+STEP_WORDS = 4
+
 _SIGN = np.uint64(1 << 63)
 _MARKER_SYMBOLS = 2
 
@@ -81,7 +86,7 @@ def plan_prefixes(passages: DataFrame, depth: int, group_suffixes: int, folder:
     frequent = counts.where(F.col("paths") >= share * paths).collect()
     words, prefix, _ = np.array(frequent, np.int64).reshape(-1, 3).T
     extended = [prefix[words == length].view(np.uint64) for length in range(1, depth)]
-    shuffled_bytes = paths * 8 * (depth + _MARKER_SYMBOLS)
+    shuffled_bytes = paths * 8 * _suffix_width(depth)
     return PrefixPlan(depth, extended, bins, math.ceil(groups / bins), shuffled_bytes)
 
 
@@ -98,7 +103,7 @@ def later_leaves(passages: DataFrame, plan: PrefixPlan, passes: int, folder: str
         dealer = partial(_deal_suffixes, plan=plan, turn=turn, passes=passes)
         cells = map_slices(passages, dealer, "group long, firsts binary, later binary", "symbols")
         leaves = cells.groupBy("group").applyInArrow(
-            _group_builder(plan.depth), "rank long, variant int, starts array<int>"
+            _group_builder(_suffix_width(plan.depth)), "rank long, variant int, starts array<int>"
         )
         results.append(stored(leaves, folder))
     return reduce(DataFrame.unionByName, results)
@@ -113,11 +118,23 @@ def build_subtree(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return leaves, differs.argmax(axis=1)
 
 
-def _split_deep_nodes(suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first leaf below each path of ``depth`` words, and the end markers of the others."""
+def _split_deep_nodes(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first leaf below each whole path, and the end markers of the others."""
     leaves, shared = build_subtree(suffixes)
-    is_later = (shared >= depth) & (shared < depth + _MARKER_SYMBOLS)
-    return leaves[shared < depth], leaves[is_later, depth:]
+    steps = suffixes.shape[1] - _MARKER_SYMBOLS
+    is_later = (shared >= steps) & (shared < steps + _MARKER_SYMBOLS)
+    return leaves[shared < steps], leaves[is_later, steps:]
+
+
+def _suffix_width(depth: int) -> int:
+    return math.ceil(depth / STEP_WORDS) + _MARKER_SYMBOLS
+
+
+def _paths(symbols: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """The steps that spell ``depth`` words from each start; the last two may overlap."""
+    words = min(STEP_WORDS, depth)
+    places = np.minimum(np.arange(0, depth, words), depth - words)
+    return sliding(symbols, words, chained)[starts[:, None] + places]
 
 
 def _suffix_starts(passages: pa.RecordBatch, depth: int):
@@ -145,39 +162,39 @@ def _frequent_prefixes(passages: pa.RecordBatch, depth: int, share: float) -> li
 def _deal_suffixes(passages: pa.RecordBatch, plan: PrefixPlan, turn: int, passes: int) -> list:
     """One row per group with a slice's first leaves; one of them also carries its later leaves."""
     symbols, starts, rows, places = _suffix_starts(passages, plan.depth)
-    due = plan.groups(symbols, starts) % passes == turn
+    groups = plan.groups(symbols, starts)
+    due = groups % passes == turn
     if not due.any():
         return [[], [], []]
     rank, variant, start = (
         passages[name].to_numpy().astype(np.int64)[rows[due]]
         for name in ("rank", "variant", "start")
     )
-    paths = np.lib.stride_tricks.sliding_window_view(symbols, plan.depth)[starts[due]]
-    suffixes = np.hstack([paths, _end_markers(rank, variant, start + places[due])])
-    firsts, later = _split_deep_nodes(suffixes, plan.depth)
-
-    groups = plan.groups(firsts.ravel(), np.arange(0, firsts.size, firsts.shape[1]))
-    order = np.argsort(groups, kind="stable")
-    cuts = run_starts(groups[order])
-    cells = [cell.tobytes() for cell in np.split(firsts[order], cuts[1:])]
+    # With its group as the first step of every path, the leaves come out group by group.
+    paths = [groups[due, None].view(np.uint64), _paths(symbols, starts[due], plan.depth)]
+    suffixes = np.hstack([*paths, _end_markers(rank, variant, start + places[due])])
+    firsts, later = _split_deep_nodes(suffixes)
+
+    cuts = run_starts(firsts[:, 0])
+    cells = [cell.tobytes() for cell in np.split(firsts[:, 1:], cuts[1:])]
     carried = [b""] * len(cells)
     carried[rank[0] % len(cells)] = later.tobytes()
-    return [groups[order][cuts], cells, carried]
+    return [firsts[cuts, 0].view(np.int64), cells, carried]
 
 
-def _group_builder(depth: int):
+def _group_builder(width: int):
     def build(cells: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Later leaves are shed whenever the tree has doubled, so only distinct paths take memory.
-        parts = [np.empty((0, depth + _MARKER_SYMBOLS), np.uint64)]
+        parts = [np.empty((0, width), np.uint64)]
         for batch in cells:
             yield _places(_rows(batch["later"], _MARKER_SYMBOLS))
-            parts.append(_rows(batch["firsts"], depth + _MARKER_SYMBOLS))
+            parts.append(_rows(batch["firsts"], width))
             if sum(map(len, parts)) >= 2 * len(parts[0]):
-                firsts, later = _split_deep_nodes(np.concatenate(parts), depth)
+                firsts, later = _split_deep_nodes(np.concatenate(parts))
                 parts = [firsts]
                 yield _places(later)
         if len(parts) > 1:
-            yield _places(_split_deep_nodes(np.concatenate(parts), depth)[1])
+            yield _places(_split_deep_nodes(np.concatenate(parts))[1])
 
     return build
 

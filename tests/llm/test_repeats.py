@@ -56,6 +56,15 @@ def test_tiny_groups_and_several_passes_change_nothing(spark, monkeypatch, width
     )
 
 
+def test_one_other_word_anywhere_in_a_path_ends_the_repeat(spark):
+    width, original = 10, words(prose("original", 10))
+    rows = [(at, " ".join([*original[:at], "other", *original[at + 1 :]])) for at in range(width)]
+    rows += [(20, " ".join(original)), (21, " ".join(original))]
+    expected = brute_force(rows, width)
+    assert [doc_id for doc_id, *_, removed in expected if removed] == [21]
+    assert_same_rows(found(spark, rows, min_words=width), expected)
+
+
 def test_repeats_are_maximal_and_the_other_white_space_stays(spark):
     rows = [(1, "a b c d e"), (2, " x\ta b\nc d e\n\ny  z a b c"), (3, None)]
     edited = ids_and_texts(repeats.remove_repeats(corpus(spark, rows), min_words=3))
