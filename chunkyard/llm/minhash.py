@@ -6,6 +6,7 @@ its own (Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashi
 """
 
 import hashlib
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -28,6 +29,10 @@ from chunkyard.llm.arrays import (
 )
 from chunkyard.llm.corpus import map_slices
 
+# The chance that a pair right at the threshold shares no bucket, and the bins to spend on it.
+MISS_CHANCE = 1e-6
+SKETCH_BINS = 300
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -36,13 +41,32 @@ class MinHash:
     Words stand between ASCII white space, with A to Z in lower case. A set holds the 64-bit hashes
     of all ``shingle_words`` consecutive words; a shorter text is one shingle, and a text without
     words has none. Two sets of similarity ``s`` share no bucket with a chance of about
-    ``(1 - s ** band_bins) ** bands``: by default, one in a million at 0.85.
+    ``(1 - s ** band_bins) ** bands``; :meth:`for_threshold` chooses both numbers.
     """
 
     shingle_words: int = 5
     bands: int = 36
     band_bins: int = 7
 
+    @classmethod
+    def for_threshold(cls, min_percent: int, shingle_words: int = 5) -> "MinHash":
+        """Bands that miss a pair of ``min_percent`` similarity with at most ``MISS_CHANCE``.
+
+        Longer bands propose fewer unlike pairs, but more of them are needed. These are the longest
+        that fit into ``SKETCH_BINS``; a very low threshold gets as many single bins as it needs.
+        """
+        if not 0 < min_percent <= 100:
+            raise ValueError("min_percent must be above 0 and at most 100")
+
+        def bands(band_bins: int) -> int:
+            agreement = (min_percent / 100) ** band_bins
+            return math.ceil(math.log(MISS_CHANCE, 1 - agreement)) if agreement < 1 else 1
+
+        band_bins = 1
+        while (band_bins + 1) * bands(band_bins + 1) <= SKETCH_BINS:
+            band_bins += 1
+        return cls(shingle_words, bands(band_bins), band_bins)
+
     def sketches(self, texts: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, a ``digest`` of its set, and its ``buckets``."""
         schema = "doc_id long, n_shingles long, digest binary, buckets array<long>"

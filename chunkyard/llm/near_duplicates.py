@@ -27,20 +27,22 @@ from chunkyard.operators.components import component_roots
 from chunkyard.operators.joins import lookup
 from chunkyard.scratch import new_folder, scratch_folder
 
-MIN_PERCENT = 85
+MIN_PERCENT = 80
 
 # About how many shingles a task keeps in memory while it confirms edges.
 SHARD_SHINGLES = 2_000_000
 
 
 def group_near_duplicates(
-    docs: DataFrame, min_percent: int = MIN_PERCENT, minhash: MinHash = MinHash()
+    docs: DataFrame, min_percent: int = MIN_PERCENT, minhash: MinHash | None = None
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Two documents are linked if they share at least ``min_percent`` of the union of their sets.
     ``component_id`` is the smallest id that links reach, and that document is the one ``kept``.
+    Unless a ``minhash`` is given, its bands are chosen to suit the threshold.
     """
+    minhash = minhash or MinHash.for_threshold(min_percent)
     spark, texts = docs.sparkSession, documents(docs)
     with scratch_folder(spark) as scratch:
         sketches = stored(minhash.sketches(texts), scratch)
@@ -58,7 +60,7 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, min_percent: int = MIN_PERCENT, minhash: MinHash = MinHash()
+    docs: DataFrame, min_percent: int = MIN_PERCENT, minhash: MinHash | None = None
 ) -> DataFrame:
     """The kept rows of ``docs`` with all their columns; of rows equal in id and text, one."""
     dropped = group_near_duplicates(docs, min_percent, minhash).where("NOT kept").select("doc_id")

@@ -31,8 +31,8 @@ def is_held_out() -> Column:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, and whether it is the one that stays."""
-    return group_near_duplicates(table(spark, data_dir, "documents"))
+    """Each document's group of copies that are 85% alike, and whether it is the one that stays."""
+    return group_near_duplicates(table(spark, data_dir, "documents"), min_percent=85)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

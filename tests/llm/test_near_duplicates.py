@@ -19,13 +19,13 @@ def shingles(text):
     return {tuple(tokens[at : at + 5]) for at in range(max(len(tokens) - 4, 1))} - {()}
 
 
-def brute_force(rows):
+def brute_force(rows, percent=85):
     sets = {doc_id: shingles(text) for doc_id, text in rows if doc_id is not None}
     groups = {doc_id: {doc_id} for doc_id in sets}
     for (one, left), (other, right) in combinations(sets.items(), 2):
-        if left and 0.8 * len(left) < len(right) < 1.2 * len(left):
+        if left and 100 * min(len(left), len(right)) >= percent * max(len(left), len(right)):
             shared = len(left & right)
-            if 100 * shared >= 85 * (len(left) + len(right) - shared):
+            if 100 * shared >= percent * (len(left) + len(right) - shared):
                 joined = groups[one] | groups[other]
                 groups.update(dict.fromkeys(joined, joined))
     roots = {None: None} | {doc_id: min(group) for doc_id, group in groups.items()}
@@ -56,7 +56,24 @@ def test_odd_rows_large_groups_and_the_exact_threshold(spark, nothing_is_small):
     rows += [(23, prose("low", 88)), (24, prose("nameless", 70))]
     expected = brute_force(rows)
     assert {(21, 85, 20, False), (23, 84, 23, True)} <= set(expected)
-    assert_same_rows(near_duplicates.group_near_duplicates(corpus(spark, rows)), expected)
+    assert_same_rows(near_duplicates.group_near_duplicates(corpus(spark, rows), 85), expected)
+
+
+def test_a_low_threshold_loses_no_link(spark):
+    rows = [(2 * n + half, prose(n, 104 - 50 * half)) for n in range(40) for half in (0, 1)]
+    expected = brute_force(rows, 50)
+    assert sum(kept for *_, kept in expected) == 40
+    assert_same_rows(near_duplicates.group_near_duplicates(corpus(spark, rows), 50), expected)
+
+
+def test_bands_suit_every_threshold():
+    for percent in range(1, 101):
+        chosen = MinHash.for_threshold(percent)
+        assert (1 - (percent / 100) ** chosen.band_bins) ** chosen.bands <= 1e-6
+    assert MinHash.for_threshold(85) == MinHash(5, 36, 7)
+    for percent in (0, 101):
+        with pytest.raises(ValueError):
+            MinHash.for_threshold(percent)
 
 
 def test_members_that_resemble_only_each_other_are_linked(spark):
@@ -82,6 +99,13 @@ def test_one_document_of_each_group_stays(spark):
     assert_same_rows(kept, [(5, text), (None, text), (1, None)])
 
 
+def test_four_fifths_in_common_make_a_near_copy_by_default(spark):
+    rows = [(1, prose("at", 104)), (2, prose("at", 84))]
+    rows += [(3, prose("low", 104)), (4, prose("low", 83))]
+    kept = ids_and_texts(near_duplicates.drop_near_duplicates(corpus(spark, rows)))
+    assert sorted(doc_id for doc_id, _ in kept) == [1, 3, 4]
+
+
 def test_empty_table(spark):
     assert ids_and_texts(near_duplicates.drop_near_duplicates(corpus(spark, []))) == []
 
