@@ -2,7 +2,9 @@
 
 Messages have ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Paths
 are found by self-joins that double their reach each time, so a thread of depth d takes about
-2 log d joins. Those carry ids only; texts move once the paths are chosen.
+2 log d joins. Those carry ids only; texts move once the paths are chosen. The replies to one
+message may be any share of all rows: they are neither joined nor ranked in one task, unless every
+path of their tree is asked for. One path becomes one string, and so has to fit into a task.
 
 Odd input: a null role or text is empty, and a null or NaN score is 0. A message whose parent is
 null or absent is a root. Messages without a conversation or id, and those whose ancestors form a
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from chunkyard.llm.chat_template import ChatTemplate
 from chunkyard.llm.corpus import stored, text_of
+from chunkyard.operators.joins import lookup
 from chunkyard.scratch import new_folder, scratch_folder
 
 _MESSAGE = ["conv_id", "message_id"]
@@ -69,7 +72,7 @@ def _links(messages: DataFrame) -> DataFrame:
     """Each message as a path of one step, with the message ``above`` it if that exists."""
     present = messages.select("conv_id", F.col("message_id").alias("parent_id"))
     present = present.withColumn("above", F.col("parent_id"))
-    replies = messages.dropna(subset="parent_id").join(present, ["conv_id", "parent_id"], "left")
+    replies = lookup(messages.dropna(subset="parent_id"), present, ["conv_id", "parent_id"])
     linked = replies.unionByName(messages.where("parent_id IS NULL"), allowMissingColumns=True)
     return linked.select(*_MESSAGE, "above", F.lit(1).alias("steps"), F.col("score").alias("total"))
 
@@ -84,7 +87,7 @@ def _climb(links: DataFrame, scratch: str) -> tuple[DataFrame, list[DataFrame]]:
     while (still_open := paths.where("above IS NOT NULL").count()) not in (0, open_before):
         jumps.append(paths.where("above IS NOT NULL"))
         upper = paths.toDF("conv_id", "above", "higher", "upper_steps", "upper_total")
-        longer = jumps[-1].join(upper, ["conv_id", "above"])
+        longer = lookup(jumps[-1], upper, ["conv_id", "above"], "inner")
         sums = "steps + upper_steps", "total + upper_total"
         longer = longer.selectExpr(*_MESSAGE, "higher", *sums)
         paths, open_before = stored(paths.where("above IS NULL").union(longer), scratch), still_open

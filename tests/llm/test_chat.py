@@ -9,7 +9,9 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from chunkyard.llm import reply_trees
 from chunkyard.llm.chat_template import ChatTemplate
+from chunkyard.llm.corpus import stored
 from chunkyard.llm.reply_trees import as_reply_chains, format_best_paths
 from tests.support import assert_same_rows, frame
 
@@ -57,6 +59,25 @@ def test_branches_are_ranked_and_formatted_from_root_to_leaf(spark, limit):
         assert row.learned == [turn.text for turn in row.turns if turn.role == "assistant"]
 
 
+def test_the_replies_to_one_message_are_not_gathered_in_one_task(
+    spark, configure, monkeypatch, nothing_is_small
+):
+    largest = []
+
+    def store_and_measure(rows, folder):
+        written = stored(rows.withColumn("task", F.spark_partition_id()), folder)
+        largest.append(written.groupBy("task").count().agg(F.max("count")).first()[0])
+        return written.drop("task")
+
+    monkeypatch.setattr(reply_trees, "stored", store_and_measure)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(1, 0, None, "system", "rules", 0.0), (1, 1, 0, "user", "question", 0.0)]
+    rows += [(1, n, 1, "assistant", f"answer {n}", float(n == 777)) for n in range(2, 3000)]
+    (best,) = read_back(format_best_paths(frame(spark, rows, MESSAGES)))
+    assert [turn.text for turn in best.turns] == ["rules", "question", "answer 777"]
+    assert max(largest) < 0.6 * len(rows)
+
+
 def test_broken_trees(spark):
     rows = [
         (1, 1, 99, None, None, None),
