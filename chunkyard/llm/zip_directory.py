@@ -83,13 +83,15 @@ def read_blocks(archive: pa.NativeFile, member: Member) -> Iterator[bytes]:
 
 
 def _inflated(blocks: Iterator[bytes], window_bits: int) -> Iterator[bytes]:
+    """The unpacked bytes in blocks of a bounded size, however well they were compressed."""
     stream = zlib.decompressobj(window_bits)
     for block in blocks:
         while block:
             if stream.eof:
                 stream = zlib.decompressobj(window_bits)
-            yield stream.decompress(block)
-            block = stream.unused_data
+            yield stream.decompress(block, _BLOCK_BYTES)
+            block = stream.unused_data if stream.eof else stream.unconsumed_tail
+    yield stream.flush()
     if not stream.eof:
         raise ValueError("a compressed member is cut off")
 
@@ -100,14 +102,15 @@ def _directory_range(archive: pa.NativeFile) -> tuple[int, int]:
     tail_bytes = min(archive.size(), locator_bytes + end_bytes + _MAX_COMMENT_BYTES)
     tail = archive.read_at(tail_bytes, archive.size() - tail_bytes)
     # The closing comment may hold the signature too, but only the true record states its length.
-    at = max(len(tail) - end_bytes + len(_END[0]), 0)
-    while (at := tail.rfind(_END[0], 0, at)) >= 0:
+    at = max(len(tail) - end_bytes + len(_END.signature), 0)
+    while (at := tail.rfind(_END.signature, 0, at)) >= 0:
         size, offset, comment_bytes = _END.fields(tail, at)
         if at + end_bytes + comment_bytes != len(tail):
             continue
-        if at < locator_bytes or not tail.startswith(_END_LOCATOR_64[0], at - locator_bytes):
+        locator_at = at - locator_bytes
+        if locator_at < 0 or not tail.startswith(_END_LOCATOR_64.signature, locator_at):
             return size, offset
-        (end_offset,) = _END_LOCATOR_64.fields(tail, at - locator_bytes)
+        (end_offset,) = _END_LOCATOR_64.fields(tail, locator_at)
         return _END_64.fields(archive.read_at(_END_64.size, end_offset))
     raise ValueError("the file does not end like a ZIP archive")
 

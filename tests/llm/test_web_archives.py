@@ -69,6 +69,20 @@ def test_a_damaged_archive_is_refused(damage):
         list(zip_directory.read_members(pa.BufferReader(damage(zipped({"a": b"text"})))))
 
 
+@pytest.mark.parametrize("name", ["index.cdxj", "index.cdxj.gz"])
+@pytest.mark.parametrize("size", [0, 1 << 20, (1 << 20) + 1, 30_000_000])
+def test_a_tightly_compressed_member_is_unpacked_in_small_blocks(name, size):
+    content = b"x" * size
+    packed = gzip.compress(content) + gzip.compress(b"") if name.endswith(".gz") else content
+    archive = pa.BufferReader(zipped({name: packed}, deflated=[name]))
+    (member,) = zip_directory.read_members(archive)
+    blocks = list(zip_directory.read_blocks(archive, member))
+    assert b"".join(blocks) == content and max(map(len, blocks)) <= 1 << 20
+    cut_off = member._replace(stored_bytes=member.stored_bytes - 1)
+    with pytest.raises(ValueError, match="cut off"):
+        list(zip_directory.read_blocks(archive, cut_off))
+
+
 def test_sample_pages(spark, sample_lake):
     pages = table(spark, sample_lake, "pages").collect()
     assert_same_rows(queries.archived_pages(spark, sample_lake), expected_records(pages))
