@@ -1,6 +1,7 @@
 """Writing chat turns as one string with marked turns, and reading them back."""
 
 import re
+from codecs import BOM_UTF32_BE
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -53,9 +54,18 @@ class ChatTemplate:
         return F.transform(marked, lambda one: let(F.split(one, re.escape(self.role_end), 2), turn))
 
     def masked_texts(self, formatted: Column, spans: Column) -> Column:
-        """The unescaped texts under a loss mask."""
-        masked = F.transform(spans, lambda at: F.substr(formatted, at["start"] + 1, at["length"]))
-        return F.transform(masked, self.unescaped)
+        """The unescaped texts under a loss mask.
+
+        They are cut from UTF-32, where a code point's place is known. In UTF-8 each cut would have
+        to walk through all the turns before it.
+        """
+
+        def masked(points: Column, span: Column) -> Column:
+            cut = F.substr(points, 4 * span["start"] + 1, 4 * span["length"])
+            return self.unescaped(F.decode(F.concat(F.lit(BOM_UTF32_BE), cut), "UTF-32"))
+
+        wide = F.encode(formatted, "UTF-32")
+        return let(wide, lambda points: F.transform(spans, lambda span: masked(points, span)))
 
     @property
     def _controls(self) -> tuple[str, ...]:

@@ -118,6 +118,16 @@ def test_no_text_or_role_can_forge_a_turn(spark):
         assert row.formatted.count("</s>") == row.n_turns and "[INST]" not in row.formatted
 
 
+def test_the_mask_of_a_conversation_with_very_many_turns(spark):
+    texts = [f"\ufeff😀 answer {number:06}\ufffe" for number in range(100_000)]
+    turns = [f"<s>assistant<sep>{text}</s>" for text in texts]
+    first, length = turns[0].index(texts[0]), len(texts[0])
+    spans = [{"start": first + n * len(turns[0]), "length": length} for n in range(len(turns))]
+    schema = "formatted string, spans array<struct<start: int, length: int>>"
+    long = frame(spark, [("".join(turns), spans)], schema)
+    assert long.select(TEMPLATE.masked_texts(long.formatted, long.spans)).first()[0] == texts
+
+
 def test_empty_table(spark):
     assert format_best_paths(frame(spark, [], MESSAGES)).isEmpty()
 
