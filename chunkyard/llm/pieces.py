@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from chunkyard.llm.arrays import GOLDEN, binary_array, flat_bytes, list_array, mixed, ranges
+from chunkyard.llm.arrays import GOLDEN, binary_array, flat_bytes, list_array, mixed, ranges, slices
 from chunkyard.llm.corpus import sliced_function, text_of
 
 # All words of a batch advance byte by byte together. So that text without spaces does not hold up
@@ -40,10 +40,15 @@ _BYTE_LOG_WEIGHT = -1e4
 
 @dataclass(frozen=True)
 class PieceModel:
-    """The bytes that each id ``spells``, and its log weight; control ids spell nothing."""
+    """The bytes that each id ``spells``, and its log weight; control ids spell nothing.
+
+    A lattice takes about a hundred times the memory of its words, so it is built for at most
+    ``lattice_bytes`` of them at a time, however long a text is. That changes no draw.
+    """
 
     spells: list[bytes]
     log_weights: np.ndarray
+    lattice_bytes: int = 3 << 19
 
     @classmethod
     def load(cls, model_file: str, alpha: float = 0.5) -> "PieceModel":
@@ -127,14 +132,14 @@ class PieceModel:
 
     def _sample(self, texts: pa.Array, keys: pa.Array) -> pa.Array:
         data, offsets, borders = _marked_words(texts)
-        chosen = np.full(len(data), -1, np.int32)
-        if len(data):
-            words = binary_array(data, borders).dictionary_encode()
+        chosen, all_words = np.full(len(data), -1, np.int32), binary_array(data, borders)
+        for part in slices(all_words, self.lattice_bytes):
+            words = all_words[part].dictionary_encode()
             spelling, bounds = flat_bytes(words.dictionary)
             lattice = self._lattice(spelling, bounds)
             chances = self._filter_forward(lattice, bounds)
 
-            first, last = borders[:-1], borders[1:] - 1
+            first, last = borders[:-1][part], borders[1:][part] - 1
             rows = np.searchsorted(offsets, first, "right") - 1
             seeds = keys.to_numpy().view(np.uint64)[rows] - offsets[rows].view(np.uint64) * GOLDEN
             shift = bounds[words.indices.to_numpy()] - first

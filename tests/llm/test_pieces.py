@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,12 @@ def test_key_and_seed_alone_decide_the_cut(spark, model):
     assert first == drawn(3, 0) and first != drawn(1, 1) and first[0] != first[2]
 
 
+def test_a_text_that_spans_many_lattices_gets_the_same_cut(spark, model):
+    docs = corpus(spark, [(1, prose(1, 3000)), (2, ""), (3, "日本語" * 2000 + " end")]).coalesce(1)
+    in_parts = encode_documents(docs, replace(model, lattice_bytes=500))
+    assert in_parts.collect() == encode_documents(docs, model).collect()
+
+
 def test_control_ids_and_stray_bytes(spark, model):
     letter, stray = model.spells.index(b" a"), model.spells.index(b"\xff")
     ids = frame(spark, [([1, letter, None, stray, 2],), ([],), (None,)], "ids array<int>")
