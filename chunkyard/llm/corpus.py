@@ -9,7 +9,7 @@ Most read their input more than once, so give them a stored table rather than a
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -48,13 +48,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     """``text`` and ``label`` of at most ``max_rows`` labelled ids, chosen by a hash of the id.
 
     ``labels`` has ``doc_id`` and a boolean ``label``. Null labels are ignored, and of an id's
-    contradicting labels true wins. The bound makes it safe to broadcast the chosen ids.
+    contradicting labels true wins. The bound makes it safe to broadcast the chosen ids. Each id
+    gives one text, also chosen by a hash, so the bound holds however many rows share an id.
     """
     known = labels.where(F.col("label").isNotNull()).groupBy("doc_id")
     known = known.agg(F.max("label").alias("label")).join(documents(docs), "doc_id", "left_semi")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return sample.select(text_of().alias("text"), "label")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    firsts = sample.withColumn("place", place).where("place = 1")
+    return firsts.select(text_of().alias("text"), "label")
 
 
 def text_bytes(docs: DataFrame, per_row: int = 0) -> int:
