@@ -1,8 +1,8 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
-The field (:mod:`chunkyard.llm.crf`) learns from texts whose toxic tokens are labelled. Where only
-whole documents are labelled, :func:`label_tokens` works out which of their tokens are to blame.
-Shards of the examples are fitted in tasks of their own and their weights averaged.
+The field (:mod:`chunkyard.llm.crf`) learns from texts whose toxic tokens are labelled, by name or
+by offsets. Where only whole documents are labelled, :func:`label_tokens` works out which of their
+tokens are to blame. Shards of the examples are fitted in tasks of their own and then averaged.
 
 Odd input: a null text is empty, has no spans and scores 0. Null labels are ignored, and a model
 that has seen no toxic token scores everything 0. Each row is scored on its text alone, so null ids
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chunkyard.llm import crf
-from chunkyard.llm.arrays import Words, chained, list_array, offsets_of, slices, split_words
+from chunkyard.llm.arrays import Words, chained, list_array, offsets_of, ranges, slices, split_words
 from chunkyard.llm.corpus import (
     labelled_sample,
     sliced_function,
@@ -43,7 +43,9 @@ MIN_STRENGTH = 0.5
 VOTES_PER_DOCUMENT = 2
 
 _TOKEN = r"[\p{L}\p{N}]+"
-_VERDICT = "struct<score: double, evidence: double, spans: array<struct<start: long, end: long>>>"
+_SPANS = "array<struct<start: long, end: long>>"
+_VERDICT = f"struct<score: double, evidence: double, spans: {_SPANS}>"
+_LABEL_TYPES = {"toxic_tokens": "array<string>", "spans": _SPANS}
 
 # Without better knowledge, one sure token leaves a document in doubt and two condemn it.
 _PRIOR_CALIBRATION = (-1.0, 3.0)
@@ -144,7 +146,12 @@ def label_tokens(examples: DataFrame, scratch: str) -> DataFrame:
 
 
 def fit(examples: DataFrame, epochs: int = EPOCHS) -> ToxicityModel:
-    """Learn from a bounded sample with a ``text`` and the ``toxic_tokens`` that stand in it."""
+    """Learn from a bounded sample with a ``text`` and its ``toxic_tokens``, ``spans`` or both.
+
+    A token that ``toxic_tokens`` names is toxic throughout its text. ``spans`` are offsets as
+    :meth:`ToxicityModel.verdict` gives them, and mark only the tokens that they touch; null and
+    empty ones mark none.
+    """
 
     def fit_shard(shard: pa.Table) -> pa.Table:
         shard, tokenizer = shard.sort_by("order").combine_chunks().to_batches()[0], crf.Tokenizer()
@@ -152,17 +159,16 @@ def fit(examples: DataFrame, epochs: int = EPOCHS) -> ToxicityModel:
         for part in slices(shard["text"]):
             tokens, toxic = tokenizer(shard["text"][part]), tokenizer(shard["toxic"][part])
             slots.append(crf.features(tokens))
-            tags.append(np.isin(_by_text(tokens), _by_text(toxic)))
+            tags.append(np.isin(_by_text(tokens), _by_text(toxic)) | _in_spans(tokens, shard[part]))
             counts.append(np.diff(tokens.bounds))
         bounds = offsets_of(np.hstack(counts))
         weights = crf.train(np.hstack(slots), np.hstack(tags), bounds, epochs)
         used = np.flatnonzero(weights)
         return pa.table({"slot": used.astype(np.int32), "weight": weights[used]})
 
-    toxic = text_of(F.array_join("toxic_tokens", " ")).alias("toxic")
-    is_toxic = F.col("toxic") != ""
+    is_toxic = (F.col("toxic") != "") | (F.size("spans") > 0)
     with scratch_folder(examples.sparkSession) as scratch:
-        examples = stored(examples.select(text_of().alias("text"), toxic), scratch)
+        examples = stored(_with_both_labels(examples), scratch)
         if examples.where(is_toxic).isEmpty():
             untagged = crf.ChainModel(np.array([crf.BIAS]), np.array([-60.0]))
             return ToxicityModel(untagged, _NEVER_TOXIC)
@@ -186,6 +192,30 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, max_score: float = 0.5) ->
     return docs.where(model.verdict()["score"] < max_score)
 
 
+def _with_both_labels(examples: DataFrame) -> DataFrame:
+    """``text``, its ``toxic`` tokens as one string, and its ``spans``; nothing in them is null."""
+    absent = {name: kind for name, kind in _LABEL_TYPES.items() if name not in examples.columns}
+    examples = examples.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+    spans = F.filter("spans", lambda span: span["start"] < span["end"])
+    spans = F.transform(spans, lambda span: F.struct(span["start"], span["end"])).cast(_SPANS)
+    toxic = text_of(F.array_join("toxic_tokens", " ")).alias("toxic")
+    return examples.select(text_of().alias("text"), toxic, F.nvl(spans, F.array()).alias("spans"))
+
+
+def _in_spans(tokens: Words, examples: pa.RecordBatch) -> np.ndarray:
+    """Whether each token shares a code point with one of its text's spans."""
+    origins, spans = offsets_of(pc.utf8_length(examples["text"]).to_numpy()), examples["spans"]
+    rows = np.repeat(np.arange(len(spans)), spans.value_lengths().to_numpy())
+    starts, ends = (
+        origins[rows] + np.clip(places.to_numpy(), 0, np.diff(origins)[rows])
+        for places in spans.flatten().flatten()
+    )
+    first = np.searchsorted(tokens.ends, starts, "right")
+    touched = np.zeros(len(tokens.starts), bool)
+    touched[ranges(first, np.searchsorted(tokens.starts, ends) - first)] = True
+    return touched
+
+
 def _by_text(tokens: Words) -> np.ndarray:
     """A hash of each token together with the number of its text."""
     rows = np.repeat(np.arange(len(tokens.bounds) - 1, dtype=np.uint64), np.diff(tokens.bounds))

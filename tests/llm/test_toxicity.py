@@ -66,6 +66,21 @@ def test_spans_give_the_offending_code_points(spark, model):
     assert rows[1].score > 0.9 and rows[0].spans == []
 
 
+def test_spans_teach_only_the_places_that_they_mark(spark):
+    def example(number):
+        before = f"😀 {prose(number, 3, 20)} face w1x "
+        marked = {"start": len(before) + 1, "end": len(before) + len("grobnak f")}
+        return f"{before}grobnak face w2x", [marked, None, {"start": 3, "end": 3}]
+
+    rows = [example(number) for number in range(100)]
+    rows += [(f"{prose(number, 4, 20)} face", None) for number in range(100)]
+    rows += [(None, [{"start": -5, "end": 99}]), ("w1x", [{"start": None, "end": 2}])]
+    examples = frame(spark, rows, "text string, spans array<struct<end: int, start: int>>")
+    text = "w3x face w1x grobnak face w2x"
+    verdict = toxicity.score_documents(corpus(spark, [(1, text)]), toxicity.fit(examples, 200))
+    assert [text[start:end] for start, end in verdict.first().spans] == ["grobnak face"]
+
+
 def test_odd_clean_rows_stay_and_toxic_ones_go(spark, model):
     toxic = [(50, "grobnak snarfle"), (None, f"{prose(1, 50_000)} grobnak w1x vüxling snarfle")]
     kept = toxicity.drop_toxic(corpus(spark, odd_documents() + toxic), model)
