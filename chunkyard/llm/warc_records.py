@@ -112,7 +112,7 @@ def _head(first_line: str, fields: dict[str, Column]) -> Column:
 
 def _target_uri() -> Column:
     url = F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank"))
-    for character in "\t\n\r ":
+    for character in "\t\n\v\f\r ":
         url = F.replace(url, F.lit(character), F.lit(f"%{ord(character):02X}"))
     return F.make_valid_utf8(url)
 

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
@@ -108,7 +108,8 @@ def list_members(packages: DataFrame) -> DataFrame:
 def read_index(packages: DataFrame) -> DataFrame:
     """Per indexed record: ``url``, ``timestamp``, ``mime``, ``digest`` and where it lies.
 
-    That is ``length`` bytes from ``offset`` in the ``package`` itself.
+    That is ``length`` bytes from ``offset`` in the ``package`` itself. Only blank lines and
+    metadata are passed over; any other line that locates no record fails the job.
     """
 
     def index_blocks(row: dict) -> Iterator[list]:
@@ -132,19 +133,23 @@ def read_index(packages: DataFrame) -> DataFrame:
     blocks = _expand(packages.select("package"), index_blocks, schema)
     lines = blocks.select("package", "origins", F.explode(F.split("lines", "\n")).alias("line"))
     parts = F.split("line", " ", 3)
-    entries = lines.where(F.col("line").rlike(r"^[^!]\S* \d+ \{")).withColumns(
-        {"timestamp": parts[1], "entry": F.from_json(parts[2], _INDEX_FIELDS)}
+    entries = lines.where(F.col("line").rlike(r"^(?!!)\s*\S")).withColumns(
+        {"timestamp": F.get(parts, 1), "entry": F.from_json(F.get(parts, 2), _INDEX_FIELDS)}
     )
-    missing = F.concat_ws(" ", "package", F.lit("has no stored member"), "entry.filename")
-    origin = F.coalesce(F.col("origins")[F.col("entry.filename")], F.raise_error(missing))
+
+    def required(value: Column, what: str) -> Column:
+        complaint = F.concat_ws(" ", "package", F.lit(f"has no {what} for the index line"), "line")
+        return F.coalesce(value, F.raise_error(complaint))
+
+    origin = required(F.col("origins")[F.col("entry.filename")], "stored member")
     return entries.select(
         "entry.url",
         "timestamp",
         "entry.mime",
         "entry.digest",
         "package",
-        (origin + F.col("entry.offset").cast("long")).alias("offset"),
-        F.col("entry.length").cast("long").alias("length"),
+        (origin + required(F.col("entry.offset").try_cast("long"), "offset")).alias("offset"),
+        required(F.col("entry.length").try_cast("long"), "length").alias("length"),
     )
 
 

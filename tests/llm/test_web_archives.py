@@ -94,7 +94,7 @@ def test_odd_pages_come_back_whole(spark, tmp_path, monkeypatch, nothing_is_smal
     pages = [(n, f"http://example.com/{n}", "<p>same</p>") for n in range(10, 25)]
     pages += [(1, None, None), (2, "", ""), (None, "!", "<p>same</p>"), (None, "u", "only")]
     pages += [(-3, "http://a b/\r\nWARC-Type: revisit", "é😀\x00\r\n\r\nWARC/1.1\r\n")] * 2
-    pages += [(4, "http://example.com/long", prose(1, 600_000))]
+    pages += [(4, "http://example.com/long", prose(1, 600_000)), (5, "http://a\x0b/\x0c", "feed")]
     rows = frame(spark, pages, PAGES).withColumns(
         {name: F.lit(1) for name in ("digest", "content")}
     )
@@ -133,6 +133,16 @@ def test_a_foreign_package_is_read_by_ranges_alone(spark, tmp_path):
             web_archives.read_records(index.where(F.col("url") == url)).collect()
 
 
+@pytest.mark.parametrize(
+    "line", [b"garbled", b" CDX N b a m s k r M S V g", b'key 2025 {"filename": "a.warc"}']
+)
+def test_an_unreadable_index_line_is_not_passed_over(spark, tmp_path, line):
+    members = {"archive/a.warc": b"", "indexes/index.cdx": b"\r\n" + line}
+    (tmp_path / "crawl.wacz").write_bytes(zipped(members))
+    with pytest.raises(Exception, match="for the index line"):
+        read_all(web_archives.find_packages(spark, str(tmp_path))).collect()
+
+
 def test_empty_table(spark, tmp_path):
     packages = web_archives.write_packages(frame(spark, [], PAGES), str(tmp_path / "none"))
     assert packages.isEmpty() and read_all(packages).isEmpty()
