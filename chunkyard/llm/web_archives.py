@@ -3,7 +3,8 @@
 A package holds WARC files that are stored without ZIP compression, and CDXJ indexes that give each
 record's place in them. Reading takes three steps, each a DataFrame that can be filtered before the
 next: :func:`list_members`, :func:`read_index` and :func:`read_records`. Nothing is extracted, and
-the records of one huge package are read by many tasks.
+the records of one huge package are read by many tasks. :func:`resolve_revisits` then gives the
+revisits their payloads back.
 
 Spark has no reader for byte ranges, so tasks use :mod:`chunkyard.sources.task_files`.
 
@@ -30,9 +31,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from chunkyard.llm import zip_directory
-from chunkyard.llm.corpus import prefer_small_batches, shuffle_partitions
+from chunkyard.llm.corpus import prefer_small_batches, shuffle_partitions, stored
 from chunkyard.llm.warc_records import compose_records, describe_records, split_record
-from chunkyard.scratch import scratch_folder
+from chunkyard.operators.joins import lookup
+from chunkyard.scratch import new_folder, scratch_folder
 from chunkyard.sources import files
 from chunkyard.sources.task_files import locate, open_file
 
@@ -179,6 +181,20 @@ def read_records(index: DataFrame) -> DataFrame:
     return describe_records(_expand(ranges, fetch, _RECORD_FIELDS))
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """The rows of :func:`read_records`, each revisit with the ``payload`` that its digest names.
+
+    That is null if none of the given records holds it. One payload may belong to any share of all
+    revisits. The records are stored first, so the packages are read only once.
+    """
+    folder = new_folder(records.sparkSession, "revisits")
+    records, is_revisit = stored(records, folder), F.col("record_type").eqNullSafe("revisit")
+    revisits, others = records.where(is_revisit).drop("payload"), records.where(~is_revisit)
+    wanted = stored(revisits.select("payload_digest").distinct(), folder)
+    held = lookup(others.select("payload_digest", "payload"), wanted, "payload_digest", "left_semi")
+    return others.unionByName(lookup(revisits, stored(held.distinct(), folder), "payload_digest"))
+
+
 def _expand(rows: DataFrame, function, schema: str) -> DataFrame:
     """The lists of tuples that ``function`` yields for each row, such as one file or range."""
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))

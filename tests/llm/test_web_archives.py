@@ -113,6 +113,15 @@ def test_odd_pages_come_back_whole(spark, tmp_path, monkeypatch, nothing_is_smal
                 assert resource["hash"] == f"sha256:{checksum.hexdigest()}"
 
 
+def test_revisits_get_their_payloads_back(spark, tmp_path, nothing_is_small):
+    pages = [(n, "u", "<p>same</p>") for n in range(10, 30)] + [(29, "u", "<p>same</p>")]
+    pages += [(1, "u", None), (2, "u", ""), (3, "u", "own"), (4, "u", "gone"), (5, "u", "gone")]
+    packages = web_archives.write_packages(frame(spark, pages, PAGES), str(tmp_path / "archive"))
+    resolved = web_archives.resolve_revisits(read_all(packages).where("page_id != 5"))
+    whole = [(page_id, html or "") for page_id, _, html in pages if html != "gone"]
+    assert_same_rows(resolved.selectExpr("page_id", "string(payload)"), [*whole, (4, None)])
+
+
 def test_a_foreign_package_is_read_by_ranges_alone(spark, tmp_path):
     record = b"WARC/1.0\r\nwarc-type: resource\r\ncontent-length:  2\r\n\r\nhi\r\n\r\n"
     entries = [("plain", "a.warc", 4, len(record)), ("spoiled", "a.warc", 0, 4)]
