@@ -66,7 +66,7 @@ def drop_near_duplicates(
     dropped = group_near_duplicates(docs, min_percent, minhash).where("NOT kept").select("doc_id")
     rows = docs.select("doc_id", F.xxhash64("text").alias("variant"), F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy("doc_id", "variant").orderBy("variant"))
-    kept = rows.join(dropped, "doc_id", "left_anti").withColumn("copy", copy)
+    kept = lookup(rows, dropped.distinct(), "doc_id", "left_anti").withColumn("copy", copy)
     return kept.where("copy = 1").select("row.*")
 
 

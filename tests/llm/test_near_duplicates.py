@@ -1,11 +1,13 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from chunkyard.llm import near_duplicates, queries
 from chunkyard.llm.minhash import MinHash
@@ -99,6 +101,14 @@ def test_one_document_of_each_group_stays(spark):
     assert_same_rows(kept, [(5, text), (None, text), (1, None)])
 
 
+def test_rows_without_an_id_are_not_gathered_in_one_task(spark, configure, nothing_is_small):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(None, prose(n, 10)) for n in range(400)] + [(1, prose(1, 10)), (2, prose(1, 10))]
+    kept = near_duplicates.drop_near_duplicates(corpus(spark, rows))
+    per_task = Counter(kept.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 401 and max(per_task.values()) < 150
+
+
 def test_four_fifths_in_common_make_a_near_copy_by_default(spark):
     rows = [(1, prose("at", 104)), (2, prose("at", 84))]
     rows += [(3, prose("low", 104)), (4, prose("low", 83))]
