@@ -7,6 +7,7 @@ Most read their input more than once, so give them a stored table rather than a
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -44,16 +45,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, max_rows: int, balanced: bool = False
+) -> DataFrame:
     """``text`` and ``label`` of at most ``max_rows`` labelled ids, chosen by a hash of the id.
 
     ``labels`` has ``doc_id`` and a boolean ``label``. Null labels are ignored, and of an id's
     contradicting labels true wins. The bound makes it safe to broadcast the chosen ids. Each id
     gives one text, also chosen by a hash, so the bound holds however many rows share an id.
+    In a ``balanced`` sample, either label has at most half of ``max_rows``.
     """
     known = labels.where(F.col("label").isNotNull()).groupBy("doc_id")
     known = known.agg(F.max("label").alias("label")).join(documents(docs), "doc_id", "left_semi")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    kinds = [known.where("label"), known.where("NOT label")] if balanced else [known]
+    order, share = [F.xxhash64("doc_id"), "doc_id"], max_rows // len(kinds)
+    chosen = reduce(DataFrame.union, (kind.orderBy(*order).limit(share) for kind in kinds))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
     firsts = sample.withColumn("place", place).where("place = 1")

@@ -103,13 +103,10 @@ def fit_from_documents(
 
     At most ``max_examples`` labelled documents are used, up to half of them of either kind.
     """
-    known = labels.groupBy("doc_id").agg((F.max("toxic") == 1).alias("label"))
-    toxic, clean = (
-        labelled_sample(docs, known.where(kind), max_examples // 2)
-        for kind in ("label", "NOT label")
-    )
+    is_toxic = labels.select("doc_id", (F.col("toxic") == 1).alias("label"))
+    sample = labelled_sample(docs, is_toxic, max_examples, balanced=True)
     with scratch_folder(docs.sparkSession) as scratch:
-        return fit(label_tokens(stored(toxic.union(clean).distinct(), scratch), scratch))
+        return fit(label_tokens(stored(sample.distinct(), scratch), scratch))
 
 
 def label_tokens(examples: DataFrame, scratch: str) -> DataFrame:

@@ -13,3 +13,10 @@ def test_an_id_with_very_many_texts_is_one_example(spark):
     sample = labelled_sample(docs, labels, max_rows=2).collect()
     assert sorted((row.label, row.text[:4]) for row in sample) == [(False, ""), (True, "text")]
     assert_same_rows(labelled_sample(docs.repartition(3), labels, max_rows=2), sample)
+
+
+def test_a_balanced_sample_keeps_the_rare_kind(spark):
+    docs = corpus(spark, [(number, f"text {number}") for number in range(300)])
+    labels = frame(spark, [(number, number < 4) for number in range(300)], LABELS)
+    sample = labelled_sample(docs, labels, max_rows=20, balanced=True)
+    assert_same_rows(sample.groupBy("label").count(), [(True, 4), (False, 10)])
