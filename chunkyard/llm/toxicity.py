@@ -30,6 +30,7 @@ from chunkyard.llm.corpus import (
     words_of,
 )
 from chunkyard.scratch import scratch_folder
+from chunkyard.session import core_count
 
 MAX_EXAMPLES = 10_000
 SHARD_BYTES = 6 << 20
@@ -106,7 +107,7 @@ def fit_from_documents(
     is_toxic = labels.select("doc_id", (F.col("toxic") == 1).alias("label"))
     sample = labelled_sample(docs, is_toxic, max_examples, balanced=True)
     with scratch_folder(docs.sparkSession) as scratch:
-        return fit(label_tokens(stored(sample.distinct(), scratch), scratch))
+        return fit(label_tokens(_kept(sample.distinct(), scratch), scratch))
 
 
 def label_tokens(examples: DataFrame, scratch: str) -> DataFrame:
@@ -121,7 +122,7 @@ def label_tokens(examples: DataFrame, scratch: str) -> DataFrame:
     counts = sightings.groupBy("token").agg(
         F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean")
     )
-    counts = stored(counts, scratch)
+    counts = _kept(counts, scratch)
     toxic_total, clean_total = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     clean_weight = CLEAN_WEIGHT * (toxic_total or 0) / (clean_total or 1)
 
@@ -130,9 +131,9 @@ def label_tokens(examples: DataFrame, scratch: str) -> DataFrame:
     strength = F.sum("toxic") / (F.sum("toxic") + clean_weight * F.sum("clean") + DOUBT)
     strong = cued.groupBy("cue").agg(strength.alias("strength"))
     strong = strong.where(F.col("strength") >= MIN_STRENGTH)
-    suspects = stored(cued.join(strong, "cue").select("token", "cue", "strength"), scratch)
+    suspects = _kept(cued.join(strong, "cue").select("token", "cue", "strength"), scratch)
 
-    found = stored(sightings.where("label").join(suspects, "token"), scratch)
+    found = _kept(sightings.where("label").join(suspects, "token"), scratch)
     best = found.groupBy("example", "token").agg(F.max(F.struct("strength", "cue")).alias("best"))
     place = F.row_number().over(Window.partitionBy("example").orderBy(F.desc("best"), "token"))
     votes = best.withColumn("place", place).where(F.col("place") <= VOTES_PER_DOCUMENT)
@@ -165,7 +166,7 @@ def fit(examples: DataFrame, epochs: int = EPOCHS) -> ToxicityModel:
 
     is_toxic = (F.col("toxic") != "") | (F.size("spans") > 0)
     with scratch_folder(examples.sparkSession) as scratch:
-        examples = stored(_with_both_labels(examples), scratch)
+        examples = _kept(_with_both_labels(examples), scratch)
         if examples.where(is_toxic).isEmpty():
             untagged = crf.ChainModel(np.array([crf.BIAS]), np.array([-60.0]))
             return ToxicityModel(untagged, _NEVER_TOXIC)
@@ -189,6 +190,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, max_score: float = 0.5) ->
     return docs.where(model.verdict()["score"] < max_score)
 
 
+def _kept(rows: DataFrame, scratch: str) -> DataFrame:
+    """Store a table of the bounded sample in a file per core, not one per shuffle partition."""
+    return stored(rows.coalesce(core_count(rows.sparkSession)), scratch)
+
+
 def _with_both_labels(examples: DataFrame) -> DataFrame:
     """``text``, its ``toxic`` tokens as one string, and its ``spans``; nothing in them is null."""
     absent = {name: kind for name, kind in _LABEL_TYPES.items() if name not in examples.columns}
