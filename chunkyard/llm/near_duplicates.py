@@ -6,6 +6,8 @@
 3. Every edge is confirmed on the full sets, and confirmed edges are joined into components.
 4. A star cannot tell whether two members resemble each other but not the centre. So the members
    of buckets that still span several components are settled exactly, by their rarest shingles.
+   Each first meets only the likeliest partner at each such shingle, which gathers a large group's
+   strays at a linear cost. All candidates are then tried between components that are still apart.
 
 Odd input: a null text, or one without words, is linked with nothing. So is a row without an id; it
 is kept and its component is null. Rows that share an id are one document with several texts, of
@@ -105,7 +107,10 @@ def _links(
 
     roots = component_roots(stored(confirmed(stars, sets), scratch))
     unsettled = stored(sets.join(_unsettled_nodes(stars, roots, scratch), "node"), scratch)
-    return roots.union(confirmed(_rare_shingle_edges(unsettled, min_percent, scratch), unsettled))
+    heads = _rare_shingles(unsettled, min_percent, scratch)
+    likeliest = confirmed(_likeliest_edges(heads, min_percent, scratch), unsettled)
+    roots = component_roots(stored(roots.union(likeliest), scratch))
+    return roots.union(confirmed(_remaining_edges(heads, roots, min_percent, scratch), unsettled))
 
 
 def _confirmed(edges: DataFrame, sets: DataFrame, shards: int, min_percent: int) -> DataFrame:
@@ -148,24 +153,26 @@ def _similar(left: np.ndarray, right: np.ndarray, min_percent: int) -> bool:
 
 
 def _unsettled_nodes(stars: DataFrame, roots: DataFrame, scratch: str) -> DataFrame:
-    """The members not compared with a bucket mate: ``node``, ``component`` and its ``weight``."""
-    spokes = stars.where("members > 2 AND node != centre").join(roots, "node", "left")
-    component = F.coalesce("root", "node").alias("component")
-    spokes = stored(spokes.select("bucket", "node", component), scratch)
+    """The members not compared with a bucket mate: ``node`` and its ``component``."""
+    spokes = _with_component(stars.where("members > 2 AND node != centre"), roots)
+    spokes = stored(spokes.select("bucket", "node", "component"), scratch)
     divided = spokes.groupBy("bucket").agg(F.expr("min(component) < max(component) AS divided"))
     divided = stored(divided.where("divided"), scratch)
-    members = lookup(spokes, divided, "bucket", "left_semi").select("node", "component").distinct()
-    weights = roots.groupBy(F.col("root").alias("component")).agg(F.count("*").alias("weight"))
-    return lookup(members, stored(weights, scratch), "component").fillna({"weight": 0})
+    return lookup(spokes, divided, "bucket", "left_semi").select("node", "component").distinct()
+
 
+def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    placed = rows.join(roots, "node", "left")
+    return placed.withColumn("component", F.coalesce("root", "node")).drop("root")
 
-def _rare_shingle_edges(sets: DataFrame, min_percent: int, scratch: str) -> DataFrame:
-    """Edges between different components that include every link between them.
+
+def _rare_shingles(sets: DataFrame, min_percent: int, scratch: str) -> DataFrame:
+    """Each ``shingle`` that can be a ``node``'s first in common with another ``component``.
 
     Shingles that only one component has cannot be shared, and the others are ordered from rare to
     frequent. Two sets share at most the ``rest`` that each has from their first common shingle on,
     which must be enough for a link (the filters of Xiao et al., "Efficient Similarity Joins for
-    Near Duplicate Detection", 2008). Sets that merely share boilerplate yield no edge at all.
+    Near Duplicate Detection", 2008). Sets that merely share boilerplate yield no row at all.
     """
     sized = sets.withColumn("size", F.size("shingles"))
     entries = sized.withColumn("shingle", F.explode("shingles")).drop("shingles")
@@ -173,21 +180,60 @@ def _rare_shingle_edges(sets: DataFrame, min_percent: int, scratch: str) -> Data
         F.count("*").alias("sets"), F.expr("min(component) < max(component) AS divided")
     )
     common = stored(common.where("divided").drop("divided"), scratch)
-    from_frequent = Window.partitionBy("node", "digest").orderBy(F.desc("sets"), "shingle")
-    rest = F.dense_rank().over(from_frequent).cast("long").alias("rest")
-    heads = lookup(entries, common, "shingle", "inner")
-    heads = heads.select("shingle", "node", "component", "weight", "size", rest)
-    heads = stored(heads.where(f"100 * rest >= {min_percent}L * size"), scratch)
+    from_rare = F.sort_array(F.collect_set(F.struct("sets", "shingle")))["shingle"]
+    by_set = lookup(entries, common, "shingle", "inner").repartition("node", "digest")
+    reduced = by_set.groupBy("node", "digest", "component", "size").agg(from_rare.alias("shared"))
+    reduced = reduced.where(f"100L * size(shared) >= {min_percent}L * size")
+
+    # Of a component's sets that can share the same shingles, the smallest has all their links.
+    smallest = reduced.groupBy("component", "shared").agg(
+        F.min_by("node", F.struct("size", "node")).alias("node"), F.min("size").alias("size")
+    )
+    count = f"int(size(shared) + 1 - ({min_percent}L * size + 99) DIV 100)"
+    heads = smallest.selectExpr(
+        "node", "component", "size", "size(shared) AS total", f"slice(shared, 1, {count}) AS rare"
+    ).selectExpr("*", "posexplode(rare) AS (place, shingle)")
+    rest = F.expr("bigint(total - place) AS rest")
+    return stored(heads.select("shingle", "node", "component", "size", rest), scratch)
+
+
+def _may_link(min_percent: int) -> str:
+    """The condition that two sets lie apart and have enough ``rest`` at a shingle for a link."""
+    return (
+        f"component != other_component AND {100 + min_percent} * least(rest, other_rest)"
+        f" >= {min_percent}L * (size + other_size)"
+    )
+
+
+def _likeliest_edges(heads: DataFrame, min_percent: int, scratch: str) -> DataFrame:
+    """At most one edge for each row of ``heads``, to the set with most to spare at its shingle.
+
+    Among edited copies of a text that is the least edited one, which links most of the others.
+    """
+    spare = F.expr(f"{100 + min_percent} * rest - {min_percent}L * size")
+    best = F.max_by(F.struct("node", "component", "size", "rest"), F.struct(spare, "node"))
+    centres = heads.groupBy("shingle").agg(best.alias("best")).select("shingle", "best.*")
+    centres = centres.toDF("shingle", "centre", "other_component", "other_size", "other_rest")
+    met = lookup(heads, stored(centres, scratch), "shingle", "inner")
+    return met.where(_may_link(min_percent)).select("node", "centre")
+
+
+def _remaining_edges(
+    heads: DataFrame, roots: DataFrame, min_percent: int, scratch: str
+) -> DataFrame:
+    """Edges that include a link between any two components of ``roots`` that have one."""
+    weights = roots.groupBy(F.col("root").alias("component")).agg(F.count("*").alias("weight"))
+    heads = lookup(_with_component(heads, roots), stored(weights, scratch), "component")
+    heads = heads.select("shingle", "node", "component", "weight", "size", "rest")
+    heads = stored(heads.fillna({"weight": 0}), scratch)
 
     # The smaller set of a pair needs a longer rest. Sets of one component that are alike in size
     # and rest are tested as one kind, so that a large component is not paired with itself.
     kind = ["shingle", "other_component", "other_weight", "other_size", "other_rest"]
     others = heads.where(f"{100 + min_percent} * rest >= {2 * min_percent}L * size")
     others = others.toDF("shingle", "other", *kind[1:])
-    fitting = heads.join(others.select(kind).distinct(), "shingle").where(
-        f"component != other_component AND size >= other_size AND {100 + min_percent}"
-        f" * least(rest, other_rest) >= {min_percent}L * (size + other_size)"
-    )
+    fitting = heads.join(others.select(kind).distinct(), "shingle")
+    fitting = fitting.where(f"size >= other_size AND {_may_link(min_percent)}")
     # A stray set may have to meet many of a large component, so it is the centre of those edges.
     is_stray = F.col("weight") < F.col("other_weight")
     ends = F.when(is_stray, F.array("other", "node")).otherwise(F.array("node", "other"))

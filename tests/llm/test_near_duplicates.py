@@ -45,6 +45,25 @@ def drifting_copies(count):
     return list(zip(draw.sample(range(1000, 9000), len(texts)), map(" ".join, texts)))
 
 
+def edited_copy(number, places):
+    """A made-up text of 150 words, with words of this copy's own at ``places``."""
+    text = words(prose("edited", 150))
+    return " ".join(f"own{number}" if at in places else word for at, word in enumerate(text))
+
+
+@pytest.fixture
+def proposed(monkeypatch):
+    """How many edges each step hands in to be confirmed; the stars come first."""
+    counts, confirmed = [], near_duplicates._confirmed
+
+    def counting(edges, *arguments, **options):
+        counts.append(edges.count())
+        return confirmed(edges, *arguments, **options)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    return counts
+
+
 def test_sample_documents(spark, sample_lake):
     rows = table(spark, sample_lake, "documents").select("doc_id", "text").collect()
     assert_same_rows(queries.near_duplicates(spark, sample_lake), brute_force(rows))
@@ -88,6 +107,25 @@ def test_members_that_resemble_only_each_other_are_linked(spark):
     assert_same_rows(grouped, brute_force(rows))
 
 
+def test_copies_that_resemble_only_their_original_are_not_all_paired(spark, proposed):
+    draw = random.Random(5)
+    rows = [(n, edited_copy(n, draw.sample(range(4, 146), 2 if n else 0))) for n in range(600)]
+    expected = brute_force(rows)
+    assert sum(kept for *_, kept in expected) == 1
+    assert_same_rows(near_duplicates.group_near_duplicates(corpus(spark, rows), 85), expected)
+    assert sum(proposed[1:]) < 5 * len(rows)
+
+
+def test_an_unlinked_stray_does_not_meet_every_copy_of_a_group(spark, proposed):
+    rows = [(n, edited_copy(n, [10 + 10 * (n % 3)])) for n in range(600)]
+    rows += [(600 + n, edited_copy(600 + n, [40 + 5 * n, 95 + 5 * n])) for n in range(10)]
+    rows += [(610 + n, edited_copy(610 + n, range(40, 145))) for n in range(300)]
+    expected = brute_force(rows)
+    assert sum(kept for *_, kept in expected) == 311
+    assert_same_rows(near_duplicates.group_near_duplicates(corpus(spark, rows), 85), expected)
+    assert sum(proposed[1:]) < len(rows)
+
+
 def test_a_bucket_yields_one_edge_per_member(spark, tmp_path):
     nodes = frame(spark, [(n, [7, 1000 + n]) for n in range(200)], "node long, buckets array<long>")
     stars = near_duplicates.star_edges(nodes, str(tmp_path)).collect()
