@@ -4,19 +4,50 @@ Rows are equal if the compared columns match exactly, null equalling null. Copie
 each shuffle and before each join, so a row that fills much of a table costs no more than another.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chunkyard.functions.rows import column, columns, row_digest
-from chunkyard.operators.joins import lookup
+from chunkyard.operators.joins import lookup, measured_bytes
 from chunkyard.operators.ordering import Order, RowOrder, sort_key
 from chunkyard.scratch import checkpointed
+from chunkyard.session import core_count
 
+# About how many bytes of rows a task holds, both while it packs them and while it compares them.
+SHARD_BYTES = 64 * 2**20
 
-def first_copies(rows: DataFrame, compared: Sequence[str], order_by: Order) -> DataFrame:
-    """Of each set of equal rows the first, with all its columns."""
+# With more shards than this, a pack would hold too few rows to be worth compressing.
+MAX_SHARDS = 10_000
+
+# The types whose values Arrow compares and orders just as Spark does.
+_PACKED_TYPES = {"string", "bigint", "int", "boolean", "date"}
+
+_PACK_FORMAT = {
+    "compression": "zstd",
+    "use_dictionary": False,
+    "write_statistics": False,
+    "store_schema": False,
+}
+
+
+def first_copies(
+    rows: DataFrame, compared: Sequence[str], order_by: Order, packed: bool = False
+) -> DataFrame:
+    """Of each set of equal rows the first, with all its columns.
+
+    ``packed`` takes one more pass, to measure the rows, and then shuffles them compressed by column
+    if their types allow it. That pays for many short fields. The order must then be given by the
+    names of columns without nulls.
+    """
+    if packed and {kind for _, kind in rows.dtypes} <= _PACKED_TYPES:
+        shards = max(measured_bytes(rows) // SHARD_BYTES, 4 * core_count(rows.sparkSession))
+        if shards <= MAX_SHARDS:
+            return _packed_first_copies(rows, compared, order_by, shards)
     rank = column(order_by[0]) if len(order_by) == 1 else sort_key(order_by)
     others = [name for name in rows.columns if name not in compared]
     if not others:
@@ -25,6 +56,53 @@ def first_copies(rows: DataFrame, compared: Sequence[str], order_by: Order) -> D
     return rows.groupBy(*columns(compared)).agg(*firsts).select(*columns(rows.columns))
 
 
+def _packed_first_copies(
+    rows: DataFrame, compared: Sequence[str], order_by: Sequence[str], shards: int
+) -> DataFrame:
+    """Deal rows to shards by a hash, in compressed packs, and compare their values in each shard.
+
+    Copies are merged before they are packed, so a very frequent row does not swell its shard.
+    """
+    plain = {name: f"c{place}" for place, name in enumerate(rows.columns)}
+    any_case = {name.lower(): alias for name, alias in plain.items()}
+    keys, order = (
+        [plain.get(name) or any_case[name.lower()] for name in rows.select(*columns(names)).columns]
+        for names in (compared, order_by)
+    )
+    renamed, held_bytes = rows.toDF(*plain.values()), SHARD_BYTES
+    deltas = {"string": "DELTA_LENGTH_BYTE_ARRAY", "bigint": "DELTA_BINARY_PACKED"}
+    encodings = {name: deltas.get(kind, "PLAIN") for name, kind in renamed.dtypes}
+    options = {**_PACK_FORMAT, "column_encoding": encodings}
+
+    def firsts(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by([(name, "ascending") for name in order])
+        numbered = table.append_column("place", pa.array(np.arange(len(table))))
+        places = numbered.group_by(keys, use_threads=False).aggregate([("place", "min")])
+        return table.take(np.sort(places["place_min"]))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            held, size = [first], first.nbytes
+            while size < held_bytes and (batch := next(batches, None)) is not None:
+                held.append(batch)
+                size += batch.nbytes
+            table = firsts(pa.Table.from_batches(held)).sort_by("shard")
+            extents = np.unique(table["shard"], return_index=True, return_counts=True)
+            table = table.drop_columns("shard")
+            for shard, start, count in zip(*extents):
+                sink = pa.BufferOutputStream()
+                pq.write_table(table.slice(start, count), sink, **options)
+                yield pa.record_batch({"shard": [shard], "pack": [sink.getvalue().to_pybytes()]})
+
+    def unpack(packs: pa.Table) -> pa.Table:
+        parts = (pq.ParquetFile(pa.BufferReader(one.as_buffer())) for one in packs["pack"])
+        return firsts(pa.concat_tables(part.read(use_threads=False) for part in parts))
+
+    dealt = renamed.withColumn("shard", F.pmod(F.xxhash64(*keys), F.lit(shards)))
+    packs = dealt.mapInArrow(pack, "shard long, pack binary")
+    return packs.groupBy("shard").applyInArrow(unpack, renamed.schema).toDF(*rows.columns)
+
+
 def count_copies(rows: DataFrame, compared: Sequence[str]) -> DataFrame:
     """Each distinct row with its ``first_record_id``, its ``copies`` and their ``file_count``.
 

@@ -151,7 +151,7 @@ def convert_unknown_csv(
 def _first_in_file_order(
     rows: DataFrame, plan: SplitPlan, distinct: bool | Sequence[str]
 ) -> DataFrame:
-    firsts = first_copies(rows, _compared(rows.drop("row_pos"), distinct), ["row_pos"])
+    firsts = first_copies(rows, _compared(rows.drop("row_pos"), distinct), ["row_pos"], packed=True)
     return parquet.clustered(plan.assign(firsts, F.col("row_pos")), CHUNK, len(plan.weights))
 
 
